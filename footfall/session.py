@@ -17,6 +17,9 @@ SESSION_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every expression delays each micro-batch noticeably.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With a class loader per streaming query, each would compile all its generated code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 
