@@ -174,7 +174,8 @@ def _analyzer_settings(spark: SparkSession, args: Arguments) -> dict[str, object
     table = _table(spark, args)
     reader = spark.read.schema(VISITS_COUNT.schema)
     table.create(reader.parquet(args.seed) if args.seed else zero_counts(spark))
-    return {"table": table, "keep_history": args.history, "clock": Clock(args.clock)}
+    clock = Clock(args.clock)
+    return {"table": table, "keep_history": args.history, "clock": clock, "lag_s": args.lag}
 
 
 def _parser() -> Parser:
@@ -271,6 +272,9 @@ def _analyzer_options(parser: Parser) -> None:
         help="close windows by the newest visit, by the real time, or by the real time with "
         "visits counted when they are read (default: %(default)s)",
     )
+    parser.add_argument(
+        "--lag", type=int, default=0, metavar="SECONDS", help="run this far behind the real time"
+    )
 
 
 def _store_options(parser: Parser) -> None:

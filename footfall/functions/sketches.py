@@ -25,6 +25,14 @@ def merged(sketch: Column | str, precision: int = PRECISION) -> Column:
     return F.theta_union_agg(sketch, precision)
 
 
+def union(a: Column | str, b: Column | str, precision: int = PRECISION) -> Column:
+    return F.theta_union(a, b, precision)
+
+
+def intersection(a: Column | str, b: Column | str) -> Column:
+    return F.theta_intersection(a, b)
+
+
 def estimate(sketch: Column | str) -> Column:
     return F.theta_sketch_estimate(sketch)
 

@@ -25,6 +25,12 @@ def instant(second: int) -> Column:
     return F.timestamp_seconds(F.lit(second))
 
 
+def read_as_utc(local: Column) -> Column:
+    """The instant at which a UTC clock shows a time that has no zone."""
+    since_epoch = local - F.expr("TIMESTAMP_NTZ '1970-01-01'")
+    return F.timestamp_seconds(since_epoch.cast("decimal(20, 6)"))
+
+
 def period_number(ts: Column | str, seconds: int) -> Column:
     """How many whole periods of this length lie between the epoch and ``ts``."""
     return F.floor(F.unix_seconds(ts) / seconds)

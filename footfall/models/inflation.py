@@ -32,7 +32,7 @@ def rotation_suspects(
     the second condition keeps a huge, slightly unusual gateway out. ``excess_visitors`` estimates
     by how much a suspect inflates the count of all visitors. Groups can overlap.
     """
-    groups = materialize(_groups(_clients(records, site)))
+    groups = materialize(_groups(_clients(records, site)).where(F.col("ids") >= min_ids))
     # Each group has one vote, so a client with millions of IDs cannot make its habits the norm.
     usual = groups.groupBy("shared").agg(
         *[
@@ -45,8 +45,7 @@ def rotation_suspects(
     suspected = (F.col("score") >= min_score) & (surplus > F.col("ids") / 2)
     excess = F.when(suspected, F.round(surplus).cast("long") - 1).otherwise(0)
     return (
-        groups.where(F.col("ids") >= min_ids)
-        .join(usual, "shared")
+        groups.join(usual, "shared")
         .withColumn("score", F.round(score, 3))
         .withColumns({"suspected": suspected, "excess_visitors": excess})
         .drop(*[f"usual_{sign}" for sign in SIGNS])

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.windows import union_all
+from footfall.operators.frames import union_all
 from footfall.scratch import materialize, scratch_tables
 
 # The links out of one node are spread over join keys with about this many links each.

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.operators.windows import union_all
+from footfall.operators.frames import union_all
 
 
 def top_per_group(

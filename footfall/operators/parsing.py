@@ -1,9 +1,10 @@
 """From raw log lines to records."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.log_format import LINE_FIELDS, line_captures, logged_time, record_time
+from footfall.operators.frames import with_computed
 
 RECORD_FIELDS = tuple("ts" if name == "time_text" else name for name in LINE_FIELDS)
 
@@ -33,15 +34,6 @@ def with_logged_time(fields: DataFrame) -> DataFrame:
     return with_computed(fields, "logged_ts", logged_time(F.col("time_text")))
 
 
-def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Like ``withColumn``, for a costly value that must be evaluated only once per row.
-
-    The optimizer copies a projected expression into every filter on it. It cannot do so with the
-    output of a generator, while filters on the other columns still reach the scan.
-    """
-    return rows.withColumn(name, F.explode(F.array(value)))
-
-
 def _matched(lines: DataFrame) -> DataFrame:
     captures = F.col("captures")
     fields = {name: captures[position] for position, name in enumerate(LINE_FIELDS)}

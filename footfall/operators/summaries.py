@@ -44,7 +44,8 @@ def frequent_visitors(visits: DataFrame, share: float) -> DataFrame:
         F.count("*").alias("visits"),
         F.expr(f"approx_top_k_accumulate(visitor_id, {counters})").alias("sketch"),
     )
-    combined = lanes.agg(
+    # The constant key keeps empty tasks from making an empty sketch, which cannot be combined.
+    combined = lanes.groupBy(F.lit(True)).agg(
         F.sum("visits").alias("total_visits"),
         F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
     )

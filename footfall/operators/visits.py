@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from footfall.functions.clients import visitor_id
 from footfall.functions.requests import is_asset, request_path
-from footfall.operators.parsing import well_formed, with_computed, with_logged_time
+from footfall.operators.frames import with_computed
+from footfall.operators.parsing import well_formed, with_logged_time
 from footfall.sources.topics import VISIT_KEY, VISIT_TOPIC
 
 

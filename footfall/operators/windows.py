@@ -1,36 +1,32 @@
 """Unique visitors in sliding windows.
 
 ``F.window`` would copy each visit into every window that holds it, 88 times for the six standard
-scopes, and shuffle a row per visitor and window. Here a scope's windows are instead numbered by
-their end and cut into *blocks* of 64. A visit *marks* the windows that hold it as bits of one
-integer per block, which takes one or two rows however much the windows overlap. Then:
+scopes, and shuffle a row per visitor and window. Here a scope's windows are numbered instead:
+window n ends at ``n * slide_s``, and a visit lies in the *range* from ``first`` to ``last``.
+Ranges are spelled out window by window only after the visitors have been aggregated away.
 
-1. ``bit_or`` per visitor and block gives the windows in which the visitor counts. It combines
-   before the shuffle, so the busiest visitor weighs no more than any other.
-2. Visitors with equal marks are counted together, and only then are the bits unpacked.
+For an estimate, all visits with the same range share a sketch.
 
-For an estimated scope, the visits with equal marks share a sketch, and no visitor is shuffled.
+For an exact count, a visitor's ranges must first be united. The windows are cut into *blocks* of
+64, and a range becomes the *marks*, or set bits, of one integer per block. ``bit_or`` per visitor
+and block unites them. It combines before the shuffle and in constant space, so the busiest visitor
+weighs no more than any other.
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.sketches import estimate, merged
+from footfall.operators.frames import union_all
 from footfall.operators.summaries import sketch_visitors
 from footfall.scopes import Scope
 
 BLOCK_WINDOWS = 64
 BLOCK_KEY = ("block", "scope_name", "slide_s")
-
-# Window number n ends at n * slide_s. A visit lies in the windows `first` to `last`.
-_FIRST = "floor(unix_seconds(ts) / slide_s) + 1 AS first"
-_LAST = "floor((unix_seconds(ts) + length_s) / slide_s) AS last"
-_BLOCKS = f"explode(sequence(floor(first / {BLOCK_WINDOWS}), floor(last / {BLOCK_WINDOWS})))"
-_FROM_FIRST = f"shiftleft(-1L, int(greatest(first - block * {BLOCK_WINDOWS}, 0)))"
-_UP_TO_LAST = f"shiftrightunsigned(-1L, int(greatest((block + 1) * {BLOCK_WINDOWS} - 1 - last, 0)))"
+RANGE_KEY = ("first", "last", "scope_name", "slide_s")
+WINDOWS_PER_TASK = 1_000_000
 
 
 def window_counts(visits: DataFrame, scopes: Sequence[Scope], by: Sequence[str] = ()) -> DataFrame:
@@ -53,11 +49,11 @@ def estimated_counts(
     visits: DataFrame, scopes: Sequence[Scope], by: Sequence[str] = ()
 ) -> DataFrame:
     """``window_counts`` with every scope estimated."""
-    return estimate_marks(sketch_marks(visits, scopes, by), by)
+    return estimate_ranges(sketch_ranges(visits, scopes, by), by)
 
 
-def mark_windows(visits: DataFrame, scopes: Sequence[Scope]) -> DataFrame:
-    """Repeat each visit for every block that it touches, adding ``BLOCK_KEY`` and ``marks``."""
+def for_each_scope(rows: DataFrame, scopes: Sequence[Scope]) -> DataFrame:
+    """Repeat each row for every scope, adding ``scope_name``, ``length_s`` and ``slide_s``."""
     if not scopes or len({scope.name for scope in scopes}) < len(scopes):
         raise ValueError("give at least one scope, and each a name of its own")
     settings = [
@@ -68,59 +64,74 @@ def mark_windows(visits: DataFrame, scopes: Sequence[Scope]) -> DataFrame:
         )
         for scope in scopes
     ]
-    return (
-        visits.where("ts IS NOT NULL AND visitor_id IS NOT NULL")
-        .select("*", F.inline(F.array(*settings)))
-        .selectExpr("*", _FIRST, _LAST)
-        .where("first <= last")
-        .withColumn("block", F.expr(_BLOCKS))
-        .withColumn("marks", F.expr(f"{_FROM_FIRST} & {_UP_TO_LAST}"))
-        .drop("length_s", "first", "last")
-    )
+    return rows.select("*", F.inline(F.array(*settings)))
 
 
-def visitor_marks(visits: DataFrame, scopes: Sequence[Scope], by: Sequence[str] = ()) -> DataFrame:
-    """One row per visitor and block, marking all windows in which the visitor counts."""
-    marked = mark_windows(visits, scopes)
-    return marked.groupBy(*BLOCK_KEY, *by, "visitor_id").agg(F.bit_or("marks").alias("marks"))
+def with_range(scoped: DataFrame, after: Column, until: Column) -> DataFrame:
+    """Add the range of windows that end in ``(after, until]`` epoch seconds, if there are any."""
+    slide = F.col("slide_s")
+    bounds = {"first": F.floor(after / slide) + 1, "last": F.floor(until / slide)}
+    return scoped.withColumns(bounds).where("first <= last")
 
 
-def sketch_marks(visits: DataFrame, scopes: Sequence[Scope], by: Sequence[str] = ()) -> DataFrame:
-    """One ``sketch`` per set of visits that mark the same windows."""
-    return sketch_visitors(mark_windows(visits, scopes), [*BLOCK_KEY, *by, "marks"]).drop("visits")
+def visit_ranges(visits: DataFrame, scopes: Sequence[Scope]) -> DataFrame:
+    """Each visit once per scope, with the range of windows that hold it."""
+    second = F.unix_seconds("ts")
+    complete = visits.where("ts IS NOT NULL AND visitor_id IS NOT NULL")
+    return with_range(for_each_scope(complete, scopes), second, second + F.col("length_s"))
 
 
-def unpack_marks(marked: DataFrame) -> DataFrame:
-    """Repeat each row for every window that it marks, adding that ``window_end``."""
-    window_end = f"timestamp_seconds((block * {BLOCK_WINDOWS} + bit) * slide_s)"
-    return (
-        marked.withColumn("bit", F.expr(f"explode(sequence(0, {BLOCK_WINDOWS - 1}))"))
-        .where("bit_get(marks, bit) = 1")
-        .withColumn("window_end", F.expr(window_end))
-        .drop("block", "slide_s", "marks", "bit")
-    )
+def for_each_window(ranges: DataFrame) -> DataFrame:
+    """Repeat each row for every window of its range, adding that ``window_end``."""
+    return _with_window_end(ranges.withColumn("window", F.explode(F.sequence("first", "last"))))
 
 
-def count_marks(marked: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """How many rows mark each window, as ``unq_count``."""
-    return add_counts(condense_marks(marked, by), by)
+def sum_ranges(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per window, the sum of ``count`` over the ranges that contain it, as ``unq_count``."""
+    return _per_window(for_each_window(counts), by, F.sum("count"))
+
+
+def sketch_ranges(visits: DataFrame, scopes: Sequence[Scope], by: Sequence[str] = ()) -> DataFrame:
+    """A ``sketch`` of the visitors of each range."""
+    return sketch_visitors(visit_ranges(visits, scopes), [*RANGE_KEY, *by]).drop("visits")
 
 
-def condense_marks(marked: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Replace the rows that mark the same windows by one row with their ``count``."""
-    return marked.where(F.col("marks") != 0).groupBy(*BLOCK_KEY, *by, "marks").count()
+def estimate_ranges(sketches: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per window, the estimate from the sketches of all ranges that contain it."""
+    return _per_window(for_each_window(sketches), by, estimate(merged("sketch")))
 
 
-def add_counts(condensed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The sum of the counts that mark each window, as ``unq_count``."""
-    windows = unpack_marks(condensed).groupBy(*by, "scope_name", "window_end")
-    return windows.agg(F.sum("count").alias("unq_count"))
+def mark_windows(visits: DataFrame, scopes: Sequence[Scope]) -> DataFrame:
+    """Each visit once per scope and ``block`` that its range touches, with its ``marks`` there."""
+    blocks = F.sequence(*[F.floor(F.col(bound) / BLOCK_WINDOWS) for bound in ("first", "last")])
+    unmarked_before = f"int(greatest(first - block * {BLOCK_WINDOWS}, 0))"
+    unmarked_after = f"int(greatest((block + 1) * {BLOCK_WINDOWS} - 1 - last, 0))"
+    marks = F.expr(f"shiftleft(-1L, {unmarked_before}) & shiftrightunsigned(-1L, {unmarked_after})")
+    ranges = visit_ranges(visits, scopes)
+    return ranges.withColumn("block", F.explode(blocks)).withColumn("marks", marks)
+
+
+def visitor_marks(visits: DataFrame, scopes: Sequence[Scope], by: Sequence[str] = ()) -> DataFrame:
+    """One row per visitor and block, marking all windows in which the visitor counts."""
+    marked = mark_windows(visits, scopes)
+    return marked.groupBy(*BLOCK_KEY, *by, "visitor_id").agg(F.bit_or("marks").alias("marks"))
+
+
+def count_marks(marked: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """How many rows mark each window, as ``unq_count``. Equal marks are unpacked only once."""
+    windows = (
+        marked.groupBy(*BLOCK_KEY, *by, "marks")
+        .count()
+        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(BLOCK_WINDOWS - 1))))
+        .where(F.bit_get("marks", "bit") == 1)
+        .withColumn("window", F.col("block") * BLOCK_WINDOWS + F.col("bit"))
+    )
+    return _per_window(_with_window_end(windows), by, F.sum("count"))
 
 
-def estimate_marks(sketches: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """How many visitors the sketches that mark each window hold together, as ``unq_count``."""
-    windows = unpack_marks(sketches).groupBy(*by, "scope_name", "window_end")
-    return windows.agg(estimate(merged("sketch")).alias("unq_count"))
+def block_start() -> Column:
+    """The end of a block's first window."""
+    return F.timestamp_seconds(F.col("block") * BLOCK_WINDOWS * F.col("slide_s"))
 
 
 def counts_as_columns(
@@ -137,10 +148,10 @@ def counts_as_columns(
 def all_windows(spark: SparkSession, scope: Scope, after: int, until: int) -> DataFrame:
     """``(scope_name, window_end)`` of all windows that end in ``(after, until]`` epoch seconds."""
     first, last = after // scope.slide_s + 1, until // scope.slide_s
-    tasks = max(last - first, 0) // 1_000_000 + 1
+    tasks = max(last - first, 0) // WINDOWS_PER_TASK + 1
     return spark.range(first, max(first, last + 1), numPartitions=tasks).select(
         F.lit(scope.name).alias("scope_name"),
-        F.expr(f"timestamp_seconds(id * {scope.slide_s}) AS window_end"),
+        F.timestamp_seconds(F.col("id") * scope.slide_s).alias("window_end"),
     )
 
 
@@ -149,15 +160,14 @@ def with_empty_windows(counts: DataFrame, windows: DataFrame) -> DataFrame:
     return windows.join(counts, ["scope_name", "window_end"], "left").fillna({"unq_count": 0})
 
 
-def block_end() -> Column:
-    """The moment at which the first window of the next block ends."""
-    return F.expr(f"timestamp_seconds((block + 1) * {BLOCK_WINDOWS} * slide_s)")
+def window_start(length_s: Column | int) -> Column:
+    return F.timestamp_seconds(F.unix_seconds("window_end") - length_s).alias("window_start")
 
 
-def window_start(scope: Scope) -> Column:
-    return F.timestamp_seconds(F.unix_seconds("window_end") - scope.length_s).alias("window_start")
+def _with_window_end(numbered: DataFrame) -> DataFrame:
+    end = F.timestamp_seconds(F.col("window") * F.col("slide_s"))
+    return numbered.withColumn("window_end", end)
 
 
-def union_all(frames: Sequence[DataFrame]) -> DataFrame:
-    """Union by column name; a column that a frame lacks is null in its rows."""
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+def _per_window(rows: DataFrame, by: Sequence[str], count: Column) -> DataFrame:
+    return rows.groupBy(*by, "scope_name", "window_end").agg(count.alias("unq_count"))

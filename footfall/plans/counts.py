@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
 from footfall import sql
-from footfall.functions.utc import epoch_second, instant
+from footfall.functions.utc import epoch_second, instant, read_as_utc
 from footfall.operators.visits import arrival_visits, message_visits
-from footfall.operators.windows import all_windows, exact_counts, with_empty_windows
+from footfall.operators.windows import all_windows, exact_counts, window_start, with_empty_windows
 from footfall.scopes import HOUR, LAST_1_MINUTE, MINUTE, SCOPES, Scope
 from footfall.sources.tables import ACCESS_LOG_LINES, EVENTS, VISIT_MESSAGES
 
@@ -91,14 +91,14 @@ def sliding_counts(
     """
     ts = F.col(time_column)
     if isinstance(rows.schema[time_column].dataType, TimestampNTZType):
-        ts = F.timestamp_seconds(F.floor((ts - F.expr("TIMESTAMP_NTZ '1970-01-01'")).cast("decimal(20, 6)")).cast("long"))
+        ts = read_as_utc(ts)
     visits = rows.select(ts.alias("ts"), F.col(visitor_column).alias("visitor_id"))
     scopes = [Scope(str(number), *window) for number, window in enumerate(windows)]
     setting = F.lit([list(window) for window in windows])[F.col("scope_name").cast("int")]
     return exact_counts(visits, scopes).select(
         setting[0].alias("length_s"),
         setting[1].alias("slide_s"),
-        F.timestamp_seconds(F.unix_seconds("window_end") - setting[0]).alias("window_start"),
+        window_start(setting[0]),
         "window_end",
         "unq_count",
     )

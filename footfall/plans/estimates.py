@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.sketches import estimate
+from footfall.functions.sketches import estimate, intersection, union
 from footfall.functions.utc import utc_date, week_start
 from footfall.operators.summaries import frequent_visitors, sketch_visitors
 from footfall.operators.visits import message_visits, page_views, record_visits
@@ -72,8 +72,8 @@ def day_overlap(visits: DataFrame) -> DataFrame:
         .select("date_a", F.explode(later_dates).alias("date_b"))
         .repartition(visits.sparkSession.sparkContext.defaultParallelism, "date_a", "date_b")
     )
-    either = estimate(F.theta_union("a", "b", OVERLAP_PRECISION))
-    shared = F.least(estimate(F.theta_intersection("a", "b")), either)
+    either = estimate(union("a", "b", OVERLAP_PRECISION))
+    shared = F.least(estimate(intersection("a", "b")), either)
     return (
         pairs.join(days.toDF("date_a", "a"), "date_a")
         .join(days.toDF("date_b", "b"), "date_b")

@@ -7,7 +7,6 @@ on which renaming a folder is atomic.
 
 import re
 import uuid
-from collections import deque
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +29,11 @@ class _StagedTable:
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._partition_by = list(partition_by)
 
+    def no_rows(self) -> DataFrame:
+        """An empty DataFrame with the table's columns."""
+        columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema]
+        return self._spark.range(0).select(columns).where(F.lit(False))
+
     def _stage(self, rows: DataFrame) -> Location:
         staged = self._root / f"_staging-{uuid.uuid4().hex}"
         rows.select(self._schema.names).write.partitionBy(self._partition_by).parquet(staged.path)
@@ -38,10 +42,6 @@ class _StagedTable:
     def _read(self, folder: Location) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(folder.path).select(self._schema.names)
 
-    def _no_rows(self) -> DataFrame:
-        columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema]
-        return self._spark.range(0).select(columns).where(F.lit(False))
-
 
 class AppendTable(_StagedTable):
     """A table that grows by named loads, in folders ``load=<name>``. A load is stored once."""
@@ -60,7 +60,7 @@ class AppendTable(_StagedTable):
         """The rows of all loads so far, or of a single one."""
         if load is not None:
             return self._read(self._folder(load))
-        return self._read(self._root) if self.exists() else self._no_rows()
+        return self._read(self._root) if self.exists() else self.no_rows()
 
     def stream(self) -> DataFrame:
         """The rows of past and future loads."""
@@ -76,7 +76,8 @@ class SnapshotTable(_StagedTable):
     """A table that is replaced as a whole, in folders ``version=<n>``. The highest is current."""
 
     # So that a long-running writer does not fill the disk, it removes the versions that it wrote
-    # itself once they are this far behind. Versions from earlier runs are never touched.
+    # itself once they are this far behind. It keeps its first, by which the writer before it can
+    # tell that it was replaced. Versions from earlier runs are never touched.
     KEPT_VERSIONS = 100
     LOADS_FILE = "_loads.txt"
 
@@ -88,12 +89,14 @@ class SnapshotTable(_StagedTable):
         partition_by: Sequence[str] = (),
     ) -> None:
         super().__init__(spark, path, schema, partition_by)
-        self._published: deque[int] = deque()
+        self._published: list[int] = []
 
     def version(self) -> int | None:
         """The current version; ``None`` if nothing was published yet."""
-        if self._published and self._is_newest(self._published[-1]):
-            return self._published[-1]
+        if self._published:
+            last = self._published[-1]
+            if self.has(last) and not self.has(last + 1):
+                return last
         folders = (re.fullmatch(r"version=(\d+)", name) for name in self._root.names())
         return max((int(folder[1]) for folder in folders if folder), default=None)
 
@@ -103,7 +106,7 @@ class SnapshotTable(_StagedTable):
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of the current version, or of an earlier one."""
         version = self.version() if version is None else version
-        return self._no_rows() if version is None else self._read(self._folder(version))
+        return self.no_rows() if version is None else self._read(self._folder(version))
 
     def loads(self) -> list[str]:
         """The names of the loads that the current version was published with."""
@@ -123,11 +126,8 @@ class SnapshotTable(_StagedTable):
             (staged / self.LOADS_FILE).write_text(listing)
         staged.rename(self._folder(version))
         self._published.append(version)
-        if len(self._published) > self.KEPT_VERSIONS:
-            self._folder(self._published.popleft()).remove()
-
-    def _is_newest(self, version: int) -> bool:
-        return self.has(version) and not self.has(version + 1)
+        if len(self._published) > self.KEPT_VERSIONS + 1:
+            self._folder(self._published.pop(1)).remove()
 
     def _folder(self, version: int) -> Location:
         return self._root / f"version={version}"

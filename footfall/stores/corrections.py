@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from footfall import sql
 from footfall.functions.utc import in_utc, utc_date
 from footfall.operators.visits import logged_visits
-from footfall.operators.windows import BLOCK_KEY, block_end, count_marks, visitor_marks
+from footfall.operators.windows import BLOCK_KEY, block_start, count_marks, visitor_marks
 from footfall.scopes import LAST_5_MINUTES, Scope
 from footfall.scratch import scratch_tables
 from footfall.session import new_work_dir
@@ -56,7 +56,7 @@ class CorrectableCounts:
         return self._upserts.read().groupBy("window_end").agg(F.max("unq_count").alias("unq_count"))
 
     def _store_new_marks(self, visits: DataFrame, load: str) -> None:
-        marks = visitor_marks(visits, [self._scope]).withColumn("block_date", utc_date(block_end()))
+        marks = visitor_marks(visits, [self._scope]).withColumn("block_date", utc_date(block_start()))
         if not self._marks.exists():
             self._marks.append(marks, load)
             return

@@ -4,55 +4,34 @@ Each micro-batch goes through three steps:
 
 1. The stream tells what the batch adds: newly counted visitors for the exact scopes, and the
    visitors to sketch for the estimated ones.
-2. That is added to the *tally*, a small table with a row per window that is still open or that
-   the batch has touched. It has a version per batch, so a replay starts from the same numbers.
+2. That is added to the tally, a small table of running totals.
 3. A window is closed once the clock has reached its end. The result table gets each scope's newest
-   closed window, and the history gets all of them. A window that the tally lacks counts 0.
+   closed window, and the history gets all of them. A window without visits counts 0.
 """
 
 import logging
 import time
 from collections.abc import Sequence
-from dataclasses import dataclass
+from concurrent.futures import Future, ThreadPoolExecutor
 from enum import Enum
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.files import Location
-from footfall.functions.sketches import combined_count, sketch_of
-from footfall.functions.utc import instant
+from footfall.operators.frames import union_all
 from footfall.operators.visits import message_visits
-from footfall.operators.windows import (
-    BLOCK_KEY,
-    all_windows,
-    mark_windows,
-    union_all,
-    unpack_marks,
-    with_empty_windows,
-)
+from footfall.operators.windows import RANGE_KEY, visit_ranges
 from footfall.scopes import SCOPES, Scope
 from footfall.sinks.counts import CountsTable
 from footfall.sinks.history import CountHistory
-from footfall.sinks.tables import SnapshotTable
 from footfall.sources.topics import Topic
-from footfall.streaming.runner import (
-    UNTIL_CAUGHT_UP,
-    RunningJob,
-    StreamOptions,
-    consume,
-    start_batches,
-)
-from footfall.streaming.state import new_marks
+from footfall.streaming.runner import UNTIL_CAUGHT_UP, RunningJob, StreamOptions, start_batches
+from footfall.streaming.state import newly_counted
+from footfall.streaming.tally import Tally
 
 log = logging.getLogger(__name__)
 
-# `gained` is what the version's own batch added. `earliest` and `latest` carry the clock along.
-TALLY_SCHEMA = (
-    "scope_name STRING, window_end TIMESTAMP, unq_count BIGINT, sketch BINARY, gained BIGINT, "
-    "earliest TIMESTAMP, latest TIMESTAMP"
-)
-
 
 class Clock(Enum):
     """What tells the analyzer the time.
@@ -68,18 +47,6 @@ class Clock(Enum):
     ARRIVAL = "arrival"
 
 
-@dataclass(frozen=True)
-class _Span:
-    """The windows that end in ``(earliest, latest]``, in epoch seconds, are the closed ones."""
-
-    earliest: int
-    latest: int
-
-    def holds_window(self) -> Column:
-        end = F.col("window_end")
-        return (end > instant(self.earliest)) & (end <= instant(self.latest))
-
-
 def subscribe_to_visits(
     spark: SparkSession, topic: Topic, folder: str, from_newest: bool = False
 ) -> DataFrame:
@@ -105,11 +72,13 @@ def start_analyzer(
     keep_history: bool = False,
     scopes: Sequence[Scope] = SCOPES,
     clock: Clock = Clock.VISITS,
+    lag_s: int = 0,
 ) -> RunningJob:
     """Keep a result table up to date, a history in ``<folder>/history``, or both.
 
     The job's result is the table if there is one, and else the history. Without a history, the
     state is always bounded: a visit too old for the current windows can no longer change anything.
+    ``lag_s`` sets a real clock back, so that visits can be delivered before their windows close.
     """
     if table is None and not keep_history:
         raise ValueError("the analyzer needs a result table or a history to write to")
@@ -117,143 +86,73 @@ def start_analyzer(
         raise ValueError("each scope's length must be a multiple of its slide")
     spark = visits.sparkSession
     history = CountHistory(spark, f"{folder}/history") if keep_history else None
-    changes = _changes(visits, scopes, clock, options.lateness_s if keep_history else 0)
-    publisher = _Publisher(spark, f"{folder}/tally", scopes, table, history)
-    query = start_batches(changes, publisher.process, folder, options)
+    tally = Tally(spark, f"{folder}/tally")
+    if table is not None and clock is not Clock.VISITS and options.interval_s is not None:
+        table = _WrittenBehind(table)
+
+    def publish(changes: DataFrame, batch_id: int) -> None:
+        if totals := tally.add(changes, batch_id):
+            if table is not None:
+                table.apply(totals.newest_counts(scopes))
+            if history is not None:
+                history.append(totals.history_entries(scopes), batch_id)
+            log.info("batch %d closed the windows up to second %d", batch_id, totals.closed.latest)
+
+    lateness_s = options.lateness_s if keep_history else 0
+    if clock is Clock.VISITS:
+        changes = _changes(visits, scopes, lateness_s)
+    else:
+        changes = _changes_in_real_time(visits, scopes, lateness_s, clock, lag_s)
+    query = start_batches(changes, publish, folder, options)
     return RunningJob([query], (table or history).read)
 
 
-def _changes(
-    visits: DataFrame, scopes: Sequence[Scope], clock: Clock, lateness_s: int | None
-) -> DataFrame:
-    """A stream of marks, with a ``visitor_id`` only for the estimated scopes."""
+def _changes(visits: DataFrame, scopes: Sequence[Scope], lateness_s: int | None) -> DataFrame:
+    """The stream of what the visits add to the tally."""
     streams = []
-    if clock is not Clock.VISITS:
-        now = F.current_timestamp()
-        just_before = now - F.expr("INTERVAL 1 SECOND")
-        visits = visits.withColumn("ts", F.least("ts", now) if clock is Clock.WALL else just_before)
-        streams.append(_ticks(visits.sparkSession))
     if exact := [scope for scope in scopes if scope.exact]:
-        span = F.min("ts").alias("earliest"), F.max("ts").alias("latest")
-        streams.append(new_marks(visits, exact, lateness_s, *span))
+        counted = newly_counted(visits, exact, lateness_s)
+        streams.append(counted.withColumn("visitor_id", F.lit(None).cast("string")))
     if estimated := [scope for scope in scopes if not scope.exact]:
-        span = F.col("ts").alias("earliest"), F.col("ts").alias("latest")
-        streams.append(mark_windows(visits, estimated).select(*BLOCK_KEY, "marks", "visitor_id", *span))
-    changes = union_all(streams)
-    return changes if estimated else changes.withColumn("visitor_id", F.lit(None).cast("string"))
-
-
-def _ticks(spark: SparkSession) -> DataFrame:
-    """A row per trigger that marks no real window. It moves the clock when no visit comes."""
-    rows = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
-    now = F.current_timestamp()
-    return rows.select(F.lit(1).alias("marks"), now.alias("earliest"), now.alias("latest"))
-
+        streams.append(visit_ranges(visits, estimated))
+    return union_all(streams).select(*RANGE_KEY, "visitor_id", "ts")
 
-class _Publisher:
-    """Adds each micro-batch to the tally, and hands the closed windows to the sinks."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        tally_path: str,
-        scopes: Sequence[Scope],
-        table: CountsTable | None,
-        history: CountHistory | None,
-    ) -> None:
-        self._spark = spark
-        self._tally = SnapshotTable(spark, tally_path, TALLY_SCHEMA)
-        self._scopes = scopes
-        self._table = table
-        self._history = history
-        self._known_span: dict[int, _Span | None] = {-1: None}
-
-    def process(self, changes: DataFrame, batch_id: int) -> None:
-        before = self._span(batch_id - 1)
-        if self._tally.has(batch_id):
-            consume(changes)
-        else:
-            carried = [self._carried(batch_id - 1, before)] if before else []
-            self._tally.publish(_add_up([_gains(changes), *carried]))
-        span = self._span(batch_id)
-        if span is None:
-            return
-        tally = self._tally.read(batch_id)
-        if self._table is not None:
-            self._table.apply(self._newest_counts(tally, span, batch_id))
-        if self._history is not None:
-            self._history.append(self._entries(tally, before, span), batch_id)
-        log.info("batch %d: published the counts up to epoch second %d", batch_id, span.latest)
-
-    def _span(self, batch_id: int) -> _Span | None:
-        """The closed windows after a batch; ``None`` while the clock has not started."""
-        if batch_id not in self._known_span:
-            bounds = F.unix_seconds(F.min("earliest")), F.unix_seconds(F.max("latest"))
-            earliest, latest = self._tally.read(batch_id).agg(*bounds).first()
-            self._known_span = {batch_id: None if latest is None else _Span(earliest, latest)}
-        return self._known_span[batch_id]
-
-    def _newest_ends(self, span: _Span) -> Column:
-        """A map from each scope to the end of its newest closed window."""
-        names = F.lit([scope.name for scope in self._scopes])
-        ends = F.array(*[instant(scope.last_end(span.latest)) for scope in self._scopes])
-        return F.map_from_arrays(names, ends)
-
-    def _carried(self, batch_id: int, span: _Span) -> DataFrame:
-        """The rows of a tally that the result table still shows or will show, and the clock."""
-        passed = F.col("window_end") < self._newest_ends(span)[F.col("scope_name")]
-        return (
-            self._tally.read(batch_id)
-            .where(F.col("scope_name").isNull() | ~passed)
-            .withColumns({"gained": F.lit(0), "earliest": instant(span.earliest)})
-        )
+def _changes_in_real_time(
+    visits: DataFrame, scopes: Sequence[Scope], lateness_s: int | None, clock: Clock, lag_s: int
+) -> DataFrame:
+    """The same with the clock moved by a tick in every trigger, instead of by the visits."""
+    now, second = F.current_timestamp(), F.expr("INTERVAL 1 SECOND")
+    timed = visits.withColumn("ts", F.least("ts", now) if clock is Clock.WALL else now - second)
+    changes = _changes(timed, scopes, None if lateness_s is None else lateness_s + lag_s)
+    reader = visits.sparkSession.readStream.format("rate-micro-batch")
+    ticks = reader.load(rowsPerBatch=1, numPartitions=1).select((now - second * lag_s).alias("ts"))
+    return union_all([changes.drop("ts"), ticks])
 
-    def _newest_counts(self, tally: DataFrame, span: _Span, batch_id: int) -> DataFrame:
-        """Updates that set each scope to 0 and, if the tally has its window, then to that count."""
-        ends = self._newest_ends(span)
-        zeros = self._spark.range(1, numPartitions=1).select(
-            F.explode(ends).alias("scope_name", "window_end"),
-            F.lit(0).alias("unq_count"),
-            F.lit(2 * batch_id).alias("update_id"),
-        )
-        counts = tally.where(F.col("window_end") == ends[F.col("scope_name")]).select(
-            "scope_name", "window_end", "unq_count", F.lit(2 * batch_id + 1).alias("update_id")
-        )
-        return zeros.unionByName(counts).withColumn("computed_at", F.current_timestamp())
 
-    def _entries(self, tally: DataFrame, before: _Span | None, span: _Span) -> DataFrame:
-        """The windows that this batch closed, and what it added to those closed earlier."""
-        before = before or _Span(span.earliest, span.earliest)
-        # A visit from before all others extends the history backwards.
-        stretches = [(before.latest, span.latest)]
-        if span.earliest < before.earliest:
-            stretches.append((span.earliest, before.earliest))
-        windows = [
-            all_windows(self._spark, scope, *stretch)
-            for scope in self._scopes
-            for stretch in stretches
-        ]
-        closed = with_empty_windows(tally, union_all(windows))
-        late = tally.where(before.holds_window() & (F.col("gained") > 0))
-        return closed.withColumn("is_late", F.lit(False)).unionByName(
-            late.withColumns({"unq_count": F.col("gained"), "is_late": F.lit(True)})
-        )
+class _WrittenBehind(CountsTable):
+    """Updates a table while the next micro-batch is already running.
 
+    That is safe only on a real clock, where an update lost in a crash is superseded at the next
+    tick. An update that fails raises its error in the following call.
+    """
 
-def _gains(changes: DataFrame) -> DataFrame:
-    alike = changes.groupBy(*BLOCK_KEY, "marks").agg(
-        F.count("*").alias("unq_count"),
-        F.count("*").alias("gained"),
-        F.when(F.count("visitor_id") > 0, sketch_of("visitor_id")).alias("sketch"),
-        *_clock_bounds(),
-    )
-    return unpack_marks(alike)
+    def __init__(self, table: CountsTable) -> None:
+        self._table = table
+        self._writer = ThreadPoolExecutor(max_workers=1, thread_name_prefix="result-table")
+        self._pending: Future | None = None
 
+    def create(self, seed: DataFrame) -> None:
+        self._table.create(seed)
 
-def _add_up(parts: Sequence[DataFrame]) -> DataFrame:
-    windows = union_all(parts).groupBy("window_end", "scope_name")
-    return windows.agg(*combined_count(), F.sum("gained").alias("gained"), *_clock_bounds())
+    def apply(self, updates: DataFrame) -> None:
+        self._finish_pending()
+        self._pending = self._writer.submit(self._table.apply, updates)
 
+    def read(self) -> DataFrame:
+        self._finish_pending()
+        return self._table.read()
 
-def _clock_bounds() -> list[Column]:
-    return [F.min("earliest").alias("earliest"), F.max("latest").alias("latest")]
+    def _finish_pending(self) -> None:
+        if self._pending is not None:
+            self._pending.result()

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from footfall import sql
 from footfall.functions.utc import period_number, period_start
+from footfall.operators.frames import union_all
 from footfall.operators.visits import arrival_visits
-from footfall.operators.windows import union_all
 from footfall.scopes import MINUTE
 from footfall.session import new_work_dir
 from footfall.sources.tables import ACCESS_LOG_LINES

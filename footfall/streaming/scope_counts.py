@@ -7,17 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall import scopes, sql
 from footfall.operators.visits import message_visits
 from footfall.operators.windows import (
-    add_counts,
-    condense_marks,
-    estimate_marks,
-    sketch_marks,
+    RANGE_KEY,
+    estimate_ranges,
+    sketch_ranges,
+    sum_ranges,
     window_start,
 )
 from footfall.scopes import Scope
 from footfall.session import new_work_dir
 from footfall.sources.tables import VISIT_MESSAGES
 from footfall.streaming.runner import UNTIL_CAUGHT_UP, RunningJob, StreamOptions, start_appending
-from footfall.streaming.state import new_marks
+from footfall.streaming.state import newly_counted
 
 
 def start_window_counts(
@@ -34,18 +34,20 @@ def start_window_counts(
     state at all. Reading the result adds these up.
     """
     if scope.exact:
-        marks = new_marks(visits, [scope], options.lateness_s, by=by)
-        job = start_appending(marks, folder, options, lambda rows: condense_marks(rows, by))
-        return job.presenting(lambda gains: add_counts(gains, by))
-    job = start_appending(visits, folder, options, lambda rows: sketch_marks(rows, [scope], by))
-    return job.presenting(lambda sketches: estimate_marks(sketches, by))
+        ranges = newly_counted(visits, [scope], options.lateness_s, by)
+        job = start_appending(
+            ranges, folder, options, lambda rows: rows.groupBy(*RANGE_KEY, *by).count()
+        )
+        return job.presenting(lambda counts: sum_ranges(counts, by))
+    job = start_appending(visits, folder, options, lambda rows: sketch_ranges(rows, [scope], by))
+    return job.presenting(lambda sketches: estimate_ranges(sketches, by))
 
 
 def topic_window_counts(spark: SparkSession, data_dir: str, scope: Scope) -> DataFrame:
     """Stream the visit topic through one scope, and return every window with its bounds."""
     visits = message_visits(VISIT_MESSAGES.stream(spark, data_dir))
     counts = start_window_counts(visits, scope, new_work_dir(spark, "scope")).result()
-    return counts.select("scope_name", window_start(scope), "window_end", "unq_count")
+    return counts.select("scope_name", window_start(scope.length_s), "window_end", "unq_count")
 
 
 def visitors_last_5_seconds(spark: SparkSession, data_dir: str) -> DataFrame:

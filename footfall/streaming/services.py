@@ -1,5 +1,7 @@
 """The analyzer on the standard tables, and both services together."""
 
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall import sql
@@ -8,7 +10,7 @@ from footfall.session import new_work_dir
 from footfall.sinks.counts import CountsTable, ParquetCountsTable
 from footfall.sources.tables import ACCESS_LOG_LINES, VISIT_MESSAGES, VISITS_COUNT
 from footfall.sources.topics import VISIT_TOPIC, FolderTopic, Topic
-from footfall.streaming.analyzer import Clock, start_analyzer, subscribe_to_visits
+from footfall.streaming.analyzer import start_analyzer, subscribe_to_visits
 from footfall.streaming.producer import start_producer
 from footfall.streaming.runner import UNTIL_CAUGHT_UP, RunningJob, StreamOptions
 
@@ -18,22 +20,18 @@ def start_both_services(
     topic: Topic,
     folder: str,
     options: StreamOptions = UNTIL_CAUGHT_UP,
-    *,
-    table: CountsTable | None = None,
-    keep_history: bool = False,
-    clock: Clock = Clock.VISITS,
+    **analyzer_settings: Any,
 ) -> RunningJob:
     """Run the producer in ``<folder>/producer`` and the analyzer in ``<folder>/analyzer``.
 
     They share nothing but the topic, so either can later be restarted on its own folder alone.
+    The further settings are those of ``start_analyzer``.
     """
     analyzer_folder = f"{folder}/analyzer"
 
     def analyze() -> RunningJob:
         visits = subscribe_to_visits(lines.sparkSession, topic, analyzer_folder)
-        return start_analyzer(
-            visits, analyzer_folder, options, table=table, keep_history=keep_history, clock=clock
-        )
+        return start_analyzer(visits, analyzer_folder, options, **analyzer_settings)
 
     return start_producer(lines, topic, f"{folder}/producer", options).feeding(analyze, options)
 

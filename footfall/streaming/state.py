@@ -7,17 +7,25 @@ time of the micro-batch that read them. Spark saves that time in the checkpoint,
 batch therefore finds exactly the same rows to be new.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.group import GroupedData
 
-from footfall.operators.windows import BLOCK_KEY, BLOCK_WINDOWS, block_end, mark_windows
-from footfall.scopes import Scope
+from footfall.functions.utc import period_number
+from footfall.operators.frames import union_all
+from footfall.operators.windows import RANGE_KEY, for_each_scope, with_range
+from footfall.scopes import HOUR, Scope
 
+# A remembered value shares a 64-bit integer with its batch's time in milliseconds.
+VALUE_LIMIT = 2**20
 
-def expiring(stream: DataFrame, expires_at: Column, lead_s: int, lateness_s: int | None) -> DataFrame:
+
+def expiring(
+    stream: DataFrame, expires_at: Column, lead_s: int, lateness_s: int | None
+) -> DataFrame:
     """Let the next step forget a key once the stream is ``lateness_s`` past its ``expires_at``.
 
     ``expires_at`` must follow from the key, and lie at most ``lead_s`` after a row's own time.
@@ -30,53 +38,94 @@ def expiring(stream: DataFrame, expires_at: Column, lead_s: int, lateness_s: int
 
 def first_sightings(stream: DataFrame, keys: Sequence[str], *extra: Column) -> DataFrame:
     """Each key once, in the micro-batch that first holds it, with aggregates over that batch."""
-    is_new = F.min("batch_time") == F.max("batch_time")
+    is_new = F.min("batch_ms") == F.max("batch_ms")
     return _grouped(stream, keys).agg(is_new.alias("is_new"), *extra).where("is_new").drop("is_new")
 
 
-def new_and_earlier(stream: DataFrame, keys: Sequence[str], value: str, *extra: Column) -> DataFrame:
-    """For each key in a micro-batch, its values there as ``new``, and before as ``earlier``.
+def new_and_earlier(stream: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
+    """For each key in a micro-batch, the values it had ``earlier`` and those that are ``new``.
 
-    A key's state has an entry per micro-batch and different value. Use this for keys that cover a
-    limited time and have few possible values.
+    Both are sorted sets. Values are integers from 0 to below ``VALUE_LIMIT``. A key's state takes
+    eight bytes per micro-batch and value in it, so a key should cover a limited time.
     """
-    seen = F.collect_set(F.struct("batch_time", F.col(value).alias("value")))
-    now = F.current_timestamp()
+    now = F.unix_millis(F.current_timestamp())
+
+    def values(entries: Column) -> Column:
+        return F.array_distinct(F.transform(entries, lambda entry: entry % VALUE_LIMIT))
+
+    def is_earlier(entry: Column) -> Column:
+        return entry - entry % VALUE_LIMIT != now * VALUE_LIMIT
+
     return (
         _grouped(stream, keys)
-        .agg(seen.alias("seen"), *extra)
-        .withColumn("new", F.filter("seen", lambda entry: entry.batch_time == now).value)
-        .withColumn("earlier", F.filter("seen", lambda entry: entry.batch_time != now).value)
-        .drop("seen")
+        .agg(F.collect_set(F.col("batch_ms") * VALUE_LIMIT + value).alias("entries"))
+        .withColumn("earlier", F.sort_array(values(F.filter("entries", is_earlier))))
+        .withColumn("new", F.sort_array(F.array_except(values(F.col("entries")), "earlier")))
+        .drop("entries")
     )
 
 
-def new_marks(
-    visits: DataFrame,
-    scopes: Sequence[Scope],
-    lateness_s: int | None,
-    *extra: Column,
-    by: Sequence[str] = (),
+def newly_counted(
+    visits: DataFrame, scopes: Sequence[Scope], lateness_s: int | None, by: Sequence[str] = ()
 ) -> DataFrame:
-    """For each visitor and block in a micro-batch, the windows in which it did not count before.
+    """``(*RANGE_KEY, *by, ts)``: the windows to which a visit at ``ts`` adds a visitor.
 
-    A visitor marks a window exactly once in the life of the stream, whatever the order of its
-    visits. So a window's exact count is the plain sum of its marks.
+    A visitor is added to a window exactly once in the life of the stream, whatever the order of
+    its visits. So a window's exact count is the number of ranges that contain it.
     """
-    lead_s = max(scope.length_s + BLOCK_WINDOWS * scope.slide_s for scope in scopes)
-    marked = expiring(mark_windows(visits, scopes), block_end(), lead_s, lateness_s)
-    gained = _all_marks("new").bitwiseAND(F.bitwise_not(_all_marks("earlier")))
+    visits = visits.where("ts IS NOT NULL AND visitor_id IS NOT NULL")
+    # All scopes up to half an hour share one state. A longer one gets its own, with a coarser time.
+    spans = sorted({_span_s(scope) for scope in scopes})
+    families = [[scope for scope in scopes if _span_s(scope) == span_s] for span_s in spans]
+    return union_all([_newly_counted(visits, family, lateness_s, by) for family in families])
+
+
+def _newly_counted(
+    visits: DataFrame, scopes: Sequence[Scope], lateness_s: int | None, by: Sequence[str]
+) -> DataFrame:
+    """A state row holds the times of one visitor that matter to the windows ending in one span."""
+    span_s = _span_s(scopes[0])
+    reach_s = max(scope.length_s for scope in scopes)
+    unit_s = math.gcd(span_s, *[s for scope in scopes for s in (scope.length_s, scope.slide_s)])
+    start = F.col("span") * span_s
+    origin = start - reach_s
+
+    second = period_number("ts", unit_s) * unit_s
+    spans = F.sequence(F.floor((second + 1) / span_s), F.floor((second + reach_s) / span_s))
+    spread = visits.withColumn("span", F.explode(spans))
+    spread = expiring(spread, F.timestamp_seconds(start + span_s), reach_s + span_s, lateness_s)
+    times = _with_neighbours(new_and_earlier(spread, ["span", *by, "visitor_id"], second - origin))
+
+    # Of the windows that hold a new time, the first also hold the time before it, and the last
+    # were counted earlier for the time after it. The visitor is new to those in between.
+    time, length = origin + F.col("value"), F.col("length_s")
+    after = F.greatest(time, origin + F.col("previous") + length, start - 1)
+    until = F.least(time + length, origin + F.col("next_earlier"), start + span_s - 1)
+    ranges = with_range(for_each_scope(times, scopes), after, until)
+    return ranges.select(*RANGE_KEY, *by, F.timestamp_seconds(time).alias("ts"))
+
+
+def _with_neighbours(values: DataFrame) -> DataFrame:
+    """A row per new ``value``, with the ``previous`` of all values and the ``next_earlier`` one."""
+    rank = F.col("rank")
     return (
-        new_and_earlier(marked, [*BLOCK_KEY, *by, "visitor_id"], "marks", *extra)
-        .withColumn("marks", gained)
-        .drop("visitor_id", "new", "earlier", "expires_at")
+        values.withColumn("all", F.sort_array(F.concat("earlier", "new")))
+        .select("*", F.posexplode("new").alias("rank_in_new", "value"))
+        .withColumn("rank", F.array_position("all", F.col("value")).cast("int") - 1)
+        .withColumns(
+            {
+                "previous": F.get("all", rank - 1),
+                "next_earlier": F.get("earlier", rank - F.col("rank_in_new")),
+            }
+        )
     )
 
 
-def _grouped(stream: DataFrame, keys: Sequence[str]) -> GroupedData:
-    expiry = ["expires_at"] if "expires_at" in stream.columns else []
-    return stream.withColumn("batch_time", F.current_timestamp()).groupBy(*keys, *expiry)
+def _span_s(scope: Scope) -> int:
+    return max(HOUR, 2 * scope.length_s)
 
 
-def _all_marks(array: str) -> Column:
-    return F.reduce(array, F.lit(0).cast("long"), lambda marks, more: marks.bitwiseOR(more))
+def _grouped(stream: DataFrame, keys: Sequence[str]) -> GroupedData:
+    expiry = ["expires_at"] if "expires_at" in stream.columns else []
+    stamped = stream.withColumn("batch_ms", F.unix_millis(F.current_timestamp()))
+    return stamped.groupBy(*keys, *expiry)

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from footfall import sql
 from footfall.functions.clients import visitor_id
 from footfall.functions.utc import midnight, period_number, utc_date
+from footfall.operators.frames import union_all
 from footfall.operators.sessions import SESSION_GAP_S, join_slices, merge_slices, slice_visits
 from footfall.operators.visits import message_visits
-from footfall.operators.windows import union_all
 from footfall.scopes import DAY, MINUTE
 from footfall.session import new_work_dir
 from footfall.sources.tables import ACCESS_RECORDS, VISIT_MESSAGES
@@ -111,9 +111,10 @@ def start_visitors_today(
     """
     if DAY % period_s:
         raise ValueError("a day must consist of whole periods")
-    dated = visits.withColumns({"log_date": utc_date("ts"), "period": period_number("ts", period_s)})
-    dated = expiring(dated, midnight(F.date_add("log_date", 1)), DAY, options.lateness_s)
-    periods = new_and_earlier(dated, ["visitor_id", "log_date"], "period")
+    day_end = midnight(F.date_add("log_date", 1))
+    dated = expiring(visits.withColumn("log_date", utc_date("ts")), day_end, DAY, options.lateness_s)
+    period_of_day = F.pmod(period_number("ts", period_s), DAY // period_s)
+    periods = new_and_earlier(dated, ["visitor_id", "log_date"], period_of_day)
     was_first = F.array_min("earlier")
     is_first = F.least(was_first, F.array_min("new"))
     period = F.col("period")
@@ -129,7 +130,7 @@ def start_visitors_today(
 
     def running_sum(appended: DataFrame) -> DataFrame:
         so_far = F.sum("step").over(Window.partitionBy("log_date").orderBy("period"))
-        period_end = F.timestamp_seconds((period + 1) * period_s)
+        period_end = F.timestamp_seconds(F.unix_seconds(midnight("log_date")) + (period + 1) * period_s)
         return add_steps(appended).select(
             period_end.alias("period_end"), "log_date", so_far.alias("visitors_so_far")
         )

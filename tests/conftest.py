@@ -13,6 +13,7 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-Xms2g -XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC and off the whole hour, to expose anything that depends on the zone.

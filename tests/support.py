@@ -126,7 +126,7 @@ def assert_same(actual, expected):
     """Same column names and types, and the same rows in any order."""
     actual, expected = _in_utc(actual), _in_utc(expected)
     assert actual.schema == expected.schema
-    assert _bag(actual) == _bag(expected)
+    assert Counter(_comparable(actual)) == Counter(_comparable(expected))
 
 
 def assert_estimates(actual, expected, column="unq_count", tolerance=0.08):
@@ -134,8 +134,8 @@ def assert_estimates(actual, expected, column="unq_count", tolerance=0.08):
     actual, expected = _in_utc(actual), _in_utc(expected)
     keys = [table.drop_columns(column) for table in (actual, expected)]
     assert_same(*keys)
-    truth = dict(zip(rows_of(keys[1]), expected[column].to_pylist(), strict=True))
-    for key, estimate in zip(rows_of(keys[0]), actual[column].to_pylist(), strict=True):
+    truth = dict(zip(_comparable(keys[1]), expected[column].to_pylist(), strict=True))
+    for key, estimate in zip(_comparable(keys[0]), actual[column].to_pylist(), strict=True):
         assert abs(estimate - truth[key]) <= tolerance * truth[key], key
 
 
@@ -146,8 +146,13 @@ def _in_utc(result):
     return table.cast(pa.schema(zip(table.schema.names, kinds, strict=True)))
 
 
-def _bag(table):
-    return Counter(
-        tuple(f"{value:.10g}" if isinstance(value, float) else value for value in row)
-        for row in rows_of(table)
-    )
+def _comparable(table):
+    """Rows with times as microseconds and floats to ten digits."""
+
+    def values(column):
+        if pa.types.is_floating(column.type):
+            return [value and f"{value:.10g}" for value in column.to_pylist()]
+        is_time = pa.types.is_timestamp(column.type)
+        return (column.cast(pa.int64()) if is_time else column).to_pylist()
+
+    return list(zip(*map(values, table.columns), strict=True))

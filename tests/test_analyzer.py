@@ -1,8 +1,8 @@
 """The analyzer through late data, silences, restarts, failures and real time."""
 
 import time
-from collections import Counter
 
+import pyarrow.compute as pc
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -69,10 +69,10 @@ def site(spark, tmp_path):
 
 def assert_exact_where_promised(actual, truth):
     """The estimated scopes are close to the truth, and the others are equal to it."""
-    assert_estimates(actual, truth)
-    estimated = {scope.name for scope in ESTIMATED_SCOPES}
-    ours, theirs = (Counter(r for r in rows_of(t) if estimated.isdisjoint(r)) for t in (actual, truth))
-    assert ours == theirs
+    actual = actual.toArrow()
+    estimated = pc.field("scope_name").isin([scope.name for scope in ESTIMATED_SCOPES])
+    assert_estimates(actual.filter(estimated), truth.filter(estimated))
+    assert_same(actual.filter(~estimated), truth.filter(~estimated))
 
 
 def test_result_table_from_messages(spark, data_dir):
@@ -86,7 +86,7 @@ def test_result_table_from_lines(spark, data_dir):
 
 
 def test_history(spark, data_dir):
-    history = services.count_history_sink(spark, data_dir).toArrow()
+    history = services.count_history_sink(spark, data_dir)
     assert_exact_where_promised(history, run_sql(services.TRUE_HISTORY_SQL, data_dir))
 
 
@@ -166,13 +166,14 @@ def test_starting_from_the_newest_position_skips_the_backlog_only_once(site):
 @pytest.mark.parametrize("clock, visitors", [(Clock.WALL, 2), (Clock.ARRIVAL, 3)])
 def test_on_a_real_clock_counts_rise_and_fall_back_to_zero(site, clock, visitors):
     site.send()
-    job = site.start(StreamOptions(1, 60), keep_history=True, scopes=[LAST_5_SECONDS], clock=clock)
+    options = StreamOptions(interval_s=1, lateness_s=60)
+    job = site.start(options, keep_history=True, scopes=[LAST_5_SECONDS], clock=clock, lag_s=1)
     try:
         job.catch_up()
         now = time.time()
         site.send((now - 30, "old"), (now + 3600, "fast clock"), (now + 10**8, "wrong year"))
         job.catch_up()
-        time.sleep(6)
+        time.sleep(7)
     finally:
         job.stop()
     series = [count for *_, count in sorted(rows_of(site.history.read()))]

@@ -63,7 +63,7 @@ def test_a_writer_removes_only_old_versions_of_its_own(spark, tmp_path, monkeypa
     later = SnapshotTable(spark, tmp_path, "id BIGINT")
     for _ in range(4):
         later.publish(spark.range(2))
-    assert sorted(p.name for p in tmp_path.iterdir()) == ["version=0", "version=3", "version=4"]
+    assert sorted(p.name for p in tmp_path.iterdir()) == [f"version={n}" for n in (0, 1, 3, 4)]
     assert earlier.version() == later.version() == 4
 
 
