@@ -18,9 +18,9 @@ LINE_FIELDS = (
 )
 
 # One capture per field, and a last one for the closing quote. Each delimited field ends at the
-# first place where it can. If the rest does not match from there, it cannot match from a later place
-# either, so the groups are atomic: a hostile line full of quotes and brackets then costs linear
-# time instead of stalling a task.
+# first place where it can. If the rest does not match from there, it cannot match from a later
+# place either, so the groups are atomic: a hostile line full of quotes and brackets then costs
+# linear time instead of stalling a task.
 LINE_PATTERN = (
     r"(?>.*?(\d{1,3}(?:\.\d{1,3}){3})? (\S++) (\S++) \[)"
     r'(?>(.+?)\] ")'
@@ -29,6 +29,10 @@ LINE_PATTERN = (
     r'([^"\n]*+)(")'
 )
 
+# What stands before and after the request in a plain line.
+PLAIN_HEAD_PATTERN = r"\A\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3} \S+ \S+ \[[^\[\]]+\] \z"
+PLAIN_RESPONSE_PATTERN = r"\A \d{3} \S+ \z"
+
 MONTH_NAMES = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 
 # Both are shaped dd/MM/yyyy:HH:mm:ss +hhmm. The first takes any digits as date and time.
@@ -39,8 +43,36 @@ STRICT_TIME_PATTERN = (
 )
 
 
+def cut_at_quotes(line: Column) -> Column:
+    """The pieces of a line around its first six quotes."""
+    return F.split(line, '"', 7)
+
+
+def is_plain(pieces: Column) -> Column:
+    """Whether a line starts with an address and its first six quotes are those of the format.
+
+    Nearly all lines do. Their fields can be taken from the pieces in half the time that it takes
+    to match ``LINE_PATTERN``, and with the same result.
+    """
+    head, _, response, _, gap, _, rest = (F.get(pieces, position) for position in range(7))
+    return (
+        rest.isNotNull()
+        & (gap == " ")
+        & head.rlike(PLAIN_HEAD_PATTERN)
+        & response.rlike(PLAIN_RESPONSE_PATTERN)
+    )
+
+
+def plain_fields(pieces: Column) -> list[Column]:
+    """The ``LINE_FIELDS`` of a plain line."""
+    head, request, response, referer, _, agent = (F.get(pieces, position) for position in range(6))
+    client = [_word(head, number) for number in (1, 2, 3)]
+    time = F.substring_index(F.substring_index(head, "[", -1), "]", 1)
+    return [*client, time, request, _word(response, 2), _word(response, 3), referer, agent]
+
+
 def line_captures(line: Column | str) -> Column:
-    """A line's ``LINE_FIELDS`` and its closing quote, as an array.
+    """Any line's ``LINE_FIELDS`` and its closing quote, as an array.
 
     The quote is empty if the line is malformed, and the other elements then mean nothing. The line
     is rewritten as its captures with line feeds between them, which no field can contain. That
@@ -73,6 +105,10 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
+def _word(text: Column, number: int) -> Column:
+    return F.substring_index(F.substring_index(text, " ", number), " ", -1)
+
+
 def _number(text: Column, position: int, digits: int = 2) -> Column:
     return F.substring(text, position, digits).try_cast("int")
 

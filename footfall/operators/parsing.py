@@ -3,7 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.log_format import LINE_FIELDS, line_captures, logged_time, record_time
+from footfall.functions.log_format import (
+    LINE_FIELDS,
+    cut_at_quotes,
+    is_plain,
+    line_captures,
+    logged_time,
+    plain_fields,
+    record_time,
+)
 from footfall.operators.frames import with_computed
 
 RECORD_FIELDS = tuple("ts" if name == "time_text" else name for name in LINE_FIELDS)
@@ -35,11 +43,11 @@ def with_logged_time(fields: DataFrame) -> DataFrame:
 
 
 def _matched(lines: DataFrame) -> DataFrame:
-    captures = F.col("captures")
-    fields = {name: captures[position] for position, name in enumerate(LINE_FIELDS)}
+    line, pieces, captures = F.coalesce("log_line", F.lit("")), F.col("pieces"), F.col("captures")
+    cut = with_computed(lines, "pieces", cut_at_quotes(line))
+    matched = with_computed(cut, "captures", F.when(~is_plain(pieces), line_captures(line)))
+    values = [F.coalesce(captures[n], plain) for n, plain in enumerate(plain_fields(pieces))]
+    fields = dict(zip(LINE_FIELDS, values, strict=True))
     fields["client_ip"] = F.when(fields["client_ip"] != "", fields["client_ip"])
-    return (
-        with_computed(lines, "captures", line_captures(F.coalesce("log_line", F.lit(""))))
-        .withColumns({"parsed": captures[len(LINE_FIELDS)] != "", **fields})
-        .drop("captures")
-    )
+    parsed = captures.isNull() | (captures[len(LINE_FIELDS)] != "")
+    return matched.withColumns({"parsed": parsed, **fields}).drop("pieces", "captures")

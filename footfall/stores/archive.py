@@ -34,8 +34,11 @@ class LogArchive:
     def load(self, lines: DataFrame) -> None:
         """Validate and store the lines whose ``line_id`` is not in the archive yet."""
         rows = _validated(self._unseen(lines))
-        # Rebalancing splits a busy date among tasks, and keeps stray dates to one file each.
-        self._table.append(rows.hint("rebalance", "area", "log_date"), uuid.uuid4().hex)
+        # A day's own records are spread over tasks by id. Rejects and stray dates, of which every
+        # input task has a few, are gathered so that they do not end up in countless tiny files.
+        is_bulk = (F.col("area") == "records") & (F.col("log_date") == utc_date("received_at"))
+        spread = rows.withColumn("id_range", F.when(is_bulk, F.shiftright("line_id", 18)))
+        self._table.append(spread.hint("rebalance", "log_date", "id_range"), uuid.uuid4().hex)
 
     def records(self) -> DataFrame:
         return self._area("records").select("line_id", *RECORD_FIELDS, "log_date")
