@@ -33,6 +33,7 @@ _FUNCTIONS = (
     producer.publish_visits,
     producer.read_visits,
     services.monitor_unique_visitors,
+    services.monitor_into_database,
     services.logs_to_visits_count,
     services.count_history_sink,
     updates.latest_counts_table,
@@ -43,6 +44,8 @@ _FUNCTIONS = (
     scope_counts.visitors_last_30_minutes,
     scope_counts.visitors_last_1_hour,
     scope_counts.visitors_last_1_day,
+    scope_counts.exact_visitors_last_1_hour,
+    scope_counts.exact_visitors_last_1_day,
     traffic.stream_logged_time_visitors,
     traffic.stream_server_visitors,
     traffic.stream_top_pages,

@@ -57,7 +57,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def produce(spark: SparkSession, args: Arguments) -> None:
     """Publish a visit message for every well-formed log line."""
-    _run(start_producer(_line_stream(spark, args), _topic(args), args.job_dir, _options(args)))
+    lines = _line_stream(spark, args)
+    _run(start_producer(lines, _topic(args), args.job_dir, _options(args), args.id_separator))
 
 
 def analyze(spark: SparkSession, args: Arguments) -> None:
@@ -117,19 +118,20 @@ def sketch(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def query(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a report or job by name on a folder of standard tables."""
-    return QUERIES[args.name](spark, args.data_dir)
+    resume = {"folder": args.job_dir} if args.job_dir else {}
+    return QUERIES[args.name](spark, args.data_dir, **resume)
 
 
 def _run(job: RunningJob) -> None:
     """Wait for a job. SIGTERM lets it deliver what is pending, and then stops it."""
     stop_requested = threading.Event()
     signals = (signal.SIGINT, signal.SIGTERM)
-    previous = {number: signal.signal(number, lambda *_: stop_requested.set()) for number in signals}
+    previous = {kind: signal.signal(kind, lambda *_: stop_requested.set()) for kind in signals}
     try:
         job.wait(stop_requested)
     finally:
-        for number, handler in previous.items():
-            signal.signal(number, handler)
+        for kind, handler in previous.items():
+            signal.signal(kind, handler)
 
 
 def _lines(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -183,13 +185,16 @@ def _parser() -> Parser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(command: Callable, *option_sets: Callable[[Parser], None]) -> Parser:
-        sub = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
+        purpose = command.__doc__
+        sub = commands.add_parser(command.__name__, help=purpose, description=purpose)
         sub.set_defaults(command=command)
         for add_options in option_sets:
             add_options(sub)
         return sub
 
-    add(produce, _line_options, _service_options)
+    add(produce, _line_options, _service_options).add_argument(
+        "--id-separator", default="", metavar="TEXT", help="put between the parts of a visitor ID"
+    )
     add(analyze, _service_options, _table_options, _analyzer_options).add_argument(
         "--from-newest", action="store_true", help="skip what the topic holds at the first start"
     )
@@ -289,6 +294,7 @@ def _output_options(parser: Parser) -> None:
 def _query_options(parser: Parser) -> None:
     parser.add_argument("name", choices=QUERIES, metavar="NAME", help="one of the names below")
     parser.add_argument("--data-dir", required=True, metavar="DIR", help="folder of the tables")
+    parser.add_argument("--job-dir", metavar="DIR", help="for a stream or store: folder to resume")
     parser.formatter_class = argparse.RawDescriptionHelpFormatter
     parser.epilog = "\n".join(f"{name}\n    {run.__doc__}" for name, run in QUERIES.items())
 

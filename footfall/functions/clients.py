@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from footfall.functions.log_format import ascii_lower
+from footfall.functions.text import ascii_lower, word
 
 IDENTITY_FIELDS = ("client_ip", "remote_user", "user_agent")
 
@@ -29,7 +29,7 @@ def login() -> Column:
 
 def agent_family(user_agent: Column) -> Column:
     """The first product named in a user agent, in lower case, or ``(none)``."""
-    product = ascii_lower(F.substring_index(F.substring_index(F.ltrim(user_agent), " ", 1), "/", 1))
+    product = ascii_lower(F.substring_index(word(F.ltrim(user_agent), 1), "/", 1))
     return F.when(product.isin("", "-"), "(none)").otherwise(product)
 
 

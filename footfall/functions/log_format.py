@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from footfall.functions.text import ascii_lower, word
 from footfall.scopes import DAY, HOUR, MINUTE
 
 LINE_FIELDS = (
@@ -66,9 +67,9 @@ def is_plain(pieces: Column) -> Column:
 def plain_fields(pieces: Column) -> list[Column]:
     """The ``LINE_FIELDS`` of a plain line."""
     head, request, response, referer, _, agent = (F.get(pieces, position) for position in range(6))
-    client = [_word(head, number) for number in (1, 2, 3)]
+    client = [word(head, number) for number in (1, 2, 3)]
     time = F.substring_index(F.substring_index(head, "[", -1), "]", 1)
-    return [*client, time, request, _word(response, 2), _word(response, 3), referer, agent]
+    return [*client, time, request, word(response, 2), word(response, 3), referer, agent]
 
 
 def line_captures(line: Column | str) -> Column:
@@ -100,15 +101,6 @@ def logged_time(text: Column) -> Column:
     return F.when(text.rlike(STRICT_TIME_PATTERN) & day_exists, _instant(text, month))
 
 
-def ascii_lower(text: Column) -> Column:
-    """Lower the letters A to Z and leave all other characters as they are."""
-    return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-
-
-def _word(text: Column, number: int) -> Column:
-    return F.substring_index(F.substring_index(text, " ", number), " ", -1)
-
-
 def _number(text: Column, position: int, digits: int = 2) -> Column:
     return F.substring(text, position, digits).try_cast("int")
 

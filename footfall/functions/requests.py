@@ -1,30 +1,34 @@
 """What a record says about the request and its response."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from footfall.functions.log_format import ascii_lower
+from footfall.functions.text import ascii_lower, has_words, word
 
 DEFAULT_SITE = "https://www.site.example"
 ASSET_SECTION = "static"
 
 
-def request_parts(request: Column) -> Column:
-    """``[method, uri, version]``, or null unless single spaces cut the request into three pieces.
+class RequestParts(NamedTuple):
+    http_method: Column
+    uri: Column
+    http_version: Column
 
-    Trailing spaces are ignored. Leading and doubled ones give empty pieces, which count.
-    """
-    pieces = F.split(F.rtrim(request), " ")
-    return F.when(F.size(pieces) == 3, pieces)
 
+def request_parts(request: Column) -> RequestParts:
+    """The pieces of a request; all null unless single spaces cut it into exactly three.
 
-def request_method(request: Column) -> Column:
-    return F.get(request_parts(request), 0)
+    Trailing spaces are ignored. Leading and doubled ones give empty pieces, which count.
+    """
+    is_regular = has_words(F.rtrim(request), 3)
+    return RequestParts(*[F.when(is_regular, word(request, number)) for number in (1, 2, 3)])
 
 
 def request_path(request: Column) -> Column:
     """The URI without its query string, neither decoded nor changed in case."""
-    return _without_query(F.get(request_parts(request), 1))
+    return _without_query(request_parts(request).uri)
 
 
 def is_asset(path: Column) -> Column:

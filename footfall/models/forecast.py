@@ -40,12 +40,12 @@ def hourly_forecast(visits: DataFrame, first_day: date, training_weeks: int = 4)
 
     day, week = F.floor(hour / 24), F.floor(hour / WEEK_HOURS)
     same_day, same_weekday = Window.partitionBy(day), Window.partitionBy(day % 7)
-    same_hour_of_day = Window.partitionBy(hour % 24)
+    same_week, same_hour_of_day = Window.partitionBy(week), Window.partitionBy(hour % 24)
     same_hour_of_week = Window.partitionBy(hour % WEEK_HOURS)
     fitted = (
         hours.withColumn("day_total", F.sum("visitors").over(same_day))
         .withColumn("usual_total", F.median("day_total").over(same_weekday))
-        .withColumn("level", F.median(F.try_divide("day_total", "usual_total")).over(Window.partitionBy(week)))
+        .withColumn("level", F.median(F.try_divide("day_total", "usual_total")).over(same_week))
         .withColumns(
             {
                 "share": F.median(F.try_divide("visitors", "day_total")).over(same_hour_of_day),
@@ -57,11 +57,9 @@ def hourly_forecast(visits: DataFrame, first_day: date, training_weeks: int = 4)
     slope = F.regr_slope("level", week).over(same_hour_of_week)
     trend = F.coalesce(intercept + slope * week, F.lit(1.0))
     forecast = F.greatest(F.col("usual_total") * F.col("share") * trend, F.lit(0.0))
-    return (
-        fitted.withColumn("forecast", forecast)
-        .where(~is_past)
-        .select(F.timestamp_seconds(hour * HOUR + start).alias("hour_start"), "forecast", "baseline")
-    )
+    hour_start = F.timestamp_seconds(hour * HOUR + start).alias("hour_start")
+    future = fitted.withColumn("forecast", forecast).where(~is_past)
+    return future.select(hour_start, "forecast", "baseline")
 
 
 def forecast_hourly_visitors(

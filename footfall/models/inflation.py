@@ -10,14 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.clients import IDENTITY_FIELDS, login, network
-from footfall.functions.requests import DEFAULT_SITE, is_asset, referring_path
+from footfall.functions.requests import DEFAULT_SITE, is_asset, is_direct, referring_path
 from footfall.operators.visits import with_path
 from footfall.scratch import materialize
 from footfall.sources.tables import ACCESS_RECORDS
 
-# An ID is brief with at most two requests, bare if it never loads an asset, and midstream if all
-# its requests come from the site's own pages, so that it is never seen to enter.
-SIGNS = ("brief_ids", "bare_ids", "midstream_ids")
+# An ID is brief with at most two requests, and bare if it never loads an asset. It is unreferred if
+# it never follows a link, and midstream if it follows only the site's own and so never enters.
+SIGNS = ("brief_ids", "bare_ids", "unreferred_ids", "midstream_ids")
 BRIEF_HITS = 2
 
 
@@ -61,6 +61,7 @@ def _clients(records: DataFrame, site: str) -> DataFrame:
             F.count("*").alias("hits"),
             (F.count("*") <= BRIEF_HITS).alias("brief_ids"),
             (F.count_if(is_asset(F.col("path"))) == 0).alias("bare_ids"),
+            F.bool_and(is_direct(F.col("referer"))).alias("unreferred_ids"),
             F.bool_and(from_own_page).alias("midstream_ids"),
         )
     )
@@ -68,10 +69,10 @@ def _clients(records: DataFrame, site: str) -> DataFrame:
 
 def _groups(clients: DataFrame) -> DataFrame:
     address = F.col("client_ip")
-    nearby = F.when(address.isNotNull(), F.concat(network(address, 24), F.lit("/24 "), "user_agent"))
+    nearby = F.concat(network(address, 24), F.lit("/24 "), "user_agent")
     anchors = {
         "address": address,
-        "network and agent": nearby,
+        "network and agent": F.when(address.isNotNull(), nearby),
         "agent": F.col("user_agent"),
         "login": login(),
     }

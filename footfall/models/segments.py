@@ -1,6 +1,7 @@
 """Segments of visitors who browse alike."""
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -42,7 +43,8 @@ def with_segments(activity: DataFrame, segments: int = 5) -> DataFrame:
     """
     activity = materialize(activity)
     with scratch_tables(activity.sparkSession) as keep:
-        centres = _fit_centres(keep(activity.groupBy(*MEASURES).count()), segments)
+        points = keep(activity.groupBy(*MEASURES).count().sortWithinPartitions(*MEASURES))
+        centres = _fit_centres(points, segments)
     segment = _nearest(sorted(centres))["segment"] if centres else F.lit(0)
     return activity.withColumn("segment", segment)
 
@@ -52,10 +54,9 @@ def _fit_centres(points: DataFrame, segments: int) -> Centres:
     if len(few) <= segments:
         return [point for (point,) in few]
     weighted = points.select(array_to_vector(_point()).alias("features"), "count")
-    models = [
-        KMeans(k=segments, weightCol="count", maxIter=MAX_ITERATIONS, seed=seed).fit(weighted)
-        for seed in SEEDS
-    ]
+    kmeans = KMeans(k=segments, weightCol="count", maxIter=MAX_ITERATIONS)
+    with ThreadPoolExecutor(len(SEEDS)) as pool:
+        models = list(pool.map(lambda seed: kmeans.fit(weighted, {kmeans.seed: seed}), SEEDS))
     best = min(models, key=lambda model: model.summary.trainingCost)
     return _without_empty_segments(points, [c.tolist() for c in best.clusterCenters()], segments)
 

@@ -49,41 +49,40 @@ def consecutive_pairs(
     return union_all(pairs)
 
 
-def with_earlier_maxima(
+def aggregate_in_order(
     rows: DataFrame,
     by: Sequence[str],
-    position: str,
+    position: Column,
     values: Sequence[str],
+    *extra: Column,
     stretch_bits: Sequence[int] = (12, 14),
 ) -> DataFrame:
-    """Add ``earlier_<value>``: the group's greatest value at a lower ``position``, if any.
+    """A row per group and integer ``position``, with running maxima and any extra aggregates.
 
-    Positions are integers, unique within a group. A stretch spans ``2 ** stretch_bits[0]`` of
-    them, a stretch of stretches ``2 ** stretch_bits[1]`` times as many, and so on. ``rows`` is
-    read once per level.
+    Each of ``values`` is its greatest at that position, and ``earlier_<value>`` its greatest at any
+    lower one. A stretch spans ``2 ** stretch_bits[0]`` positions, a stretch of stretches
+    ``2 ** stretch_bits[1]`` times as many, and so on. Each coarser level scans ``values`` again,
+    but shuffles only its summaries.
     """
+    maxima = [F.max(value).alias(value) for value in values]
+    positions = rows.groupBy(*by, position.alias("position")).agg(*maxima, *extra)
     if not stretch_bits:
-        return _with_running_maxima(rows, by, position, values)
-    stretch = f"{position}_stretch"
-    cut = rows.withColumn(stretch, F.shiftright(position, stretch_bits[0]))
-    summaries = cut.groupBy(*by, stretch).agg(*[F.max(value).alias(value) for value in values])
-    carried = with_earlier_maxima(summaries, by, stretch, values, stretch_bits[1:]).select(
-        *by, stretch, F.struct([f"earlier_{value}" for value in values]).alias("carried")
-    )
-    overall = {
-        f"earlier_{value}": F.greatest(f"earlier_{value}", f"carried.earlier_{value}")
-        for value in values
-    }
+        return _with_running_maxima(positions, by, values)
+
+    bits, *coarser_bits = stretch_bits
+    earlier = [f"earlier_{value}" for value in values]
+    stretches = aggregate_in_order(
+        rows, by, F.shiftright(position, bits), values, stretch_bits=coarser_bits
+    ).select(*by, F.col("position").alias("stretch"), F.struct(*earlier).alias("carried"))
+    cut = positions.withColumn("stretch", F.shiftright("position", bits))
     return (
-        _with_running_maxima(cut, [*by, stretch], position, values)
-        .join(carried, [*by, stretch])
-        .withColumns(overall)
-        .drop(stretch, "carried")
+        _with_running_maxima(cut, [*by, "stretch"], values)
+        .join(stretches, [*by, "stretch"])
+        .withColumns({name: F.greatest(name, f"carried.{name}") for name in earlier})
+        .drop("stretch", "carried")
     )
 
 
-def _with_running_maxima(
-    rows: DataFrame, by: Sequence[str], position: str, values: Sequence[str]
-) -> DataFrame:
-    earlier = Window.partitionBy(*by).orderBy(position).rowsBetween(Window.unboundedPreceding, -1)
-    return rows.withColumns({f"earlier_{value}": F.max(value).over(earlier) for value in values})
+def _with_running_maxima(rows: DataFrame, by: Sequence[str], values: Sequence[str]) -> DataFrame:
+    lower = Window.partitionBy(*by).orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
+    return rows.withColumns({f"earlier_{value}": F.max(value).over(lower) for value in values})

@@ -10,9 +10,10 @@ from footfall.operators.parsing import well_formed, with_logged_time
 from footfall.sources.topics import VISIT_KEY, VISIT_TOPIC
 
 
-def arrival_visits(lines: DataFrame, *extra: Column | str) -> DataFrame:
+def arrival_visits(lines: DataFrame, *extra: Column | str, separator: str = "") -> DataFrame:
     """A visit per well-formed line, at the time when the line was received."""
-    return well_formed(lines).select(F.col("received_at").alias("ts"), visitor_id(), *extra)
+    ts = F.col("received_at").alias("ts")
+    return well_formed(lines).select(ts, visitor_id(separator), *extra)
 
 
 def logged_visits(lines: DataFrame) -> DataFrame:
@@ -26,7 +27,9 @@ def record_visits(records: DataFrame, *extra: Column | str) -> DataFrame:
     return records.where(F.col("ts").isNotNull()).select("ts", visitor_id(), *extra)
 
 
-def message_visits(messages: DataFrame, *extra: Column | str, topic: str = VISIT_TOPIC) -> DataFrame:
+def message_visits(
+    messages: DataFrame, *extra: Column | str, topic: str = VISIT_TOPIC
+) -> DataFrame:
     """A visit per message of the topic that has a value, whatever its key."""
     wanted = (F.col("topic") == topic) & F.col("msg_value").isNotNull()
     return messages.where(wanted).select(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from footfall import sql
 from footfall.functions.clients import agent_family, is_address, network, visitor_id
-from footfall.functions.requests import referer_host, request_method, response_size
+from footfall.functions.requests import referer_host, request_parts, response_size
 from footfall.functions.utc import utc_date, week_start
 from footfall.operators.ordering import top_per_group
 from footfall.operators.visits import record_visits
@@ -101,11 +101,12 @@ def by_method_and_status(records: DataFrame) -> DataFrame:
 
     Records are reduced to a row per visitor and cell first, as the cube copies its input.
     """
-    method = F.coalesce(request_method(F.col("request")), F.lit("(none)"))
+    method = F.coalesce(request_parts(F.col("request")).http_method, F.lit("(none)"))
     status_class = F.concat(F.substring("status", 1, 1), F.lit("xx"))
+    cell = method.alias("http_method"), status_class.alias("status_class")
     grain = F.lit(["both", "method", "status", "total"])[F.grouping_id().cast("int")]
     return (
-        records.groupBy(method.alias("http_method"), status_class.alias("status_class"), visitor_id())
+        records.groupBy(*cell, visitor_id())
         .count()
         .cube("http_method", "status_class")
         .agg(
@@ -178,7 +179,7 @@ def heaviest_downloaders(records: DataFrame, places: int = 20) -> DataFrame:
         F.sum("size").alias("total_bytes"), F.count("*").alias("hits")
     )
     # The totals scan only two narrow columns, which is cheaper than keeping every visitor's row.
-    per_day = sent.groupBy("log_date").agg(F.sum("size").alias("day_bytes"))
+    per_day = sent.groupBy("log_date").agg(F.sum(F.col("size").cast("double")).alias("day_bytes"))
     share = F.try_divide("total_bytes", "day_bytes").alias("byte_share")
     return (
         top_per_group(per_visitor, ["log_date"], [F.desc("total_bytes"), "visitor_id"], places)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from footfall import sql
 from footfall.functions.utc import period_number
-from footfall.operators.ordering import with_earlier_maxima
+from footfall.operators.ordering import aggregate_in_order
 from footfall.scopes import HOUR
 from footfall.sinks.counts import UPDATE_ORDER
 from footfall.sources.tables import COUNT_UPDATES, VISIT_MESSAGES, VISITS_COUNT
@@ -18,15 +18,17 @@ def audit_partitions(deliveries: DataFrame) -> DataFrame:
     worked on in stretches of offsets, so it may well hold most of the topic.
     """
     partition = ["topic", "msg_partition"]
-    messages = deliveries.groupBy(*partition, "msg_offset").agg(
+    messages = aggregate_in_order(
+        deliveries,
+        partition,
+        F.col("msg_offset"),
+        ["msg_offset", "msg_ts"],
         F.count("*").alias("deliveries"),
         F.bool_or(F.col("msg_value").isNull()).alias("is_null"),
-        F.max("msg_ts").alias("msg_ts"),
     )
     topic_messages = F.sum("messages").over(Window.partitionBy("topic"))
     return (
-        with_earlier_maxima(messages, partition, "msg_offset", ["msg_offset", "msg_ts"])
-        .groupBy(*partition)
+        messages.groupBy(*partition)
         .agg(
             F.sum("deliveries").alias("deliveries"),
             F.count("*").alias("messages"),

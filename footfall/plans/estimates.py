@@ -77,7 +77,8 @@ def day_overlap(visits: DataFrame) -> DataFrame:
     return (
         pairs.join(days.toDF("date_a", "a"), "date_a")
         .join(days.toDF("date_b", "b"), "date_b")
-        .select("date_a", "date_b", either.alias("either_visitors"), shared.alias("shared_visitors"))
+        .withColumns({"either_visitors": either, "shared_visitors": shared})
+        .select("date_a", "date_b", "either_visitors", "shared_visitors")
     )
 
 

@@ -21,7 +21,12 @@ def visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each visitor's requests into sessions that end after 30 idle minutes."""
     duration = F.unix_seconds("session_end") - F.unix_seconds("session_start")
     return sessions(record_visits(ACCESS_RECORDS.read(spark, data_dir))).select(
-        "visitor_id", "session_no", "session_start", "session_end", duration.alias("duration_s"), "hits"
+        "visitor_id",
+        "session_no",
+        "session_start",
+        "session_end",
+        duration.alias("duration_s"),
+        "hits",
     )
 
 

@@ -28,7 +28,7 @@ def parse_quality(lines: DataFrame) -> DataFrame:
             F.count_if(~parsed & ~missing).alias("malformed"),
             F.count_if(parsed & F.col("client_ip").isNull()).alias("no_ip"),
             F.count_if(parsed & F.col("logged_ts").isNull()).alias("no_time"),
-            F.count_if(parsed & request_parts(F.col("request")).isNull()).alias("bad_requests"),
+            F.count_if(parsed & request_parts(F.col("request")).uri.isNull()).alias("bad_requests"),
             (F.count_if(~parsed) / F.count("*")).alias("loss_rate"),
         )
     )
@@ -80,7 +80,8 @@ def arrival_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def counts_by_both_clocks(lines: DataFrame, scope: Scope = LAST_5_MINUTES) -> DataFrame:
     """Each window's visitors by arrival time, by logged time, and by both."""
     clocks = F.stack(F.lit(2), F.lit(True), "received_at", F.lit(False), "logged_ts")
-    visits = with_logged_time(well_formed(lines)).select(visitor_id(), clocks.alias("arrived", "ts"))
+    timed = with_logged_time(well_formed(lines))
+    visits = timed.select(visitor_id(), clocks.alias("arrived", "ts"))
     by_arrival = F.bit_or(F.when(F.col("arrived"), F.col("marks")).otherwise(0))
     by_logged_time = F.bit_or(F.when(~F.col("arrived"), F.col("marks")).otherwise(0))
     measures = {

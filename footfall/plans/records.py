@@ -55,9 +55,7 @@ LINE_TIMES_SQL = f"WITH {sql.LINES} SELECT line_id, time_text, ts, logged_ts FRO
 
 def with_request_parts(records: DataFrame) -> DataFrame:
     """Add ``http_method``, ``uri`` and ``http_version``; all null if the request is irregular."""
-    parts = request_parts(F.col("request"))
-    names = ("http_method", "uri", "http_version")
-    return records.withColumns({name: parts[position] for position, name in enumerate(names)})
+    return records.withColumns(request_parts(F.col("request"))._asdict())
 
 
 def split_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The trailing periods over which unique visitors are counted."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 MINUTE = 60
 HOUR = 3600
@@ -24,6 +24,10 @@ class Scope:
         if not all(isinstance(s, int) and s > 0 for s in (self.length_s, self.slide_s)):
             raise ValueError(f"{self.name!r}: length and slide must be positive whole seconds")
 
+    def exactly(self) -> "Scope":
+        """The same scope, counted instead of estimated."""
+        return replace(self, exact=True)
+
     def last_end(self, second: int) -> int:
         """The end of the newest window that is complete at an epoch second."""
         return second - second % self.slide_s

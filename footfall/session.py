@@ -26,7 +26,16 @@ SESSION_SETTINGS = {
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Master, memory and parallelism are left to ``spark-submit``."""
     conf = {**SESSION_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName("footfall").config(map=conf).getOrCreate()
+    spark = SparkSession.builder.appName("footfall").config(map=conf).getOrCreate()
+    for name, value in local_defaults(spark).items():
+        spark.conf.set(name, spark.conf.get(name, value))
+    return spark
+
+
+def local_defaults(spark: SparkSession) -> dict[str, str]:
+    """Settings that suit a single machine better than Spark's own; none on a cluster."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    return {"spark.sql.shuffle.partitions": cores} if _is_local(spark) else {}
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -35,7 +44,7 @@ def shared_dir(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_DIR_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not _is_local(spark):
         raise RuntimeError(f"set {SHARED_DIR_SETTING} to a folder on shared storage")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="footfall-"))
     return context.getCheckpointDir()
@@ -44,3 +53,7 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """An unused path under the shared folder."""
     return f"{shared_dir(spark)}/footfall/{purpose}-{uuid.uuid4().hex}"
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None

@@ -60,7 +60,8 @@ class Database:
 
     @property
     def instant_type(self) -> str:
-        return "TIMESTAMP WITH TIME ZONE" if self.url.startswith("jdbc:postgresql:") else "TIMESTAMP"
+        has_zones = self.url.startswith("jdbc:postgresql:")
+        return "TIMESTAMP WITH TIME ZONE" if has_zones else "TIMESTAMP"
 
     @contextmanager
     def transaction(self, spark: SparkSession) -> Iterator[JavaObject]:

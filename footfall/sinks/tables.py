@@ -10,10 +10,10 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall.files import Location
+from footfall.operators.frames import empty_frame
 
 
 class _StagedTable:
@@ -31,8 +31,7 @@ class _StagedTable:
 
     def no_rows(self) -> DataFrame:
         """An empty DataFrame with the table's columns."""
-        columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema]
-        return self._spark.range(0).select(columns).where(F.lit(False))
+        return empty_frame(self._spark, self._schema)
 
     def _stage(self, rows: DataFrame) -> Location:
         staged = self._root / f"_staging-{uuid.uuid4().hex}"

@@ -83,7 +83,7 @@ def window_ends(ts: str, length_s: int | str, slide_s: int | str) -> str:
 
 
 def numbered_sessions(source: str) -> str:
-    """A subquery that adds ``session_no`` to visits, for sessions that end after 30 idle minutes."""
+    """A subquery that adds ``session_no`` to visits; a session ends after 30 idle minutes."""
     by_visitor = "OVER (PARTITION BY visitor_id ORDER BY ts)"
     return f"""(
     SELECT *, (sum(coalesce(pause_us > 1800000000, true)::INT) {by_visitor})::BIGINT AS session_no

@@ -1 +1,5 @@
-"""Batch jobs that build and maintain stored tables. Each can be retried without harm."""
+"""Batch jobs that build and maintain stored tables. Each can be retried without harm.
+
+A class manages the table in a folder. The function of ``(spark, data_dir)`` after it loads the
+standard tables into a given ``folder``, or else into a new one on shared storage.
+"""

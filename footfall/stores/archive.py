@@ -65,7 +65,7 @@ class LogArchive:
             return lines
         # With the load's range of ids as a filter, the scan skips the files that lie outside it.
         lowest, highest = lines.agg(F.min("line_id"), F.max("line_id")).first()
-        stored = self._table.read().select("line_id").where(F.col("line_id").between(lowest, highest))
+        stored = self._table.read().where(F.col("line_id").between(lowest, highest))
         return lines.join(stored, "line_id", "left_anti")
 
 
@@ -91,9 +91,10 @@ def _validated(lines: DataFrame) -> DataFrame:
     )
 
 
-def archive_access_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_access_logs(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store valid lines as records by date, quarantine the rest, and account for every line."""
-    archive = LogArchive(spark, new_work_dir(spark, "archive"))
+    folder = folder or new_work_dir(spark, "archive")
+    archive = LogArchive(spark, folder)
     archive.load(ACCESS_LOG_LINES.read(spark, data_dir))
     return archive.summary()
 

@@ -30,9 +30,12 @@ class BackfilledHistory:
         return self._table.read()
 
 
-def backfill_scope_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_scope_counts(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Rebuild the exact history of all six scopes by the time written in each line."""
-    history = BackfilledHistory(spark, new_work_dir(spark, "backfill"))
+    folder = folder or new_work_dir(spark, "backfill")
+    history = BackfilledHistory(spark, folder)
     history.rebuild(ACCESS_LOG_LINES.read(spark, data_dir))
     return history.read()
 

@@ -56,7 +56,8 @@ class CorrectableCounts:
         return self._upserts.read().groupBy("window_end").agg(F.max("unq_count").alias("unq_count"))
 
     def _store_new_marks(self, visits: DataFrame, load: str) -> None:
-        marks = visitor_marks(visits, [self._scope]).withColumn("block_date", utc_date(block_start()))
+        marks = visitor_marks(visits, [self._scope])
+        marks = marks.withColumn("block_date", utc_date(block_start()))
         if not self._marks.exists():
             self._marks.append(marks, load)
             return
@@ -80,12 +81,16 @@ class CorrectableCounts:
 
 
 def late_line_corrections(
-    spark: SparkSession, data_dir: str, published_at: datetime = DEFAULT_PUBLISHED_AT
+    spark: SparkSession,
+    data_dir: str,
+    published_at: datetime = DEFAULT_PUBLISHED_AT,
+    folder: str | None = None,
 ) -> DataFrame:
     """Merge the lines that came after counts were published, and report what that changed."""
+    folder = folder or new_work_dir(spark, "corrections")
     lines = ACCESS_LOG_LINES.read(spark, data_dir)
     in_time = F.col("received_at") < in_utc(published_at)
-    counts = CorrectableCounts(spark, new_work_dir(spark, "corrections"))
+    counts = CorrectableCounts(spark, folder)
     counts.merge(logged_visits(lines.where(in_time)), "published")
     return counts.merge(logged_visits(lines.where(~in_time)), "late")
 

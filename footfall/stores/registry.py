@@ -60,9 +60,12 @@ def _upsert(registry: DataFrame, visits: DataFrame) -> DataFrame:
     )
 
 
-def visitor_registry_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def visitor_registry_merge(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Build the visitor registry from the archived records, and merge new log lines into it."""
-    registry = VisitorRegistry(spark, new_work_dir(spark, "registry"))
+    folder = folder or new_work_dir(spark, "registry")
+    registry = VisitorRegistry(spark, folder)
     registry.merge(record_visits(ACCESS_RECORDS.read(spark, data_dir)), "records")
     registry.merge(arrival_visits(ACCESS_LOG_LINES.read(spark, data_dir)), "lines")
     return registry.read()

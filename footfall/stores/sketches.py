@@ -45,8 +45,11 @@ class HourlySketches:
         )
 
 
-def visitor_sketch_store(spark: SparkSession, data_dir: str) -> DataFrame:
+def visitor_sketch_store(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Store a sketch of each hour's visitors, and answer days, weeks and months from the store."""
-    store = HourlySketches(spark, new_work_dir(spark, "sketches"))
+    folder = folder or new_work_dir(spark, "sketches")
+    store = HourlySketches(spark, folder)
     store.load(record_visits(ACCESS_RECORDS.read(spark, data_dir)))
     return store.calendar_estimates()

@@ -2,5 +2,6 @@
 
 A ``start_*`` function takes its input and a folder for its checkpoint and output, and returns a
 ``RunningJob``. Starting it again on the same folder resumes it. The functions of
-``(spark, data_dir)`` run a job over all of a standard table and return its final result.
+``(spark, data_dir)`` let a job catch up with a standard table and return its result. Unless they
+are given a ``folder``, they start afresh in a new one on shared storage.
 """

@@ -37,10 +37,13 @@ def start_dropping_replays(
     return start_appending(kept.select(*key, "line_id"), folder, options)
 
 
-def stream_drop_replayed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_drop_replayed_lines(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Pass each log line on only once, although collectors send some lines again."""
+    folder = folder or new_work_dir(spark, "replays")
     lines = ACCESS_LOG_LINES.stream(spark, data_dir)
-    return start_dropping_replays(lines, new_work_dir(spark, "replays")).result()
+    return start_dropping_replays(lines, folder).result()
 
 
 # This picks the least id, as the job does for copies that are read in the same micro-batch.
@@ -68,7 +71,8 @@ def start_rate_alerts(
     def start_totals() -> RunningJob:
         reduced = output_table(hits_per_visitor(visits), f"{folder}/hits").stream()
         if options.lateness_s is not None:
-            reduced = reduced.withWatermark("minute_start", f"{MINUTE + options.lateness_s} seconds")
+            delay_s = MINUTE + options.lateness_s
+            reduced = reduced.withWatermark("minute_start", f"{delay_s} seconds")
         newcomers = reduced.drop("hits").dropDuplicates()
         totals = (
             union_all([newcomers, reduced.drop("visitor_id")])
@@ -78,16 +82,17 @@ def start_rate_alerts(
         return start_appending(totals.where(F.col("hits") >= min_hits), f"{folder}/alerts", options)
 
     def newest(alerts: DataFrame) -> DataFrame:
-        return alerts.groupBy(*key).agg(F.max("hits").alias("hits"), F.max("visitors").alias("visitors"))
+        return alerts.groupBy(*key).agg(*[F.max(name).alias(name) for name in ("hits", "visitors")])
 
     reducing = start_appending(visits, f"{folder}/hits", options, hits_per_visitor)
     return reducing.feeding(start_totals, options).presenting(newest)
 
 
-def stream_rate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_rate_alerts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Flag addresses that send many requests in a minute, and tell clients from gateways."""
+    folder = folder or new_work_dir(spark, "rate-alerts")
     lines = ACCESS_LOG_LINES.stream(spark, data_dir)
-    return start_rate_alerts(lines, new_work_dir(spark, "rate-alerts")).result()
+    return start_rate_alerts(lines, folder).result()
 
 
 RATE_ALERTS_SQL = f"""WITH {sql.LINES}
@@ -125,17 +130,21 @@ def start_silence_watch(
         until = F.coalesce("silent_until", appended.agg(F.max("last_ts")).scalar())
         return (
             per_slice(appended)
-            .select("server_name", F.col("last_ts").alias("silent_from"), next_sign.alias("silent_until"))
+            .withColumns({"silent_from": F.col("last_ts"), "silent_until": next_sign})
+            .select("server_name", "silent_from", "silent_until")
             .where(F.unix_micros(until) - F.unix_micros("silent_from") > max_gap_s * 1_000_000)
         )
 
     return start_appending(signs, folder, options, per_slice).presenting(silences)
 
 
-def stream_silent_servers(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_silent_servers(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Detect servers that stop delivering lines, so that this is not taken for lost audience."""
+    folder = folder or new_work_dir(spark, "silences")
     lines = ACCESS_LOG_LINES.stream(spark, data_dir)
-    return start_silence_watch(lines, new_work_dir(spark, "silences")).result()
+    return start_silence_watch(lines, folder).result()
 
 
 SILENCES_SQL = """WITH signs AS (

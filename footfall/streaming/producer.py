@@ -18,20 +18,27 @@ from footfall.streaming.runner import (
 
 
 def start_producer(
-    lines: DataFrame, topic: Topic, folder: str, options: StreamOptions = UNTIL_CAUGHT_UP
+    lines: DataFrame,
+    topic: Topic,
+    folder: str,
+    options: StreamOptions = UNTIL_CAUGHT_UP,
+    id_separator: str = "",
 ) -> RunningJob:
     """Publish one message per well-formed line. There is no shuffle and no state."""
     spark = lines.sparkSession
-    messages = as_messages(arrival_visits(lines), topic.name)
+    messages = as_messages(arrival_visits(lines, separator=id_separator), topic.name)
     query = start_query(spark, topic.writer(messages), folder, options)
     return RunningJob([query], lambda: topic.read(spark))
 
 
-def publish_visits(spark: SparkSession, data_dir: str, topic: str = VISIT_TOPIC) -> DataFrame:
+def publish_visits(
+    spark: SparkSession, data_dir: str, topic: str = VISIT_TOPIC, folder: str | None = None
+) -> DataFrame:
     """Run the producer over the raw lines, and read the published messages back as text."""
-    folder = new_work_dir(spark, "producer")
+    folder = folder or new_work_dir(spark, "producer")
     destination = FolderTopic(f"{folder}/topic", topic)
-    published = start_producer(ACCESS_LOG_LINES.stream(spark, data_dir), destination, folder).result()
+    lines = ACCESS_LOG_LINES.stream(spark, data_dir)
+    published = start_producer(lines, destination, folder).result()
     as_text = [F.col(name).cast("string") for name in ("msg_key", "msg_value")]
     return published.select("topic", *as_text, "msg_ts")
 
@@ -49,10 +56,13 @@ def decoded_messages(messages: DataFrame, topic: str = VISIT_TOPIC) -> DataFrame
     return visits.select(*position, "msg_key", "visitor_id", "ts")
 
 
-def read_visits(spark: SparkSession, data_dir: str, topic: str = VISIT_TOPIC) -> DataFrame:
+def read_visits(
+    spark: SparkSession, data_dir: str, topic: str = VISIT_TOPIC, folder: str | None = None
+) -> DataFrame:
     """Subscribe to the visit topic and decode its binary messages into timed visitor IDs."""
+    folder = folder or new_work_dir(spark, "visits")
     visits = decoded_messages(VISIT_MESSAGES.stream(spark, data_dir), topic)
-    return start_appending(visits, new_work_dir(spark, "visits"), UNTIL_CAUGHT_UP).result()
+    return start_appending(visits, folder, UNTIL_CAUGHT_UP).result()
 
 
 DECODED_MESSAGES_SQL = f"""WITH {sql.VISITS}

@@ -12,6 +12,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from footfall.operators.frames import empty_frame
+from footfall.session import local_defaults
 from footfall.sinks.tables import AppendTable
 
 # Used for the queries started here, unless the session has a value of its own.
@@ -105,7 +107,9 @@ class RunningJob:
             raise
         return RunningJob([*self.queries, *other.queries], other.read)
 
-    def feeding(self, start_next: Callable[[], "RunningJob"], options: StreamOptions) -> "RunningJob":
+    def feeding(
+        self, start_next: Callable[[], "RunningJob"], options: StreamOptions
+    ) -> "RunningJob":
         """Like ``along_with`` for a job that reads this one's output, and so must not end first."""
         if options.interval_s is None:
             self.wait()
@@ -125,12 +129,13 @@ def start_query(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{int(options.interval_s * 1000)} milliseconds")
+    defaults = {**QUERY_DEFAULTS, **local_defaults(spark)}
     # A query copies the session's settings when it starts, so they can be put back right away.
     with _starting:
-        unset = [name for name in QUERY_DEFAULTS if spark.conf.get(name, None) is None]
+        unset = [name for name in defaults if spark.conf.get(name, None) is None]
         try:
             for name in unset:
-                spark.conf.set(name, QUERY_DEFAULTS[name])
+                spark.conf.set(name, defaults[name])
             return writer.option("checkpointLocation", f"{folder}/checkpoint").start()
         finally:
             for name in unset:
@@ -141,8 +146,11 @@ def start_batches(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], folder: str, options: StreamOptions
 ) -> StreamingQuery:
     """Call ``handle(rows, batch_id)`` with the new or changed rows of each micro-batch."""
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle)
-    return start_query(stream.sparkSession, writer, folder, options)
+    # The rows come in a session of the query's own, where adaptive execution is off. A union brings
+    # them back to the job's session, so that small results are not written as many tiny files.
+    in_session = empty_frame(stream.sparkSession, stream.schema).union
+    writer = stream.writeStream.foreachBatch(lambda rows, number: handle(in_session(rows), number))
+    return start_query(stream.sparkSession, writer.outputMode("update"), folder, options)
 
 
 def start_appending(

@@ -43,44 +43,71 @@ def start_window_counts(
     return job.presenting(lambda sketches: estimate_ranges(sketches, by))
 
 
-def topic_window_counts(spark: SparkSession, data_dir: str, scope: Scope) -> DataFrame:
+def topic_window_counts(
+    spark: SparkSession, data_dir: str, scope: Scope, folder: str | None = None
+) -> DataFrame:
     """Stream the visit topic through one scope, and return every window with its bounds."""
+    folder = folder or new_work_dir(spark, "scope")
     visits = message_visits(VISIT_MESSAGES.stream(spark, data_dir))
-    counts = start_window_counts(visits, scope, new_work_dir(spark, "scope")).result()
+    counts = start_window_counts(visits, scope, folder).result()
     return counts.select("scope_name", window_start(scope.length_s), "window_end", "unq_count")
 
 
-def visitors_last_5_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
+def visitors_last_5_seconds(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Stream the exact unique visitors of the last 5 seconds, every second."""
-    return topic_window_counts(spark, data_dir, scopes.LAST_5_SECONDS)
+    return topic_window_counts(spark, data_dir, scopes.LAST_5_SECONDS, folder)
 
 
-def visitors_last_1_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+def visitors_last_1_minute(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Stream the exact unique visitors of the last minute, every 5 seconds."""
-    return topic_window_counts(spark, data_dir, scopes.LAST_1_MINUTE)
+    return topic_window_counts(spark, data_dir, scopes.LAST_1_MINUTE, folder)
 
 
-def visitors_last_5_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+def visitors_last_5_minutes(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Stream the exact unique visitors of the last 5 minutes, every minute."""
-    return topic_window_counts(spark, data_dir, scopes.LAST_5_MINUTES)
+    return topic_window_counts(spark, data_dir, scopes.LAST_5_MINUTES, folder)
 
 
-def visitors_last_30_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+def visitors_last_30_minutes(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Stream the exact unique visitors of the last 30 minutes, every minute."""
-    return topic_window_counts(spark, data_dir, scopes.LAST_30_MINUTES)
+    return topic_window_counts(spark, data_dir, scopes.LAST_30_MINUTES, folder)
 
 
-def visitors_last_1_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def visitors_last_1_hour(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Stream the estimated unique visitors of the last hour, every 5 minutes."""
-    return topic_window_counts(spark, data_dir, scopes.LAST_1_HOUR)
+    return topic_window_counts(spark, data_dir, scopes.LAST_1_HOUR, folder)
 
 
-def visitors_last_1_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def visitors_last_1_day(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Stream the estimated unique visitors of the last 24 hours, every hour."""
-    return topic_window_counts(spark, data_dir, scopes.LAST_1_DAY)
+    return topic_window_counts(spark, data_dir, scopes.LAST_1_DAY, folder)
 
 
-def _true_counts_sql(scope_name: str) -> str:
+def exact_visitors_last_1_hour(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Stream the exact unique visitors of the last hour, at the price of state per visitor."""
+    return topic_window_counts(spark, data_dir, scopes.LAST_1_HOUR.exactly(), folder)
+
+
+def exact_visitors_last_1_day(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Stream the exact unique visitors of the last 24 hours, at the price of state per visitor."""
+    return topic_window_counts(spark, data_dir, scopes.LAST_1_DAY.exactly(), folder)
+
+
+def _window_counts_sql(scope_name: str) -> str:
     return f"""WITH {sql.VISITS}, {sql.SCOPES}
 SELECT scope_name, window_end - to_seconds(length_s) AS window_start, window_end,
     count(DISTINCT visitor_id) AS unq_count
@@ -91,9 +118,9 @@ FROM (
 GROUP BY ALL"""
 
 
-LAST_5_SECONDS_SQL = _true_counts_sql("last 5 seconds")
-LAST_1_MINUTE_SQL = _true_counts_sql("last 1 minute")
-LAST_5_MINUTES_SQL = _true_counts_sql("last 5 minutes")
-LAST_30_MINUTES_SQL = _true_counts_sql("last 30 minutes")
-TRUE_LAST_1_HOUR_SQL = _true_counts_sql("last 1 hour")
-TRUE_LAST_1_DAY_SQL = _true_counts_sql("last 1 day")
+LAST_5_SECONDS_SQL = _window_counts_sql("last 5 seconds")
+LAST_1_MINUTE_SQL = _window_counts_sql("last 1 minute")
+LAST_5_MINUTES_SQL = _window_counts_sql("last 5 minutes")
+LAST_30_MINUTES_SQL = _window_counts_sql("last 30 minutes")
+LAST_1_HOUR_SQL = _window_counts_sql("last 1 hour")
+LAST_1_DAY_SQL = _window_counts_sql("last 1 day")

@@ -8,6 +8,7 @@ from footfall import sql
 from footfall.operators.visits import message_visits
 from footfall.session import new_work_dir
 from footfall.sinks.counts import CountsTable, ParquetCountsTable
+from footfall.sinks.jdbc import Database, JdbcCountsTable, in_process_database
 from footfall.sources.tables import ACCESS_LOG_LINES, VISIT_MESSAGES, VISITS_COUNT
 from footfall.sources.topics import VISIT_TOPIC, FolderTopic, Topic
 from footfall.streaming.analyzer import start_analyzer, subscribe_to_visits
@@ -44,27 +45,41 @@ def seeded_counts_table(spark: SparkSession, data_dir: str, folder: str) -> Coun
 
 
 def monitor_unique_visitors(
-    spark: SparkSession, data_dir: str, topic: str = VISIT_TOPIC
+    spark: SparkSession, data_dir: str, topic: str = VISIT_TOPIC, folder: str | None = None
 ) -> DataFrame:
     """Keep the six-row table of current unique visitors from the visit topic."""
-    folder = new_work_dir(spark, "analyzer")
+    folder = folder or new_work_dir(spark, "analyzer")
     visits = message_visits(VISIT_MESSAGES.stream(spark, data_dir), topic=topic)
     table = seeded_counts_table(spark, data_dir, folder)
     return start_analyzer(visits, folder, table=table).result()
 
 
-def logs_to_visits_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def monitor_into_database(
+    spark: SparkSession, data_dir: str, database: Database | None = None, folder: str | None = None
+) -> DataFrame:
+    """Keep the current unique visitors in a SQL database, by default one inside this process."""
+    folder = folder or new_work_dir(spark, "analyzer")
+    visits = message_visits(VISIT_MESSAGES.stream(spark, data_dir))
+    table = JdbcCountsTable(spark, database or in_process_database(spark))
+    table.create(VISITS_COUNT.read(spark, data_dir))
+    return start_analyzer(visits, folder, table=table).result()
+
+
+def logs_to_visits_count(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Go all the way from raw lines, through visit messages, to the six current counts."""
-    folder = new_work_dir(spark, "services")
+    folder = folder or new_work_dir(spark, "services")
     lines = ACCESS_LOG_LINES.stream(spark, data_dir)
     table = seeded_counts_table(spark, data_dir, folder)
     return start_both_services(lines, FolderTopic(f"{folder}/topic"), folder, table=table).result()
 
 
-def count_history_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+def count_history_sink(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Record the count of every closed window of every scope, in a history that only grows."""
+    folder = folder or new_work_dir(spark, "history")
     visits = message_visits(VISIT_MESSAGES.stream(spark, data_dir))
-    return start_analyzer(visits, new_work_dir(spark, "history"), keep_history=True).result()
+    return start_analyzer(visits, folder, keep_history=True).result()
 
 
 # These give the true count also for the two scopes that the analyzer estimates.

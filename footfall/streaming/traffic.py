@@ -38,17 +38,24 @@ def start_logged_time_counts(
     )
     rejected = judged.where(F.col("reason").isNotNull()).select(*lines.columns, "ts", "reason")
     visits = judged.where(F.col("reason").isNull()).select("ts", visitor_id())
+
+    def start_counting() -> RunningJob:
+        return start_window_counts(visits, LAST_5_MINUTES, f"{folder}/counts", options)
+
     return (
         start_appending(rejected, f"{folder}/quarantine", options)
-        .along_with(lambda: start_window_counts(visits, LAST_5_MINUTES, f"{folder}/counts", options))
+        .along_with(start_counting)
         .presenting(lambda counts: counts.drop("scope_name"))
     )
 
 
-def stream_logged_time_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_logged_time_visitors(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Stream five-minute visitors by logged time, setting aside late lines and wrong clocks."""
+    folder = folder or new_work_dir(spark, "logged-time")
     lines = ACCESS_LOG_LINES.stream(spark, data_dir)
-    return start_logged_time_counts(lines, new_work_dir(spark, "logged-time")).result()
+    return start_logged_time_counts(lines, folder).result()
 
 
 LOGGED_TIME_COUNTS_SQL = f"""WITH {sql.LINES}
@@ -65,7 +72,8 @@ def start_server_counts(
 ) -> RunningJob:
     """Five-minute visitors, and those who got a 5xx status, per server and for ``*``."""
     measures = ["visitors", "error_visitors"]
-    counted_as = F.when(F.col("status").startswith("5"), F.lit(measures)).otherwise(F.lit(measures[:1]))
+    failed = F.col("status").startswith("5")
+    counted_as = F.when(failed, F.lit(measures)).otherwise(F.lit(["visitors"]))
     visits = (
         arrival_visits(lines, "server_name", "status")
         .withColumn("server_name", F.explode(F.array("server_name", F.lit("*"))))
@@ -76,14 +84,17 @@ def start_server_counts(
         wide = counts_as_columns(counts, "measure", measures, by=["server_name"])
         return wide.withColumn("error_share", F.col("error_visitors") / F.col("visitors"))
 
-    job = start_window_counts(visits, LAST_5_MINUTES, folder, options, by=["server_name", "measure"])
+    job = start_window_counts(visits, LAST_5_MINUTES, folder, options, ["server_name", "measure"])
     return job.presenting(with_error_share)
 
 
-def stream_server_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_server_visitors(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Stream five-minute visitors per server and site-wide, and how many met a server error."""
+    folder = folder or new_work_dir(spark, "servers")
     lines = ACCESS_LOG_LINES.stream(spark, data_dir)
-    return start_server_counts(lines, new_work_dir(spark, "servers")).result()
+    return start_server_counts(lines, folder).result()
 
 
 SERVER_COUNTS_SQL = f"""WITH {sql.LINES}
@@ -114,10 +125,11 @@ def start_top_pages(
     return job.presenting(ranked)
 
 
-def stream_top_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_top_pages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Stream the five pages with the most unique visitors in the last 30 minutes."""
+    folder = folder or new_work_dir(spark, "top-pages")
     lines = ACCESS_LOG_LINES.stream(spark, data_dir)
-    return start_top_pages(lines, new_work_dir(spark, "top-pages")).result()
+    return start_top_pages(lines, folder).result()
 
 
 TOP_PAGES_SQL = f"""WITH {sql.LINES}, counts AS (
@@ -148,14 +160,18 @@ def start_two_feed_counts(
     )
     visits = from_lines.unionByName(from_messages)
     job = start_window_counts(visits, LAST_30_MINUTES, folder, options, by=["measure"])
-    return job.presenting(lambda counts: counts_as_columns(counts, "measure", [*feeds, "unq_count"]))
+    measures = [*feeds, "unq_count"]
+    return job.presenting(lambda counts: counts_as_columns(counts, "measure", measures))
 
 
-def stream_two_source_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_two_source_visitors(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Count unique visitors across two live feeds, raw lines and ready visit messages."""
+    folder = folder or new_work_dir(spark, "two-feeds")
     lines = ACCESS_LOG_LINES.stream(spark, data_dir)
     messages = VISIT_MESSAGES.stream(spark, data_dir)
-    return start_two_feed_counts(lines, messages, new_work_dir(spark, "two-feeds")).result()
+    return start_two_feed_counts(lines, messages, folder).result()
 
 
 TWO_FEED_COUNTS_SQL = f"""WITH {sql.LINES}, {sql.VISITS}

@@ -20,9 +20,9 @@ def start_applying_updates(
     return RunningJob([query], table.read)
 
 
-def latest_counts_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_counts_table(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Apply a stream of count updates, so that each scope's row shows its newest count."""
-    folder = new_work_dir(spark, "updates")
+    folder = folder or new_work_dir(spark, "updates")
     table = seeded_counts_table(spark, data_dir, folder)
     return start_applying_updates(COUNT_UPDATES.stream(spark, data_dir), table, folder).result()
 
@@ -36,7 +36,7 @@ QUALIFY row_number() OVER (
 
 
 def deliver_and_verify(updates: DataFrame, table: JdbcCountsTable) -> DataFrame:
-    """Deliver updates; per scope name, report the rows affected and the count that is now stored."""
+    """Deliver updates; per scope name, report the rows affected and the count now stored."""
     affected = table.deliver(updates)
     stored = table.read().groupBy("scope_name").agg(F.max("unq_count").alias("stored_count"))
     return (

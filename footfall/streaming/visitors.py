@@ -50,11 +50,12 @@ def start_new_visitors(
     return start_appending(changes, folder, options).presenting(newcomers)
 
 
-def stream_new_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_new_visitors(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Spot, in the live topic, the visitors that the archive has never seen."""
+    folder = folder or new_work_dir(spark, "new-visitors")
     visits = message_visits(VISIT_MESSAGES.stream(spark, data_dir))
     records = ACCESS_RECORDS.stream(spark, data_dir)
-    return start_new_visitors(visits, records, new_work_dir(spark, "new-visitors")).result()
+    return start_new_visitors(visits, records, folder).result()
 
 
 NEW_VISITORS_SQL = f"""WITH {sql.VISITS}, {sql.RECORDS}
@@ -86,10 +87,13 @@ def start_sessions(
     return job.presenting(as_sessions)
 
 
-def stream_visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_visitor_sessions(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Build sessions from the live topic, joining them when a late visit bridges the gap."""
+    folder = folder or new_work_dir(spark, "sessions")
     messages = VISIT_MESSAGES.stream(spark, data_dir)
-    return start_sessions(messages, new_work_dir(spark, "sessions")).result()
+    return start_sessions(messages, folder).result()
 
 
 TOPIC_SESSIONS_SQL = f"""WITH {sql.VISITS}, messages AS (SELECT DISTINCT * FROM visits)
@@ -112,7 +116,8 @@ def start_visitors_today(
     if DAY % period_s:
         raise ValueError("a day must consist of whole periods")
     day_end = midnight(F.date_add("log_date", 1))
-    dated = expiring(visits.withColumn("log_date", utc_date("ts")), day_end, DAY, options.lateness_s)
+    dated = visits.withColumn("log_date", utc_date("ts"))
+    dated = expiring(dated, day_end, DAY, options.lateness_s)
     period_of_day = F.pmod(period_number("ts", period_s), DAY // period_s)
     periods = new_and_earlier(dated, ["visitor_id", "log_date"], period_of_day)
     was_first = F.array_min("earlier")
@@ -130,7 +135,8 @@ def start_visitors_today(
 
     def running_sum(appended: DataFrame) -> DataFrame:
         so_far = F.sum("step").over(Window.partitionBy("log_date").orderBy("period"))
-        period_end = F.timestamp_seconds(F.unix_seconds(midnight("log_date")) + (period + 1) * period_s)
+        day_start = F.unix_seconds(midnight("log_date"))
+        period_end = F.timestamp_seconds(day_start + (period + 1) * period_s)
         return add_steps(appended).select(
             period_end.alias("period_end"), "log_date", so_far.alias("visitors_so_far")
         )
@@ -138,10 +144,13 @@ def start_visitors_today(
     return start_appending(steps, folder, options, add_steps).presenting(running_sum)
 
 
-def stream_visitors_today(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_visitors_today(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Stream the number of unique visitors since midnight, every five minutes."""
+    folder = folder or new_work_dir(spark, "today")
     visits = message_visits(VISIT_MESSAGES.stream(spark, data_dir))
-    return start_visitors_today(visits, new_work_dir(spark, "today")).result()
+    return start_visitors_today(visits, folder).result()
 
 
 VISITORS_TODAY_SQL = f"""WITH {sql.VISITS}, periods AS (

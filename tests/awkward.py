@@ -63,6 +63,7 @@ ODD_TIMES = [
     "05/Mär/2024:10:00:00 +0100",
     "yesterday",
 ]
+EVENT_TIMES = [None, -1, 0, 1799.999999, 1800, NOON]
 DAMAGE = [
     lambda line: None,
     lambda line: "",
@@ -89,12 +90,11 @@ def awkward_tables(seed=7):
             (8, "last year's", 9, at(NOON * 2)),
         ],
         "robot_labels": [
-            (number, *rng.choice(CLIENTS[6:]), rng.choice([True, False, None]), at(NOON + number % 2))
-            for number in range(20)
+            (n, *rng.choice(CLIENTS[6:]), rng.choice([True, False, None]), at(NOON + n % 2))
+            for n in range(20)
         ],
         "events": [
-            (1, at(rng.choice([None, -1, 0, 1799.999999, 1800, NOON])), rng.choice([None, 0, 1, -1]))
-            for _ in range(40)
+            (1, at(rng.choice(EVENT_TIMES)), rng.choice([None, 0, 1, -1])) for _ in range(40)
         ],
     }
 

@@ -43,7 +43,8 @@ class Site:
         self.history = CountHistory(spark, f"{self.job_dir}/history")
 
     def send(self, *visits):
-        add_file(self.topic.path, [message_row(0, *visit) for visit in visits], VISIT_MESSAGES.schema)
+        messages = [message_row(0, *visit) for visit in visits]
+        add_file(self.topic.path, messages, VISIT_MESSAGES.schema)
 
     def start(self, options=UNTIL_CAUGHT_UP, from_newest=False, **settings):
         visits = subscribe_to_visits(self.spark, self.topic, self.job_dir, from_newest)
@@ -80,6 +81,11 @@ def test_result_table_from_messages(spark, data_dir):
     assert_exact_where_promised(table, run_sql(services.TRUE_COUNTS_FROM_MESSAGES_SQL, data_dir))
 
 
+def test_result_table_in_a_database(spark, awkward_dir):
+    table = services.monitor_into_database(spark, awkward_dir).drop("last_update_date")
+    assert_same(table, run_sql(services.TRUE_COUNTS_FROM_MESSAGES_SQL, awkward_dir))
+
+
 def test_result_table_from_lines(spark, data_dir):
     table = services.logs_to_visits_count(spark, data_dir).drop("last_update_date")
     assert_exact_where_promised(table, run_sql(services.TRUE_COUNTS_FROM_LINES_SQL, data_dir))
@@ -95,7 +101,8 @@ def test_any_order_batching_and_restarts_give_the_result_of_one_run(spark, site,
     by_time = sorted(messages, key=lambda message: message[5])
     site.topic = FolderTopic(site.topic.path, files_per_batch=1)
     site.table = services.seeded_counts_table(spark, awkward_dir, site.job_dir)
-    for arrivals in ([[], by_time[150:250]], [by_time[100:300:2], messages[:200]], [messages[200:]]):
+    runs = [[], by_time[150:250]], [by_time[100:300:2], messages[:200]], [messages[200:]]
+    for arrivals in runs:
         for rows in arrivals:
             add_file(site.topic.path, rows, VISIT_MESSAGES.schema)
         site.start(keep_history=True).wait()
@@ -104,11 +111,13 @@ def test_any_order_batching_and_restarts_give_the_result_of_one_run(spark, site,
     true_counts = run_sql(services.TRUE_COUNTS_FROM_MESSAGES_SQL, awkward_dir)
     assert_same(site.table.read().drop("last_update_date"), true_counts)
     first_entries = site.history.entries().where("NOT is_late")
-    assert_same(first_entries.select("scope_name", "window_end"), site.history.read().drop("unq_count"))
+    windows = site.history.read().drop("unq_count")
+    assert_same(first_entries.select(windows.columns), windows)
 
 
 def test_the_table_follows_the_clock_and_takes_late_visits(site):
-    assert site.counts_after((NOON - 3, "a"), (NOON - 2, "b"), (NOON - 1, "a")) == [2, 0, 0, 0, 0, 0]
+    early = [(NOON - 3, "a"), (NOON - 2, "b"), (NOON - 1, "a")]
+    assert site.counts_after(*early) == [2, 0, 0, 0, 0, 0]
     assert site.counts_after((NOON, "c")) == [2, 2, 2, 2, 2, 2]
     late = [(NOON - 4, "a"), (NOON - 1800, "d"), (NOON - 1801, "e"), (NOON - 86400, "f")]
     assert site.counts_after(*late, (NOON - 86401, "too old")) == [2, 2, 2, 3, 4, 5]
@@ -123,7 +132,8 @@ def test_without_a_history_old_visitors_are_forgotten(site):
 
 
 def test_a_history_with_a_lateness_takes_visits_within_it_and_forgets_the_rest(site):
-    settings = {"options": StreamOptions(lateness_s=600), "keep_history": True, "scopes": [LAST_5_SECONDS]}
+    options = StreamOptions(lateness_s=600)
+    settings = {"options": options, "keep_history": True, "scopes": [LAST_5_SECONDS]}
     for visits in ([(0, "a"), (20_000, "b")], [(20_001, "b")], [(0, "a"), (19_401, "late")]):
         site.counts_after(*visits, **settings)
     counts = {end: count for _, end, count in rows_of(site.history.read())}
@@ -143,12 +153,14 @@ def test_a_batch_that_fails_after_writing_is_replayed_without_counting_twice(
         write(*arguments)
         raise OSError("made to fail")
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made to fail"):
+    failure = pytest.raises(StreamingQueryException, match="made to fail")
+    with monkeypatch.context() as patch, failure:
         patch.setattr(sink, method, write_then_fail)
         site.counts_after((103, "a"), **settings)
     site.counts_after((103, "a"), (110, "c"), **settings)
     entries = sorted(rows_of(site.history.entries().select("window_end", "unq_count")))
-    assert entries == [(at(101 + n), count) for n, count in enumerate([1, 2, 2, 2, 2, 2, 1, 1, 0, 0])]
+    counts = [1, 2, 2, 2, 2, 2, 1, 1, 0, 0]
+    assert entries == [(at(end), count) for end, count in enumerate(counts, start=101)]
 
 
 @pytest.mark.parametrize("scopes", [EXACT_SCOPES, ESTIMATED_SCOPES], ids=["exact", "estimated"])
@@ -183,7 +195,8 @@ def test_on_a_real_clock_counts_rise_and_fall_back_to_zero(site, clock, visitors
 
 def test_either_service_can_be_restarted_alone(spark, site, tmp_path):
     def lines_after(*rows):
-        return ACCESS_LOG_LINES.stream(spark, write_tables(tmp_path / "data", access_log_lines=rows))
+        data_dir = write_tables(tmp_path / "data", access_log_lines=rows)
+        return ACCESS_LOG_LINES.stream(spark, data_dir)
 
     lines = lines_after(line_row(1, NOON - 2, user="a"), line_row(2, NOON - 2, text="malformed"))
     services.start_both_services(lines, site.topic, site.job_dir, table=site.table).wait()

@@ -13,7 +13,8 @@ LINES = [line_row(1, NOON - 70, user="a"), line_row(2, NOON - 1, user="b"), line
 @pytest.fixture
 def run(spark, tmp_path):
     """A function that runs a command line, in which ``{tmp}`` and the inputs are filled in."""
-    data = write_tables(tmp_path / "data", access_log_lines=LINES, access_records=[record_row(1, NOON)])
+    records = [record_row(1, NOON)]
+    data = write_tables(tmp_path / "data", access_log_lines=LINES, access_records=records)
     (tmp_path / "logs" / "web-1").mkdir(parents=True)
     (tmp_path / "logs" / "web-1" / "access.log").write_text("\n".join(line[3] for line in LINES))
     paths = {"lines": ACCESS_LOG_LINES.path(data), "records": ACCESS_RECORDS.path(data)}
@@ -73,4 +74,6 @@ def test_the_help_explains_every_query(run, capsys):
     with pytest.raises(SystemExit):
         run("query --help")
     text = capsys.readouterr().out
-    assert all(f"{name}\n    {query.__doc__}" in text and query.__doc__ for name, query in QUERIES.items())
+    for name, query in QUERIES.items():
+        assert query.__doc__
+        assert f"{name}\n    {query.__doc__}" in text

@@ -33,7 +33,8 @@ def counts(table):
 def test_an_update_changes_only_rows_with_exactly_its_name(spark, table):
     before = sorted(rows_of(table.read()))
     strangers = ["last 1 week", "last 1 hour ", "LAST 1 HOUR", "x' OR ''='", None]
-    table.apply(updates(spark, (1, "last 1 day", 60, 3 * 10**9, 61), *[(2, s, 60, 1, 61) for s in strangers]))
+    ignored = [(2, name, 60, 1, 61) for name in strangers]
+    table.apply(updates(spark, (1, "last 1 day", 60, 3 * 10**9, 61), *ignored))
     *others, changed = sorted(rows_of(table.read()))
     assert others == before[:5]
     assert changed[:4] == (6, "last 1 day", 3 * 10**9, at(60))
@@ -71,7 +72,7 @@ def test_a_table_must_be_created_before_it_is_updated(spark, tmp_path):
 
 def test_the_database_reports_and_stamps_the_rows_that_it_updated(spark):
     table = JdbcCountsTable(spark, in_process_database(spark))
-    table.create(frame(spark, [(1, "twice", 0, at(0)), (2, "twice", 0, at(0))], VISITS_COUNT.schema))
+    table.create(frame(spark, [(n, "twice", 0, at(0)) for n in (1, 2)], VISITS_COUNT.schema))
     for _ in range(2):
         assert rows_of(table.deliver(updates(spark, (2, "twice", 60, 4, 61)))) == [("twice", 2)]
     assert rows_of(table.deliver(updates(spark, (1, "twice", 55, 9, 56)))) == [("twice", 0)]

@@ -29,7 +29,7 @@ def test_hour_and_day_streams_and_their_audit(spark, data_dir):
     streamed = scope_counts.visitors_last_1_hour(spark, data_dir).union(
         scope_counts.visitors_last_1_day(spark, data_dir)
     )
-    both = f"({scope_counts.TRUE_LAST_1_HOUR_SQL}) UNION ALL ({scope_counts.TRUE_LAST_1_DAY_SQL})"
+    both = f"({scope_counts.LAST_1_HOUR_SQL}) UNION ALL ({scope_counts.LAST_1_DAY_SQL})"
     truth = run_sql(both, data_dir)
     assert_estimates(streamed, truth)
 
@@ -55,7 +55,8 @@ def test_calendar_periods_from_stored_sketches(spark, data_dir):
     SELECT grain, date_trunc(grain, ts)::DATE AS period_start,
         count(DISTINCT date_trunc('hour', ts)) AS active_hours,
         count(DISTINCT visitor_id) AS visitors
-    FROM records, unnest(['day', 'week', 'month']) grains(grain) WHERE ts IS NOT NULL GROUP BY ALL"""
+    FROM records, unnest(['day', 'week', 'month']) grains(grain)
+    WHERE ts IS NOT NULL GROUP BY ALL"""
     assert_estimates(visitor_sketch_store(spark, data_dir), run_sql(truth, data_dir), "visitors")
 
 
@@ -101,7 +102,8 @@ def assert_heavy(reported, true_visits):
 
 
 def test_heavy_visitors(spark, data_dir):
-    truth = run_sql(f"WITH {sql.VISITS} SELECT visitor_id, count(*) FROM visits GROUP BY ALL", data_dir)
+    visits = f"WITH {sql.VISITS} SELECT visitor_id, count(*) FROM visits GROUP BY ALL"
+    truth = run_sql(visits, data_dir)
     assert_heavy(rows_of(estimates.approx_heavy_visitors(spark, data_dir)), dict(rows_of(truth)))
 
 
@@ -116,7 +118,8 @@ def test_heavy_visitors_on_the_thresholds_among_very_many_others(spark):
 def test_delay_percentiles_are_within_a_thousandth_in_rank(spark, data_dir):
     truth = f"""WITH {sql.LINES}
     SELECT server, list_sort(list(epoch_ms(arrival_ts) - epoch_ms(logged_ts)))
-    FROM lines, unnest([server_name, '*']) servers(server) WHERE logged_ts IS NOT NULL GROUP BY ALL"""
+    FROM lines, unnest([server_name, '*']) servers(server)
+    WHERE logged_ts IS NOT NULL GROUP BY ALL"""
     delays_by_server = dict(rows_of(run_sql(truth, data_dir)))
     report = rows_of(arrival_delay_percentiles(spark, data_dir))
     assert sorted(row[0] for row in report) == sorted(delays_by_server)

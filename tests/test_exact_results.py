@@ -66,6 +66,8 @@ DEFINITIONS = {
     scope_counts.visitors_last_1_minute: scope_counts.LAST_1_MINUTE_SQL,
     scope_counts.visitors_last_5_minutes: scope_counts.LAST_5_MINUTES_SQL,
     scope_counts.visitors_last_30_minutes: scope_counts.LAST_30_MINUTES_SQL,
+    scope_counts.exact_visitors_last_1_hour: scope_counts.LAST_1_HOUR_SQL,
+    scope_counts.exact_visitors_last_1_day: scope_counts.LAST_1_DAY_SQL,
     traffic.stream_logged_time_visitors: traffic.LOGGED_TIME_COUNTS_SQL,
     traffic.stream_server_visitors: traffic.SERVER_COUNTS_SQL,
     traffic.stream_top_pages: traffic.TOP_PAGES_SQL,

@@ -47,7 +47,8 @@ def test_components_of_a_long_chain_a_star_a_cycle_and_a_loop(spark):
     edges = [(n, n + 1) for n in range(300)] + [(1000, n) for n in range(1001, 1200)]
     edges += [(2000, 2001), (2001, 2002), (2002, 2000), (2001, 2000), (3000, 3000)]
     members = defaultdict(list)
-    for node, component in sorted(rows_of(connected_components(frame(spark, edges, "a INT, b INT")))):
+    components = connected_components(frame(spark, edges, "a INT, b INT"))
+    for node, component in sorted(rows_of(components)):
         members[component].append(node)
     expected = [range(301), range(1000, 1200), range(2000, 2003), [3000]]
     assert list(members.values()) == [list(nodes) for nodes in expected]

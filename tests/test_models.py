@@ -36,7 +36,8 @@ def area_under_curve(scores, outcomes):
 
 def test_robot_scores_separate_visitors_that_were_labelled_later(spark, large_dir):
     scores = dict(rows_of(robots.classify_robot_visitors(spark, large_dir).drop("hits")))
-    later = f"""SELECT {sql.VISITOR_ID}, bool_or(is_robot) FROM robot_labels WHERE is_robot IS NOT NULL
+    later = f"""SELECT {sql.VISITOR_ID}, bool_or(is_robot)
+    FROM robot_labels WHERE is_robot IS NOT NULL
     GROUP BY ALL HAVING min(reviewed_at) >= '2024-03-11' AND count(DISTINCT is_robot) = 1"""
     verdicts = {key: robot for key, robot in rows_of(run_sql(later, large_dir)) if key in scores}
     assert sum(verdicts.values()) >= 50
@@ -101,7 +102,8 @@ def test_the_forecast_halves_the_error_of_the_mean_without_seeing_its_week(spark
     assert np.abs(truth - predicted).mean() <= np.abs(truth - baseline).mean() / 2
 
     first_day = forecast.DEFAULT_FIRST_DAY
-    past = record_visits(ACCESS_RECORDS.read(spark, large_dir)).where(F.col("ts") < in_utc(first_day))
+    visits = record_visits(ACCESS_RECORDS.read(spark, large_dir))
+    past = visits.where(F.col("ts") < in_utc(first_day))
     assert_same(forecast.hourly_forecast(past, first_day), result)
 
 
@@ -159,10 +161,15 @@ def test_rotating_clients_are_suspected_and_gateways_are_not(spark, large_dir):
         for n in range(30)
         for path in ("/b", "/c", "/static/c.js")
     ]
-    records = ACCESS_RECORDS.read(spark, large_dir)
-    groups = inflation.rotation_suspects(records.union(frame(spark, rotating, ACCESS_RECORDS.schema)))
-    suspects = groups.where("suspected").select("shared", "client", "excess_visitors")
-    assert sorted(rows_of(suspects)) == [
+    planted = frame(spark, rotating, ACCESS_RECORDS.schema)
+    groups = inflation.rotation_suspects(ACCESS_RECORDS.read(spark, large_dir).union(planted))
+    suspects = rows_of(groups.where("suspected").select("shared", "client", "excess_visitors"))
+
+    # The only other suspects allowed are crawlers on many addresses, as the unseen labels confirm.
+    labelled = "SELECT 'agent', user_agent FROM robot_labels GROUP BY ALL HAVING mode(is_robot)"
+    crawlers = set(rows_of(run_sql(labelled, large_dir)))
+    assert sum(suspect[:2] in crawlers for suspect in suspects) >= 5
+    assert sorted(suspect for suspect in suspects if suspect[:2] not in crawlers) == [
         ("address", "203.0.113.9", 19_999),
         ("agent", "Hop/1", 39),
         ("login", "mallory", 29),

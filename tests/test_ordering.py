@@ -3,7 +3,7 @@ from itertools import pairwise
 
 from pyspark.sql import functions as F
 
-from footfall.operators.ordering import consecutive_pairs, top_per_group, with_earlier_maxima
+from footfall.operators.ordering import aggregate_in_order, consecutive_pairs, top_per_group
 from footfall.operators.sessions import sessions
 from footfall.plans.pages import SECTION_OVERLAP_SQL, section_overlap
 from footfall.sources.tables import ACCESS_RECORDS
@@ -12,7 +12,8 @@ from tests.support import assert_same, at, frame, rows_of, run_sql, visit_frame
 
 def scattered_positions():
     rng = random.Random(2)
-    return {group: sorted(rng.sample(range(-500, 500), size)) for group, size in enumerate([1, 9, 400])}
+    sizes = enumerate([1, 9, 400])
+    return {group: sorted(rng.sample(range(-500, 500), size)) for group, size in sizes}
 
 
 def test_neighbours_are_paired_across_all_levels_of_stretches(spark):
@@ -27,14 +28,17 @@ def test_earlier_maxima_carry_across_all_levels_of_stretches(spark):
     rng = random.Random(3)
     rows = [(g, p, p + rng.randint(-80, 80)) for g, ps in scattered_positions().items() for p in ps]
     expected = [
-        (g, p, v, max((w for h, q, w in rows if h == g and q < p), default=None)) for g, p, v in rows
+        (g, p, v, max((w for h, q, w in rows if h == g and q < p), default=None))
+        for g, p, v in rows
     ]
-    result = with_earlier_maxima(frame(spark, rows, "g INT, p INT, v INT"), ["g"], "p", ["v"], (2, 3))
-    assert sorted(rows_of(result.select("g", "p", "v", "earlier_v"))) == expected
+    repeated = frame(spark, rows + rows[::3], "g INT, p INT, v INT")
+    result = aggregate_in_order(repeated, ["g"], F.col("p"), ["v"], stretch_bits=(2, 3))
+    assert sorted(rows_of(result.select("g", "position", "v", "earlier_v"))) == expected
 
 
 def test_top_rows_are_numbered_without_gaps(spark):
-    rows = frame(spark, [(1, "c", 5), (1, "b", 5), (1, "a", 1), (2, "z", 0)], "g INT, k STRING, n INT")
+    scores = [(1, "c", 5), (1, "b", 5), (1, "a", 1), (2, "z", 0)]
+    rows = frame(spark, scores, "g INT, k STRING, n INT")
     top = top_per_group(rows, ["g"], [F.desc("n"), "k"], places=2)
     assert sorted(rows_of(top)) == [(1, "b", 5, 1), (1, "c", 5, 2), (2, "z", 0, 1)]
 

@@ -31,7 +31,7 @@ PLAIN_PATTERN = re.compile(
 
 def parse(spark, lines):
     parsed = well_formed(frame(spark, [(line,) for line in lines], "log_line STRING"))
-    return {line: tuple(fields) for line, *fields in rows_of(parsed.select("log_line", *LINE_FIELDS))}
+    return {row[0]: row[1:] for row in rows_of(parsed.select("log_line", *LINE_FIELDS))}
 
 
 def test_well_formed_lines_and_what_differs_in_their_fields(spark):
@@ -92,7 +92,8 @@ def test_randomly_damaged_lines_parse_as_with_the_plain_pattern(spark):
 
 def test_hostile_lines_take_linear_time(spark):
     # The plain pattern would try some 10**16 ways to match the first of these.
-    lines = [" a b [" * 10_000 + 'x] "' * 10_000 + 'x" 200 1 "x' * 10_000, log_line(agent="x" * 10**6)]
+    unclosed = " a b [" * 10_000 + 'x] "' * 10_000 + 'x" 200 1 "x' * 10_000
+    lines = [unclosed, log_line(client="host.example", agent="x" * 10**6)]
     started = time.monotonic()
     assert list(parse(spark, lines)) == lines[1:]
     assert time.monotonic() - started < 30

@@ -39,7 +39,8 @@ def test_parsing_matches_each_line_once_and_shuffles_nothing(plan, name):
 
 def test_the_report_scans_only_its_day_and_two_columns(plan):
     text = plan("unique_visitors_report")
-    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(received_at.*LessThan\(received_at", text)
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(received_at", text)
+    assert re.search(r"PushedFilters: .*LessThan\(received_at", text)
     assert "ReadSchema: struct<received_at:timestamp,log_line:string>" in text
 
 

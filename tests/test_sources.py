@@ -17,7 +17,8 @@ def write_logs(root):
         (root / folder / "access.log").write_bytes("\n".join(LINES).encode())
         (root / folder / "access.log.1.gz").write_bytes(gzip.compress(b"old\r\n\r\n"))
         (root / folder / "access.log.2").touch()
-    return sorted((server, line) for server in SERVER_FOLDERS.values() for line in [*LINES, "old", ""])
+    lines = [*LINES, "old", ""]
+    return sorted((server, line) for server in SERVER_FOLDERS.values() for line in lines)
 
 
 def test_log_files_are_read_line_for_line(spark, tmp_path):
@@ -42,9 +43,10 @@ def test_visits_survive_the_trip_through_kafkas_columns(spark):
     sent = to_kafka(as_messages(visit_frame(spark, [(1, v) for v in visitors]), "clicks"))
     assert sent.dtypes == [("topic", "string"), ("key", "binary"), ("value", "binary")]
     received = sent.selectExpr(
-        "*", "0L AS offset", "0 AS partition", "timestamp_seconds(2) AS timestamp", "0 AS timestampType"
+        "*", "0L offset", "0 partition", "timestamp_seconds(2) timestamp", "0 timestampType"
     )
-    assert rows_of(message_visits(from_kafka(received), topic="clicks")) == [(at(2), v) for v in visitors]
+    visits = message_visits(from_kafka(received), topic="clicks")
+    assert rows_of(visits) == [(at(2), visitor) for visitor in visitors]
 
 
 def test_kafka_options():

@@ -85,7 +85,8 @@ def cluster_session(setting):
 
 
 def test_work_folders_lie_where_the_cluster_says():
-    assert new_work_dir(cluster_session("hdfs:///shared/"), "x").startswith("hdfs:///shared/footfall/")
+    folder = new_work_dir(cluster_session("hdfs:///shared/"), "job")
+    assert folder.startswith("hdfs:///shared/footfall/job-")
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():

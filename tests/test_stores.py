@@ -59,7 +59,8 @@ def test_counts_merged_load_by_load_equal_those_of_all_lines(spark, tmp_path, li
     for load in range(3):
         counts.merge(logged_visits(lines.where(f"line_id % 3 = {load}")), f"part-{load}")
     assert counts.merge(logged_visits(lines), "everything-again").isEmpty()
-    assert_same(counts.read(), exact_counts(logged_visits(lines), [LAST_5_MINUTES]).drop("scope_name"))
+    expected = exact_counts(logged_visits(lines), [LAST_5_MINUTES])
+    assert_same(counts.read(), expected.drop("scope_name"))
 
 
 def test_an_interrupted_merge_is_completed_by_its_retry(spark, tmp_path, monkeypatch):
@@ -98,6 +99,7 @@ def test_reloading_keeps_one_sketch_per_hour(spark, tmp_path):
     first, second = [(0, "a"), (3600, "a"), (3601, "")], [(1, "b"), (86400, "a")]
     for visits in (first, second, first):
         store.load(visit_frame(spark, visits))
-    assert sorted(rows_of(store.read().select("hour_start"))) == [(at(0),), (at(3600),), (at(86400),)]
+    assert sorted(hour for hour, _ in rows_of(store.read())) == [at(0), at(3600), at(86400)]
     periods = store.calendar_estimates().drop("period_start")
-    assert sorted(rows_of(periods)) == [("day", 1, 1), ("day", 2, 3), ("month", 3, 3), ("week", 3, 3)]
+    expected = [("day", 1, 1), ("day", 2, 3), ("month", 3, 3), ("week", 3, 3)]
+    assert sorted(rows_of(periods)) == expected

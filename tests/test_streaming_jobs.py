@@ -68,7 +68,7 @@ JOBS = {
     "estimated scope": (
         scope_counts.start_window_counts,
         ["visits", LAST_1_HOUR],
-        scope_counts.TRUE_LAST_1_HOUR_SQL,
+        scope_counts.LAST_1_HOUR_SQL,
     ),
     "logged time": (traffic.start_logged_time_counts, ["lines"], traffic.LOGGED_TIME_COUNTS_SQL),
     "servers": (traffic.start_server_counts, ["lines"], traffic.SERVER_COUNTS_SQL),
@@ -113,7 +113,7 @@ def test_shuffled_input_over_three_runs_gives_the_result_of_one(spark, tmp_path,
 
 
 @pytest.mark.parametrize("job", ["exact scope", "sessions", "today", "newcomers"])
-def test_a_batch_that_fails_after_writing_is_replayed_without_harm(spark, tmp_path, monkeypatch, job):
+def test_a_batch_that_fails_after_writing_is_replayed_safely(spark, tmp_path, monkeypatch, job):
     tables = awkward_tables()
     feeds = Feeds(spark, tmp_path, **third(tables, 0))
     append = AppendTable.append
@@ -122,7 +122,8 @@ def test_a_batch_that_fails_after_writing_is_replayed_without_harm(spark, tmp_pa
         append(*arguments)
         raise OSError("made to fail")
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made to fail"):
+    failure = pytest.raises(StreamingQueryException, match="made to fail")
+    with monkeypatch.context() as patch, failure:
         patch.setattr(AppendTable, "append", write_then_fail)
         feeds.start(job).wait()
     feeds.add(visit_messages=tables["visit_messages"])
