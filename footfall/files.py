@@ -1,5 +1,7 @@
 """The few file operations that DataFrames lack, on any file system that Spark can read."""
 
+import copy
+
 from pyspark.sql import SparkSession
 
 
@@ -8,12 +10,13 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
-        self._spark = spark
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self._spark, f"{self.path}/{name}")
+        child = copy.copy(self)
+        child.path, child._path = f"{self.path}/{name}", self._path.suffix(f"/{name}")
+        return child
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)

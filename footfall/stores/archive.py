@@ -38,7 +38,8 @@ class LogArchive:
         # input task has a few, are gathered so that they do not end up in countless tiny files.
         is_bulk = (F.col("area") == "records") & (F.col("log_date") == utc_date("received_at"))
         spread = rows.withColumn("id_range", F.when(is_bulk, F.shiftright("line_id", 18)))
-        self._table.append(spread.hint("rebalance", "log_date", "id_range"), uuid.uuid4().hex)
+        balanced = spread.hint("rebalance", "log_date", "id_range")
+        self._table.append(balanced, f"lines-{uuid.uuid4().hex}")
 
     def records(self) -> DataFrame:
         return self._area("records").select("line_id", *RECORD_FIELDS, "log_date")

@@ -13,6 +13,8 @@ import logging
 import time
 from collections.abc import Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from dataclasses import dataclass, field
+from datetime import datetime, timezone
 from enum import Enum
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +30,7 @@ from footfall.sinks.history import CountHistory
 from footfall.sources.topics import Topic
 from footfall.streaming.runner import UNTIL_CAUGHT_UP, RunningJob, StreamOptions, start_batches
 from footfall.streaming.state import newly_counted
-from footfall.streaming.tally import Tally
+from footfall.streaming.tally import Tally, as_tally_rows
 
 log = logging.getLogger(__name__)
 
@@ -86,25 +88,15 @@ def start_analyzer(
         raise ValueError("each scope's length must be a multiple of its slide")
     spark = visits.sparkSession
     history = CountHistory(spark, f"{folder}/history") if keep_history else None
-    tally = Tally(spark, f"{folder}/tally")
-    if table is not None and clock is not Clock.VISITS and options.interval_s is not None:
-        table = _WrittenBehind(table)
-
-    def publish(changes: DataFrame, batch_id: int) -> None:
-        if totals := tally.add(changes, batch_id):
-            if table is not None:
-                table.apply(totals.newest_counts(scopes))
-            if history is not None:
-                history.append(totals.history_entries(scopes), batch_id)
-            log.info("batch %d closed the windows up to second %d", batch_id, totals.closed.latest)
-
     lateness_s = options.lateness_s if keep_history else 0
     if clock is Clock.VISITS:
         changes = _changes(visits, scopes, lateness_s)
     else:
         changes = _changes_in_real_time(visits, scopes, lateness_s, clock, lag_s)
-    query = start_batches(changes, publish, folder, options)
-    return RunningJob([query], (table or history).read)
+    is_live = clock is not Clock.VISITS and options.interval_s is not None
+    publisher = _Publisher(Tally(spark, f"{folder}/tally"), scopes, table, history, is_live)
+    query = start_batches(as_tally_rows(changes), publisher.process, folder, options)
+    return RunningJob([query], (table or history).read, [publisher.flush])
 
 
 def _changes(visits: DataFrame, scopes: Sequence[Scope], lateness_s: int | None) -> DataFrame:
@@ -130,29 +122,40 @@ def _changes_in_real_time(
     return union_all([changes.drop("ts"), ticks])
 
 
-class _WrittenBehind(CountsTable):
-    """Updates a table while the next micro-batch is already running.
-
-    That is safe only on a real clock, where an update lost in a crash is superseded at the next
-    tick. An update that fails raises its error in the following call.
-    """
-
-    def __init__(self, table: CountsTable) -> None:
-        self._table = table
-        self._writer = ThreadPoolExecutor(max_workers=1, thread_name_prefix="result-table")
-        self._pending: Future | None = None
-
-    def create(self, seed: DataFrame) -> None:
-        self._table.create(seed)
-
-    def apply(self, updates: DataFrame) -> None:
-        self._finish_pending()
-        self._pending = self._writer.submit(self._table.apply, updates)
-
-    def read(self) -> DataFrame:
-        self._finish_pending()
-        return self._table.read()
-
-    def _finish_pending(self) -> None:
+@dataclass
+class _Publisher:
+    """Adds each micro-batch to the tally, and hands the closed windows to the sinks."""
+
+    tally: Tally
+    scopes: Sequence[Scope]
+    table: CountsTable | None
+    history: CountHistory | None
+    is_live: bool
+    _background: ThreadPoolExecutor = field(default_factory=lambda: ThreadPoolExecutor(1))
+    _pending: Future | None = None
+
+    def process(self, changes: DataFrame, batch_id: int) -> None:
+        self.tally.add(changes, batch_id)
+        # A live refresh that is lost in a crash is superseded at the next tick, so it may be
+        # written while the next batch is under way. A history must not miss any batch.
+        if self.is_live and self.history is None:
+            self.flush()
+            self._pending = self._background.submit(self._deliver, batch_id)
+        else:
+            self._deliver(batch_id)
+
+    def flush(self) -> None:
+        """Wait for the refresh that is being written, and raise its error if it fails."""
         if self._pending is not None:
             self._pending.result()
+
+    def _deliver(self, batch_id: int) -> None:
+        totals = self.tally.totals(batch_id)
+        if totals is None:
+            return
+        if self.table is not None:
+            self.table.apply(totals.newest_counts(self.scopes))
+        if self.history is not None:
+            self.history.append(totals.history_entries(self.scopes), batch_id)
+        clock = datetime.fromtimestamp(totals.closed.latest, timezone.utc)
+        log.info("batch %d published the counts up to %s", batch_id, clock)

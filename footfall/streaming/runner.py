@@ -5,7 +5,7 @@ import threading
 import time
 from collections.abc import Callable, Sequence
 from contextlib import suppress
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 
 from pyspark.errors import StreamingQueryException
@@ -55,10 +55,14 @@ UNTIL_CAUGHT_UP = StreamOptions()
 
 @dataclass(frozen=True)
 class RunningJob:
-    """A job's queries, upstream first, and a function that reads its result so far."""
+    """A job's queries, upstream first, and a function that reads its result so far.
+
+    A job that writes in the background adds ``flushes``, which wait for such a write to end.
+    """
 
     queries: Sequence[StreamingQuery]
     read: Callable[[], DataFrame]
+    flushes: Sequence[Callable[[], None]] = ()
 
     def wait(self, stop_requested: threading.Event | None = None) -> None:
         """Block until the job ends, or stop it on request. If a query fails, end all and raise."""
@@ -68,7 +72,7 @@ class RunningJob:
                 if stop_requested is not None and stop_requested.is_set():
                     self.stop()
                 active[0].awaitTermination(0.2)
-            self._raise_failure()
+            self._settle()
         finally:
             for query in self.queries:
                 query.stop()
@@ -82,7 +86,7 @@ class RunningJob:
         """Block until the input that is waiting now has reached the job's result."""
         for query in self.queries:
             _catch_up(query, math.inf)
-        self._raise_failure()
+        self._settle()
 
     def stop(self, patience_s: float = 120) -> None:
         """Let each query deliver the input that is waiting for it, then stop it.
@@ -92,11 +96,11 @@ class RunningJob:
         for query in self.queries:
             _catch_up(query, patience_s)
             query.stop()
-        self._raise_failure()
+        self._settle()
 
     def presenting(self, step: Step) -> "RunningJob":
         """The same job, with a further step applied to its result."""
-        return RunningJob(self.queries, lambda: step(self.read()))
+        return replace(self, read=lambda: step(self.read()))
 
     def along_with(self, start_other: Callable[[], "RunningJob"]) -> "RunningJob":
         """Start another job beside this one. The two are then one job, with the other's result."""
@@ -105,7 +109,8 @@ class RunningJob:
         except Exception:
             self.stop(patience_s=0)
             raise
-        return RunningJob([*self.queries, *other.queries], other.read)
+        flushes = [*self.flushes, *other.flushes]
+        return RunningJob([*self.queries, *other.queries], other.read, flushes)
 
     def feeding(
         self, start_next: Callable[[], "RunningJob"], options: StreamOptions
@@ -115,6 +120,11 @@ class RunningJob:
             self.wait()
         return self.along_with(start_next)
 
+    def _settle(self) -> None:
+        self._raise_failure()
+        for flush in self.flushes:
+            flush()
+
     def _raise_failure(self) -> None:
         for query in self.queries:
             if (error := query.exception()) is not None:

@@ -87,20 +87,25 @@ def _newly_counted(
     span_s = _span_s(scopes[0])
     reach_s = max(scope.length_s for scope in scopes)
     unit_s = math.gcd(span_s, *[s for scope in scopes for s in (scope.length_s, scope.slide_s)])
+    if (span_s + reach_s) // unit_s > VALUE_LIMIT:
+        raise ValueError("the windows are too long for so short a slide")
     start = F.col("span") * span_s
-    origin = start - reach_s
+
+    def as_second(value: str) -> Column:
+        return start - reach_s + F.col(value) * unit_s
 
     second = period_number("ts", unit_s) * unit_s
     spans = F.sequence(F.floor((second + 1) / span_s), F.floor((second + reach_s) / span_s))
     spread = visits.withColumn("span", F.explode(spans))
     spread = expiring(spread, F.timestamp_seconds(start + span_s), reach_s + span_s, lateness_s)
-    times = _with_neighbours(new_and_earlier(spread, ["span", *by, "visitor_id"], second - origin))
+    value = F.floor((second - start + reach_s) / unit_s)
+    times = _with_neighbours(new_and_earlier(spread, ["span", *by, "visitor_id"], value))
 
     # Of the windows that hold a new time, the first also hold the time before it, and the last
     # were counted earlier for the time after it. The visitor is new to those in between.
-    time, length = origin + F.col("value"), F.col("length_s")
-    after = F.greatest(time, origin + F.col("previous") + length, start - 1)
-    until = F.least(time + length, origin + F.col("next_earlier"), start + span_s - 1)
+    time, length = as_second("value"), F.col("length_s")
+    after = F.greatest(time, as_second("previous") + length, start - 1)
+    until = F.least(time + length, as_second("next_earlier"), start + span_s - 1)
     ranges = with_range(for_each_scope(times, scopes), after, until)
     return ranges.select(*RANGE_KEY, *by, F.timestamp_seconds(time).alias("ts"))
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,36 +96,43 @@ class Tally:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._table = SnapshotTable(spark, path, TALLY_SCHEMA)
-        self._last_read: dict[int, tuple[DataFrame, Closed | None]] = {}
+        self._aggregates = _aggregates()
+        self._after = lru_cache(maxsize=3)(self._read)
 
-    def add(self, changes: DataFrame, batch_id: int) -> Totals | None:
-        """Add a batch of ``(*RANGE_KEY, visitor_id, ts)``; ``None`` until the clock has started.
-
-        A row with a visitor goes into its range's sketch, and one without adds 1 to its count.
-        A row without a range only moves the clock.
-        """
-        old_ranges, was_closed = self._after(batch_id - 1)
+    def add(self, changes: DataFrame, batch_id: int) -> None:
+        """Add a micro-batch of the stream that ``as_tally_rows`` gives."""
         if self._table.has(batch_id):
             consume(changes)
-        else:
-            carried = _carried(old_ranges, was_closed) if was_closed else old_ranges
-            self._table.publish(_added(carried, changes))
-        ranges, closed = self._after(batch_id)
+            return
+        ranges, closed = self._after(batch_id - 1)
+        rows = union_all([changes, _carried(ranges, closed) if closed else ranges])
+        self._table.publish(rows.groupBy(*RANGE_KEY).agg(*self._aggregates))
+
+    def totals(self, batch_id: int) -> Totals | None:
+        """The state of things after a batch; ``None`` until the clock has started."""
+        (_, was_closed), (ranges, closed) = self._after(batch_id - 1), self._after(batch_id)
         if closed is None:
             return None
         none_closed = Closed(closed.earliest, closed.earliest)
         return Totals(batch_id, ranges, was_closed or none_closed, closed)
 
-    def _after(self, batch_id: int) -> tuple[DataFrame, Closed | None]:
+    def _read(self, batch_id: int) -> tuple[DataFrame, Closed | None]:
         if batch_id < 0:
             return self._table.no_rows(), None
-        if batch_id not in self._last_read:
-            ranges = self._table.read(batch_id)
-            clock = ranges.selectExpr("unix_seconds(min(earliest))", "unix_seconds(max(latest))")
-            earliest, latest = clock.first()
-            closed = None if latest is None else Closed(earliest, latest)
-            self._last_read = {batch_id: (ranges, closed)}
-        return self._last_read[batch_id]
+        ranges = self._table.read(batch_id)
+        clock = ranges.selectExpr("unix_seconds(min(earliest))", "unix_seconds(max(latest))")
+        earliest, latest = clock.first()
+        return ranges, None if latest is None else Closed(earliest, latest)
+
+
+def as_tally_rows(changes: DataFrame) -> DataFrame:
+    """Prepare a stream of ``(*RANGE_KEY, visitor_id, ts)`` for the tally.
+
+    A row with a visitor goes into its range's sketch, and one without adds 1 to its count. A row
+    without a range only moves the clock, and one without a time does not move it.
+    """
+    one = "1L AS unq_count", "1L AS gained", "ts AS earliest", "ts AS latest"
+    return changes.selectExpr(*RANGE_KEY, "visitor_id", *one)
 
 
 def _carried(ranges: DataFrame, closed: Closed) -> DataFrame:
@@ -134,17 +142,12 @@ def _carried(ranges: DataFrame, closed: Closed) -> DataFrame:
     return ranges.where(matters).withColumns(reset)
 
 
-def _added(ranges: DataFrame, changes: DataFrame) -> DataFrame:
-    ones = changes.selectExpr("*", "1L AS unq_count", "1L AS gained", "ts earliest", "ts latest")
+def _aggregates() -> list[Column]:
     is_sketched = F.count("sketch") + F.count("visitor_id") > 0
-    return (
-        union_all([ranges, ones])
-        .groupBy(*RANGE_KEY)
-        .agg(
-            F.sum("unq_count").alias("unq_count"),
-            F.when(is_sketched, union(merged("sketch"), sketch_of("visitor_id"))).alias("sketch"),
-            F.sum("gained").alias("gained"),
-            F.min("earliest").alias("earliest"),
-            F.max("latest").alias("latest"),
-        )
-    )
+    return [
+        F.sum("unq_count").alias("unq_count"),
+        F.when(is_sketched, union(merged("sketch"), sketch_of("visitor_id"))).alias("sketch"),
+        F.sum("gained").alias("gained"),
+        F.min("earliest").alias("earliest"),
+        F.max("latest").alias("latest"),
+    ]

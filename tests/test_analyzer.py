@@ -193,6 +193,20 @@ def test_on_a_real_clock_counts_rise_and_fall_back_to_zero(site, clock, visitors
     assert series[-1] == site.counts()[0] == 0
 
 
+def test_a_live_table_is_written_behind_and_a_failed_write_still_ends_the_job(site, monkeypatch):
+    def fail(*_):
+        raise OSError("made to fail")
+
+    site.send((NOON, "a"))
+    job = site.start(StreamOptions(1), scopes=[Scope("last 1 hour", 3600, 1)], clock=Clock.ARRIVAL)
+    job.catch_up()
+    counts = [row[2] for row in sorted(rows_of(job.read()))]
+    monkeypatch.setattr(ParquetCountsTable, "apply", fail)
+    with pytest.raises(StreamingQueryException, match="made to fail"):
+        job.wait()
+    assert counts == [0, 0, 0, 0, 1, 0]
+
+
 def test_either_service_can_be_restarted_alone(spark, site, tmp_path):
     def lines_after(*rows):
         data_dir = write_tables(tmp_path / "data", access_log_lines=rows)

@@ -1,4 +1,5 @@
 import math
+import random
 from collections import defaultdict
 from datetime import datetime
 
@@ -9,11 +10,13 @@ from pyspark.sql import functions as F
 
 from footfall.functions.clients import visitor_id
 from footfall.operators.visits import message_visits
-from footfall.operators.windows import exact_counts, mark_windows, window_counts
+from footfall.operators.windows import exact_counts, mark_windows, sum_ranges, window_counts
 from footfall.plans.counts import count_series, sliding_counts
 from footfall.scopes import LAST_5_SECONDS, LAST_30_MINUTES, SCOPES, Scope
-from footfall.sources.tables import VISIT_MESSAGES
-from tests.support import assert_same, at, frame, rows_of, visit_frame
+from footfall.sources.tables import VISIT_MESSAGES, stream_parquet
+from footfall.streaming.runner import UNTIL_CAUGHT_UP, start_appending
+from footfall.streaming.state import newly_counted
+from tests.support import add_file, assert_same, at, frame, rows_of, visit_frame
 
 
 def counted_one_by_one(visits, scopes):
@@ -21,8 +24,9 @@ def counted_one_by_one(visits, scopes):
     for second, visitor in visits:
         if second is not None and visitor is not None:
             for scope in scopes:
-                for end in range(math.floor(second) + 1, math.floor(second) + scope.length_s + 1):
-                    if end % scope.slide_s == 0:
+                before = math.floor(second / scope.slide_s) * scope.slide_s
+                for end in range(before, before + scope.length_s + scope.slide_s, scope.slide_s):
+                    if end - scope.length_s <= second < end:
                         seen[scope.name, at(end)].add(visitor)
     return {(*window, len(visitors)) for window, visitors in seen.items()}
 
@@ -48,6 +52,34 @@ def test_any_length_and_slide_counts_like_a_plain_loop(spark, visits, length, sl
     assert sorted(rows_of(counts)) == sorted(counted_one_by_one(visits, scopes))
 
 
+def test_a_stream_adds_each_visitor_to_each_window_once_in_any_order(spark, tmp_path):
+    scopes = [
+        Scope("tumbling", 60, 60),
+        Scope("uneven", 1700, 70),
+        Scope("with gaps", 3, 10),
+        Scope("week", 7 * 86400, 86400),
+    ]
+    rng = random.Random(4)
+    edges = [-3600, 0, 1900, 3600, 14 * 86400]
+    visits = [
+        (rng.choice(edges) + rng.randint(-300, 300) / 2, rng.choice([None, "", "a", "b", "c"]))
+        for _ in range(600)
+    ]
+    columns = "ts TIMESTAMP, visitor_id STRING"
+    for start in range(0, 600, 150):
+        overlapping = visits[start : start + 200]
+        add_file(tmp_path / "in", [(at(second), who) for second, who in overlapping], columns)
+    stream = stream_parquet(spark, tmp_path / "in", columns, files_per_batch=1)
+    job = start_appending(newly_counted(stream, scopes, None), tmp_path / "job", UNTIL_CAUGHT_UP)
+    counts = sum_ranges(job.result().withColumn("count", F.lit(1)))
+    assert sorted(rows_of(counts)) == sorted(counted_one_by_one(visits, scopes))
+
+
+def test_a_stream_refuses_more_slides_per_window_than_its_state_can_hold(spark):
+    with pytest.raises(ValueError, match="too long for so short a slide"):
+        newly_counted(visit_frame(spark, []), [Scope("week by the second", 7 * 86400, 1)], None)
+
+
 def test_counts_equal_those_of_sparks_own_windows(spark, sample_dir):
     visits = message_visits(VISIT_MESSAGES.read(spark, sample_dir))
     windows = visits.groupBy(F.window("ts", "30 minutes", "1 minute").end.alias("window_end"))
