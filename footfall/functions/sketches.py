@@ -12,12 +12,17 @@ from pyspark.sql import functions as F
 PRECISION = 12
 
 
-def sketch_of(visitor: Column | str, precision: int = PRECISION) -> Column:
-    """Aggregate IDs into a sketch, skipping nulls.
+def visitor_hash() -> Column:
+    """``visitor_id`` in the form that goes into a sketch.
 
-    They are hashed first, because a sketch skips empty strings and the empty ID is a visitor.
+    A sketch would skip an empty string, but the empty ID is a visitor like any other.
     """
-    return F.theta_sketch_agg(F.when(F.isnotnull(visitor), F.xxhash64(visitor)), precision)
+    return F.xxhash64("visitor_id").alias("visitor_hash")
+
+
+def sketch_of_visitors(precision: int = PRECISION) -> Column:
+    """Aggregate the non-null values of ``visitor_hash`` into a sketch."""
+    return F.theta_sketch_agg("visitor_hash", precision)
 
 
 def merged(sketch: Column | str, precision: int = PRECISION) -> Column:

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from footfall import sql
 from footfall.functions.utc import epoch_second, instant, period_number
 from footfall.operators.visits import record_visits
 from footfall.scopes import HOUR
@@ -67,3 +68,10 @@ def forecast_hourly_visitors(
 ) -> DataFrame:
     """Forecast a week of hourly unique visitors, as a basis for capacity plans and alerts."""
     return hourly_forecast(record_visits(ACCESS_RECORDS.read(spark, data_dir)), first_day)
+
+
+ACTUAL_HOURLY_VISITORS_SQL = f"""WITH {sql.RECORDS}
+SELECT hour_start, count(DISTINCT visitor_id) AS visitors
+FROM range(TIMESTAMP '2024-01-29', TIMESTAMP '2024-03-04', INTERVAL 1 HOUR) hours(hour_start)
+LEFT JOIN records ON hour_start = date_trunc('hour', ts)
+GROUP BY ALL ORDER BY hour_start"""

@@ -106,3 +106,6 @@ def _surplus(sign: str) -> Column:
 def detect_inflated_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find clients that rotate addresses or agents and so inflate the unique-visitor counts."""
     return rotation_suspects(ACCESS_RECORDS.read(spark, data_dir))
+
+
+ROBOT_AGENTS_SQL = "SELECT user_agent FROM robot_labels GROUP BY ALL HAVING mode(is_robot)"

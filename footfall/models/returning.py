@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall import sql
 from footfall.functions.clients import login
 from footfall.functions.utc import in_utc, utc_date
 from footfall.models.logistic import learn_probability
@@ -66,3 +67,12 @@ def predict_returning_visitors(
 ) -> DataFrame:
     """Predict which of the visitors seen before a date will come back within a week."""
     return return_scores(ACCESS_RECORDS.read(spark, data_dir), cutoff)
+
+
+EARLIER_VISITORS_SQL = f"""WITH {sql.RECORDS}
+SELECT visitor_id, count(DISTINCT log_date) AS active_days, max(ts) AS last_seen
+FROM records WHERE ts < '2024-02-26' GROUP BY ALL"""
+
+ACTUAL_RETURNS_SQL = f"""WITH {sql.RECORDS}
+SELECT visitor_id, bool_or(log_date BETWEEN '2024-02-26' AND '2024-03-03') AS returned
+FROM records GROUP BY ALL HAVING min(ts) < '2024-02-26'"""

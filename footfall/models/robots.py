@@ -5,6 +5,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall import sql
 from footfall.functions.clients import declares_robot, login, visitor_id
 from footfall.functions.requests import is_asset, is_direct
 from footfall.functions.utc import in_utc, period_number
@@ -66,3 +67,12 @@ def classify_robot_visitors(
     """Score every visitor as robot or human, learning only from labels given before a moment."""
     labels = ROBOT_LABELS.read(spark, data_dir).where(F.col("reviewed_at") < in_utc(labels_before))
     return robot_scores(ACCESS_RECORDS.read(spark, data_dir), labels)
+
+
+HITS_PER_VISITOR_SQL = f"""WITH {sql.RECORDS}
+SELECT visitor_id, count(*) AS hits FROM records GROUP BY ALL"""
+
+HELD_OUT_VERDICTS_SQL = f"""
+SELECT {sql.VISITOR_ID} AS visitor_id, bool_or(is_robot) AS verdict
+FROM robot_labels WHERE is_robot IS NOT NULL
+GROUP BY ALL HAVING min(reviewed_at) >= '2024-03-11 00:00:00Z' AND count(DISTINCT is_robot) = 1"""

@@ -8,6 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall import sql
 from footfall.functions.clients import visitor_id
 from footfall.functions.utc import utc_date
 from footfall.operators.visits import with_path
@@ -89,3 +90,9 @@ def _nearest(centres: Centres) -> Column:
 def segment_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group visitors into five segments by how much, how often and how widely they browse."""
     return with_segments(visitor_activity(ACCESS_RECORDS.read(spark, data_dir)))
+
+
+VISITOR_ACTIVITY_SQL = f"""WITH {sql.RECORDS}
+SELECT visitor_id, count(*) AS hits, count(DISTINCT log_date) AS active_days,
+    count(DISTINCT path) AS paths
+FROM records GROUP BY ALL"""

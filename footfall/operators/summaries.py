@@ -7,10 +7,10 @@ for one task per group to merge, so the summaries first meet in ``MERGE_LANES``
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.sketches import PRECISION, merged, sketch_of
+from footfall.functions.sketches import PRECISION, merged, sketch_of_visitors, visitor_hash
 
 MERGE_LANES = 256
 
@@ -19,8 +19,9 @@ def sketch_visitors(
     visits: DataFrame, by: Sequence[str] = (), precision: int = PRECISION
 ) -> DataFrame:
     """``(*by, visits, sketch)``: each group's exact size and a sketch of its visitors."""
-    lanes = _with_lane(visits).groupBy(*by, "lane").agg(
-        F.count("*").alias("visits"), sketch_of("visitor_id", precision).alias("sketch")
+    hashed = visits.where(F.col("visitor_id").isNotNull()).select(*by, _lane(), visitor_hash())
+    lanes = hashed.groupBy(*by, "lane").agg(
+        F.count("*").alias("visits"), sketch_of_visitors(precision).alias("sketch")
     )
     return lanes.groupBy(*by).agg(
         F.coalesce(F.sum("visits"), F.lit(0)).alias("visits"),
@@ -40,9 +41,13 @@ def frequent_visitors(visits: DataFrame, share: float) -> DataFrame:
     # A frequent-items sketch with m counters errs by at most 3.5 / m of the total.
     counters = math.ceil(3.5 / (share / 4))
     most_reported = math.ceil(2 / share)
-    lanes = _with_lane(visits).groupBy("lane").agg(
-        F.count("*").alias("visits"),
-        F.expr(f"approx_top_k_accumulate(visitor_id, {counters})").alias("sketch"),
+    lanes = (
+        visits.select("visitor_id", _lane())
+        .groupBy("lane")
+        .agg(
+            F.count("*").alias("visits"),
+            F.expr(f"approx_top_k_accumulate(visitor_id, {counters})").alias("sketch"),
+        )
     )
     # The constant key keeps empty tasks from making an empty sketch, which cannot be combined.
     combined = lanes.groupBy(F.lit(True)).agg(
@@ -50,11 +55,9 @@ def frequent_visitors(visits: DataFrame, share: float) -> DataFrame:
         F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
     )
     candidates = F.expr(f"approx_top_k_estimate(sketch, {most_reported})")
-    return (
-        combined.select(F.inline(candidates).alias("visitor_id", "visits"), "total_visits")
-        .where(F.col("visits") >= F.col("total_visits") * (share * 3 / 4))
-    )
+    reported = combined.select(F.inline(candidates).alias("visitor_id", "visits"), "total_visits")
+    return reported.where(F.col("visits") >= F.col("total_visits") * (share * 3 / 4))
 
 
-def _with_lane(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("lane", F.spark_partition_id() % MERGE_LANES)
+def _lane() -> Column:
+    return (F.spark_partition_id() % MERGE_LANES).alias("lane")

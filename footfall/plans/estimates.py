@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall import sql
 from footfall.functions.sketches import estimate, intersection, union
 from footfall.functions.utc import utc_date, week_start
 from footfall.operators.summaries import frequent_visitors, sketch_visitors
@@ -57,6 +58,12 @@ def approx_visitors_per_page(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekly_page_estimates(ACCESS_RECORDS.read(spark, data_dir))
 
 
+TRUE_PAGE_VISITORS_SQL = f"""WITH {sql.RECORDS}
+SELECT date_trunc('week', ts)::DATE AS week_start, path, count(*) AS views,
+    count(DISTINCT visitor_id) AS visitors
+FROM records WHERE ts IS NOT NULL AND NOT starts_with(path, '/static/') GROUP BY ALL"""
+
+
 def day_overlap(visits: DataFrame) -> DataFrame:
     """For any two dates with visits, the estimated visitors of either and of both.
 
@@ -87,6 +94,15 @@ def approx_day_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return day_overlap(record_visits(ACCESS_RECORDS.read(spark, data_dir)))
 
 
+DAILY_AUDIENCES_SQL = f"""WITH {sql.RECORDS}
+SELECT log_date, list(DISTINCT visitor_id) AS audience
+FROM records WHERE ts IS NOT NULL GROUP BY ALL"""
+
+
 def approx_heavy_visitors(spark: SparkSession, data_dir: str, share: float = 0.002) -> DataFrame:
     """Find the few visitors that produce a large share of all messages."""
     return frequent_visitors(message_visits(VISIT_MESSAGES.read(spark, data_dir)), share)
+
+
+VISITS_PER_VISITOR_SQL = f"""WITH {sql.VISITS}
+SELECT visitor_id, count(*) AS visits FROM visits GROUP BY ALL"""

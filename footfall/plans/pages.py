@@ -111,3 +111,12 @@ def page_importance(spark: SparkSession, data_dir: str, site: str = DEFAULT_SITE
     """Rank pages by where visitors' clicks on the site's own links lead."""
     links = clicked_links(ACCESS_RECORDS.read(spark, data_dir), site)
     return page_rank(links).withColumnRenamed("node", "path")
+
+
+CLICKED_LINKS_SQL = f"""WITH {sql.RECORDS}
+SELECT string_split(referer[len('{DEFAULT_SITE}/'):], '?')[1] AS source, path AS target,
+    count(DISTINCT visitor_id) AS weight
+FROM records
+WHERE starts_with(referer, '{DEFAULT_SITE}/') AND NOT starts_with(path, '/static/')
+    AND source <> path
+GROUP BY ALL"""

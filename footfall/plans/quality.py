@@ -77,6 +77,12 @@ def arrival_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return delay_percentiles(ACCESS_LOG_LINES.read(spark, data_dir))
 
 
+SORTED_DELAYS_SQL = f"""WITH {sql.LINES}
+SELECT server, list_sort(list(epoch_ms(arrival_ts) - epoch_ms(logged_ts))) AS delays_ms
+FROM lines, unnest([server_name, '*']) servers(server)
+WHERE logged_ts IS NOT NULL GROUP BY ALL"""
+
+
 def counts_by_both_clocks(lines: DataFrame, scope: Scope = LAST_5_MINUTES) -> DataFrame:
     """Each window's visitors by arrival time, by logged time, and by both."""
     clocks = F.stack(F.lit(2), F.lit(True), "received_at", F.lit(False), "logged_ts")

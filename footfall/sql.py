@@ -1,7 +1,7 @@
 """Building blocks of the ``*_SQL`` constants, in DuckDB's dialect.
 
-Those constants define each exact result in the plainest SQL that states it, without regard for
-cost. The jobs never run them; the tests compare the jobs with them.
+Those constants state each exact result, or the truth behind an estimate, in the plainest SQL and
+without regard for cost. The jobs never run them; the tests compare the jobs with them.
 """
 
 import string

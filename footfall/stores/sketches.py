@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall import sql
 from footfall.functions.sketches import estimate, merged
 from footfall.functions.utc import month_start, period_start, utc_date, week_start
 from footfall.operators.summaries import sketch_visitors
@@ -53,3 +54,10 @@ def visitor_sketch_store(
     store = HourlySketches(spark, folder)
     store.load(record_visits(ACCESS_RECORDS.read(spark, data_dir)))
     return store.calendar_estimates()
+
+
+TRUE_PERIOD_VISITORS_SQL = f"""WITH {sql.RECORDS}
+SELECT grain, date_trunc(grain, ts)::DATE AS period_start,
+    count(DISTINCT date_trunc('hour', ts)) AS active_hours, count(DISTINCT visitor_id) AS visitors
+FROM records, unnest(['day', 'week', 'month']) grains(grain)
+WHERE ts IS NOT NULL GROUP BY ALL"""

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.files import Location
+from footfall.functions.sketches import visitor_hash
 from footfall.operators.frames import union_all
 from footfall.operators.visits import message_visits
 from footfall.operators.windows import RANGE_KEY, visit_ranges
@@ -81,6 +82,7 @@ def start_analyzer(
     The job's result is the table if there is one, and else the history. Without a history, the
     state is always bounded: a visit too old for the current windows can no longer change anything.
     ``lag_s`` sets a real clock back, so that visits can be delivered before their windows close.
+    The scopes, the kind of clock and whether there is a history must stay the same on a restart.
     """
     if table is None and not keep_history:
         raise ValueError("the analyzer needs a result table or a history to write to")
@@ -104,10 +106,10 @@ def _changes(visits: DataFrame, scopes: Sequence[Scope], lateness_s: int | None)
     streams = []
     if exact := [scope for scope in scopes if scope.exact]:
         counted = newly_counted(visits, exact, lateness_s)
-        streams.append(counted.withColumn("visitor_id", F.lit(None).cast("string")))
+        streams.append(counted.withColumn("visitor_hash", F.lit(None).cast("long")))
     if estimated := [scope for scope in scopes if not scope.exact]:
-        streams.append(visit_ranges(visits, estimated))
-    return union_all(streams).select(*RANGE_KEY, "visitor_id", "ts")
+        streams.append(visit_ranges(visits, estimated).select(*RANGE_KEY, "ts", visitor_hash()))
+    return union_all(streams)
 
 
 def _changes_in_real_time(

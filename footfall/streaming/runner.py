@@ -83,7 +83,7 @@ class RunningJob:
         return self.read()
 
     def catch_up(self) -> None:
-        """Block until the input that is waiting now has reached the job's result."""
+        """Block until the waiting input, or as much as fits in a batch, has reached the result."""
         for query in self.queries:
             _catch_up(query, math.inf)
         self._settle()

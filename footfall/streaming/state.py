@@ -38,8 +38,9 @@ def expiring(
 
 def first_sightings(stream: DataFrame, keys: Sequence[str], *extra: Column) -> DataFrame:
     """Each key once, in the micro-batch that first holds it, with aggregates over that batch."""
-    is_new = F.min("batch_ms") == F.max("batch_ms")
-    return _grouped(stream, keys).agg(is_new.alias("is_new"), *extra).where("is_new").drop("is_new")
+    is_new = (F.min("batch_ms") == F.max("batch_ms")).alias("is_new")
+    stamped = stream.withColumn("batch_ms", _batch_ms())
+    return _grouped(stamped, keys).agg(is_new, *extra).where("is_new").drop("is_new")
 
 
 def new_and_earlier(stream: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
@@ -48,17 +49,17 @@ def new_and_earlier(stream: DataFrame, keys: Sequence[str], value: Column) -> Da
     Both are sorted sets. Values are integers from 0 to below ``VALUE_LIMIT``. A key's state takes
     eight bytes per micro-batch and value in it, so a key should cover a limited time.
     """
-    now = F.unix_millis(F.current_timestamp())
+    stamp = _batch_ms() * VALUE_LIMIT
 
     def values(entries: Column) -> Column:
         return F.array_distinct(F.transform(entries, lambda entry: entry % VALUE_LIMIT))
 
     def is_earlier(entry: Column) -> Column:
-        return entry - entry % VALUE_LIMIT != now * VALUE_LIMIT
+        return entry - entry % VALUE_LIMIT != stamp
 
     return (
-        _grouped(stream, keys)
-        .agg(F.collect_set(F.col("batch_ms") * VALUE_LIMIT + value).alias("entries"))
+        _grouped(stream.withColumn("entry", stamp + value), keys)
+        .agg(F.collect_set("entry").alias("entries"))
         .withColumn("earlier", F.sort_array(values(F.filter("entries", is_earlier))))
         .withColumn("new", F.sort_array(F.array_except(values(F.col("entries")), "earlier")))
         .drop("entries")
@@ -132,5 +133,8 @@ def _span_s(scope: Scope) -> int:
 
 def _grouped(stream: DataFrame, keys: Sequence[str]) -> GroupedData:
     expiry = ["expires_at"] if "expires_at" in stream.columns else []
-    stamped = stream.withColumn("batch_ms", F.unix_millis(F.current_timestamp()))
-    return stamped.groupBy(*keys, *expiry)
+    return stream.groupBy(*keys, *expiry)
+
+
+def _batch_ms() -> Column:
+    return F.unix_millis(F.current_timestamp())

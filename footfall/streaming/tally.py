@@ -7,7 +7,7 @@ from functools import lru_cache
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.sketches import combined_count, merged, sketch_of, union
+from footfall.functions.sketches import combined_count, merged, sketch_of_visitors, union
 from footfall.functions.utc import instant
 from footfall.operators.frames import union_all
 from footfall.operators.windows import RANGE_KEY, all_windows, for_each_scope, for_each_window
@@ -126,13 +126,13 @@ class Tally:
 
 
 def as_tally_rows(changes: DataFrame) -> DataFrame:
-    """Prepare a stream of ``(*RANGE_KEY, visitor_id, ts)`` for the tally.
+    """Prepare a stream of ``(*RANGE_KEY, visitor_hash, ts)`` for the tally.
 
     A row with a visitor goes into its range's sketch, and one without adds 1 to its count. A row
     without a range only moves the clock, and one without a time does not move it.
     """
     one = "1L AS unq_count", "1L AS gained", "ts AS earliest", "ts AS latest"
-    return changes.selectExpr(*RANGE_KEY, "visitor_id", *one)
+    return changes.selectExpr(*RANGE_KEY, "visitor_hash", *one)
 
 
 def _carried(ranges: DataFrame, closed: Closed) -> DataFrame:
@@ -143,10 +143,10 @@ def _carried(ranges: DataFrame, closed: Closed) -> DataFrame:
 
 
 def _aggregates() -> list[Column]:
-    is_sketched = F.count("sketch") + F.count("visitor_id") > 0
+    is_sketched = F.count("sketch") + F.count("visitor_hash") > 0
     return [
         F.sum("unq_count").alias("unq_count"),
-        F.when(is_sketched, union(merged("sketch"), sketch_of("visitor_id"))).alias("sketch"),
+        F.when(is_sketched, union(merged("sketch"), sketch_of_visitors())).alias("sketch"),
         F.sum("gained").alias("gained"),
         F.min("earliest").alias("earliest"),
         F.max("latest").alias("latest"),

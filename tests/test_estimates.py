@@ -5,12 +5,11 @@ from bisect import bisect_left, bisect_right
 import pytest
 from pyspark.sql import functions as F
 
-from footfall import sql
 from footfall.operators.summaries import frequent_visitors, sketch_visitors
 from footfall.plans import estimates
 from footfall.plans.counts import TOTAL_VISITORS_SQL
-from footfall.plans.quality import arrival_delay_percentiles
-from footfall.stores.sketches import visitor_sketch_store
+from footfall.plans.quality import SORTED_DELAYS_SQL, arrival_delay_percentiles
+from footfall.stores.sketches import TRUE_PERIOD_VISITORS_SQL, visitor_sketch_store
 from footfall.streaming import scope_counts
 from tests.support import assert_estimates, assert_same, rows_of, run_sql
 
@@ -42,28 +41,18 @@ def test_hour_and_day_streams_and_their_audit(spark, data_dir):
 
 
 def test_visitors_per_page(spark, data_dir):
-    truth = f"""WITH {sql.RECORDS}
-    SELECT date_trunc('week', ts)::DATE AS week_start, path, count(*) AS views,
-        count(DISTINCT visitor_id) AS visitors
-    FROM records WHERE ts IS NOT NULL AND NOT starts_with(path, '/static/') GROUP BY ALL"""
     estimate = estimates.approx_visitors_per_page(spark, data_dir)
-    assert_estimates(estimate, run_sql(truth, data_dir), "visitors")
+    assert_estimates(estimate, run_sql(estimates.TRUE_PAGE_VISITORS_SQL, data_dir), "visitors")
 
 
 def test_calendar_periods_from_stored_sketches(spark, data_dir):
-    truth = f"""WITH {sql.RECORDS}
-    SELECT grain, date_trunc(grain, ts)::DATE AS period_start,
-        count(DISTINCT date_trunc('hour', ts)) AS active_hours,
-        count(DISTINCT visitor_id) AS visitors
-    FROM records, unnest(['day', 'week', 'month']) grains(grain)
-    WHERE ts IS NOT NULL GROUP BY ALL"""
-    assert_estimates(visitor_sketch_store(spark, data_dir), run_sql(truth, data_dir), "visitors")
+    truth = run_sql(TRUE_PERIOD_VISITORS_SQL, data_dir)
+    assert_estimates(visitor_sketch_store(spark, data_dir), truth, "visitors")
 
 
 def test_day_overlap(spark, data_dir):
-    days = f"""WITH {sql.RECORDS}
-    SELECT log_date, list(visitor_id) FROM records WHERE ts IS NOT NULL GROUP BY ALL"""
-    audiences = {day: set(ids) for day, ids in rows_of(run_sql(days, data_dir))}
+    days = run_sql(estimates.DAILY_AUDIENCES_SQL, data_dir)
+    audiences = {day: set(ids) for day, ids in rows_of(days)}
     pairs = rows_of(estimates.approx_day_overlap(spark, data_dir))
     expected = [(a, b) for a in audiences for b in audiences if a < b]
     assert sorted(pair[:2] for pair in pairs) == sorted(expected)
@@ -102,8 +91,7 @@ def assert_heavy(reported, true_visits):
 
 
 def test_heavy_visitors(spark, data_dir):
-    visits = f"WITH {sql.VISITS} SELECT visitor_id, count(*) FROM visits GROUP BY ALL"
-    truth = run_sql(visits, data_dir)
+    truth = run_sql(estimates.VISITS_PER_VISITOR_SQL, data_dir)
     assert_heavy(rows_of(estimates.approx_heavy_visitors(spark, data_dir)), dict(rows_of(truth)))
 
 
@@ -116,11 +104,7 @@ def test_heavy_visitors_on_the_thresholds_among_very_many_others(spark):
 
 
 def test_delay_percentiles_are_within_a_thousandth_in_rank(spark, data_dir):
-    truth = f"""WITH {sql.LINES}
-    SELECT server, list_sort(list(epoch_ms(arrival_ts) - epoch_ms(logged_ts)))
-    FROM lines, unnest([server_name, '*']) servers(server)
-    WHERE logged_ts IS NOT NULL GROUP BY ALL"""
-    delays_by_server = dict(rows_of(run_sql(truth, data_dir)))
+    delays_by_server = dict(rows_of(run_sql(SORTED_DELAYS_SQL, data_dir)))
     report = rows_of(arrival_delay_percentiles(spark, data_dir))
     assert sorted(row[0] for row in report) == sorted(delays_by_server)
     for server, count, *percentiles, greatest in report:

@@ -1,5 +1,7 @@
 """Every exact report and job gives just what its plain SQL definition gives."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from footfall.plans import (
@@ -82,8 +84,14 @@ DEFINITIONS = {
 
 
 @pytest.mark.parametrize("query", DEFINITIONS, ids=lambda query: query.__name__)
-def test_result_equals_definition(spark, data_dir, query):
-    assert_same(query(spark, data_dir), run_sql(DEFINITIONS[query], data_dir))
+def test_result_equals_definition(spark, sample_dir, awkward_dir, empty_dir, query):
+    # The three runs mostly wait for Spark to plan, so they take little longer together than one.
+    with ThreadPoolExecutor() as pool:
+        folders = sample_dir, awkward_dir, empty_dir
+        sample, awkward, empty = pool.map(lambda folder: query(spark, folder).toArrow(), folders)
+    assert_same(sample, run_sql(DEFINITIONS[query], sample_dir))
+    assert_same(awkward, run_sql(DEFINITIONS[query], awkward_dir))
+    assert_same(empty, run_sql(DEFINITIONS[query], empty_dir))
 
 
 def test_the_awkward_tables_give_every_definition_rows(awkward_dir):

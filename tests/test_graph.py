@@ -2,18 +2,10 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from footfall import sql
 from footfall.operators.graph import connected_components, page_rank
-from footfall.plans.pages import page_importance
+from footfall.plans.pages import CLICKED_LINKS_SQL, page_importance
 from tests.support import frame, rows_of, run_sql
 
-LINKS_SQL = f"""WITH {sql.RECORDS}
-SELECT string_split(referer[25:], '?')[1] AS source, path, count(DISTINCT visitor_id)
-FROM records
-WHERE starts_with(referer, 'https://www.site.example/') AND NOT starts_with(path, '/static/')
-    AND source <> path
-GROUP BY ALL"""
-
 
 def iterated_scores(links, iterations=20):
     nodes = {end for link in links for end in link[:2]}
@@ -31,7 +23,7 @@ def iterated_scores(links, iterations=20):
 
 
 def test_page_importance_equals_the_plain_iteration(spark, data_dir):
-    expected = iterated_scores(rows_of(run_sql(LINKS_SQL, data_dir)))
+    expected = iterated_scores(rows_of(run_sql(CLICKED_LINKS_SQL, data_dir)))
     assert dict(rows_of(page_importance(spark, data_dir))) == pytest.approx(expected, rel=1e-10)
 
 

@@ -7,7 +7,6 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from footfall import sql
 from footfall.functions.utc import in_utc
 from footfall.models import forecast, inflation, returning, robots, segments
 from footfall.operators.visits import record_visits
@@ -36,18 +35,15 @@ def area_under_curve(scores, outcomes):
 
 def test_robot_scores_separate_visitors_that_were_labelled_later(spark, large_dir):
     scores = dict(rows_of(robots.classify_robot_visitors(spark, large_dir).drop("hits")))
-    later = f"""SELECT {sql.VISITOR_ID}, bool_or(is_robot)
-    FROM robot_labels WHERE is_robot IS NOT NULL
-    GROUP BY ALL HAVING min(reviewed_at) >= '2024-03-11' AND count(DISTINCT is_robot) = 1"""
-    verdicts = {key: robot for key, robot in rows_of(run_sql(later, large_dir)) if key in scores}
+    later = rows_of(run_sql(robots.HELD_OUT_VERDICTS_SQL, large_dir))
+    verdicts = {visitor: is_robot for visitor, is_robot in later if visitor in scores}
     assert sum(verdicts.values()) >= 50
     assert area_under_curve(scores, verdicts) >= 0.85
 
 
 def test_every_visitor_gets_a_robot_score(spark, data_dir):
     scores = robots.classify_robot_visitors(spark, data_dir).toArrow()
-    hits = f"WITH {sql.RECORDS} SELECT visitor_id, count(*) AS hits FROM records GROUP BY ALL"
-    assert_same(scores.drop(["robot_score"]), run_sql(hits, data_dir))
+    assert_same(scores.drop(["robot_score"]), run_sql(robots.HITS_PER_VISITOR_SQL, data_dir))
     assert all(0 <= score <= 1 for score in scores["robot_score"].to_pylist())
 
 
@@ -65,10 +61,7 @@ def test_later_labels_teach_nothing(spark, tmp_path):
 def test_return_scores_predict_the_next_week_without_seeing_it(spark, large_dir):
     predicted = returning.predict_returning_visitors(spark, large_dir)
     scores = dict(rows_of(predicted.select("visitor_id", "return_score")))
-    truth = f"""WITH {sql.RECORDS}
-    SELECT visitor_id, bool_or(log_date BETWEEN '2024-02-26' AND '2024-03-03')
-    FROM records GROUP BY ALL HAVING min(ts) < '2024-02-26'"""
-    returned = dict(rows_of(run_sql(truth, large_dir)))
+    returned = dict(rows_of(run_sql(returning.ACTUAL_RETURNS_SQL, large_dir)))
     assert area_under_curve(scores, returned) >= 0.65
     assert np.mean([*scores.values()]) == pytest.approx(np.mean([*returned.values()]), abs=0.05)
 
@@ -80,19 +73,13 @@ def test_return_scores_predict_the_next_week_without_seeing_it(spark, large_dir)
 
 def test_every_earlier_visitor_gets_a_return_score(spark, data_dir):
     scores = returning.predict_returning_visitors(spark, data_dir).toArrow()
-    seen = f"""WITH {sql.RECORDS}
-    SELECT visitor_id, count(DISTINCT log_date) AS active_days, max(ts) AS last_seen
-    FROM records WHERE ts < '2024-02-26' GROUP BY ALL"""
-    assert_same(scores.drop(["return_score"]), run_sql(seen, data_dir))
+    assert_same(scores.drop(["return_score"]), run_sql(returning.EARLIER_VISITORS_SQL, data_dir))
     assert all(0 <= score <= 1 for score in scores["return_score"].to_pylist())
 
 
 def test_the_forecast_halves_the_error_of_the_mean_without_seeing_its_week(spark, large_dir):
-    hours = f"""WITH {sql.RECORDS}
-    SELECT hour, count(DISTINCT visitor_id)
-    FROM range(TIMESTAMP '2024-01-29', TIMESTAMP '2024-03-04', INTERVAL 1 HOUR) hours(hour)
-    LEFT JOIN records ON hour = date_trunc('hour', ts) GROUP BY ALL ORDER BY hour"""
-    starts, counts = zip(*rows_of(run_sql(hours, large_dir)), strict=True)
+    hours = run_sql(forecast.ACTUAL_HOURLY_VISITORS_SQL, large_dir)
+    starts, counts = zip(*rows_of(hours), strict=True)
     result = forecast.forecast_hourly_visitors(spark, large_dir)
     predicted_starts, predicted, baseline = zip(*sorted(rows_of(result)), strict=True)
     assert predicted_starts == starts[672:]
@@ -134,11 +121,7 @@ def test_segments_are_tight_and_stable(spark, large_dir):
 
 def test_every_visitor_gets_a_segment(spark, data_dir):
     result = segments.segment_visitors(spark, data_dir).toArrow()
-    activity = f"""WITH {sql.RECORDS}
-    SELECT visitor_id, count(*) AS hits, count(DISTINCT log_date) AS active_days,
-        count(DISTINCT path) AS paths
-    FROM records GROUP BY ALL"""
-    assert_same(result.drop(["segment"]), run_sql(activity, data_dir))
+    assert_same(result.drop(["segment"]), run_sql(segments.VISITOR_ACTIVITY_SQL, data_dir))
     assert set(result["segment"].to_pylist()) == (set(range(5)) if result else set())
 
 
@@ -166,8 +149,8 @@ def test_rotating_clients_are_suspected_and_gateways_are_not(spark, large_dir):
     suspects = rows_of(groups.where("suspected").select("shared", "client", "excess_visitors"))
 
     # The only other suspects allowed are crawlers on many addresses, as the unseen labels confirm.
-    labelled = "SELECT 'agent', user_agent FROM robot_labels GROUP BY ALL HAVING mode(is_robot)"
-    crawlers = set(rows_of(run_sql(labelled, large_dir)))
+    labelled = rows_of(run_sql(inflation.ROBOT_AGENTS_SQL, large_dir))
+    crawlers = {("agent", agent) for (agent,) in labelled}
     assert sum(suspect[:2] in crawlers for suspect in suspects) >= 5
     assert sorted(suspect for suspect in suspects if suspect[:2] not in crawlers) == [
         ("address", "203.0.113.9", 19_999),
