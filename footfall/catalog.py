@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.models import forecast, inflation, returning, robots, segments
+from footfall.operators.visits import message_visits
 from footfall.plans import (
     audience,
     breakdowns,
@@ -18,6 +19,7 @@ from footfall.plans import (
     quality,
     records,
 )
+from footfall.sources.tables import ACCESS_LOG_LINES, ACCESS_RECORDS, VISIT_MESSAGES
 from footfall.stores import archive, backfill, corrections, registry, sketches
 from footfall.streaming import (
     collectors,
@@ -28,6 +30,7 @@ from footfall.streaming import (
     updates,
     visitors,
 )
+from footfall.streaming.runner import RunningJob, StreamOptions
 
 _FUNCTIONS = (
     producer.publish_visits,
@@ -113,3 +116,32 @@ _FUNCTIONS = (
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     function.__name__: function for function in _FUNCTIONS
 }
+
+
+def _visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return message_visits(VISIT_MESSAGES.stream(spark, data_dir))
+
+
+_lines, _records, _messages = ACCESS_LOG_LINES.stream, ACCESS_RECORDS.stream, VISIT_MESSAGES.stream
+
+# The queries that can be kept running: the function that starts each, and its input streams.
+STREAMS = {
+    "stream_logged_time_visitors": (traffic.start_logged_time_counts, [_lines]),
+    "stream_server_visitors": (traffic.start_server_counts, [_lines]),
+    "stream_top_pages": (traffic.start_top_pages, [_lines]),
+    "stream_two_source_visitors": (traffic.start_two_feed_counts, [_lines, _messages]),
+    "stream_new_visitors": (visitors.start_new_visitors, [_visits, _records]),
+    "stream_visitor_sessions": (visitors.start_sessions, [_messages]),
+    "stream_visitors_today": (visitors.start_visitors_today, [_visits]),
+    "stream_drop_replayed_lines": (collectors.start_dropping_replays, [_lines]),
+    "stream_rate_alerts": (collectors.start_rate_alerts, [_lines]),
+    "stream_silent_servers": (collectors.start_silence_watch, [_lines]),
+}
+
+
+def start_stream(
+    spark: SparkSession, name: str, data_dir: str, folder: str, options: StreamOptions
+) -> RunningJob:
+    """Start one of the ``STREAMS`` on the standard tables."""
+    start, inputs = STREAMS[name]
+    return start(*[stream(spark, data_dir) for stream in inputs], folder, options)

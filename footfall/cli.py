@@ -10,12 +10,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.catalog import QUERIES
+from footfall.catalog import QUERIES, STREAMS, start_stream
 from footfall.operators.visits import arrival_visits, logged_visits, record_visits
 from footfall.plans.counts import counts_as_of
 from footfall.session import build_session
 from footfall.sinks.counts import CountsTable, ParquetCountsTable, zero_counts
 from footfall.sinks.jdbc import Database, JdbcCountsTable
+from footfall.sinks.tables import SnapshotTable
 from footfall.sources.log_files import read_log_files, stream_log_files
 from footfall.sources.tables import ACCESS_LOG_LINES, ACCESS_RECORDS, VISITS_COUNT, stream_parquet
 from footfall.sources.topics import VISIT_TOPIC, FolderTopic, KafkaTopic, Topic
@@ -122,13 +123,22 @@ def query(spark: SparkSession, args: Arguments) -> DataFrame:
     return QUERIES[args.name](spark, args.data_dir, **resume)
 
 
-def _run(job: RunningJob) -> None:
+def stream(spark: SparkSession, args: Arguments) -> None:
+    """Keep a streaming report running on a folder of standard tables."""
+    job = start_stream(spark, args.name, args.data_dir, args.job_dir, _options(args))
+    if args.publish:
+        _run(job, on_change=SnapshotTable(spark, args.publish, job.read().schema).publish)
+    else:
+        _run(job)
+
+
+def _run(job: RunningJob, on_change: Callable[[DataFrame], None] | None = None) -> None:
     """Wait for a job. SIGTERM lets it deliver what is pending, and then stops it."""
     stop_requested = threading.Event()
     signals = (signal.SIGINT, signal.SIGTERM)
     previous = {kind: signal.signal(kind, lambda *_: stop_requested.set()) for kind in signals}
     try:
-        job.wait(stop_requested)
+        job.wait(stop_requested, on_change)
     finally:
         for kind, handler in previous.items():
             signal.signal(kind, handler)
@@ -213,6 +223,7 @@ def _parser() -> Parser:
         )
     add(sketch, _visit_options, _store_options)
     add(query, _query_options, _output_options)
+    add(stream, _stream_options)
     return parser
 
 
@@ -239,6 +250,11 @@ def _service_options(parser: Parser) -> None:
     broker.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
     parser.add_argument("--topic", default=VISIT_TOPIC, help="topic name (default: %(default)s)")
     _settings_option(parser, "--kafka-option", "option of Spark's Kafka connector")
+    parser.add_argument("--files-per-batch", type=int, metavar="N", help="limit on input files")
+    _job_options(parser)
+
+
+def _job_options(parser: Parser) -> None:
     parser.add_argument(
         "--job-dir", required=True, metavar="DIR", help="shared folder that a restart resumes from"
     )
@@ -248,7 +264,15 @@ def _service_options(parser: Parser) -> None:
         metavar="SECONDS",
         help="keep running, with a micro-batch this often (default: catch up, then end)",
     )
-    parser.add_argument("--files-per-batch", type=int, metavar="N", help="limit on input files")
+
+
+def _lateness_option(parser: Parser) -> None:
+    parser.add_argument(
+        "--lateness",
+        type=int,
+        metavar="SECONDS",
+        help="how long past windows take late input (default: for ever, with growing state)",
+    )
 
 
 def _table_options(parser: Parser) -> None:
@@ -264,12 +288,7 @@ def _table_options(parser: Parser) -> None:
 def _analyzer_options(parser: Parser) -> None:
     parser.add_argument("--seed", metavar="PATH", help="first rows of a new result table")
     parser.add_argument("--history", action="store_true", help="also keep every closed window")
-    parser.add_argument(
-        "--lateness",
-        type=int,
-        metavar="SECONDS",
-        help="how long the history takes late visits (default: for ever, with growing state)",
-    )
+    _lateness_option(parser)
     parser.add_argument(
         "--clock",
         choices=[clock.value for clock in Clock],
@@ -299,6 +318,16 @@ def _query_options(parser: Parser) -> None:
     parser.epilog = "\n".join(f"{name}\n    {run.__doc__}" for name, run in QUERIES.items())
 
 
+def _stream_options(parser: Parser) -> None:
+    parser.add_argument("name", choices=STREAMS, metavar="NAME", help="one of %(choices)s")
+    parser.add_argument("--data-dir", required=True, metavar="DIR", help="folder of the tables")
+    parser.add_argument(
+        "--publish", metavar="DIR", help="for a small result: rewrite it here whenever it changes"
+    )
+    _job_options(parser)
+    _lateness_option(parser)
+
+
 def _settings_option(parser: Parser, flag: str, description: str) -> None:
     def setting(text: str) -> tuple[str, str]:
         name, value = text.split("=", 1)

@@ -40,14 +40,3 @@ def intersection(a: Column | str, b: Column | str) -> Column:
 
 def estimate(sketch: Column | str) -> Column:
     return F.theta_sketch_estimate(sketch)
-
-
-def combined_count() -> list[Column]:
-    """Aggregate the parts of one count into its ``unq_count`` and ``sketch``.
-
-    The parts of an exact count have no sketch and add up. Those of an estimate may overlap, so
-    their sketches are merged.
-    """
-    sketch = F.when(F.count("sketch") > 0, merged("sketch"))
-    count = F.coalesce(estimate(sketch), F.sum("unq_count"))
-    return [count.alias("unq_count"), sketch.alias("sketch")]

@@ -10,7 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.sketches import PRECISION, merged, sketch_of_visitors, visitor_hash
+from footfall.functions.sketches import (
+    PRECISION,
+    estimate,
+    merged,
+    sketch_of_visitors,
+    visitor_hash,
+)
 
 MERGE_LANES = 256
 
@@ -29,6 +35,17 @@ def sketch_visitors(
     )
 
 
+def combine_counts(parts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``(*by, unq_count, sketch)`` from the parts of each count.
+
+    The parts of an exact count have no sketch and add up. Those of an estimate may overlap, so
+    their sketches are merged.
+    """
+    sketch = F.when(F.count("sketch") > 0, merged("sketch"))
+    count = F.coalesce(estimate(sketch), F.sum("unq_count"))
+    return parts.groupBy(*by).agg(count.alias("unq_count"), sketch.alias("sketch"))
+
+
 def frequent_visitors(visits: DataFrame, share: float) -> DataFrame:
     """``(visitor_id, visits, total_visits)`` for the visitors with a large share of all visits.
 

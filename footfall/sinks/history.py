@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.functions.sketches import combined_count
+from footfall.operators.summaries import combine_counts
 from footfall.sinks.tables import AppendTable
 
 ENTRY_SCHEMA = (
@@ -31,5 +31,5 @@ class CountHistory:
 
     def read(self) -> DataFrame:
         """One ``(scope_name, window_end, unq_count)`` per window, late visits included."""
-        windows = self.entries().groupBy("window_end", "scope_name")
-        return windows.agg(*combined_count()).select("scope_name", "window_end", "unq_count")
+        windows = combine_counts(self.entries(), ["window_end", "scope_name"])
+        return windows.select("scope_name", "window_end", "unq_count")

@@ -64,11 +64,26 @@ class RunningJob:
     read: Callable[[], DataFrame]
     flushes: Sequence[Callable[[], None]] = ()
 
-    def wait(self, stop_requested: threading.Event | None = None) -> None:
-        """Block until the job ends, or stop it on request. If a query fails, end all and raise."""
+    def wait(
+        self,
+        stop_requested: threading.Event | None = None,
+        on_change: Callable[[DataFrame], None] | None = None,
+    ) -> None:
+        """Block until the job ends, or stop it on request. If a query fails, end all and raise.
+
+        ``on_change`` is given the result whenever batches have been completed since its last call.
+        It runs on the waiting thread, so however long it takes, it does not hold up the job.
+        """
+        reported = None
         try:
-            while active := [query for query in self.queries if query.isActive]:
+            while True:
+                active = [query for query in self.queries if query.isActive]
                 self._raise_failure()
+                if on_change is not None and reported != (batches := self._completed_batches()):
+                    reported = batches
+                    on_change(self.read())
+                if not active:
+                    break
                 if stop_requested is not None and stop_requested.is_set():
                     self.stop()
                 active[0].awaitTermination(0.2)
@@ -130,6 +145,13 @@ class RunningJob:
             if (error := query.exception()) is not None:
                 raise error
 
+    def _completed_batches(self) -> int | None:
+        progress = self.queries[-1].lastProgress
+        if progress is None:
+            return None
+        # An idle query reports the number of the batch that it is waiting to run.
+        return progress.batchId + ("addBatch" in progress.durationMs)
+
 
 def start_query(
     spark: SparkSession, writer: DataStreamWriter, folder: str, options: StreamOptions

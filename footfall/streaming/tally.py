@@ -7,9 +7,10 @@ from functools import lru_cache
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.sketches import combined_count, merged, sketch_of_visitors, union
+from footfall.functions.sketches import merged, sketch_of_visitors, union
 from footfall.functions.utc import instant
 from footfall.operators.frames import union_all
+from footfall.operators.summaries import combine_counts
 from footfall.operators.windows import RANGE_KEY, all_windows, for_each_scope, for_each_window
 from footfall.scopes import Scope
 from footfall.sinks.tables import SnapshotTable
@@ -52,17 +53,13 @@ class Totals:
         newest = self.closed.newest_window()
         parts = self.ranges.where(newest.between(F.col("first"), F.col("last")))
         zero = self.ranges.sparkSession.range(1, numPartitions=1).selectExpr("0L AS unq_count")
-        return (
-            union_all([parts, for_each_scope(zero, scopes)])
-            .groupBy("scope_name", "slide_s")
-            .agg(*combined_count())
-            .select(
-                "scope_name",
-                "unq_count",
-                F.timestamp_seconds(newest * F.col("slide_s")).alias("window_end"),
-                F.current_timestamp().alias("computed_at"),
-                F.lit(self.batch_id).alias("update_id"),
-            )
+        with_zeros = union_all([parts, for_each_scope(zero, scopes)])
+        return combine_counts(with_zeros, ["scope_name", "slide_s"]).select(
+            "scope_name",
+            "unq_count",
+            F.timestamp_seconds(newest * F.col("slide_s")).alias("window_end"),
+            F.current_timestamp().alias("computed_at"),
+            F.lit(self.batch_id).alias("update_id"),
         )
 
     def history_entries(self, scopes: Sequence[Scope]) -> DataFrame:
@@ -79,12 +76,13 @@ class Totals:
             .withColumn("unq_count", F.when(is_late, F.col("gained")).otherwise(F.col("unq_count")))
             .where(self.closed.has_window() & (F.col("unq_count") > 0))
         )
-        return (
-            union_all([parts, union_all(closing).withColumn("unq_count", F.lit(0))])
-            .groupBy("window_end", "scope_name")
-            .agg(*combined_count())
-            .withColumn("is_late", is_late)
-        )
+        with_zeros = union_all([parts, union_all(closing).withColumn("unq_count", F.lit(0))])
+        # Nearly all windows are exact, and a plain sum is much faster without a sketch beside it.
+        is_exact = F.col("scope_name").isin([scope.name for scope in scopes if scope.exact])
+        window = ["window_end", "scope_name"]
+        sums = with_zeros.where(is_exact).groupBy(window).agg(F.sum("unq_count").alias("unq_count"))
+        estimates = combine_counts(with_zeros.where(~is_exact), window)
+        return union_all([sums, estimates]).withColumn("is_late", is_late)
 
 
 class Tally:

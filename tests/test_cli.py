@@ -1,11 +1,11 @@
 import pytest
 
-from footfall.catalog import QUERIES
+from footfall.catalog import QUERIES, STREAMS
 from footfall.cli import main
 from footfall.sinks.history import CountHistory
 from footfall.sinks.jdbc import in_process_database
 from footfall.sources.tables import ACCESS_LOG_LINES, ACCESS_RECORDS
-from tests.support import NOON, line_row, record_row, rows_of, write_tables
+from tests.support import NOON, assert_same, line_row, record_row, rows_of, write_tables
 
 LINES = [line_row(1, NOON - 70, user="a"), line_row(2, NOON - 1, user="b"), line_row(3, NOON)]
 
@@ -70,6 +70,14 @@ def test_a_query_never_overwrites_its_output(spark, tmp_path, run, caplog):
     assert spark.read.parquet(str(tmp_path / "out")).count() == 1
 
 
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_stream_publishes_what_its_query_gives_on_the_same_folder(spark, tmp_path, run, name):
+    folders = "--data-dir {tmp}/data --job-dir {tmp}/job --publish {tmp}/result"
+    assert run(f"stream {name} {folders}") == 0
+    published = spark.read.parquet(f"{tmp_path}/result/version=0")
+    assert_same(published, QUERIES[name](spark, f"{tmp_path}/data", folder=f"{tmp_path}/job"))
+
+
 def test_the_help_explains_every_query(run, capsys):
     with pytest.raises(SystemExit):
         run("query --help")

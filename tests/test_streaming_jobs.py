@@ -178,6 +178,21 @@ def test_a_requested_stop_first_delivers_what_is_pending(spark, tmp_path):
     assert spark.streams.active == []
 
 
+def test_a_waiting_caller_gets_the_result_after_every_batch(spark, tmp_path):
+    feeds = Feeds(spark, tmp_path, access_log_lines=[line_row(0, NOON)])
+    sizes, stop_requested = [], threading.Event()
+
+    def on_change(result):
+        sizes.append(result.count())
+        if len(sizes) < 3:
+            feeds.add(access_log_lines=[line_row(len(sizes), NOON)])
+        else:
+            stop_requested.set()
+
+    feeds.start("producer", StreamOptions(interval_s=0.2)).wait(stop_requested, on_change)
+    assert sizes == [1, 2, 3]
+
+
 def test_chained_queries_run_side_by_side(spark, tmp_path):
     feeds = Feeds(spark, tmp_path)
     job = feeds.start("floods", StreamOptions(interval_s=0.5))
