@@ -23,15 +23,12 @@ def sessions(visits: DataFrame, gap_s: int = SESSION_GAP_S) -> DataFrame:
 
 
 def slice_visits(visits: DataFrame, gap_s: int, *extra: Column) -> DataFrame:
-    """``(visitor_id, first_ts, last_ts, hits)`` and any extra aggregates, per slice."""
-    return (
-        visits.groupBy(period_number("ts", gap_s).alias("slice"), "visitor_id")
-        .agg(
-            F.min("ts").alias("first_ts"),
-            F.max("ts").alias("last_ts"),
-            F.count("*").alias("hits"),
-            *extra,
-        )
+    """``(slice, visitor_id, first_ts, last_ts, hits)`` and any extra aggregates."""
+    return visits.groupBy(period_number("ts", gap_s).alias("slice"), "visitor_id").agg(
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+        F.count("*").alias("hits"),
+        *extra,
     )
 
 

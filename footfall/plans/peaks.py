@@ -11,6 +11,7 @@ from footfall.operators.sessions import sessions
 from footfall.operators.visits import message_visits, record_visits
 from footfall.operators.windows import exact_counts
 from footfall.scopes import HOUR, MINUTE, SCOPES, Scope
+from footfall.scratch import materialize
 from footfall.sources.tables import ACCESS_RECORDS, VISIT_MESSAGES
 
 
@@ -58,9 +59,9 @@ def spike_alerts(
     Empty periods count as 0. Periods without a full baseline, or after the last visit, are never
     flagged.
     """
-    timed = visits.withColumn("period", period_number("ts", period_s))
-    first, last = (timed.agg(bound("period")).scalar() for bound in (F.min, F.max))
-    counts = timed.groupBy("period").agg(F.count_distinct("visitor_id").alias("visitors"))
+    periods = visits.groupBy(period_number("ts", period_s).alias("period"))
+    counts = materialize(periods.agg(F.count_distinct("visitor_id").alias("visitors")))
+    first, last = (counts.agg(bound("period")).scalar() for bound in (F.min, F.max))
 
     # Each count goes to its own period and to those whose baseline it is part of. That reaches
     # every empty period that could be flagged, without sorting the whole series in one task.

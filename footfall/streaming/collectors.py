@@ -25,7 +25,8 @@ def start_dropping_replays(
 ) -> RunningJob:
     """Append each different ``(server_name, log_line)`` once, with the id of one of its copies.
 
-    If a lateness is set, a line is remembered only for that long after its arrival.
+    If a lateness is set, a line is remembered only for that long after its arrival. Spark's
+    operator for that does not combine before the shuffle, so keep the micro-batches moderate then.
     """
     key = ["server_name", "log_line"]
     present = lines.where(F.col("log_line").isNotNull())

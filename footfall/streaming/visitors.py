@@ -73,7 +73,8 @@ def start_sessions(
 
     The job drops redelivered messages and appends what each micro-batch adds to each visitor's
     slices. Slices are joined when the result is read, so a late visit that bridges two sessions
-    merges them without any stored row having to be taken back.
+    merges them without any stored row having to be taken back. Messages without an offset count as
+    redelivered if they have the same visitor and time.
     """
     position = ["msg_offset", "msg_partition"]
     deliveries = expiring(message_visits(messages, *position), F.col("ts"), 0, options.lateness_s)
