@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall.files import Location
 from footfall.session import new_work_dir
 
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, for a result that reads them more than once."""
+    """Compute ``rows`` once. The table stays until ``session.release_work_dirs`` is called."""
     return _write_and_read(rows, new_work_dir(rows.sparkSession, "table"))
 
 
@@ -31,5 +33,12 @@ def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFr
 
 
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    # The table replaces the shuffle files behind it, so they need not wait for garbage collection.
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+    return spark.read.schema(rows.schema).parquet(path)

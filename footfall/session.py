@@ -7,7 +7,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from footfall.files import Location
+
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
+_RUN_FOLDER = f"footfall/run-{uuid.uuid4().hex}"
 
 # No result depends on these, so the library also runs in any session that you build yourself.
 SESSION_SETTINGS = {
@@ -52,7 +55,15 @@ def shared_dir(spark: SparkSession) -> str:
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """An unused path under the shared folder."""
-    return f"{shared_dir(spark)}/footfall/{purpose}-{uuid.uuid4().hex}"
+    return f"{shared_dir(spark)}/{_RUN_FOLDER}/{purpose}-{uuid.uuid4().hex}"
+
+
+def release_work_dirs(spark: SparkSession) -> None:
+    """Remove the intermediate tables and other work folders that this process has made.
+
+    Results read from them, so call this once every result so far is stored or no longer needed.
+    """
+    Location(spark, f"{shared_dir(spark)}/{_RUN_FOLDER}").remove()
 
 
 def _is_local(spark: SparkSession) -> bool:

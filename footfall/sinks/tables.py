@@ -51,6 +51,11 @@ class AppendTable(_StagedTable):
     def has(self, load: str | int) -> bool:
         return self._folder(load).exists()
 
+    def loads(self) -> list[str]:
+        """The names of all loads so far."""
+        folders = (re.fullmatch(r"load=(.+)", name) for name in self._root.names())
+        return sorted(folder[1] for folder in folders if folder)
+
     def append(self, rows: DataFrame, load: str | int) -> None:
         if not self.has(load):
             self._stage(rows).rename(self._folder(load))
