@@ -111,6 +111,7 @@ _FUNCTIONS = (
     forecast.forecast_hourly_visitors,
     segments.segment_visitors,
     inflation.detect_inflated_visitors,
+    inflation.detect_inflated_edge_visitors,
 )
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {

@@ -1,73 +1,71 @@
 """Clients that rotate addresses or agents, and so are counted as many visitors.
 
-Many IDs behind one address or agent prove nothing: that is also what a gateway or a popular
-browser looks like. But their IDs behave like everyone else's, whereas a rotating client's IDs are
-fragments of one visit. So each group of related IDs is tested for an excess of such fragments,
-against the rate in a typical group. No labels are needed.
+Many IDs behind one address or agent prove nothing: that is also what a gateway or a popular browser
+looks like. What gives a rotating client away is timing. Each of its IDs takes over soon after
+another has stopped, with hardly any other active, and never comes back. The people behind a gateway
+overlap, return, come hours apart or have logins of their own. No labels are needed.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.clients import IDENTITY_FIELDS, login, network
-from footfall.functions.requests import DEFAULT_SITE, is_asset, is_direct, referring_path
-from footfall.operators.visits import with_path
-from footfall.scratch import materialize
-from footfall.sources.tables import ACCESS_RECORDS
-
-# An ID is brief with at most two requests, and bare if it never loads an asset. It is unreferred if
-# it never follows a link, and midstream if it follows only the site's own and so never enters.
-SIGNS = ("brief_ids", "bare_ids", "unreferred_ids", "midstream_ids")
-BRIEF_HITS = 2
-
-
-def rotation_suspects(
-    records: DataFrame, site: str = DEFAULT_SITE, min_ids: int = 3, min_score: float = 20.0
-) -> DataFrame:
-    """A row per group of at least ``min_ids`` related IDs, with the evidence against it.
-
-    ``shared`` says what the IDs have in common and ``client`` is its value. ``score`` is the log
-    likelihood ratio of the signs' rates in the group against their usual rates. A group is
-    ``suspected`` if its score reaches ``min_score`` and most of its IDs show one and the same sign;
-    the second condition keeps a huge, slightly unusual gateway out. ``excess_visitors`` estimates
-    by how much a suspect inflates the count of all visitors. Groups can overlap.
+from footfall.functions.utc import utc_date
+from footfall.scopes import MINUTE
+from footfall.sources.tables import ACCESS_RECORDS, EDGE_RECORDS
+
+_GROUP = ("shared", "client")
+
+
+@dataclass(frozen=True)
+class Rotation:
+    """What counts as one ID taking over from another, and how much of that is suspicious."""
+
+    max_pause_s: int = 10 * MINUTE
+    # How many other IDs may be active meanwhile, for clients that run a few at once.
+    max_overlap: int = 2
+    # The share of IDs that may seem to take over by chance, and the evidence needed against that.
+    chance: float = 0.25
+    min_score: float = 8.0
+
+
+def rotation_suspects(records: DataFrame, rotation: Rotation = Rotation()) -> DataFrame:
+    """A row for every group of related IDs, with the evidence that they are one client.
+
+    ``shared`` says what the IDs have in common and ``client`` is its value; groups can overlap.
+    ``takeovers`` counts the IDs that were seen on one day only and began just after another with
+    the same login had ended. ``score`` is the log likelihood ratio of their share against chance.
+    A group is ``suspected`` if the score is high and most of its IDs took over, and
+    ``excess_visitors`` is then by how much it inflates the count. Untimed records are ignored.
     """
-    groups = materialize(_groups(_clients(records, site)).where(F.col("ids") >= min_ids))
-    # Each group has one vote, so a client with millions of IDs cannot make its habits the norm.
-    usual = groups.groupBy("shared").agg(
-        *[
-            ((F.sum(F.col(sign) / F.col("ids")) + 1) / (F.count("*") + 2)).alias(f"usual_{sign}")
-            for sign in SIGNS
-        ]
-    )
-    score = sum(_log_likelihood_ratio(sign) for sign in SIGNS)
-    surplus = F.greatest(*[_surplus(sign) for sign in SIGNS])
-    suspected = (F.col("score") >= min_score) & (surplus > F.col("ids") / 2)
-    excess = F.when(suspected, F.round(surplus).cast("long") - 1).otherwise(0)
+    takeovers, ids = F.col("takeovers"), F.col("ids")
+    suspected = (F.col("score") >= rotation.min_score) & (takeovers > ids / 2)
     return (
-        groups.join(usual, "shared")
-        .withColumn("score", F.round(score, 3))
-        .withColumns({"suspected": suspected, "excess_visitors": excess})
-        .drop(*[f"usual_{sign}" for sign in SIGNS])
+        _with_takeovers(_timelines(_stays(records)), rotation)
+        .groupBy(*_GROUP)
+        .agg(*[F.sum(name).alias(name) for name in ("ids", "hits", "one_day_ids", "takeovers")])
+        .withColumn("score", F.round(_log_likelihood_ratio(takeovers, ids, rotation.chance), 3))
+        .withColumn("suspected", suspected)
+        .withColumn("excess_visitors", F.when(suspected, takeovers).otherwise(0))
     )
 
 
-def _clients(records: DataFrame, site: str) -> DataFrame:
-    from_own_page = referring_path(F.col("referer"), site).isNotNull()
+def _stays(records: DataFrame) -> DataFrame:
+    """The first and last second of each ID on each day."""
+    second, same_id = F.unix_seconds("ts"), Window.partitionBy(*IDENTITY_FIELDS)
     return (
-        with_path(records)
-        .groupBy(*IDENTITY_FIELDS)
-        .agg(
-            F.count("*").alias("hits"),
-            (F.count("*") <= BRIEF_HITS).alias("brief_ids"),
-            (F.count_if(is_asset(F.col("path"))) == 0).alias("bare_ids"),
-            F.bool_and(is_direct(F.col("referer"))).alias("unreferred_ids"),
-            F.bool_and(from_own_page).alias("midstream_ids"),
-        )
+        records.where(F.col("ts").isNotNull())
+        .groupBy(*IDENTITY_FIELDS, utc_date("ts").alias("day"))
+        .agg(F.min(second).alias("start"), F.max(second).alias("end"), F.count("*").alias("hits"))
+        .withColumn("is_first", F.col("day") == F.min("day").over(same_id))
+        .withColumn("is_only", F.count("*").over(same_id) == 1)
     )
 
 
-def _groups(clients: DataFrame) -> DataFrame:
+def _timelines(stays: DataFrame) -> DataFrame:
+    """For each group, login and second, the stays that start and end then."""
     address = F.col("client_ip")
     nearby = F.concat(network(address, 24), F.lit("/24 "), "user_agent")
     anchors = {
@@ -77,30 +75,39 @@ def _groups(clients: DataFrame) -> DataFrame:
         "login": login(),
     }
     memberships = F.map_from_arrays(F.lit(list(anchors)), F.array(*anchors.values()))
+    edges = F.stack(F.lit(2), "start", F.lit(True), "end", F.lit(False))
+    is_start = F.col("is_start")
     return (
-        clients.select("*", F.explode(memberships).alias("shared", "client"))
+        stays.select("*", F.explode(memberships).alias(*_GROUP))
         .where(F.col("client").isNotNull())
-        .groupBy("shared", "client")
+        .select("*", edges.alias("second", "is_start"))
+        .groupBy(*_GROUP, "remote_user", "day", "second")
         .agg(
-            F.count("*").alias("ids"),
-            F.sum("hits").alias("hits"),
-            *[F.count_if(sign).alias(sign) for sign in SIGNS],
+            F.count_if(is_start).alias("starts"),
+            F.count_if(~is_start).alias("ends"),
+            F.count_if(is_start & (F.col("start") == F.col("end"))).alias("instants"),
+            F.count_if(is_start & F.col("is_first")).alias("ids"),
+            F.count_if(is_start & F.col("is_only")).alias("one_day_ids"),
+            F.sum(F.when(is_start, F.col("hits"))).alias("hits"),
         )
     )
 
 
-def _log_likelihood_ratio(sign: str) -> Column:
-    """Binomial evidence that a sign is more frequent in the group than usual; 0 if it is not."""
-    shown, others = F.col(sign), F.col("ids") - F.col(sign)
-    rate, usual = shown / F.col("ids"), F.col(f"usual_{sign}")
-    from_others = F.when(others > 0, others * F.log((1 - rate) / (1 - usual))).otherwise(0)
-    return F.when(rate > usual, shown * F.log(rate / usual) + from_others).otherwise(0)
+def _with_takeovers(timelines: DataFrame, rotation: Rotation) -> DataFrame:
+    # However large a group is, a day of its timeline has at most 86,400 rows.
+    so_far = Window.partitionBy(*_GROUP, "remote_user", "day").orderBy("second")
+    before = so_far.rowsBetween(Window.unboundedPreceding, -1)
+    pause = F.col("second") - F.max(F.when(F.col("ends") > 0, F.col("second"))).over(before)
+    active = F.sum(F.col("starts") - F.col("ends")).over(so_far) + F.col("instants")
+    takes_over = (pause <= rotation.max_pause_s) & (active - 1 <= rotation.max_overlap)
+    return timelines.withColumn("takeovers", F.when(takes_over, F.col("one_day_ids")).otherwise(0))
 
 
-def _surplus(sign: str) -> Column:
-    """How many IDs are fragments, if all fragments show a sign and others at the usual rate."""
-    usual = F.col(f"usual_{sign}")
-    return (F.col(sign) - F.col("ids") * usual) / (1 - usual)
+def _log_likelihood_ratio(successes: Column, trials: Column, chance: float) -> Column:
+    """Binomial evidence that successes are more frequent than by chance; 0 if they are not."""
+    rate, failures = successes / trials, trials - successes
+    from_failures = F.when(failures > 0, failures * F.log((1 - rate) / (1 - chance))).otherwise(0)
+    return F.when(rate > chance, successes * F.log(rate / chance) + from_failures).otherwise(0)
 
 
 def detect_inflated_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,4 +115,6 @@ def detect_inflated_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     return rotation_suspects(ACCESS_RECORDS.read(spark, data_dir))
 
 
-ROBOT_AGENTS_SQL = "SELECT user_agent FROM robot_labels GROUP BY ALL HAVING mode(is_robot)"
+def detect_inflated_edge_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the rotating clients among the requests to the site's second entrance."""
+    return rotation_suspects(EDGE_RECORDS.read(spark, data_dir))

@@ -4,8 +4,10 @@ import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from footfall.files import Location
+from footfall.settings import BYTES_PER_BATCH
 
 
 @dataclass(frozen=True)
@@ -32,6 +34,7 @@ ACCESS_RECORDS = Table(
     "record_id BIGINT, client_ip STRING, ident STRING, remote_user STRING, ts TIMESTAMP, "
     "request STRING, status STRING, bytes_sent STRING, referer STRING, user_agent STRING",
 )
+EDGE_RECORDS = Table("edge_records", ACCESS_RECORDS.schema)
 VISIT_MESSAGES = Table(
     "visit_messages",
     "msg_offset BIGINT, topic STRING, msg_partition INT, msg_key BINARY, msg_value BINARY, "
@@ -55,13 +58,18 @@ ROBOT_LABELS = Table(
 EVENTS = Table("events", "event_id BIGINT, ts TIMESTAMP, user_id BIGINT")
 
 
+def file_stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that works off a backlog by so many files, or else by ``BYTES_PER_BATCH``."""
+    if files_per_batch:
+        return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH.get(spark))
+
+
 def stream_parquet(
     spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream a Parquet file, or the files that are in a folder or arrive there later."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream_reader(spark, files_per_batch).schema(schema)
     location = Location(spark, path)
     if location.is_file():
         # The file source refuses a single file, but takes a pattern that matches only that file.

@@ -2,6 +2,7 @@
 
 import uuid
 from collections import Counter
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -18,6 +19,7 @@ NOON = 1_709_640_000  # 2024-03-05 12:00:00 UTC
 TABLES = (
     tables.ACCESS_LOG_LINES,
     tables.ACCESS_RECORDS,
+    tables.EDGE_RECORDS,
     tables.VISIT_MESSAGES,
     tables.COUNT_UPDATES,
     tables.VISITS_COUNT,
@@ -39,6 +41,15 @@ def at(second):
     return None if second is None else EPOCH + timedelta(seconds=second)
 
 
+@contextmanager
+def configured(spark, setting, value):
+    spark.conf.set(setting.name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting.name)
+
+
 def log_line(
     client="10.0.0.1",
     user="-",

@@ -134,36 +134,46 @@ def test_as_many_segments_are_used_as_the_points_allow(spark, points):
     assert {segment for _, segment in assignments} == set(range(min(points, 5)))
 
 
-def test_rotating_clients_are_suspected_and_gateways_are_not(spark, large_dir):
-    # Three made-up clients: one changes its agent, one its address, and one both while logged in.
+def browsing(start, step_s=2, **identity):
+    """An ordinary visit: an entry page, its script, and a link followed."""
     page = "https://www.site.example/a"
-    rotating = [record_row(0, NOON + n, ip="203.0.113.9", agent=f"Mask/{n}") for n in range(20_000)]
-    rotating += [record_row(0, NOON + n, ip=f"198.51.100.{n}", agent="Hop/1") for n in range(40)]
-    rotating += [
-        record_row(0, NOON + n, f"192.0.{n}.1", "mallory", f"Both/{n}", path, page)
-        for n in range(30)
-        for path in ("/b", "/c", "/static/c.js")
+    clicks = ("/a", "-"), ("/static/a.js", page), ("/b", page)
+    return [
+        record_row(0, start + step_s * n, path=path, referer=referer, **identity)
+        for n, (path, referer) in enumerate(clicks)
     ]
-    planted = frame(spark, rotating, ACCESS_RECORDS.schema)
+
+
+def test_rotating_clients_are_suspected_and_crowds_are_not(spark, large_dir):
+    # All of these clients and people are made up. The first four rotate; the last of them runs
+    # three IDs at once.
+    visits = [
+        *(browsing(NOON + 10 * n, ip="203.0.113.9", agent=f"Mask/{n}") for n in range(200)),
+        *([record_row(0, NOON + n, ip=f"198.51.100.{n}", agent="Hop/1")] for n in range(40)),
+        *(browsing(NOON + 90 * n, ip=f"192.0.{n}.1", user="mal", agent=f"B{n}") for n in range(30)),
+        *(browsing(NOON + 10 * n, 14, ip="203.0.113.3", agent=f"Trio/{n}") for n in range(50)),
+        *(browsing(NOON + n, 40, ip=f"198.18.{n}.1", user=f"u{n}", agent="A") for n in range(200)),
+        *(browsing(NOON + 10 * n, 300, ip="203.0.113.4", agent=f"Hall/{n}") for n in range(200)),
+        *(browsing(NOON + 9000 * n, ip="203.0.113.5", agent=f"Guest/{n}") for n in range(60)),
+        *(browsing(NOON + 10 * n, ip="203.0.113.6", user=f"shift{n}") for n in range(60)),
+    ]
+    planted = frame(spark, [row for visit in visits for row in visit], ACCESS_RECORDS.schema)
     groups = inflation.rotation_suspects(ACCESS_RECORDS.read(spark, large_dir).union(planted))
-    suspects = rows_of(groups.where("suspected").select("shared", "client", "excess_visitors"))
-
-    # The only other suspects allowed are crawlers on many addresses, as the unseen labels confirm.
-    labelled = rows_of(run_sql(inflation.ROBOT_AGENTS_SQL, large_dir))
-    crawlers = {("agent", agent) for (agent,) in labelled}
-    assert sum(suspect[:2] in crawlers for suspect in suspects) >= 5
-    assert sorted(suspect for suspect in suspects if suspect[:2] not in crawlers) == [
-        ("address", "203.0.113.9", 19_999),
+    suspects = groups.where("suspected").select("shared", "client", "excess_visitors")
+    assert sorted(rows_of(suspects)) == [
+        ("address", "203.0.113.3", 47),
+        ("address", "203.0.113.9", 199),
         ("agent", "Hop/1", 39),
-        ("login", "mallory", 29),
+        ("login", "mal", 29),
         ("network and agent", "198.51.100.0/24 Hop/1", 39),
     ]
-    assert groups.where("shared = 'address' AND ids > 50 AND NOT suspected").count() >= 3
+    assert groups.where("shared = 'address' AND ids > 50 AND NOT suspected").count() >= 6
 
 
-def test_inflation_scores_are_consistent(spark, data_dir):
-    for group in inflation.detect_inflated_visitors(spark, data_dir).collect():
-        assert 3 <= group.ids <= group.hits
+@pytest.mark.parametrize("name", ["detect_inflated_visitors", "detect_inflated_edge_visitors"])
+def test_inflation_scores_are_consistent(spark, data_dir, name):
+    for group in getattr(inflation, name)(spark, data_dir).collect():
+        assert 0 <= group.takeovers <= group.one_day_ids <= group.ids <= group.hits
         assert 0 <= group.score < np.inf
         assert 0 <= group.excess_visitors < group.ids
         assert group.suspected or group.excess_visitors == 0
