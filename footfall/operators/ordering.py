@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.operators.frames import union_all
+from footfall.scratch import materialize
 
 
 def top_per_group(
@@ -61,8 +62,8 @@ def aggregate_in_order(
 
     Each of ``values`` is its greatest at that position, and ``earlier_<value>`` its greatest at any
     lower one. A stretch spans ``2 ** stretch_bits[0]`` positions, a stretch of stretches
-    ``2 ** stretch_bits[1]`` times as many, and so on. Each coarser level scans ``values`` again,
-    but shuffles only its summaries.
+    ``2 ** stretch_bits[1]`` times as many, and so on. The stretches take a second scan of ``values``,
+    which shuffles only their summaries, and the coarser levels are derived from those.
     """
     maxima = [F.max(value).alias(value) for value in values]
     positions = rows.groupBy(*by, position.alias("position")).agg(*maxima, *extra)
@@ -71,8 +72,10 @@ def aggregate_in_order(
 
     bits, *coarser_bits = stretch_bits
     earlier = [f"earlier_{value}" for value in values]
+    summaries = rows.groupBy(*by, F.shiftright(position, bits).alias("stretch")).agg(*maxima)
+    summaries = materialize(summaries) if coarser_bits else summaries
     stretches = aggregate_in_order(
-        rows, by, F.shiftright(position, bits), values, stretch_bits=coarser_bits
+        summaries, by, F.col("stretch"), values, stretch_bits=coarser_bits
     ).select(*by, F.col("position").alias("stretch"), F.struct(*earlier).alias("carried"))
     cut = positions.withColumn("stretch", F.shiftright("position", bits))
     return (

@@ -1,6 +1,6 @@
 """Which pages and sections draw the audience."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall import sql
@@ -10,9 +10,10 @@ from footfall.functions.utc import utc_date
 from footfall.operators.graph import page_rank
 from footfall.operators.ordering import top_per_group
 from footfall.operators.visits import page_views, record_visits, with_path
+from footfall.scratch import materialize
 from footfall.sources.tables import ACCESS_RECORDS
 
-# How many sections of one visitor's list a task compares with the rest of that list.
+# A visitor's sections are hashed into buckets of about this many, which are paired as tiles.
 SECTIONS_PER_TILE = 32
 
 
@@ -45,29 +46,25 @@ FROM pages QUALIFY place <= 10"""
 def section_overlap(records: DataFrame, tile: int = SECTIONS_PER_TILE) -> DataFrame:
     """The exact shared audience of every two sections that have a visitor in common.
 
-    Visitors are never joined with themselves. They are reduced to the list of sections that they
-    saw, equal lists are counted, and sections are paired once per different list. Every pair made
-    is a row of the result, so a list is no longer than the square root of twice the result's size.
-    A crawler's long list is cut into tiles that different tasks work on.
+    Visitors are never joined with themselves. Most fit into one tile, equal tiles are counted, and
+    sections are paired once per different tile. A scanner with thousands of sections has many small
+    tiles, which go to different tasks. Every pair made is a row of the result.
     """
-    lists = (
+    members = materialize(
         with_path(records)
         .select(visitor_id(), section(F.col("path")).alias("section"))
         .where(~F.col("section").isin("", ASSET_SECTION))
-        .groupBy("visitor_id")
-        .agg(F.sort_array(F.collect_set("section")).alias("sections"))
+        .distinct()
     )
-    size = F.size("sections")
-    tiles = (
-        lists.withColumn("start", F.explode(F.sequence(F.lit(1), size, F.lit(tile))))
-        .groupBy(F.slice("sections", F.col("start"), size).alias("sections"))
-        .count()
-        .select("*", F.posexplode(F.slice("sections", 1, tile)).alias("position", "section_a"))
-    )
-    audiences = tiles.groupBy("section_a").agg(F.sum("count").alias("visitors_a"))
+    audiences = members.groupBy("section").count().toDF("section_a", "visitors_a")
     shared = (
-        tiles.withColumn("section_b", F.explode(F.slice("sections", F.col("position") + 2, size)))
-        .groupBy("section_a", "section_b")
+        section_tiles(members, tile)
+        .groupBy("left", "right")
+        .count()
+        .withColumn("a", F.explode("left"))
+        .withColumn("b", F.explode("right"))
+        .where((F.col("a") < F.col("b")) | (F.get("left", 0) != F.get("right", 0)))
+        .groupBy(F.least("a", "b").alias("section_a"), F.greatest("a", "b").alias("section_b"))
         .agg(F.sum("count").alias("shared_visitors"))
     )
     either = F.col("visitors_a") + F.col("visitors_b") - F.col("shared_visitors")
@@ -79,6 +76,25 @@ def section_overlap(records: DataFrame, tile: int = SECTIONS_PER_TILE) -> DataFr
     )
 
 
+def section_tiles(members: DataFrame, tile: int) -> DataFrame:
+    """The sections in the ``left`` and ``right`` of every two buckets of each visitor."""
+    counts = members.groupBy("visitor_id").count().where(F.col("count") > tile)
+    buckets = F.coalesce(F.ceil(F.col("count") / tile), F.lit(1))
+    own, other = F.pmod(F.xxhash64("section"), buckets), F.col("other")
+
+    def side(name: str, belongs: Column) -> Column:
+        return F.sort_array(F.collect_list(F.when(belongs, F.col("section")))).alias(name)
+
+    return (
+        members.join(counts, "visitor_id", "left")
+        .withColumn("own", own)
+        .repartition("visitor_id", "own")
+        .withColumn("other", F.explode(F.sequence(F.lit(0), buckets - 1)))
+        .groupBy("visitor_id", F.least("own", other), F.greatest("own", other))
+        .agg(side("left", F.col("own") <= other), side("right", F.col("own") >= other))
+    )
+
+
 def section_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much audience the sections of the site share."""
     return section_overlap(ACCESS_RECORDS.read(spark, data_dir))

@@ -1,6 +1,6 @@
 """How far the raw lines can be trusted: parser losses, delays and their effect on the counts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall import sql
@@ -12,8 +12,9 @@ from footfall.operators.windows import BLOCK_KEY, count_marks, counts_as_columns
 from footfall.scopes import LAST_5_MINUTES, Scope
 from footfall.sources.tables import ACCESS_LOG_LINES
 
-# A percentile's rank is off by at most one part in this many.
-PERCENTILE_ACCURACY = 10_000
+PERCENTILES = (50, 95, 99)
+# Delays are ranked within bands that are a thousandth of their size wide.
+BANDS_PER_E_FOLD = 1000
 
 
 def parse_quality(lines: DataFrame) -> DataFrame:
@@ -53,21 +54,38 @@ GROUP BY ALL"""
 
 
 def delay_percentiles(lines: DataFrame) -> DataFrame:
-    """Percentiles of the milliseconds from logged time to arrival, per server and for ``*``."""
-    delay = F.unix_millis("received_at") - F.unix_millis("logged_ts")
-    percentiles = F.percentile_approx("delay", [0.5, 0.95, 0.99], PERCENTILE_ACCURACY)
-    return (
+    """Exact percentiles of the milliseconds from logged time to arrival, per server and for ``*``.
+
+    Lines are counted per delay, and delays per band. Only the bands of a server, fewer than 90,000,
+    and the delays of a band are ever put in order by one task.
+    """
+    delay, n = F.col("delay"), F.col("count")
+    counts = (
         with_logged_time(well_formed(lines))
         .where(F.col("logged_ts").isNotNull())
-        .select("server_name", delay.alias("delay"))
-        .rollup("server_name")
-        .agg(
-            F.count("*").alias("line_count"),
-            percentiles[0].alias("p50_ms"),
-            percentiles[1].alias("p95_ms"),
-            percentiles[2].alias("p99_ms"),
-            F.max("delay").alias("max_ms"),
-        )
+        .withColumn("delay", F.unix_millis("received_at") - F.unix_millis("logged_ts"))
+        .groupingSets([["server_name", "delay"], ["delay"]], "server_name", "delay")
+        .count()
+        .select(F.struct("server_name").alias("server"), "delay", "count")
+        .withColumn("band", F.floor(F.signum(delay) * F.log1p(F.abs(delay)) * BANDS_PER_E_FOLD))
+    )
+    server = Window.partitionBy("server")
+    bands = (
+        counts.groupBy("server", "band")
+        .agg(F.sum(n).alias("count"))
+        .withColumn("before", F.sum(n).over(server.orderBy("band")) - n)
+        .select("server", "band", "before", F.sum(n).over(server).alias("line_count"))
+    )
+    position = F.col("before") + F.sum(n).over(Window.partitionBy("server", "band").orderBy(delay))
+    percentiles = [
+        F.min(F.when(100 * F.col("position") >= p * F.col("line_count"), delay)).alias(f"p{p}_ms")
+        for p in PERCENTILES
+    ]
+    return (
+        counts.join(bands, ["server", "band"])
+        .withColumn("position", position)
+        .groupBy("server.server_name", "line_count")
+        .agg(*percentiles, F.max(delay).alias("max_ms"))
         .fillna({"server_name": "*"})
     )
 

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from footfall.catalog import QUERIES
+from footfall.plans.pages import section_tiles
 
 REPORTS = [name for name, query in QUERIES.items() if query.__module__.startswith("footfall.plans")]
 ITERATIVE = ("stitch_visitor_identities", "page_importance")
@@ -59,3 +60,14 @@ def test_window_marks_are_combined_before_the_shuffle(plan):
     text = plan("daily_peak_windows")
     assert "partial_bit_or" in text
     assert "Expand" not in text
+
+
+def test_percentiles_are_not_merged_in_a_single_task(plan):
+    assert not re.search("percentile|SinglePartition", plan("arrival_delay_percentiles"))
+
+
+def test_a_scanner_with_thousands_of_sections_gives_small_tiles(spark):
+    members = spark.range(3200).selectExpr("'scanner' AS visitor_id", "string(id) AS section")
+    sizes = section_tiles(members, tile=32).selectExpr("count(*)", "max(size(left) + size(right))")
+    tiles, largest = sizes.first()
+    assert tiles == 100 * 101 // 2 and largest < 128
