@@ -13,13 +13,21 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall.catalog import QUERIES, STREAMS, start_stream
 from footfall.operators.visits import arrival_visits, logged_visits, record_visits
 from footfall.plans.counts import counts_as_of
-from footfall.session import build_session
+from footfall.session import build_session, new_work_dir, release_work_dirs
+from footfall.settings import BYTES_PER_BATCH, RETENTION_S
 from footfall.sinks.counts import CountsTable, ParquetCountsTable, zero_counts
-from footfall.sinks.jdbc import Database, JdbcCountsTable
-from footfall.sinks.tables import SnapshotTable
+from footfall.sinks.history import CountHistory, UpsertedHistory
+from footfall.sinks.jdbc import Database, JdbcCountsTable, PlainCountsTable
 from footfall.sources.log_files import read_log_files, stream_log_files
 from footfall.sources.tables import ACCESS_LOG_LINES, ACCESS_RECORDS, VISITS_COUNT, stream_parquet
-from footfall.sources.topics import VISIT_TOPIC, FolderTopic, KafkaTopic, Topic
+from footfall.sources.topics import (
+    LINE_TOPIC,
+    VISIT_TOPIC,
+    FolderTopic,
+    KafkaTopic,
+    Topic,
+    subscribe_to_lines,
+)
 from footfall.stores.archive import LogArchive
 from footfall.stores.backfill import BackfilledHistory
 from footfall.stores.corrections import CorrectableCounts
@@ -40,16 +48,25 @@ Arguments = argparse.Namespace
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command, and return the exit status."""
+    """Run one command, and return the exit status.
+
+    Without a session of the caller's, the intermediate tables are removed after a success.
+    """
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("footfall").setLevel(logging.INFO)
     try:
-        result = args.command(spark or build_session(), args)
+        session = spark or build_session()
+        for setting in (BYTES_PER_BATCH, RETENTION_S):
+            if (value := getattr(args, setting.name)) is not None:
+                session.conf.set(setting.name, value)
+        result = args.command(session, args)
         if result is not None and args.output:
             result.write.parquet(args.output)
         elif result is not None:
             result.show(SHOWN_ROWS, truncate=False)
+        if spark is None:
+            release_work_dirs(session)
     except Exception:
         log.exception("%s failed", args.command.__name__)
         return 1
@@ -58,8 +75,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def produce(spark: SparkSession, args: Arguments) -> None:
     """Publish a visit message for every well-formed log line."""
-    lines = _line_stream(spark, args)
-    _run(start_producer(lines, _topic(args), args.job_dir, _options(args), args.id_separator))
+    lines, settings = _line_stream(spark, args), (args.id_separator, args.timed_by == "logged")
+    _run(start_producer(lines, _topic(args), args.job_dir, _options(args), *settings))
 
 
 def analyze(spark: SparkSession, args: Arguments) -> None:
@@ -71,6 +88,7 @@ def analyze(spark: SparkSession, args: Arguments) -> None:
 def monitor(spark: SparkSession, args: Arguments) -> None:
     """Run the producer and the analyzer together."""
     lines, settings = _line_stream(spark, args), _analyzer_settings(spark, args)
+    settings["by_logged_time"] = args.timed_by == "logged"
     _run(start_both_services(lines, _topic(args), args.job_dir, _options(args), **settings))
 
 
@@ -126,13 +144,10 @@ def query(spark: SparkSession, args: Arguments) -> DataFrame:
 def stream(spark: SparkSession, args: Arguments) -> None:
     """Keep a streaming report running on a folder of standard tables."""
     job = start_stream(spark, args.name, args.data_dir, args.job_dir, _options(args))
-    if args.publish:
-        _run(job, on_change=SnapshotTable(spark, args.publish, job.read().schema).publish)
-    else:
-        _run(job)
+    _run(job, job.publisher(args.publish) if args.publish else None)
 
 
-def _run(job: RunningJob, on_change: Callable[[DataFrame], None] | None = None) -> None:
+def _run(job: RunningJob, on_change: Callable[[], None] | None = None) -> None:
     """Wait for a job. SIGTERM lets it deliver what is pending, and then stops it."""
     stop_requested = threading.Event()
     signals = (signal.SIGINT, signal.SIGTERM)
@@ -151,6 +166,12 @@ def _lines(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _line_stream(spark: SparkSession, args: Arguments) -> DataFrame:
+    if args.line_kafka:
+        topic = KafkaTopic(args.line_kafka, args.line_topic, dict(args.kafka_option))
+        return subscribe_to_lines(spark, topic)
+    if args.line_topic_dir:
+        topic = FolderTopic(args.line_topic_dir, args.line_topic, args.files_per_batch)
+        return subscribe_to_lines(spark, topic)
     if args.log_files:
         return stream_log_files(spark, args.log_files, args.files_per_batch)
     return stream_parquet(spark, args.lines, ACCESS_LOG_LINES.schema, args.files_per_batch)
@@ -179,15 +200,25 @@ def _table(spark: SparkSession, args: Arguments) -> CountsTable:
     properties = dict(args.jdbc_property)
     if PASSWORD_VARIABLE in os.environ:
         properties["password"] = os.environ[PASSWORD_VARIABLE]
-    return JdbcCountsTable(spark, Database(args.jdbc_url, properties), args.jdbc_table)
+    database = Database(args.jdbc_url, properties)
+    if args.plain_table:
+        folder = getattr(args, "job_dir", None) or new_work_dir(spark, "table")
+        return PlainCountsTable(spark, database, f"{folder}/updates", args.jdbc_table)
+    return JdbcCountsTable(spark, database, args.jdbc_table)
 
 
 def _analyzer_settings(spark: SparkSession, args: Arguments) -> dict[str, object]:
     table = _table(spark, args)
-    reader = spark.read.schema(VISITS_COUNT.schema)
-    table.create(reader.parquet(args.seed) if args.seed else zero_counts(spark))
-    clock = Clock(args.clock)
-    return {"table": table, "keep_history": args.history, "clock": clock, "lag_s": args.lag}
+    if not isinstance(table, PlainCountsTable):
+        reader = spark.read.schema(VISITS_COUNT.schema)
+        table.create(reader.parquet(args.seed) if args.seed else zero_counts(spark))
+    return {
+        "table": table,
+        "keep_history": args.history is not None,
+        "history_type": UpsertedHistory if args.history == "upsert" else CountHistory,
+        "clock": args.clock and Clock(args.clock),
+        "lag_s": args.lag,
+    }
 
 
 def _parser() -> Parser:
@@ -198,17 +229,17 @@ def _parser() -> Parser:
         purpose = command.__doc__
         sub = commands.add_parser(command.__name__, help=purpose, description=purpose)
         sub.set_defaults(command=command)
-        for add_options in option_sets:
+        for add_options in (*option_sets, _limit_options):
             add_options(sub)
         return sub
 
-    add(produce, _line_options, _service_options).add_argument(
+    add(produce, _line_stream_options, _service_options).add_argument(
         "--id-separator", default="", metavar="TEXT", help="put between the parts of a visitor ID"
     )
     add(analyze, _service_options, _table_options, _analyzer_options).add_argument(
         "--from-newest", action="store_true", help="skip what the topic holds at the first start"
     )
-    add(monitor, _line_options, _service_options, _table_options, _analyzer_options)
+    add(monitor, _line_stream_options, _service_options, _table_options, _analyzer_options)
     add(show, _table_options, _output_options)
     add(report, _visit_options, _output_options).add_argument(
         "--as-of", required=True, type=datetime.fromisoformat, help="ISO time; UTC unless it says"
@@ -227,16 +258,41 @@ def _parser() -> Parser:
     return parser
 
 
-def _line_options(parser: Parser, records_too: bool = False) -> None:
+def _limit_options(parser: Parser) -> None:
+    limits = (
+        ("--bytes-per-batch", BYTES_PER_BATCH, "N", "how much of a backlog a micro-batch reads"),
+        ("--retention", RETENTION_S, "SECONDS", "how long replaced parts of tables stay readable"),
+    )
+    for flag, setting, unit, purpose in limits:
+        description = f"{purpose} (default: {setting.default})"
+        parser.add_argument(flag, dest=setting.name, type=int, metavar=unit, help=description)
+
+
+def _line_options(parser: Parser, *other_sources: tuple[str, str, str]) -> None:
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--lines", metavar="PATH", help="Parquet table of raw lines")
     source.add_argument("--log-files", metavar="DIR", help="log files, in a folder per server")
-    if records_too:
-        source.add_argument("--records", metavar="PATH", help="Parquet table of parsed records")
+    for flag, value, description in other_sources:
+        source.add_argument(flag, metavar=value, help=description)
+
+
+def _line_stream_options(parser: Parser) -> None:
+    _line_options(
+        parser,
+        ("--line-topic-dir", "DIR", "folder that serves as a topic of raw lines"),
+        ("--line-kafka", "SERVERS", "Kafka servers with a topic of raw lines"),
+    )
+    parser.add_argument("--line-topic", default=LINE_TOPIC, help="its name (default: %(default)s)")
+    parser.add_argument(
+        "--timed-by",
+        choices=("arrival", "logged"),
+        default="arrival",
+        help="which time of a line counts; never one after its arrival (default: %(default)s)",
+    )
 
 
 def _visit_options(parser: Parser) -> None:
-    _line_options(parser, records_too=True)
+    _line_options(parser, ("--records", "PATH", "Parquet table of parsed records"))
     parser.add_argument(
         "--timed-by",
         choices=("arrival", "logged"),
@@ -282,19 +338,29 @@ def _table_options(parser: Parser) -> None:
         "--jdbc-url", metavar="URL", help=f"keep it in a database; password in ${PASSWORD_VARIABLE}"
     )
     parser.add_argument("--jdbc-table", default=VISITS_COUNT.name, metavar="NAME")
+    parser.add_argument(
+        "--plain-table",
+        action="store_true",
+        help="the database has the table already, as id, scope, unq_count and last_update_date",
+    )
     _settings_option(parser, "--jdbc-property", "connection property, such as user=NAME")
 
 
 def _analyzer_options(parser: Parser) -> None:
     parser.add_argument("--seed", metavar="PATH", help="first rows of a new result table")
-    parser.add_argument("--history", action="store_true", help="also keep every closed window")
+    parser.add_argument(
+        "--history",
+        nargs="?",
+        const="append",
+        choices=("append", "upsert"),
+        help="also keep every closed window; late visits append a correction or update its row",
+    )
     _lateness_option(parser)
     parser.add_argument(
         "--clock",
         choices=[clock.value for clock in Clock],
-        default=Clock.VISITS.value,
         help="close windows by the newest visit, by the real time, or by the real time with "
-        "visits counted when they are read (default: %(default)s)",
+        "visits counted when they are read (default: wall with --interval, else visits)",
     )
     parser.add_argument(
         "--lag", type=int, default=0, metavar="SECONDS", help="run this far behind the real time"
@@ -322,7 +388,7 @@ def _stream_options(parser: Parser) -> None:
     parser.add_argument("name", choices=STREAMS, metavar="NAME", help="one of %(choices)s")
     parser.add_argument("--data-dir", required=True, metavar="DIR", help="folder of the tables")
     parser.add_argument(
-        "--publish", metavar="DIR", help="for a small result: rewrite it here whenever it changes"
+        "--publish", metavar="DIR", help="keep the result here, replacing the days that change"
     )
     _job_options(parser)
     _lateness_option(parser)

@@ -10,7 +10,8 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
@@ -26,8 +27,17 @@ class Location:
 
     def names(self) -> list[str]:
         """The entries of this folder; none if it does not exist."""
-        entries = self._fs.listStatus(self._path) if self.exists() else []
-        return [entry.getPath().getName() for entry in entries]
+        if not self.exists():
+            return []
+        # Joined in the JVM, as fetching the entries one by one takes several calls for each.
+        to_paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
+        as_sequence = getattr(self._jvm, "scala.Predef").genericWrapArray
+        listing = as_sequence(to_paths(self._fs.listStatus(self._path))).mkString("\n")
+        return [path.rpartition("/")[2] for path in listing.split("\n") if path]
+
+    def size(self) -> int:
+        """The bytes in this file, or in all files below this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
 
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)

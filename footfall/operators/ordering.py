@@ -62,8 +62,8 @@ def aggregate_in_order(
 
     Each of ``values`` is its greatest at that position, and ``earlier_<value>`` its greatest at any
     lower one. A stretch spans ``2 ** stretch_bits[0]`` positions, a stretch of stretches
-    ``2 ** stretch_bits[1]`` times as many, and so on. The stretches take a second scan of ``values``,
-    which shuffles only their summaries, and the coarser levels are derived from those.
+    ``2 ** stretch_bits[1]`` times as many, and so on. The stretches take a second scan of
+    ``values``, which shuffles only their summaries. The coarser levels are derived from those.
     """
     maxima = [F.max(value).alias(value) for value in values]
     positions = rows.groupBy(*by, position.alias("position")).agg(*maxima, *extra)

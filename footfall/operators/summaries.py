@@ -17,6 +17,7 @@ from footfall.functions.sketches import (
     sketch_of_visitors,
     visitor_hash,
 )
+from footfall.operators.frames import union_all
 
 MERGE_LANES = 256
 
@@ -25,7 +26,7 @@ def sketch_visitors(
     visits: DataFrame, by: Sequence[str] = (), precision: int = PRECISION
 ) -> DataFrame:
     """``(*by, visits, sketch)``: each group's exact size and a sketch of its visitors."""
-    hashed = visits.where(F.col("visitor_id").isNotNull()).select(*by, _lane(), visitor_hash())
+    hashed = visits.where(F.col("visitor_id").isNotNull()).select(*by, lane(), visitor_hash())
     lanes = hashed.groupBy(*by, "lane").agg(
         F.count("*").alias("visits"), sketch_of_visitors(precision).alias("sketch")
     )
@@ -46,6 +47,16 @@ def combine_counts(parts: DataFrame, by: Sequence[str]) -> DataFrame:
     return parts.groupBy(*by).agg(count.alias("unq_count"), sketch.alias("sketch"))
 
 
+def combine_counts_apart(parts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The same for parts that are mostly exact, which a plain sum combines much faster.
+
+    Either all parts of a count have a sketch or none has.
+    """
+    is_exact = F.col("sketch").isNull()
+    sums = parts.where(is_exact).groupBy(*by).agg(F.sum("unq_count").alias("unq_count"))
+    return union_all([sums, combine_counts(parts.where(~is_exact), by)])
+
+
 def frequent_visitors(visits: DataFrame, share: float) -> DataFrame:
     """``(visitor_id, visits, total_visits)`` for the visitors with a large share of all visits.
 
@@ -59,7 +70,7 @@ def frequent_visitors(visits: DataFrame, share: float) -> DataFrame:
     counters = math.ceil(3.5 / (share / 4))
     most_reported = math.ceil(2 / share)
     lanes = (
-        visits.select("visitor_id", _lane())
+        visits.select("visitor_id", lane())
         .groupBy("lane")
         .agg(
             F.count("*").alias("visits"),
@@ -76,5 +87,6 @@ def frequent_visitors(visits: DataFrame, share: float) -> DataFrame:
     return reported.where(F.col("visits") >= F.col("total_visits") * (share * 3 / 4))
 
 
-def _lane() -> Column:
+def lane() -> Column:
+    """The lane in which the summaries of a row's task are merged."""
     return (F.spark_partition_id() % MERGE_LANES).alias("lane")

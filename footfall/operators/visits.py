@@ -22,6 +22,12 @@ def logged_visits(lines: DataFrame) -> DataFrame:
     return timed.select(F.col("logged_ts").alias("ts"), visitor_id())
 
 
+def reported_visits(lines: DataFrame, separator: str = "") -> DataFrame:
+    """A visit per well-formed line, at its logged time unless it has none or arrived before it."""
+    ts = F.least("logged_ts", "received_at").alias("ts")
+    return with_logged_time(well_formed(lines)).select(ts, visitor_id(separator))
+
+
 def record_visits(records: DataFrame, *extra: Column | str) -> DataFrame:
     """A visit per record that has a time."""
     return records.where(F.col("ts").isNotNull()).select("ts", visitor_id(), *extra)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from footfall.functions.sketches import estimate, merged
 from footfall.operators.frames import union_all
 from footfall.operators.summaries import sketch_visitors
-from footfall.scopes import Scope
+from footfall.scopes import DAY, Scope
 
 BLOCK_WINDOWS = 64
 BLOCK_KEY = ("block", "scope_name", "slide_s")
@@ -86,6 +86,18 @@ def for_each_window(ranges: DataFrame) -> DataFrame:
     return _with_window_end(ranges.withColumn("window", F.explode(F.sequence("first", "last"))))
 
 
+def split_at_midnight(ranges: DataFrame) -> DataFrame:
+    """Cut each range into parts whose windows all end on the same date."""
+    slide, number = F.col("slide_s"), F.col("day_number")
+    days = F.sequence(*[F.floor(F.col(bound) * slide / DAY) for bound in ("first", "last")])
+    bounds = {
+        "first": F.greatest("first", F.ceil(number * DAY / slide)),
+        "last": F.least("last", F.ceil((number + 1) * DAY / slide) - 1),
+    }
+    parts = ranges.withColumn("day_number", F.explode(days)).withColumns(bounds)
+    return parts.where("first <= last").drop("day_number")
+
+
 def sum_ranges(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per window, the sum of ``count`` over the ranges that contain it, as ``unq_count``."""
     return _per_window(for_each_window(counts), by, F.sum("count"))

@@ -3,6 +3,7 @@
 import re
 import tempfile
 import uuid
+import weakref
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -10,7 +11,6 @@ from pyspark.sql import SparkSession
 from footfall.files import Location
 
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
-_RUN_FOLDER = f"footfall/run-{uuid.uuid4().hex}"
 
 # No result depends on these, so the library also runs in any session that you build yourself.
 SESSION_SETTINGS = {
@@ -25,6 +25,8 @@ SESSION_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
+_work_dirs = weakref.WeakKeyDictionary()
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Master, memory and parallelism are left to ``spark-submit``."""
@@ -55,15 +57,18 @@ def shared_dir(spark: SparkSession) -> str:
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """An unused path under the shared folder."""
-    return f"{shared_dir(spark)}/{_RUN_FOLDER}/{purpose}-{uuid.uuid4().hex}"
+    path = f"{shared_dir(spark)}/footfall/{purpose}-{uuid.uuid4().hex}"
+    _work_dirs.setdefault(spark.sparkContext, []).append(path)
+    return path
 
 
 def release_work_dirs(spark: SparkSession) -> None:
-    """Remove the intermediate tables and other work folders that this process has made.
+    """Remove the intermediate tables and other work folders that this application has made.
 
     Results read from them, so call this once every result so far is stored or no longer needed.
     """
-    Location(spark, f"{shared_dir(spark)}/{_RUN_FOLDER}").remove()
+    for path in _work_dirs.pop(spark.sparkContext, []):
+        Location(spark, path).remove()
 
 
 def _is_local(spark: SparkSession) -> bool:

@@ -1,35 +1,69 @@
 """The history of every count that the analyzer has computed."""
 
+from abc import ABC, abstractmethod
+
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.operators.summaries import combine_counts
-from footfall.sinks.tables import AppendTable
+from footfall.operators.summaries import combine_counts_apart
+from footfall.sinks.daily import DailyTable, Days, IncrementTable, with_day
 
-ENTRY_SCHEMA = (
-    "scope_name STRING, window_end TIMESTAMP, unq_count BIGINT, sketch BINARY, is_late BOOLEAN"
-)
+WINDOW_KEY = ("window_end", "scope_name")
+WINDOW_SCHEMA = "scope_name STRING, window_end TIMESTAMP, unq_count BIGINT, sketch BINARY"
 
 
-class CountHistory:
-    """An append-only table, laid out by scope.
+class History(ABC):
+    """Takes an entry for each window when it closes.
 
-    A window is entered once, when it closes. If visits arrive for it after that, an entry marked
-    ``is_late`` records what they add: further visitors for an exact scope, or a sketch to merge
-    for an estimated one. So nothing is rewritten, and still no visit is lost.
+    If visits arrive for a window after that, an entry marked ``is_late`` says what they add:
+    further visitors for an exact scope, or a sketch to merge for an estimated one.
     """
 
+    @abstractmethod
+    def append(self, entries: DataFrame, batch_id: int) -> None:
+        """Take the entries of a micro-batch, unless an earlier attempt has stored them."""
+
+    @abstractmethod
+    def read(self, days: Days = None) -> DataFrame:
+        """One ``(scope_name, window_end, unq_count)`` per window that ends on one of the days."""
+
+
+class CountHistory(History):
+    """Keeps every entry as it came, by day and scope, and adds them up when it is read."""
+
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = AppendTable(spark, path, ENTRY_SCHEMA, partition_by=["scope_name"])
+        schema = f"{WINDOW_SCHEMA}, is_late BOOLEAN, day DATE"
+        self._table = IncrementTable(spark, path, schema, partition_by=["scope_name"])
 
     def append(self, entries: DataFrame, batch_id: int) -> None:
-        """Store the entries of a micro-batch, unless an earlier attempt has stored them."""
-        self._table.append(entries, batch_id)
+        self._table.append(with_day(entries, "window_end"), batch_id)
 
-    def entries(self) -> DataFrame:
+    def entries(self, days: Days = None) -> DataFrame:
         """The rows as they were appended."""
-        return self._table.read()
+        return self._table.read(days).drop("day")
 
-    def read(self) -> DataFrame:
-        """One ``(scope_name, window_end, unq_count)`` per window, late visits included."""
-        windows = combine_counts(self.entries(), ["window_end", "scope_name"])
+    def read(self, days: Days = None) -> DataFrame:
+        windows = combine_counts_apart(self.entries(days), WINDOW_KEY)
         return windows.select("scope_name", "window_end", "unq_count")
+
+
+class UpsertedHistory(History):
+    """Stores each window once with its current count, by replacing the days that a batch touches.
+
+    That costs more per batch than appending, so it suits intervals of several seconds or more.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._table = DailyTable(spark, path, f"{WINDOW_SCHEMA}, day DATE")
+
+    def append(self, entries: DataFrame, batch_id: int) -> None:
+        if batch_id <= max(self._table.last_batches().values(), default=-1):
+            return
+        dated = with_day(entries, "window_end").drop("is_late")
+        days = [row.day for row in dated.select("day").distinct().collect()]
+        if days:
+            parts = self._table.read(days).unionByName(dated)
+            windows = combine_counts_apart(parts, [*WINDOW_KEY, "day"])
+            self._table.replace(windows, dict.fromkeys(days, batch_id))
+
+    def read(self, days: Days = None) -> DataFrame:
+        return self._table.read(days).select("scope_name", "window_end", "unq_count")

@@ -8,25 +8,25 @@ import logging
 import re
 import uuid
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 import pyarrow as pa
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from footfall.settings import MAX_RESULT_ROWS
 from footfall.sinks.counts import COUNTS_SCHEMA, UPDATE_ORDER, CountsTable
+from footfall.sinks.tables import AppendTable, SnapshotTable
+from footfall.sources.tables import COUNT_UPDATES
 
 log = logging.getLogger(__name__)
 
-# A result table has a row per scope. One that is larger than this is refused as a mistake.
-MAX_TABLE_ROWS = 10_000
-
 CREATE = """CREATE TABLE {table} (
     id BIGINT NOT NULL PRIMARY KEY,
     scope_name VARCHAR(1000) NOT NULL,
@@ -46,6 +46,17 @@ WHERE id = ? AND (
     OR (window_end = ? AND (computed_at < ? OR (computed_at = ? AND update_id <= ?)))
 )"""
 
+# The table as earlier deployments have it: four columns, and a count of 32 bits.
+PLAIN_CREATE = """CREATE TABLE {table} (
+    id BIGINT NOT NULL PRIMARY KEY,
+    scope VARCHAR(1000) NOT NULL,
+    unq_count INT DEFAULT 0 NOT NULL,
+    last_update_date {instant} NOT NULL
+)"""
+PLAIN_INSERT = "INSERT INTO {table} (id, scope, unq_count, last_update_date) VALUES (?, ?, ?, ?)"
+PLAIN_SELECT = "SELECT id, scope, unq_count, CAST(NULL AS TIMESTAMP), last_update_date FROM {table}"
+PLAIN_UPDATE = "UPDATE {table} SET unq_count = ?, last_update_date = CURRENT_TIMESTAMP WHERE id = ?"
+
 
 class DatabaseError(RuntimeError):
     """The database refused a connection or a statement. Nothing of the transaction was kept."""
@@ -102,7 +113,12 @@ def in_process_database(spark: SparkSession) -> Database:
 
 
 class JdbcCountsTable(CountsTable):
-    """The result table in a database, which stamps ``last_update_date`` with its own clock."""
+    """The result table in a database, which stamps ``last_update_date`` with its own clock.
+
+    Its rows are read into memory, so the setting ``MAX_RESULT_ROWS`` bounds their number.
+    """
+
+    _create_sql, _insert_sql, _select_sql = CREATE, INSERT, SELECT
 
     def __init__(self, spark: SparkSession, database: Database, name: str = "visits_count") -> None:
         if not re.fullmatch(r"([A-Za-z_]\w*\.)?[A-Za-z_]\w*", name, re.ASCII):
@@ -110,62 +126,77 @@ class JdbcCountsTable(CountsTable):
         self._spark = spark
         self._database = database
         self._name = name
+        self._max_rows = MAX_RESULT_ROWS.get(spark)
 
     def create(self, seed: DataFrame) -> None:
-        columns = seed.select("id", "scope_name", "unq_count", F.unix_micros("last_update_date"))
-        rows = _checked_size(columns.take(MAX_TABLE_ROWS + 1))
         if self._exists():
+            self.read()  # fails with the name of a column that the table lacks
             return
+        columns = seed.select("id", "scope_name", "unq_count", F.unix_micros("last_update_date"))
+        rows = self._checked_size(columns.take(self._max_rows + 1))
         with self._database.transaction(self._spark) as connection:
-            self._execute(connection, CREATE)
-            for row_id, scope_name, count, stamp in rows:
-                self._execute(connection, INSERT, row_id, scope_name, count, self._instant(stamp))
+            self._execute(connection, self._create_sql)
+            for *values, stamp in rows:
+                self._execute(connection, self._insert_sql, *values, self._instant(stamp))
 
     def apply(self, updates: DataFrame) -> None:
         self.deliver(updates)
 
     def deliver(self, updates: DataFrame) -> DataFrame:
-        """Apply the updates; return ``(scope_name, rows_affected)`` for the scopes that exist."""
-        # Names are matched here and rows are updated by id, because many databases ignore case or
-        # trailing spaces when they compare text.
-        scope_by_id = {row_id: scope_name for row_id, scope_name, *_ in self._rows()}
-        newest = _newest_updates(updates, set(scope_by_id.values()))
+        """Apply the updates; return ``(scope_name, rows_affected)`` for the scopes that exist.
+
+        A row counts as affected if an update matches it, even if it shows a newer one already.
+        """
         affected = Counter()
         with self._database.transaction(self._spark) as connection:
+            # Names are matched here and rows are updated by id, because many databases ignore case
+            # or trailing spaces when they compare text.
+            scope_by_id = {row_id: name for row_id, name, *_ in self._rows(connection)}
+            newest = self._to_write(updates.where(_is_for(scope_by_id.values())))
             for row_id, scope_name in sorted(scope_by_id.items()):
                 if scope_name in newest:
-                    affected[scope_name] += self._update(connection, row_id, *newest[scope_name])
-        log.info("rows updated in %s: %s", self._name, dict(affected))
+                    self._update(connection, row_id, *newest[scope_name])
+                    affected[scope_name] += 1
+        log.info("rows matched in %s: %s", self._name, dict(affected))
         return self._frame(list(affected.items()), "scope_name STRING, rows_affected BIGINT")
 
     def read(self) -> DataFrame:
-        return self._frame(self._rows(), COUNTS_SCHEMA)
+        with self._database.transaction(self._spark) as connection:
+            return self._frame(self._rows(connection), COUNTS_SCHEMA)
 
     def _exists(self) -> bool:
         try:
-            self._rows()
+            with self._database.transaction(self._spark) as connection:
+                connection.createStatement().executeQuery(f"SELECT 1 FROM {self._name} WHERE 1 = 0")
         except DatabaseError:
             # Whatever else may be wrong comes up again when the table is created.
             return False
         return True
 
-    def _rows(self) -> list[tuple]:
-        with self._database.transaction(self._spark) as connection:
-            statement = connection.createStatement()
-            statement.setMaxRows(MAX_TABLE_ROWS + 1)
-            result = statement.executeQuery(SELECT.format(table=self._name))
-            rows = []
-            while result.next():
-                times = [_micros(result.getTimestamp(column)) for column in (4, 5)]
-                rows.append((result.getLong(1), result.getString(2), result.getLong(3), *times))
-        return _checked_size(rows)
+    def _rows(self, connection: JavaObject) -> list[tuple]:
+        statement = connection.createStatement()
+        statement.setMaxRows(self._max_rows + 1)
+        result = statement.executeQuery(self._select_sql.format(table=self._name))
+        rows = []
+        while result.next():
+            times = [_micros(result.getTimestamp(column)) for column in (4, 5)]
+            rows.append((result.getLong(1), result.getString(2), result.getLong(3), *times))
+        return self._checked_size(rows)
+
+    def _checked_size(self, rows: list) -> list:
+        if len(rows) > self._max_rows:
+            raise ValueError(f"the result table has more rows than {MAX_RESULT_ROWS.name} allows")
+        return rows
+
+    def _to_write(self, updates: DataFrame) -> dict[str, list[int]]:
+        return _by_scope(_newest(updates))
 
     def _update(
         self, connection: JavaObject, row_id: int, count: int, end_us: int, at_us: int, number: int
-    ) -> int:
+    ) -> None:
         end, at = self._instant(end_us), self._instant(at_us)
         unless_newer = (end, end, at, at, number)
-        return self._execute(connection, UPDATE, count, end, at, number, row_id, *unless_newer)
+        self._execute(connection, UPDATE, count, end, at, number, row_id, *unless_newer)
 
     def _execute(self, connection: JavaObject, template: str, *values: object) -> int:
         sql = template.format(table=self._name, instant=self._database.instant_type)
@@ -186,30 +217,60 @@ class JdbcCountsTable(CountsTable):
         return self._spark.createDataFrame(pa.Table.from_pylist(records, schema))
 
 
-def _newest_updates(updates: DataFrame, scope_names: set[str]) -> dict[str, list[int]]:
-    """At most one update per given name: count, window end, time of computation and number."""
-    newest = (
-        updates.where(F.col("scope_name").isin(*scope_names))
-        .groupBy("scope_name")
-        .agg(F.max(F.struct(*UPDATE_ORDER, "unq_count")).alias("newest"))
-        .select(
-            "scope_name",
-            "newest.unq_count",
-            F.unix_micros("newest.window_end"),
-            F.unix_micros("newest.computed_at"),
-            "newest.update_id",
-        )
-    )
-    return {scope_name: values for scope_name, *values in newest.collect()}
+class PlainCountsTable(JdbcCountsTable):
+    """A deployed table of just ``id, scope, unq_count, last_update_date``, used as it is.
+
+    It has no room for which update a row shows, so that is kept in ``folder``, and its
+    ``window_end`` reads as null. An update whose count does not fit 32 bits changes nothing; it is
+    logged and recorded, and the others go through.
+    """
+
+    _create_sql, _insert_sql, _select_sql = PLAIN_CREATE, PLAIN_INSERT, PLAIN_SELECT
+
+    def __init__(
+        self, spark: SparkSession, database: Database, folder: str, name: str = "visits_count"
+    ) -> None:
+        super().__init__(spark, database, name)
+        self._shown = SnapshotTable(spark, f"{folder}/shown", COUNT_UPDATES.schema)
+        self._failed = AppendTable(spark, f"{folder}/failed", COUNT_UPDATES.schema)
+
+    def failed_updates(self) -> DataFrame:
+        """Each update that matched a row but did not fit, once."""
+        return self._failed.read().distinct()
+
+    def _to_write(self, updates: DataFrame) -> dict[str, list[int]]:
+        updates = updates.to(self._shown.no_rows().schema)
+        fits = F.col("unq_count").try_cast("int").isNotNull()
+        if failures := updates.where(~fits).count():
+            log.error("%d updates do not fit the count column of %s", failures, self._name)
+            self._failed.append(updates.where(~fits), uuid.uuid4().hex)
+        # Fetched once, a row per scope, as updates may be stamped with the time of evaluation.
+        offered = self._spark.createDataFrame(_newest(updates.where(fits)).toArrow())
+        # Recorded first: a batch that is replayed after a crash finds its own updates, and writes.
+        self._shown.publish(_newest(self._shown.read().unionByName(offered)))
+        return _by_scope(self._shown.read().join(offered, offered.columns, "left_semi"))
+
+    def _update(self, connection: JavaObject, row_id: int, count: int, *_: int) -> None:
+        self._execute(connection, PLAIN_UPDATE, count, row_id)
+
+
+def _is_for(scope_names: Iterable[str]) -> Column:
+    return F.col("scope_name").isin(*set(scope_names))
+
+
+def _newest(updates: DataFrame) -> DataFrame:
+    newest = F.max(F.struct(*UPDATE_ORDER, "unq_count")).alias("newest")
+    return updates.groupBy("scope_name").agg(newest).select("scope_name", "newest.*")
+
+
+def _by_scope(newest: DataFrame) -> dict[str, list[int]]:
+    """For each name, its update's count, window end, time of computation and number."""
+    times = F.unix_micros("window_end"), F.unix_micros("computed_at")
+    rows = newest.select("scope_name", "unq_count", *times, "update_id").collect()
+    return {scope_name: values for scope_name, *values in rows}
 
 
 def _micros(timestamp: JavaObject | None) -> int | None:
     if timestamp is None:
         return None
     return timestamp.getTime() // 1000 * 1_000_000 + timestamp.getNanos() // 1000
-
-
-def _checked_size(rows: list) -> list:
-    if len(rows) > MAX_TABLE_ROWS:
-        raise ValueError(f"a result table has at most {MAX_TABLE_ROWS} rows")
-    return rows

@@ -14,42 +14,62 @@ from pyspark.sql.types import StructType
 
 from footfall.files import Location
 from footfall.operators.frames import empty_frame
+from footfall.settings import RETENTION_S
+from footfall.sinks.retention import Retention
 
+NOTE_FILE = "_loads.txt"
+
+
+class StagedTable:
+    """What all tables share. ``retention_s`` defaults to the setting ``RETENTION_S``."""
 
-class _StagedTable:
     def __init__(
         self,
         spark: SparkSession,
         path: str,
         schema: StructType | str,
         partition_by: Sequence[str] = (),
+        retention_s: float | None = None,
     ) -> None:
         self._spark = spark
         self._root = Location(spark, path)
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._partition_by = list(partition_by)
+        retention_s = RETENTION_S.get(spark) if retention_s is None else retention_s
+        self._retention = Retention(self._root, retention_s)
 
     def no_rows(self) -> DataFrame:
         """An empty DataFrame with the table's columns."""
         return empty_frame(self._spark, self._schema)
 
-    def _stage(self, rows: DataFrame) -> Location:
+    def _write(self, rows: DataFrame, folder: str, note: str = "") -> None:
         staged = self._root / f"_staging-{uuid.uuid4().hex}"
         rows.select(self._schema.names).write.partitionBy(self._partition_by).parquet(staged.path)
-        return staged
+        if note:
+            (staged / NOTE_FILE).write_text(note)
+        staged.rename(self._root / folder)
+        self._retention.wrote(folder)
 
-    def _read(self, folder: Location) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(folder.path).select(self._schema.names)
+    def _read(self, *folders: str) -> DataFrame:
+        if not folders:
+            return self.no_rows()
+        reader = self._spark.read.schema(self._schema).option("basePath", self._root.path)
+        paths = [f"{self._root.path}/{folder}" for folder in folders]
+        return reader.parquet(*paths).select(self._schema.names)
 
+    def _note(self, folder: str) -> str:
+        note = self._root / folder / NOTE_FILE
+        return note.read_text() if note.exists() else ""
 
-class AppendTable(_StagedTable):
+
+class AppendTable(StagedTable):
     """A table that grows by named loads, in folders ``load=<name>``. A load is stored once."""
 
     def exists(self) -> bool:
         return self._root.exists()
 
     def has(self, load: str | int) -> bool:
-        return self._folder(load).exists()
+        return (self._root / self._folder(load)).exists()
 
     def loads(self) -> list[str]:
         """The names of all loads so far."""
@@ -58,83 +78,46 @@ class AppendTable(_StagedTable):
 
     def append(self, rows: DataFrame, load: str | int) -> None:
         if not self.has(load):
-            self._stage(rows).rename(self._folder(load))
+            self._write(rows, self._folder(load))
 
     def read(self, load: str | int | None = None) -> DataFrame:
         """The rows of all loads so far, or of a single one."""
-        if load is not None:
-            return self._read(self._folder(load))
-        return self._read(self._root) if self.exists() else self.no_rows()
-
-    def stream(self) -> DataFrame:
-        """The rows of past and future loads."""
-        self._root.make_folder()
-        reader = self._spark.readStream.schema(self._schema)
-        return reader.parquet(self._root.path, recursiveFileLookup=True)
+        return self._read(*map(self._folder, self.loads() if load is None else [load]))
 
-    def _folder(self, load: str | int) -> Location:
-        return self._root / f"load={checked_load_name(load)}"
+    def _folder(self, load: str | int) -> str:
+        return f"load={checked_load_name(load)}"
 
 
-class SnapshotTable(_StagedTable):
-    """A table that is replaced as a whole, in folders ``version=<n>``. The highest is current."""
-
-    # So that a long-running writer does not fill the disk, it removes the versions that it wrote
-    # itself once they are this far behind. It keeps its first, by which the writer before it can
-    # tell that it was replaced. Versions from earlier runs are never touched.
-    KEPT_VERSIONS = 100
-    LOADS_FILE = "_loads.txt"
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType | str,
-        partition_by: Sequence[str] = (),
-    ) -> None:
-        super().__init__(spark, path, schema, partition_by)
-        self._published: list[int] = []
+class VersionedTable(StagedTable):
+    """A table whose writes are numbered, in folders ``version=<n>``."""
 
     def version(self) -> int | None:
         """The current version; ``None`` if nothing was published yet."""
-        if self._published:
-            last = self._published[-1]
-            if self.has(last) and not self.has(last + 1):
-                return last
         folders = (re.fullmatch(r"version=(\d+)", name) for name in self._root.names())
         return max((int(folder[1]) for folder in folders if folder), default=None)
 
+
+class SnapshotTable(VersionedTable):
+    """A table that is replaced as a whole. The highest version is current."""
+
     def has(self, version: int) -> bool:
-        return self._folder(version).exists()
+        return (self._root / f"version={version}").exists()
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of the current version, or of an earlier one."""
         version = self.version() if version is None else version
-        return self.no_rows() if version is None else self._read(self._folder(version))
+        return self.no_rows() if version is None else self._read(f"version={version}")
 
     def loads(self) -> list[str]:
         """The names of the loads that the current version was published with."""
-        version = self.version()
-        if version is None:
-            return []
-        listing = self._folder(version) / self.LOADS_FILE
-        return listing.read_text().split() if listing.exists() else []
+        return self._note(f"version={self.version()}").split()
 
     def publish(self, rows: DataFrame, loads: Sequence[str] = ()) -> None:
         """Make ``rows`` the next version, and record with them which loads they contain."""
         listing = "\n".join(map(checked_load_name, loads))
         current = self.version()
-        version = 0 if current is None else current + 1
-        staged = self._stage(rows)
-        if listing:
-            (staged / self.LOADS_FILE).write_text(listing)
-        staged.rename(self._folder(version))
-        self._published.append(version)
-        if len(self._published) > self.KEPT_VERSIONS + 1:
-            self._folder(self._published.pop(1)).remove()
-
-    def _folder(self, version: int) -> Location:
-        return self._root / f"version={version}"
+        self._write(rows, f"version={0 if current is None else current + 1}", listing)
+        self._retention.replaced([f"version={current}"])
 
 
 def checked_load_name(load: str | int) -> str:

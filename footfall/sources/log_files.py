@@ -3,7 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.sources.tables import file_stream_reader
+
 SERVER_PREFIX = "server_name="
+EMPTY_SERVER_FOLDER = f"{SERVER_PREFIX}__HIVE_DEFAULT_PARTITION__"
+BYTE_ORDER_MARK = "\ufeff"
 TEXT_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
 
 
@@ -21,10 +25,19 @@ def stream_log_files(
     spark: SparkSession, root: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The same as a stream. Each file is read once, so move it in only when it is complete."""
-    reader = spark.readStream.options(**TEXT_OPTIONS)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _as_lines(reader.text(root))
+    return _as_lines(file_stream_reader(spark, files_per_batch).options(**TEXT_OPTIONS).text(root))
+
+
+def write_log_files(lines: DataFrame, root: str, compression: str = "none") -> None:
+    """Add the lines that are not null as files that ``read_log_files`` gives back unchanged."""
+    present = lines.where(F.col("log_line").isNotNull()).select("server_name", "log_line")
+    is_marked = F.col("log_line").startswith(BYTE_ORDER_MARK)
+    # A reader drops the mark that a file starts with. A line that starts with one thus gets a
+    # file of its own, with a second mark to be dropped in its place.
+    shielded = F.concat(F.lit(BYTE_ORDER_MARK), "log_line")
+    marked = present.where(is_marked).withColumn("log_line", shielded)
+    for writer in (present.where(~is_marked).write, marked.write.option("maxRecordsPerFile", 1)):
+        writer.mode("append").partitionBy("server_name").text(root, compression=compression)
 
 
 def _as_lines(text: DataFrame) -> DataFrame:
@@ -40,7 +53,11 @@ def _as_lines(text: DataFrame) -> DataFrame:
 def _server_name(file_uri: Column) -> Column:
     folder = _unescape(F.substring_index(F.substring_index(file_uri, "/", -2), "/", 1))
     partition_value = _unescape(F.substr(folder, F.lit(len(SERVER_PREFIX) + 1)))
-    return F.when(folder.startswith(SERVER_PREFIX), partition_value).otherwise(folder)
+    return (
+        F.when(folder == EMPTY_SERVER_FOLDER, "")
+        .when(folder.startswith(SERVER_PREFIX), partition_value)
+        .otherwise(folder)
+    )
 
 
 def _unescape(text: Column) -> Column:

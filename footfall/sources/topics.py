@@ -1,4 +1,4 @@
-"""The topic that carries visit messages from the producer to the analyzer."""
+"""Topics, which carry raw lines to the producer and visit messages to the analyzer."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
@@ -8,11 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from footfall.files import Location
 from footfall.sources.tables import VISIT_MESSAGES, stream_parquet
 
 # The topic's usual name, and the key that every visit message carries.
 VISIT_TOPIC = "apache_access_logs"
 VISIT_KEY = "unique_visitors"
+LINE_TOPIC = "raw_log_lines"
+# Spark's Kafka sink cannot set a record's time, so it travels in this header, in microseconds.
+TIME_HEADER = "msg_ts_us"
 
 # The Kafka connector's name for each message column.
 KAFKA_COLUMNS = {
@@ -48,7 +52,7 @@ class Topic(ABC):
 class FolderTopic(Topic):
     """Parquet files as a topic, with exactly-once delivery from a single producer.
 
-    Messages that are published this way have no partition or offset.
+    Messages that are published this way have no partition or offset. A subscriber may start first.
     """
 
     path: str
@@ -56,6 +60,9 @@ class FolderTopic(Topic):
     files_per_batch: int | None = None
 
     def subscribe(self, spark: SparkSession, since_ms: int | None = None) -> DataFrame:
+        folder = Location(spark, self.path)
+        if not folder.exists():
+            folder.make_folder()
         messages = stream_parquet(spark, self.path, VISIT_MESSAGES.schema, self.files_per_batch)
         if since_ms is None:
             return messages
@@ -91,6 +98,7 @@ class KafkaTopic(Topic):
         return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
+            "includeHeaders": "true",
             # A partition that holds most of the traffic is read by many tasks.
             "maxRecordsPerPartition": "1000000",
             **start,
@@ -116,10 +124,35 @@ class KafkaTopic(Topic):
 
 
 def from_kafka(records: DataFrame) -> DataFrame:
-    return records.select([F.col(theirs).alias(ours) for ours, theirs in KAFKA_COLUMNS.items()])
+    """Messages, timed by their header or else by Kafka."""
+    header = F.get(F.filter("headers", lambda header: header.key == TIME_HEADER), 0)["value"]
+    sent = F.timestamp_micros(header.cast("string").try_cast("long"))
+    timed = records.withColumn("timestamp", F.coalesce(sent, "timestamp"))
+    return timed.select([F.col(theirs).alias(ours) for ours, theirs in KAFKA_COLUMNS.items()])
 
 
 def to_kafka(messages: DataFrame) -> DataFrame:
-    """The connector cannot pass a time along: Kafka stamps each message when it is sent."""
-    sent = ("topic", "msg_key", "msg_value")
-    return messages.select([F.col(ours).alias(KAFKA_COLUMNS[ours]) for ours in sent])
+    sent = [F.col(ours).alias(KAFKA_COLUMNS[ours]) for ours in ("topic", "msg_key", "msg_value")]
+    time = F.unix_micros("msg_ts").cast("string").cast("binary")
+    header = F.struct(F.lit(TIME_HEADER).alias("key"), time.alias("value"))
+    return messages.select(*sent, F.array(header).alias("headers"))
+
+
+def lines_as_messages(lines: DataFrame, topic: str = LINE_TOPIC) -> DataFrame:
+    """A message per raw line, as a log shipper sends it: keyed by server, stamped on arrival."""
+    return lines.select(
+        F.lit(topic).alias("topic"),
+        F.col("server_name").cast("binary").alias("msg_key"),
+        F.col("log_line").cast("binary").alias("msg_value"),
+        F.col("received_at").alias("msg_ts"),
+    )
+
+
+def subscribe_to_lines(spark: SparkSession, topic: Topic) -> DataFrame:
+    """The stream of ``(server_name, received_at, log_line)`` in a topic of raw lines."""
+    messages = topic.subscribe(spark).where(F.col("topic") == topic.name)
+    return messages.select(
+        F.col("msg_key").cast("string").alias("server_name"),
+        F.col("msg_ts").alias("received_at"),
+        F.col("msg_value").cast("string").alias("log_line"),
+    )

@@ -27,7 +27,7 @@ from footfall.operators.visits import message_visits
 from footfall.operators.windows import RANGE_KEY, visit_ranges
 from footfall.scopes import SCOPES, Scope
 from footfall.sinks.counts import CountsTable
-from footfall.sinks.history import CountHistory
+from footfall.sinks.history import CountHistory, History
 from footfall.sources.topics import Topic
 from footfall.streaming.runner import UNTIL_CAUGHT_UP, RunningJob, StreamOptions, start_batches
 from footfall.streaming.state import newly_counted
@@ -73,30 +73,38 @@ def start_analyzer(
     *,
     table: CountsTable | None = None,
     keep_history: bool = False,
+    history_type: type[History] = CountHistory,
     scopes: Sequence[Scope] = SCOPES,
-    clock: Clock = Clock.VISITS,
+    clock: Clock | None = None,
     lag_s: int = 0,
 ) -> RunningJob:
     """Keep a result table up to date, a history in ``<folder>/history``, or both.
 
     The job's result is the table if there is one, and else the history. Without a history, the
-    state is always bounded: a visit too old for the current windows can no longer change anything.
-    ``lag_s`` sets a real clock back, so that visits can be delivered before their windows close.
-    The scopes, the kind of clock and whether there is a history must stay the same on a restart.
+    lateness defaults to 0, as a visit too old for the current windows cannot change them.
+
+    The clock defaults to ``WALL`` for a job that keeps running, so that no sender's wrong time can
+    close windows early, and to ``VISITS`` for one that catches up and ends. ``lag_s`` sets a real
+    clock back, so that visits can be delivered before their windows close.
+
+    The scopes, the kind of clock and the kind of history must stay the same on a restart.
     """
     if table is None and not keep_history:
         raise ValueError("the analyzer needs a result table or a history to write to")
     if any(scope.length_s % scope.slide_s for scope in scopes):
         raise ValueError("each scope's length must be a multiple of its slide")
     spark = visits.sparkSession
-    history = CountHistory(spark, f"{folder}/history") if keep_history else None
-    lateness_s = options.lateness_s if keep_history else 0
+    history = history_type(spark, f"{folder}/history") if keep_history else None
+    lateness_s = options.lateness_s if keep_history else options.lateness_s or 0
+    clock = clock or (Clock.VISITS if options.interval_s is None else Clock.WALL)
     if clock is Clock.VISITS:
         changes = _changes(visits, scopes, lateness_s)
     else:
         changes = _changes_in_real_time(visits, scopes, lateness_s, clock, lag_s)
     is_live = clock is not Clock.VISITS and options.interval_s is not None
-    publisher = _Publisher(Tally(spark, f"{folder}/tally"), scopes, table, history, is_live)
+    # A live batch has few tasks and no time for a second shuffle.
+    tally = Tally(spark, f"{folder}/tally", in_lanes=not is_live)
+    publisher = _Publisher(tally, scopes, table, history, is_live)
     query = start_batches(as_tally_rows(changes), publisher.process, folder, options)
     return RunningJob([query], (table or history).read, [publisher.flush])
 
@@ -131,7 +139,7 @@ class _Publisher:
     tally: Tally
     scopes: Sequence[Scope]
     table: CountsTable | None
-    history: CountHistory | None
+    history: History | None
     is_live: bool
     _background: ThreadPoolExecutor = field(default_factory=lambda: ThreadPoolExecutor(1))
     _pending: Future | None = None

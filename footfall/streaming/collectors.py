@@ -9,13 +9,14 @@ from footfall.operators.frames import union_all
 from footfall.operators.visits import arrival_visits
 from footfall.scopes import MINUTE
 from footfall.session import new_work_dir
+from footfall.sinks.daily import with_day
 from footfall.sources.tables import ACCESS_LOG_LINES
 from footfall.streaming.runner import (
     UNTIL_CAUGHT_UP,
     RunningJob,
     StreamOptions,
-    output_table,
     start_appending,
+    summing,
 )
 from footfall.streaming.state import first_sightings
 
@@ -25,17 +26,27 @@ def start_dropping_replays(
 ) -> RunningJob:
     """Append each different ``(server_name, log_line)`` once, with the id of one of its copies.
 
-    If a lateness is set, a line is remembered only for that long after its arrival. Spark's
+    The state holds a SHA-256 digest of each line and no text. Kept lines are laid out by the day of
+    their arrival. If a lateness is set, a line is remembered only for that long after it. Spark's
     operator for that does not combine before the shuffle, so keep the micro-batches moderate then.
     """
-    key = ["server_name", "log_line"]
-    present = lines.where(F.col("log_line").isNotNull())
-    if options.lateness_s is None:
-        kept = first_sightings(present, key, F.min("line_id").alias("line_id"))
-    else:
-        recent = present.withWatermark("received_at", f"{options.lateness_s} seconds")
-        kept = recent.dropDuplicatesWithinWatermark(key)
-    return start_appending(kept.select(*key, "line_id"), folder, options)
+    columns = ["server_name", "log_line", "line_id", "day"]
+    framed = F.concat_ws(" ", F.octet_length("server_name"), "server_name", "log_line")
+    present = with_day(lines.where(F.col("log_line").isNotNull()), "received_at")
+    digested = present.withColumn("digest", F.unhex(F.sha2(framed, 256)))
+    if options.lateness_s is not None:
+        recent = digested.withWatermark("received_at", f"{options.lateness_s} seconds")
+        kept = recent.dropDuplicatesWithinWatermark(["digest"]).select(columns)
+        return start_appending(kept, folder, options)
+
+    # The texts bypass the state, and meet the digests that are new within the micro-batch.
+    def new_lines(rows: DataFrame) -> DataFrame:
+        copies = rows.groupBy("digest").agg(F.min("line").alias("line"), F.max("new").alias("new"))
+        return copies.where("new").select("line.*")
+
+    texts = digested.select("digest", F.struct(*columns).alias("line"))
+    unseen = first_sightings(digested, ["digest"]).withColumn("new", F.lit(True))
+    return start_appending(union_all([texts, unseen]), folder, options, new_lines)
 
 
 def stream_drop_replayed_lines(
@@ -58,35 +69,20 @@ def start_rate_alerts(
 ) -> RunningJob:
     """``(client_ip, minute_start, hits, visitors)`` for each minute in which an address floods.
 
-    One visitor points to a single client, and many to a gateway. A first query reduces each
-    micro-batch to a row per visitor and minute, so the flood itself never reaches a stateful task.
-    A second one keeps the totals, and appends an alert whenever one is raised or grows.
+    One visitor points to a single client, and many to a gateway. The job has no state: it appends
+    each visitor's hits per minute, which are combined before the shuffle however large the flood.
     """
-    key = ["client_ip", "minute_start"]
+    key, add_hits = ["client_ip", "minute_start"], summing("hits")
     visits = arrival_visits(lines, "client_ip").where(F.col("client_ip").isNotNull())
-    visits = visits.withColumn("minute_start", period_start("ts", MINUTE))
-
-    def hits_per_visitor(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*key, "visitor_id").agg(F.count("*").alias("hits"))
-
-    def start_totals() -> RunningJob:
-        reduced = output_table(hits_per_visitor(visits), f"{folder}/hits").stream()
-        if options.lateness_s is not None:
-            delay_s = MINUTE + options.lateness_s
-            reduced = reduced.withWatermark("minute_start", f"{delay_s} seconds")
-        newcomers = reduced.drop("hits").dropDuplicates()
-        totals = (
-            union_all([newcomers, reduced.drop("visitor_id")])
-            .groupBy(*key)
-            .agg(F.sum("hits").alias("hits"), F.count("visitor_id").alias("visitors"))
-        )
-        return start_appending(totals.where(F.col("hits") >= min_hits), f"{folder}/alerts", options)
+    counted = {"minute_start": period_start("ts", MINUTE), "hits": F.lit(1)}
+    hits = with_day(visits.withColumns(counted).drop("ts"), "minute_start")
 
-    def newest(alerts: DataFrame) -> DataFrame:
-        return alerts.groupBy(*key).agg(*[F.max(name).alias(name) for name in ("hits", "visitors")])
+    def alerts(appended: DataFrame) -> DataFrame:
+        totals = F.sum("hits").alias("hits"), F.count("*").alias("visitors")
+        return add_hits(appended).groupBy(key).agg(*totals).where(F.col("hits") >= min_hits)
 
-    reducing = start_appending(visits, f"{folder}/hits", options, hits_per_visitor)
-    return reducing.feeding(start_totals, options).presenting(newest)
+    job = start_appending(hits, folder, options, add_hits, add_hits)
+    return job.presenting(alerts, "minute_start")
 
 
 def stream_rate_alerts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -136,7 +132,10 @@ def start_silence_watch(
             .where(F.unix_micros(until) - F.unix_micros("silent_from") > max_gap_s * 1_000_000)
         )
 
-    return start_appending(signs, folder, options, per_slice).presenting(silences)
+    def by_day(rows: DataFrame) -> DataFrame:
+        return with_day(per_slice(rows), "first_ts")
+
+    return start_appending(signs, folder, options, by_day, by_day).presenting(silences)
 
 
 def stream_silent_servers(

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall import sql
-from footfall.operators.visits import arrival_visits, as_messages, message_visits
+from footfall.operators.visits import arrival_visits, as_messages, message_visits, reported_visits
 from footfall.session import new_work_dir
+from footfall.sinks.daily import with_day
 from footfall.sources.tables import ACCESS_LOG_LINES, VISIT_MESSAGES
 from footfall.sources.topics import VISIT_TOPIC, FolderTopic, Topic
 from footfall.streaming.runner import (
@@ -23,10 +24,15 @@ def start_producer(
     folder: str,
     options: StreamOptions = UNTIL_CAUGHT_UP,
     id_separator: str = "",
+    by_logged_time: bool = False,
 ) -> RunningJob:
-    """Publish one message per well-formed line. There is no shuffle and no state."""
+    """Publish one message per well-formed line. There is no shuffle and no state.
+
+    A message is timed by its line's arrival, or ``by_logged_time`` if that is earlier.
+    """
     spark = lines.sparkSession
-    messages = as_messages(arrival_visits(lines, separator=id_separator), topic.name)
+    visits = (reported_visits if by_logged_time else arrival_visits)(lines, separator=id_separator)
+    messages = as_messages(visits, topic.name)
     query = start_query(spark, topic.writer(messages), folder, options)
     return RunningJob([query], lambda: topic.read(spark))
 
@@ -62,7 +68,7 @@ def read_visits(
     """Subscribe to the visit topic and decode its binary messages into timed visitor IDs."""
     folder = folder or new_work_dir(spark, "visits")
     visits = decoded_messages(VISIT_MESSAGES.stream(spark, data_dir), topic)
-    return start_appending(visits, folder, UNTIL_CAUGHT_UP).result()
+    return start_appending(with_day(visits, "ts"), folder, UNTIL_CAUGHT_UP).result()
 
 
 DECODED_MESSAGES_SQL = f"""WITH {sql.VISITS}

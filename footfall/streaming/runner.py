@@ -6,15 +6,17 @@ import time
 from collections.abc import Callable, Sequence
 from contextlib import suppress
 from dataclasses import dataclass, replace
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from footfall.operators.frames import empty_frame
 from footfall.session import local_defaults
-from footfall.sinks.tables import AppendTable
+from footfall.sinks.daily import DailyTable, Days, IncrementTable, with_day
+from footfall.sinks.tables import SnapshotTable
 
 # Used for the queries started here, unless the session has a value of its own.
 QUERY_DEFAULTS = {
@@ -29,6 +31,9 @@ QUERY_DEFAULTS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
+# Where rows lie that belong to no particular day.
+NO_DAY = date(1970, 1, 1)
+
 _starting = threading.Lock()
 
 Step = Callable[[DataFrame], DataFrame]
@@ -58,21 +63,27 @@ class RunningJob:
     """A job's queries, upstream first, and a function that reads its result so far.
 
     A job that writes in the background adds ``flushes``, which wait for such a write to end.
+
+    If each day of the result follows from the same day of the job's ``output``, ``dated_by`` is the
+    time that decides a result row's day. ``read(days)`` then gives just those days, at a cost that
+    does not depend on the others.
     """
 
     queries: Sequence[StreamingQuery]
-    read: Callable[[], DataFrame]
+    read: Callable[..., DataFrame]
     flushes: Sequence[Callable[[], None]] = ()
+    output: IncrementTable | None = None
+    dated_by: Column | str | None = None
 
     def wait(
         self,
         stop_requested: threading.Event | None = None,
-        on_change: Callable[[DataFrame], None] | None = None,
+        on_change: Callable[[], None] | None = None,
     ) -> None:
         """Block until the job ends, or stop it on request. If a query fails, end all and raise.
 
-        ``on_change`` is given the result whenever batches have been completed since its last call.
-        It runs on the waiting thread, so however long it takes, it does not hold up the job.
+        ``on_change`` is called whenever batches have been completed since its last call. It runs on
+        the waiting thread, so however long it takes, it does not hold up the job.
         """
         reported = None
         try:
@@ -81,7 +92,7 @@ class RunningJob:
                 self._raise_failure()
                 if on_change is not None and reported != (batches := self._completed_batches()):
                     reported = batches
-                    on_change(self.read())
+                    on_change()
                 if not active:
                     break
                 if stop_requested is not None and stop_requested.is_set():
@@ -113,9 +124,29 @@ class RunningJob:
             query.stop()
         self._settle()
 
-    def presenting(self, step: Step) -> "RunningJob":
+    def presenting(self, step: Step, dated_by: Column | str | None = None) -> "RunningJob":
         """The same job, with a further step applied to its result."""
-        return replace(self, read=lambda: step(self.read()))
+        dated_by = self.dated_by if dated_by is None else dated_by
+        return replace(self, read=lambda *days: step(self.read(*days)), dated_by=dated_by)
+
+    def publisher(self, path: str) -> Callable[[], None]:
+        """A function that brings a table up to date with the result.
+
+        A dated result goes to a ``DailyTable``, in which only the days that have changed are
+        computed and replaced. Any other is written to a ``SnapshotTable`` as a whole.
+        """
+        result = self.read()
+        if self.dated_by is None:
+            snapshot = SnapshotTable(result.sparkSession, path, result.schema)
+            return lambda: snapshot.publish(self.read())
+        table = DailyTable(result.sparkSession, path, with_day(result, self.dated_by).schema)
+
+        def publish() -> None:
+            changed = dict(self.output.last_batches().items() - table.last_batches().items())
+            if changed or table.version() is None:
+                table.replace(with_day(self.read(changed), self.dated_by), changed)
+
+        return publish
 
     def along_with(self, start_other: Callable[[], "RunningJob"]) -> "RunningJob":
         """Start another job beside this one. The two are then one job, with the other's result."""
@@ -125,7 +156,7 @@ class RunningJob:
             self.stop(patience_s=0)
             raise
         flushes = [*self.flushes, *other.flushes]
-        return RunningJob([*self.queries, *other.queries], other.read, flushes)
+        return replace(other, queries=[*self.queries, *other.queries], flushes=flushes)
 
     def feeding(
         self, start_next: Callable[[], "RunningJob"], options: StreamOptions
@@ -186,23 +217,45 @@ def start_batches(
 
 
 def start_appending(
-    stream: DataFrame, folder: str, options: StreamOptions, condense: Step = lambda rows: rows
+    stream: DataFrame,
+    folder: str,
+    options: StreamOptions,
+    condense: Step = lambda rows: rows,
+    merge: Step = lambda rows: rows,
 ) -> RunningJob:
-    """Append each micro-batch, condensed by a batch step, exactly once to ``<folder>/output``."""
-    output = output_table(condense(stream), folder)
+    """Append each micro-batch, condensed by a batch step, exactly once to ``<folder>/output``.
+
+    The output is laid out by the ``day`` of the condensed rows, if they have one. It is compacted
+    as it grows, and ``merge`` then combines the rows of several batches, keeping their ``day``.
+    """
+
+    def stored(rows: DataFrame) -> DataFrame:
+        condensed = condense(rows)
+        has_day = "day" in condensed.columns
+        return condensed if has_day else condensed.withColumn("day", F.lit(NO_DAY))
+
+    output = IncrementTable(stream.sparkSession, f"{folder}/output", stored(stream).schema, merge)
 
     def append(rows: DataFrame, batch_id: int) -> None:
         if output.has(batch_id):
             consume(rows)
         else:
-            output.append(condense(rows), batch_id)
+            output.append(stored(rows), batch_id)
+
+    def read(days: Days = None) -> DataFrame:
+        return output.read(days).drop("day")
+
+    return RunningJob([start_batches(stream, append, folder, options)], read, output=output)
+
 
-    return RunningJob([start_batches(stream, append, folder, options)], output.read)
+def summing(*measures: str) -> Step:
+    """A step that adds up the measures of the rows that agree in all other columns."""
 
+    def add_up(rows: DataFrame) -> DataFrame:
+        keys = [name for name in rows.columns if name not in measures]
+        return rows.groupBy(keys).agg(*[F.sum(name).alias(name) for name in measures])
 
-def output_table(like: DataFrame, folder: str) -> AppendTable:
-    """The table in which a job keeps rows like the given ones."""
-    return AppendTable(like.sparkSession, f"{folder}/output", like.schema)
+    return add_up
 
 
 def consume(rows: DataFrame) -> None:

@@ -3,20 +3,30 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from footfall import scopes, sql
+from footfall.functions.sketches import merged
 from footfall.operators.visits import message_visits
 from footfall.operators.windows import (
     RANGE_KEY,
     estimate_ranges,
     sketch_ranges,
+    split_at_midnight,
     sum_ranges,
     window_start,
 )
 from footfall.scopes import Scope
 from footfall.session import new_work_dir
+from footfall.sinks.daily import with_day
 from footfall.sources.tables import VISIT_MESSAGES
-from footfall.streaming.runner import UNTIL_CAUGHT_UP, RunningJob, StreamOptions, start_appending
+from footfall.streaming.runner import (
+    UNTIL_CAUGHT_UP,
+    RunningJob,
+    StreamOptions,
+    start_appending,
+    summing,
+)
 from footfall.streaming.state import newly_counted
 
 
@@ -31,16 +41,28 @@ def start_window_counts(
 
     A micro-batch appends only what it adds, and no visitor IDs. For an exact scope, that is how
     many visitors are new to which windows. For an estimated one it is sketches, which need no
-    state at all. Reading the result adds these up.
+    state at all. Compacting and reading add these up, for each day by itself.
     """
+
+    def dated(ranges: DataFrame) -> DataFrame:
+        first_end = F.timestamp_seconds(F.col("first") * scope.slide_s)
+        return with_day(split_at_midnight(ranges), first_end)
+
+    def count(ranges: DataFrame) -> DataFrame:
+        return dated(ranges.groupBy(*RANGE_KEY, *by).count())
+
+    def sketch(rows: DataFrame) -> DataFrame:
+        return dated(sketch_ranges(rows, [scope], by))
+
+    def merge(sketches: DataFrame) -> DataFrame:
+        return sketches.groupBy("day", *RANGE_KEY, *by).agg(merged("sketch").alias("sketch"))
+
     if scope.exact:
         ranges = newly_counted(visits, [scope], options.lateness_s, by)
-        job = start_appending(
-            ranges, folder, options, lambda rows: rows.groupBy(*RANGE_KEY, *by).count()
-        )
-        return job.presenting(lambda counts: sum_ranges(counts, by))
-    job = start_appending(visits, folder, options, lambda rows: sketch_ranges(rows, [scope], by))
-    return job.presenting(lambda sketches: estimate_ranges(sketches, by))
+        job = start_appending(ranges, folder, options, count, summing("count"))
+        return job.presenting(lambda counts: sum_ranges(counts, by), "window_end")
+    job = start_appending(visits, folder, options, sketch, merge)
+    return job.presenting(lambda sketches: estimate_ranges(sketches, by), "window_end")
 
 
 def topic_window_counts(

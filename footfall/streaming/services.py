@@ -21,12 +21,13 @@ def start_both_services(
     topic: Topic,
     folder: str,
     options: StreamOptions = UNTIL_CAUGHT_UP,
+    by_logged_time: bool = False,
     **analyzer_settings: Any,
 ) -> RunningJob:
     """Run the producer in ``<folder>/producer`` and the analyzer in ``<folder>/analyzer``.
 
     They share nothing but the topic, so either can later be restarted on its own folder alone.
-    The further settings are those of ``start_analyzer``.
+    ``by_logged_time`` is a setting of ``start_producer``, and the others of ``start_analyzer``.
     """
     analyzer_folder = f"{folder}/analyzer"
 
@@ -34,7 +35,10 @@ def start_both_services(
         visits = subscribe_to_visits(lines.sparkSession, topic, analyzer_folder)
         return start_analyzer(visits, analyzer_folder, options, **analyzer_settings)
 
-    return start_producer(lines, topic, f"{folder}/producer", options).feeding(analyze, options)
+    producer = start_producer(
+        lines, topic, f"{folder}/producer", options, by_logged_time=by_logged_time
+    )
+    return producer.feeding(analyze, options)
 
 
 def seeded_counts_table(spark: SparkSession, data_dir: str, folder: str) -> CountsTable:
@@ -98,6 +102,9 @@ TRUE_COUNTS_FROM_MESSAGES_SQL = f"WITH {sql.VISITS}, {_NEWEST_WINDOWS}"
 TRUE_COUNTS_FROM_LINES_SQL = f"""WITH {sql.LINES},
 visits AS (SELECT arrival_ts AS ts, visitor_id FROM lines), {_NEWEST_WINDOWS}"""
 
+TRUE_COUNTS_BY_LOGGED_TIME_SQL = f"""WITH {sql.LINES},
+visits AS (SELECT least(logged_ts, arrival_ts) AS ts, visitor_id FROM lines), {_NEWEST_WINDOWS}"""
+
 TRUE_HISTORY_SQL = f"""WITH {sql.VISITS}, {sql.SCOPES}, windows AS (
     SELECT scope_name, unnest(generate_series(
         {sql.floor_time("earliest", "slide_s")} + to_seconds(slide_s), latest, to_seconds(slide_s)

@@ -19,8 +19,8 @@ from footfall.operators.frames import union_all
 from footfall.operators.windows import RANGE_KEY, for_each_scope, with_range
 from footfall.scopes import HOUR, Scope
 
-# A remembered value shares a 64-bit integer with its batch's time in milliseconds.
-VALUE_LIMIT = 2**20
+# Up to this many possible values, a key's state has a fixed slot for each.
+MAX_SLOTS = 288
 
 
 def expiring(
@@ -43,22 +43,48 @@ def first_sightings(stream: DataFrame, keys: Sequence[str], *extra: Column) -> D
     return _grouped(stamped, keys).agg(is_new, *extra).where("is_new").drop("is_new")
 
 
-def new_and_earlier(stream: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
+def new_and_earlier(
+    stream: DataFrame, keys: Sequence[str], value: Column, n_values: int
+) -> DataFrame:
     """For each key in a micro-batch, the values it had ``earlier`` and those that are ``new``.
 
-    Both are sorted sets. Values are integers from 0 to below ``VALUE_LIMIT``. A key's state takes
-    eight bytes per micro-batch and value in it, so a key should cover a limited time.
+    Both are sorted sets of integers from 0 to below ``n_values``. Few values, such as the minutes
+    of an hour, recur in batch after batch, so the state has a slot for the first batch of each and
+    never grows. Many values, such as seconds or offsets, hardly recur, and take eight bytes for
+    each batch that holds them.
     """
-    stamp = _batch_ms() * VALUE_LIMIT
+    remember = _in_slots if n_values <= MAX_SLOTS else _in_a_set
+    return remember(stream.withColumn("value", value), keys, n_values)
+
+
+def _in_slots(stream: DataFrame, keys: Sequence[str], n_values: int) -> DataFrame:
+    slots = ", ".join(f"min(if(value = {value}, batch_ms, NULL))" for value in range(n_values))
+    values = F.sequence(F.lit(0).cast("long"), F.lit(n_values - 1))
+
+    def is_new(value: Column) -> Column:
+        return F.col("first_batches")[value] == _batch_ms()
+
+    return (
+        _grouped(stream.withColumn("batch_ms", _batch_ms()), keys)
+        .agg(F.expr(f"array({slots})").alias("first_batches"))
+        .withColumn("earlier", F.filter(values, lambda value: ~is_new(value)))
+        .withColumn("new", F.filter(values, is_new))
+        .drop("first_batches")
+    )
+
+
+def _in_a_set(stream: DataFrame, keys: Sequence[str], n_values: int) -> DataFrame:
+    # A value shares a 64-bit integer with as much of its batch's time as fits.
+    stamp = _batch_ms() % ((2**63 - 1) // n_values) * n_values
 
     def values(entries: Column) -> Column:
-        return F.array_distinct(F.transform(entries, lambda entry: entry % VALUE_LIMIT))
+        return F.array_distinct(F.transform(entries, lambda entry: entry % n_values))
 
     def is_earlier(entry: Column) -> Column:
-        return entry - entry % VALUE_LIMIT != stamp
+        return entry - entry % n_values != stamp
 
     return (
-        _grouped(stream.withColumn("entry", stamp + value), keys)
+        _grouped(stream.withColumn("entry", stamp + F.col("value")), keys)
         .agg(F.collect_set("entry").alias("entries"))
         .withColumn("earlier", F.sort_array(values(F.filter("entries", is_earlier))))
         .withColumn("new", F.sort_array(F.array_except(values(F.col("entries")), "earlier")))
@@ -88,8 +114,6 @@ def _newly_counted(
     span_s = _span_s(scopes[0])
     reach_s = max(scope.length_s for scope in scopes)
     unit_s = math.gcd(span_s, *[s for scope in scopes for s in (scope.length_s, scope.slide_s)])
-    if (span_s + reach_s) // unit_s > VALUE_LIMIT:
-        raise ValueError("the windows are too long for so short a slide")
     start = F.col("span") * span_s
 
     def as_second(value: str) -> Column:
@@ -100,7 +124,8 @@ def _newly_counted(
     spread = visits.withColumn("span", F.explode(spans))
     spread = expiring(spread, F.timestamp_seconds(start + span_s), reach_s + span_s, lateness_s)
     value = F.floor((second - start + reach_s) / unit_s)
-    times = _with_neighbours(new_and_earlier(spread, ["span", *by, "visitor_id"], value))
+    keys, n_values = ["span", *by, "visitor_id"], (span_s + reach_s) // unit_s
+    times = _with_neighbours(new_and_earlier(spread, keys, value, n_values))
 
     # Of the windows that hold a new time, the first also hold the time before it, and the last
     # were counted earlier for the time after it. The visitor is new to those in between.
@@ -113,13 +138,17 @@ def _newly_counted(
 
 def _with_neighbours(values: DataFrame) -> DataFrame:
     """A row per new ``value``, with the ``previous`` of all values and the ``next_earlier`` one."""
+    tagged = F.sort_array(
+        F.concat(F.transform("earlier", lambda v: 2 * v), F.transform("new", lambda v: 2 * v + 1))
+    )
+    new_ranks = F.array_compact(F.transform(tagged, lambda tag, i: F.when(tag % 2 == 1, i)))
     rank = F.col("rank")
     return (
         values.withColumn("all", F.sort_array(F.concat("earlier", "new")))
-        .select("*", F.posexplode("new").alias("rank_in_new", "value"))
-        .withColumn("rank", F.array_position("all", F.col("value")).cast("int") - 1)
+        .select("*", F.posexplode(new_ranks).alias("rank_in_new", "rank"))
         .withColumns(
             {
+                "value": F.get("all", rank),
                 "previous": F.get("all", rank - 1),
                 "next_earlier": F.get("earlier", rank - F.col("rank_in_new")),
             }

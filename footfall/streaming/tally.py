@@ -7,10 +7,10 @@ from functools import lru_cache
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.sketches import merged, sketch_of_visitors, union
+from footfall.functions.sketches import estimate, merged, sketch_of_visitors, union
 from footfall.functions.utc import instant
 from footfall.operators.frames import union_all
-from footfall.operators.summaries import combine_counts
+from footfall.operators.summaries import combine_counts, lane
 from footfall.operators.windows import RANGE_KEY, all_windows, for_each_scope, for_each_window
 from footfall.scopes import Scope
 from footfall.sinks.tables import SnapshotTable
@@ -81,7 +81,9 @@ class Totals:
         is_exact = F.col("scope_name").isin([scope.name for scope in scopes if scope.exact])
         window = ["window_end", "scope_name"]
         sums = with_zeros.where(is_exact).groupBy(window).agg(F.sum("unq_count").alias("unq_count"))
-        estimates = combine_counts(with_zeros.where(~is_exact), window)
+        # An empty window gets an empty sketch, so that its entry is known as an estimate.
+        sketches = with_zeros.where(~is_exact).groupBy(window).agg(merged("sketch").alias("sketch"))
+        estimates = sketches.withColumn("unq_count", estimate("sketch"))
         return union_all([sums, estimates]).withColumn("is_late", is_late)
 
 
@@ -90,10 +92,17 @@ class Tally:
 
     It holds no visitors, and drops a range once the clock has left it behind, so its size does not
     depend on the traffic. A replayed batch starts from the same version as its first attempt.
+
+    All of a batch's visits may fall into the same range. So that no task has to merge a sketch from
+    every other, they are first merged ``in_lanes``, at the price of a second shuffle.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = SnapshotTable(spark, path, TALLY_SCHEMA)
+    # Only the analyzer reads a tally, and never a version before the last but one.
+    RETENTION_S = 1
+
+    def __init__(self, spark: SparkSession, path: str, in_lanes: bool = True) -> None:
+        self._table = SnapshotTable(spark, path, TALLY_SCHEMA, retention_s=self.RETENTION_S)
+        self._in_lanes = in_lanes
         self._aggregates = _aggregates()
         self._after = lru_cache(maxsize=3)(self._read)
 
@@ -102,9 +111,16 @@ class Tally:
         if self._table.has(batch_id):
             consume(changes)
             return
-        ranges, closed = self._after(batch_id - 1)
+        self._table.publish(self.added_to(changes, batch_id - 1))
+
+    def added_to(self, changes: DataFrame, batch_id: int) -> DataFrame:
+        """The ranges that result from adding changes to the tally after a batch."""
+        ranges, closed = self._after(batch_id)
         rows = union_all([changes, _carried(ranges, closed) if closed else ranges])
-        self._table.publish(rows.groupBy(*RANGE_KEY).agg(*self._aggregates))
+        if self._in_lanes:
+            lanes = rows.select("*", lane()).groupBy(*RANGE_KEY, "lane").agg(*self._aggregates)
+            rows = lanes.withColumn("visitor_hash", F.lit(None).cast("long"))
+        return rows.groupBy(*RANGE_KEY).agg(*self._aggregates)
 
     def totals(self, batch_id: int) -> Totals | None:
         """The state of things after a batch; ``None`` until the clock has started."""

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from footfall import sql
 from footfall.session import new_work_dir
 from footfall.sinks.counts import CountsTable
-from footfall.sinks.jdbc import Database, JdbcCountsTable, in_process_database
+from footfall.sinks.jdbc import Database, JdbcCountsTable, PlainCountsTable, in_process_database
 from footfall.sources.tables import COUNT_UPDATES, VISITS_COUNT
 from footfall.streaming.runner import UNTIL_CAUGHT_UP, RunningJob, StreamOptions, start_batches
 from footfall.streaming.services import seeded_counts_table
@@ -65,3 +65,14 @@ DELIVERY_REPORT_SQL = """WITH newest AS (
 SELECT scope_name, count(id) AS rows_affected,
     max(newest_count) FILTER (id IS NOT NULL) AS stored_count
 FROM newest LEFT JOIN visits_count USING (scope_name) GROUP BY ALL"""
+
+
+def update_plain_table(updates: DataFrame, table: PlainCountsTable, folder: str) -> DataFrame:
+    """Stream updates into a deployed table; give its rows, with how many updates failed on each."""
+    rows = start_applying_updates(updates, table, folder).result()
+    failed = F.count_distinct("update_id").alias("failed_updates")
+    return (
+        rows.join(table.failed_updates().groupBy("scope_name").agg(failed), "scope_name", "left")
+        .select("id", "scope_name", F.expr("int(unq_count)"), "last_update_date", "failed_updates")
+        .fillna({"failed_updates": 0})
+    )

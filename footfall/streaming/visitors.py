@@ -5,15 +5,25 @@ from pyspark.sql import functions as F
 
 from footfall import sql
 from footfall.functions.clients import visitor_id
-from footfall.functions.utc import midnight, period_number, utc_date
+from footfall.functions.utc import midnight, period_number, period_start, utc_date
 from footfall.operators.frames import union_all
-from footfall.operators.sessions import SESSION_GAP_S, join_slices, merge_slices, slice_visits
+from footfall.operators.sessions import SESSION_GAP_S, join_slices, merge_slices
 from footfall.operators.visits import message_visits
-from footfall.scopes import DAY, MINUTE
+from footfall.scopes import DAY, HOUR, MINUTE
 from footfall.session import new_work_dir
+from footfall.sinks.daily import with_day
 from footfall.sources.tables import ACCESS_RECORDS, VISIT_MESSAGES
-from footfall.streaming.runner import UNTIL_CAUGHT_UP, RunningJob, StreamOptions, start_appending
-from footfall.streaming.state import expiring, first_sightings, new_and_earlier
+from footfall.streaming.runner import (
+    UNTIL_CAUGHT_UP,
+    RunningJob,
+    StreamOptions,
+    start_appending,
+    summing,
+)
+from footfall.streaming.state import expiring, new_and_earlier
+
+# A state row remembers the messages among so many consecutive offsets of a partition.
+OFFSETS_PER_BLOCK = 4096
 
 
 def start_new_visitors(
@@ -41,13 +51,13 @@ def start_new_visitors(
         "visitor_id", "first_seen", F.col("known_since").isNotNull().alias("is_known")
     )
 
-    def newcomers(appended: DataFrame) -> DataFrame:
-        latest = appended.groupBy("visitor_id").agg(
+    def latest(appended: DataFrame, *keys: str) -> DataFrame:
+        return appended.groupBy(*keys, "visitor_id").agg(
             F.min("first_seen").alias("first_seen"), F.bool_or("is_known").alias("is_known")
         )
-        return latest.where(~F.col("is_known")).drop("is_known")
 
-    return start_appending(changes, folder, options).presenting(newcomers)
+    job = start_appending(changes, folder, options, merge=lambda rows: latest(rows, "day"))
+    return job.presenting(lambda rows: latest(rows).where(~F.col("is_known")).drop("is_known"))
 
 
 def stream_new_visitors(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -73,18 +83,41 @@ def start_sessions(
 
     The job drops redelivered messages and appends what each micro-batch adds to each visitor's
     slices. Slices are joined when the result is read, so a late visit that bridges two sessions
-    merges them without any stored row having to be taken back. Messages without an offset count as
-    redelivered if they have the same visitor and time.
+    merges them without any stored row having to be taken back. The state holds offsets only. A
+    message without an offset, as from a folder topic, is never taken for redelivered.
     """
-    position = ["msg_offset", "msg_partition"]
-    deliveries = expiring(message_visits(messages, *position), F.col("ts"), 0, options.lateness_s)
-    visits = first_sightings(deliveries, [*position, "ts", "visitor_id"])
+    position = ["msg_partition", "msg_offset"]
+    offset, hour = F.col("msg_offset"), period_start("ts", HOUR)
+    deliveries = message_visits(messages, *position)
+    numbered = deliveries.where(offset.isNotNull())
+    blocks = expiring(numbered, hour, HOUR, options.lateness_s).withColumn(
+        "block_start", offset - F.pmod(offset, OFFSETS_PER_BLOCK)
+    )
+    in_block = offset - F.col("block_start")
+    seen = new_and_earlier(blocks, ["block_start", "msg_partition"], in_block, OFFSETS_PER_BLOCK)
+    new_offsets = F.explode(F.transform("new", lambda new: F.col("block_start") + new))
+    unseen = seen.select("msg_partition", new_offsets.alias("msg_offset"), F.lit(1).alias("hits"))
+
+    def first_deliveries(rows: DataFrame) -> DataFrame:
+        visit = F.when(F.col("hits").isNull(), F.struct("ts", "visitor_id"))
+        hits = F.sum(F.when(offset.isNull(), 1).otherwise(F.col("hits")))
+        visits = (
+            rows.groupBy(*position, F.when(offset.isNull(), visit).alias("unnumbered"))
+            .agg(F.max(visit).alias("visit"), hits.alias("hits"))
+            .where(F.col("hits") > 0)
+            .selectExpr("visit.visitor_id", "visit.ts first_ts", "visit.ts last_ts", "hits")
+        )
+        slices = merge_slices(visits.withColumn("slice", period_number("first_ts", gap_s)))
+        return with_day(slices, "first_ts")
 
     def as_sessions(parts: DataFrame) -> DataFrame:
         joined = join_slices(merge_slices(parts), gap_s)
         return joined.drop("session_no").withColumnRenamed("hits", "visits")
 
-    job = start_appending(visits, folder, options, lambda rows: slice_visits(rows, gap_s))
+    def merge(parts: DataFrame) -> DataFrame:
+        return with_day(merge_slices(parts), "first_ts")
+
+    job = start_appending(union_all([deliveries, unseen]), folder, options, first_deliveries, merge)
     return job.presenting(as_sessions)
 
 
@@ -120,7 +153,7 @@ def start_visitors_today(
     dated = visits.withColumn("log_date", utc_date("ts"))
     dated = expiring(dated, day_end, DAY, options.lateness_s)
     period_of_day = F.pmod(period_number("ts", period_s), DAY // period_s)
-    periods = new_and_earlier(dated, ["visitor_id", "log_date"], period_of_day)
+    periods = new_and_earlier(dated, ["visitor_id", "log_date"], period_of_day, DAY // period_s)
     was_first = F.array_min("earlier")
     is_first = F.least(was_first, F.array_min("new"))
     period = F.col("period")
@@ -130,19 +163,17 @@ def start_visitors_today(
         .where(period.isNotNull())
         .select("log_date", "period", step.alias("step"))
     )
-
-    def add_steps(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("log_date", "period").agg(F.sum("step").alias("step"))
+    add_steps, day_start = summing("step"), midnight("log_date")
 
     def running_sum(appended: DataFrame) -> DataFrame:
         so_far = F.sum("step").over(Window.partitionBy("log_date").orderBy("period"))
-        day_start = F.unix_seconds(midnight("log_date"))
-        period_end = F.timestamp_seconds(day_start + (period + 1) * period_s)
+        period_end = F.timestamp_seconds(F.unix_seconds(day_start) + (period + 1) * period_s)
         return add_steps(appended).select(
             period_end.alias("period_end"), "log_date", so_far.alias("visitors_so_far")
         )
 
-    return start_appending(steps, folder, options, add_steps).presenting(running_sum)
+    job = start_appending(with_day(steps, day_start), folder, options, add_steps, add_steps)
+    return job.presenting(running_sum, day_start)
 
 
 def stream_visitors_today(

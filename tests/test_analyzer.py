@@ -6,9 +6,9 @@ import pyarrow.compute as pc
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from footfall.scopes import ESTIMATED_SCOPES, EXACT_SCOPES, LAST_5_SECONDS, Scope
+from footfall.scopes import ESTIMATED_SCOPES, EXACT_SCOPES, LAST_5_SECONDS, SCOPES, Scope
 from footfall.sinks.counts import ParquetCountsTable, zero_counts
-from footfall.sinks.history import CountHistory
+from footfall.sinks.history import CountHistory, UpsertedHistory
 from footfall.sinks.jdbc import JdbcCountsTable, in_process_database
 from footfall.sources.tables import ACCESS_LOG_LINES, VISIT_MESSAGES
 from footfall.sources.topics import FolderTopic
@@ -16,6 +16,7 @@ from footfall.streaming import services
 from footfall.streaming.analyzer import Clock, start_analyzer, subscribe_to_visits
 from footfall.streaming.producer import start_producer
 from footfall.streaming.runner import UNTIL_CAUGHT_UP, StreamOptions
+from footfall.streaming.tally import Tally, as_tally_rows
 from tests.awkward import awkward_tables
 from tests.support import (
     NOON,
@@ -163,6 +164,52 @@ def test_a_batch_that_fails_after_writing_is_replayed_without_counting_twice(
     assert entries == [(at(end), count) for end, count in enumerate(counts, start=101)]
 
 
+def test_an_upserted_history_stores_each_window_once(spark, site, awkward_dir, monkeypatch):
+    by_offset = sorted(awkward_tables()["visit_messages"], key=lambda message: message[0])
+    settings = {"keep_history": True, "history_type": UpsertedHistory}
+    append = UpsertedHistory.append
+
+    def write_then_fail(*arguments):
+        append(*arguments)
+        raise OSError("made to fail")
+
+    add_file(site.topic.path, by_offset[: len(by_offset) // 2], VISIT_MESSAGES.schema)
+    site.start(**settings).wait()
+    add_file(site.topic.path, by_offset[len(by_offset) // 2 :], VISIT_MESSAGES.schema)
+    failure = pytest.raises(StreamingQueryException, match="made to fail")
+    with monkeypatch.context() as patch, failure:
+        patch.setattr(UpsertedHistory, "append", write_then_fail)
+        site.start(**settings).wait()
+    site.start(**settings).wait()
+
+    files = UpsertedHistory(spark, f"{site.job_dir}/history").read().inputFiles()
+    stored = spark.read.parquet(*files).drop("sketch")
+    assert_same(stored, run_sql(services.TRUE_HISTORY_SQL, awkward_dir))
+
+
+def test_sketches_of_a_backlog_are_merged_in_two_levels(spark, tmp_path, capsys):
+    columns = "1L first", "2L last", "'day' scope_name", "1 slide_s", "id visitor_hash", "now() ts"
+    changes = as_tally_rows(spark.range(9).selectExpr(*columns))
+    Tally(spark, tmp_path).added_to(changes, -1).explain()
+    outer, inner = [line for line in capsys.readouterr().out.splitlines() if "Exchange" in line]
+    assert "lane" in inner and "lane" not in outer
+
+
+def test_all_six_scopes_follow_the_real_time_and_the_analyzer_may_start_first(site):
+    job = site.start(StreamOptions(interval_s=1))
+    try:
+        job.catch_up()
+        now = int(time.time())
+        visits = [(now - age, f"visitor {age}") for age in (1, 20, 150, 1000, 3000, 8000, 99_000)]
+        site.send(*visits)
+        job.catch_up()
+    finally:
+        job.stop()
+    for scope, (_, _, count, end, _) in zip(SCOPES, sorted(rows_of(job.read())), strict=True):
+        assert scope.last_end(now) <= end.timestamp() <= time.time()
+        assert count == sum(0 < end.timestamp() - second <= scope.length_s for second, _ in visits)
+
+
 @pytest.mark.parametrize("scopes", [EXACT_SCOPES, ESTIMATED_SCOPES], ids=["exact", "estimated"])
 def test_some_scopes_alone_into_a_database(spark, site, scopes):
     site.table = JdbcCountsTable(spark, in_process_database(spark))

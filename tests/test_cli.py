@@ -1,11 +1,27 @@
+import time
+
 import pytest
 
 from footfall.catalog import QUERIES, STREAMS
 from footfall.cli import main
+from footfall.scopes import DAY, HOUR
+from footfall.sinks.counts import zero_counts
 from footfall.sinks.history import CountHistory
-from footfall.sinks.jdbc import in_process_database
-from footfall.sources.tables import ACCESS_LOG_LINES, ACCESS_RECORDS
-from tests.support import NOON, assert_same, line_row, record_row, rows_of, write_tables
+from footfall.sinks.jdbc import PlainCountsTable, in_process_database
+from footfall.sources.tables import ACCESS_LOG_LINES, ACCESS_RECORDS, VISIT_MESSAGES
+from footfall.sources.topics import lines_as_messages
+from tests.support import (
+    NOON,
+    add_file,
+    assert_same,
+    at,
+    frame,
+    line_row,
+    message_row,
+    record_row,
+    rows_of,
+    write_tables,
+)
 
 LINES = [line_row(1, NOON - 70, user="a"), line_row(2, NOON - 1, user="b"), line_row(3, NOON)]
 
@@ -74,8 +90,41 @@ def test_a_query_never_overwrites_its_output(spark, tmp_path, run, caplog):
 def test_a_stream_publishes_what_its_query_gives_on_the_same_folder(spark, tmp_path, run, name):
     folders = "--data-dir {tmp}/data --job-dir {tmp}/job --publish {tmp}/result"
     assert run(f"stream {name} {folders}") == 0
-    published = spark.read.parquet(f"{tmp_path}/result/version=0")
-    assert_same(published, QUERIES[name](spark, f"{tmp_path}/data", folder=f"{tmp_path}/job"))
+    expected = QUERIES[name](spark, f"{tmp_path}/data", folder=f"{tmp_path}/job")
+    published = spark.read.schema(expected.schema).parquet(f"{tmp_path}/result/version=0")
+    assert_same(published.drop("day"), expected)
+
+
+def test_lines_from_a_topic_by_logged_time_into_a_deployed_table(spark, tmp_path, run):
+    delayed = [(*line[:2], at(NOON + 900), line[3]) for line in LINES]
+    messages = lines_as_messages(frame(spark, delayed, ACCESS_LOG_LINES.schema))
+    messages.write.parquet(f"{tmp_path}/raw")
+    database = in_process_database(spark)
+    PlainCountsTable(spark, database, tmp_path / "unused").create(zero_counts(spark))
+    table = f" --jdbc-url {database.url} --plain-table"
+    source = "--line-topic-dir {tmp}/raw --timed-by logged --topic-dir {tmp}/topic"
+    assert run("monitor --job-dir {tmp}/job " + source + table) == 0
+    assert run("show --output {tmp}/out" + table) == 0
+    assert written_counts(spark, tmp_path) == [1, 1, 2, 2, 2, 2]
+
+
+def test_a_message_from_next_year_does_not_blank_a_live_table(tmp_path, run, monkeypatch):
+    def send_while_running(job):
+        try:
+            now = time.time()
+            for visits in ([(now + 365 * DAY, "fast clock")], [(now - 2 * HOUR, "later")]):
+                messages = [message_row(0, *visit) for visit in visits]
+                add_file(tmp_path / "topic", messages, VISIT_MESSAGES.schema)
+                job.catch_up()
+        finally:
+            job.stop()
+        rows = {name: (count, end) for _, name, count, end, _ in rows_of(job.read())}
+        assert rows["last 1 day"][0] == 1
+        assert at(now - 1) <= rows["last 5 seconds"][1] <= at(time.time())
+
+    monkeypatch.setattr("footfall.cli._run", send_while_running)
+    folders = "--topic-dir {tmp}/topic --table-dir {tmp}/table --job-dir {tmp}/job"
+    assert run("analyze --interval 1 " + folders) == 0
 
 
 def test_the_help_explains_every_query(run, capsys):

@@ -4,10 +4,17 @@ from datetime import datetime, timedelta, timezone
 
 import pytest
 
+from footfall.settings import MAX_RESULT_ROWS
 from footfall.sinks.counts import ParquetCountsTable, zero_counts
-from footfall.sinks.jdbc import Database, DatabaseError, JdbcCountsTable, in_process_database
+from footfall.sinks.jdbc import (
+    Database,
+    DatabaseError,
+    JdbcCountsTable,
+    PlainCountsTable,
+    in_process_database,
+)
 from footfall.sources.tables import COUNT_UPDATES, VISITS_COUNT
-from tests.support import at, frame, rows_of, seed_rows
+from tests.support import at, configured, frame, rows_of, seed_rows
 
 
 @pytest.fixture(params=["parquet", "database"])
@@ -75,7 +82,8 @@ def test_the_database_reports_and_stamps_the_rows_that_it_updated(spark):
     table.create(frame(spark, [(n, "twice", 0, at(0)) for n in (1, 2)], VISITS_COUNT.schema))
     for _ in range(2):
         assert rows_of(table.deliver(updates(spark, (2, "twice", 60, 4, 61)))) == [("twice", 2)]
-    assert rows_of(table.deliver(updates(spark, (1, "twice", 55, 9, 56)))) == [("twice", 0)]
+    assert rows_of(table.deliver(updates(spark, (1, "twice", 55, 9, 56)))) == [("twice", 2)]
+    assert counts(table) == [4, 4]
     for *_, stamp in rows_of(table.read()):
         assert abs(datetime.now(timezone.utc) - stamp) < timedelta(minutes=5)
 
@@ -91,6 +99,28 @@ def test_a_refused_update_is_reported_and_undoes_the_whole_delivery(spark):
     assert counts(table) == [0] * 6
 
 
+def test_a_deployed_table_keeps_the_newest_count_that_fits_across_restarts(spark, tmp_path):
+    database = in_process_database(spark)
+    PlainCountsTable(spark, database, tmp_path).create(zero_counts(spark))
+    too_large = (3, "last 1 day", 90, 2**31, 91)
+    batches = [
+        [(2, "last 1 day", 60, 2**31 - 1, 61), too_large, (4, "last 1 day ", 99, 2**31, 99)],
+        [(1, "last 1 day", 30, 5, 31), too_large, (5, "last 1 hour", 30, 7, 31)],
+    ]
+    for batch in batches:
+        table = PlainCountsTable(spark, database, tmp_path)
+        table.apply(updates(spark, *batch))
+    assert counts(table) == [0, 0, 0, 0, 7, 2**31 - 1]
+    assert rows_of(table.failed_updates()) == rows_of(updates(spark, too_large))
+    with pytest.raises(DatabaseError, match="SCOPE_NAME"):
+        JdbcCountsTable(spark, database).create(zero_counts(spark))
+
+
+def test_the_size_of_a_result_table_is_bounded_by_a_setting(spark):
+    with configured(spark, MAX_RESULT_ROWS, 5), pytest.raises(ValueError, match="maxResultRows"):
+        JdbcCountsTable(spark, in_process_database(spark)).create(zero_counts(spark))
+
+
 def test_bad_connection_settings_are_reported(spark):
     with pytest.raises(DatabaseError, match="no JDBC library"):
         JdbcCountsTable(spark, Database("jdbc:unknown:counts")).read()

@@ -1,10 +1,13 @@
 import gzip
 
+import pytest
+from pyspark.sql import functions as F
+
 from footfall.operators.visits import as_messages, message_visits
-from footfall.sources.log_files import read_log_files, stream_log_files
+from footfall.sources.log_files import read_log_files, stream_log_files, write_log_files
 from footfall.sources.topics import KafkaTopic, from_kafka, to_kafka
 from footfall.streaming.runner import UNTIL_CAUGHT_UP, start_appending
-from tests.support import at, rows_of, visit_frame
+from tests.support import at, frame, rows_of, visit_frame
 
 # Made-up lines that a careless reader would trim, unquote, split or drop.
 LINES = ["", " ", 'a "b" \\ c\td', "é🌿 x", "lone\rreturn", "x" * 100_000, "twice", "twice"]
@@ -26,6 +29,15 @@ def test_log_files_are_read_line_for_line(spark, tmp_path):
     assert sorted(rows_of(read_log_files(spark, str(tmp_path)).drop("received_at"))) == expected
 
 
+@pytest.mark.parametrize("compression", ["none", "gzip"])
+def test_written_log_files_give_back_every_line(spark, tmp_path, compression):
+    texts = ["\ufefffirst", "\ufeff", *LINES]
+    rows = [(server, text) for server in ("", "web:1/%") for text in texts]
+    lines = frame(spark, [*rows, ("", None)], "server_name STRING, log_line STRING")
+    write_log_files(lines, str(tmp_path), compression)
+    assert sorted(rows_of(read_log_files(spark, str(tmp_path)).drop("received_at"))) == sorted(rows)
+
+
 def test_log_files_are_streamed_once_each(spark, tmp_path):
     def catch_up():
         lines = stream_log_files(spark, str(tmp_path / "logs"), files_per_batch=5)
@@ -41,12 +53,18 @@ def test_log_files_are_streamed_once_each(spark, tmp_path):
 def test_visits_survive_the_trip_through_kafkas_columns(spark):
     visitors = ["", " a ", "é🌿"]
     sent = to_kafka(as_messages(visit_frame(spark, [(1, v) for v in visitors]), "clicks"))
-    assert sent.dtypes == [("topic", "string"), ("key", "binary"), ("value", "binary")]
-    received = sent.selectExpr(
+    assert dict(sent.dtypes) == {
+        "topic": "string",
+        "key": "binary",
+        "value": "binary",
+        "headers": "array<struct<key:string,value:binary>>",
+    }
+    from_elsewhere = sent.withColumn("headers", F.lit(None))
+    received = sent.union(from_elsewhere).selectExpr(
         "*", "0L offset", "0 partition", "timestamp_seconds(2) timestamp", "0 timestampType"
     )
     visits = message_visits(from_kafka(received), topic="clicks")
-    assert rows_of(visits) == [(at(2), visitor) for visitor in visitors]
+    assert rows_of(visits) == [(at(second), visitor) for second in (1, 2) for visitor in visitors]
 
 
 def test_kafka_options():
@@ -54,6 +72,7 @@ def test_kafka_options():
     common = {"kafka.bootstrap.servers": "broker.example:9092", "kafka.security.protocol": "SSL"}
     assert topic.sink_options().items() >= common.items()
     assert topic.source_options().items() >= {**common, "subscribe": "clicks"}.items()
+    assert topic.source_options()["includeHeaders"] == "true"
     assert topic.source_options()["startingOffsets"] == "earliest"
     assert topic.source_options(since_ms=5)["startingTimestamp"] == "5"
     assert "startingOffsets" not in topic.source_options(since_ms=5)

@@ -1,14 +1,24 @@
 """Atomic tables, scratch tables and the shared folder."""
 
+from datetime import date
 from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from footfall.scratch import scratch_tables
-from footfall.session import new_work_dir, shared_dir
+from footfall.files import Location
+from footfall.scratch import materialize, scratch_tables
+from footfall.session import new_work_dir, release_work_dirs, shared_dir
+from footfall.settings import RETENTION_S
+from footfall.sinks.daily import DailyTable, IncrementTable
+from footfall.sinks.retention import Retention
 from footfall.sinks.tables import AppendTable, SnapshotTable
+from footfall.streaming.runner import summing
+from tests.support import configured
+
+MONDAY, TUESDAY = date(2024, 3, 4), date(2024, 3, 5)
+HITS = "day DATE, hits BIGINT"
 
 
 def ids(rows):
@@ -56,15 +66,74 @@ def test_a_snapshot_is_replaced_as_a_whole_or_not_at_all(spark, tmp_path):
     assert ids(opened_before) == [0, 1]
 
 
-def test_a_writer_removes_only_old_versions_of_its_own(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(SnapshotTable, "KEPT_VERSIONS", 2)
-    earlier = SnapshotTable(spark, tmp_path, "id BIGINT")
-    earlier.publish(spark.range(1))
-    later = SnapshotTable(spark, tmp_path, "id BIGINT")
-    for _ in range(4):
-        later.publish(spark.range(2))
-    assert sorted(p.name for p in tmp_path.iterdir()) == [f"version={n}" for n in (0, 1, 3, 4)]
-    assert earlier.version() == later.version() == 4
+def test_replaced_versions_go_after_the_retention_unless_another_run_wrote_them(spark, tmp_path):
+    def versions_after_publishing(retention_s):
+        SnapshotTable(spark, tmp_path, "id BIGINT", retention_s=retention_s).publish(spark.range(2))
+        return sorted(int(folder.name.removeprefix("version=")) for folder in tmp_path.iterdir())
+
+    spark.range(1).write.parquet(f"{tmp_path}/version=0")
+    assert versions_after_publishing(600) == [0, 1]
+    assert versions_after_publishing(600) == [0, 1, 2]
+    assert versions_after_publishing(0) == [0, 3]
+
+
+def one_hit(spark, day):
+    return spark.range(1, numPartitions=1).select(F.lit(day).alias("day"), F.expr("1L AS hits"))
+
+
+def hits_by_day(rows):
+    return dict(rows.groupBy("day").sum("hits").collect())
+
+
+def test_increments_are_compacted_and_read_by_day(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(IncrementTable, "FAN_IN", 3)
+    with configured(spark, RETENTION_S, 0):
+        table = IncrementTable(spark, tmp_path, HITS, summing("hits"))
+    folders = []
+    for batch in range(10):
+        table.append(one_hit(spark, TUESDAY if batch % 2 else MONDAY), batch)
+        folders.append(len(list(tmp_path.iterdir())))
+    table.append(one_hit(spark, MONDAY), 4)
+    assert folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert (table.read().count(), hits_by_day(table.read())) == (3, {MONDAY: 5, TUESDAY: 5})
+    assert table.last_batches() == {MONDAY: 8, TUESDAY: 9}
+    (monday_file,) = table.read([MONDAY]).inputFiles()
+    assert f"day={MONDAY}" in monday_file
+
+
+@pytest.mark.parametrize("step", [(Location, "size"), (Retention, "replaced")])
+def test_a_crash_during_compaction_loses_and_doubles_nothing(spark, tmp_path, monkeypatch, step):
+    monkeypatch.setattr(IncrementTable, "FAN_IN", 2)
+    table = IncrementTable(spark, tmp_path, HITS, summing("hits"))
+    table.append(one_hit(spark, MONDAY), 0)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made to fail"):
+        patch.setattr(*step, Mock(side_effect=OSError("made to fail")))
+        table.append(one_hit(spark, MONDAY), 1)
+    restarted = IncrementTable(spark, tmp_path, HITS, summing("hits"))
+    for batch in (1, 2, 3):
+        restarted.append(one_hit(spark, MONDAY), batch)
+        assert hits_by_day(restarted.read()) == {MONDAY: batch + 1}
+    assert restarted.read().count() == 1
+
+
+def test_a_daily_table_rewrites_only_the_days_that_change(spark, tmp_path):
+    with configured(spark, RETENTION_S, 0):
+        table = DailyTable(spark, tmp_path, HITS)
+    table.replace(one_hit(spark, MONDAY).union(one_hit(spark, TUESDAY)), {MONDAY: 0, TUESDAY: 0})
+    monday_files = table.read([MONDAY]).inputFiles()
+    table.replace(one_hit(spark, TUESDAY).union(one_hit(spark, TUESDAY)), {TUESDAY: 1})
+    assert hits_by_day(table.read()) == {MONDAY: 1, TUESDAY: 2}
+    table.replace(table.no_rows(), {TUESDAY: 2})
+    assert table.read().inputFiles() == monday_files
+    assert sorted(folder.name for folder in tmp_path.iterdir()) == ["version=0", "version=2"]
+
+
+def test_work_folders_are_removed_on_request(spark):
+    file = Path(materialize(spark.range(3)).inputFiles()[0].removeprefix("file://"))
+    foreign = file.parents[1] / "table-of-another-run"
+    foreign.mkdir()
+    release_work_dirs(spark)
+    assert foreign.exists() and not file.parent.exists()
 
 
 def test_scratch_tables_lie_in_the_shared_folder_until_the_block_ends(spark):

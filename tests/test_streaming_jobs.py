@@ -8,8 +8,9 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from footfall.operators.visits import message_visits
-from footfall.scopes import LAST_1_HOUR, LAST_30_MINUTES
-from footfall.sinks.tables import AppendTable
+from footfall.scopes import DAY, LAST_1_HOUR, LAST_30_MINUTES, Scope
+from footfall.settings import BYTES_PER_BATCH
+from footfall.sinks.daily import DailyTable, IncrementTable
 from footfall.sources.tables import ACCESS_LOG_LINES, ACCESS_RECORDS, COUNT_UPDATES, VISIT_MESSAGES
 from footfall.sources.topics import FolderTopic
 from footfall.streaming import collectors, producer, scope_counts, traffic, updates, visitors
@@ -20,6 +21,7 @@ from tests.support import (
     NOON,
     assert_same,
     at,
+    configured,
     line_row,
     message_row,
     record_row,
@@ -104,7 +106,8 @@ def third(tables, number):
 
 
 @pytest.mark.parametrize("job", JOBS)
-def test_shuffled_input_over_three_runs_gives_the_result_of_one(spark, tmp_path, job):
+def test_shuffled_input_over_three_runs_gives_the_result_of_one(spark, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(IncrementTable, "FAN_IN", 2)
     feeds, tables = Feeds(spark, tmp_path), awkward_tables()
     for number in range(3):
         feeds.add(**third(tables, number))
@@ -112,11 +115,11 @@ def test_shuffled_input_over_three_runs_gives_the_result_of_one(spark, tmp_path,
     assert_result_of_all_input(result, job, feeds)
 
 
-@pytest.mark.parametrize("job", ["exact scope", "sessions", "today", "newcomers"])
+@pytest.mark.parametrize("job", ["exact scope", "sessions", "today", "newcomers", "replays"])
 def test_a_batch_that_fails_after_writing_is_replayed_safely(spark, tmp_path, monkeypatch, job):
     tables = awkward_tables()
     feeds = Feeds(spark, tmp_path, **third(tables, 0))
-    append = AppendTable.append
+    append = IncrementTable.append
 
     def write_then_fail(*arguments):
         append(*arguments)
@@ -124,7 +127,7 @@ def test_a_batch_that_fails_after_writing_is_replayed_safely(spark, tmp_path, mo
 
     failure = pytest.raises(StreamingQueryException, match="made to fail")
     with monkeypatch.context() as patch, failure:
-        patch.setattr(AppendTable, "append", write_then_fail)
+        patch.setattr(IncrementTable, "append", write_then_fail)
         feeds.start(job).wait()
     feeds.add(visit_messages=tables["visit_messages"])
     assert_result_of_all_input(feeds.start(job).result(), job, feeds)
@@ -142,12 +145,75 @@ def test_a_lateness_frees_old_state_and_loses_nothing_within_it(spark, tmp_path,
         result = feeds.start(job, StreamOptions(lateness_s=600)).result()
     assert_result_of_all_input(result, job, feeds)
     operators = list(Path(feeds.job_dir).glob("**/checkpoint/state/*"))
-    assert operators
+    assert bool(operators) == (job != "floods")
     for operator in operators:
         state = spark.read.load(str(operator.parents[1]), "statestore", operatorId=operator.name)
         assert 0 < state.count() <= 6
 
 
+def state_of(feeds):
+    return feeds.spark.read.load(f"{feeds.job_dir}/checkpoint", "statestore").collect()
+
+
+@pytest.mark.parametrize("job", ["exact scope", "today"])
+def test_seeing_a_visitor_again_in_the_same_period_leaves_the_state_as_it_is(spark, tmp_path, job):
+    feeds, states = Feeds(spark, tmp_path), []
+    for second in range(2):
+        feeds.add(visit_messages=[message_row(second, NOON + second, "a")])
+        feeds.start(job).wait()
+        states.append(state_of(feeds))
+    assert states[0] == states[1] != []
+
+
+@pytest.mark.parametrize("job, state_rows", [("replays", 50), ("sessions", 1)])
+def test_no_state_holds_log_text(spark, tmp_path, job, state_rows):
+    lines = [line_row(n, NOON + n, agent="Telltale") for n in range(50)]
+    messages = [message_row(n, NOON + n, f"Telltale {n}") for n in range(50)]
+    feeds = Feeds(spark, tmp_path, access_log_lines=lines, visit_messages=messages)
+    assert feeds.start(job).result().count() == 50
+    state = state_of(feeds)
+    assert len(state) == state_rows and "Telltale" not in str(state)
+
+
+def test_equal_messages_without_offsets_are_separate_visits(spark, tmp_path):
+    feeds = Feeds(spark, tmp_path, visit_messages=[message_row(None, NOON, "a")] * 2)
+    assert rows_of(feeds.start("sessions").result()) == [("a", at(NOON), at(NOON), 2)]
+
+
+def test_a_week_can_slide_by_the_second(spark, tmp_path):
+    messages = [message_row(1, NOON, "a"), message_row(2, NOON + DAY, "a")]
+    feeds = Feeds(spark, tmp_path, visit_messages=messages)
+    job = scope_counts.start_window_counts(feeds.visits, Scope("week", 7 * DAY, 1), feeds.job_dir)
+    assert rows_of(job.result().groupBy("unq_count").count()) == [(1, 8 * DAY)]
+
+
+def test_a_backlog_of_several_files_is_read_in_several_batches(spark, tmp_path):
+    with configured(spark, BYTES_PER_BATCH, 1):
+        feeds = Feeds(spark, tmp_path, **third(awkward_tables(), 0))
+    feeds.add(**third(awkward_tables(), 1))
+    job = feeds.start("exact scope")
+    assert_result_of_all_input(job.result(), "exact scope", feeds)
+    assert job.queries[0].lastProgress.batchId == 1
+
+
+@pytest.mark.parametrize("job", ["top pages", "estimated scope", "today", "floods"])
+def test_only_the_days_that_a_batch_touched_are_published_again(spark, tmp_path, job):
+    feeds, midnight = Feeds(spark, tmp_path), NOON + DAY // 2
+    for middle in (midnight, NOON + 9 * DAY):
+        seconds = range(middle - 30, middle + 30)
+        feeds.add(
+            access_log_lines=[line_row(second, second) for second in seconds],
+            visit_messages=[message_row(second, second, str(second % 7)) for second in seconds],
+        )
+        running = feeds.start(job)
+        running.wait(on_change=running.publisher(f"{tmp_path}/published"))
+    schema = running.read().withColumn("day", F.current_date()).schema
+    assert_result_of_all_input(DailyTable(spark, tmp_path / "published", schema).read(), job, feeds)
+    newest = at(NOON + 9 * DAY).date()
+    assert min(f.name for f in (tmp_path / "published/version=1").glob("day=*")) == f"day={newest}"
+    assert all(f"day={newest}" in file for file in running.read([newest]).inputFiles())
+
+
 def test_a_newcomer_is_withdrawn_when_the_archive_catches_up(spark, tmp_path):
     known = "10.0.0.1-Agent/1.0"
     feeds = Feeds(spark, tmp_path, visit_messages=[message_row(1, 5, known), message_row(2, 6, "")])
@@ -162,7 +228,8 @@ def test_lines_from_too_far_off_are_quarantined_with_their_reason(spark, tmp_pat
     lines = [line_row(n, NOON + delay, time=noon, user=str(n)) for n, delay in enumerate(delays)]
     feeds = Feeds(spark, tmp_path, access_log_lines=lines)
     assert {count for _, count in rows_of(feeds.start("logged time").result())} == {2}
-    quarantine = spark.read.parquet(f"{feeds.job_dir}/quarantine/output").drop("ts", "load")
+    stored = spark.read.parquet(f"{feeds.job_dir}/quarantine/output")
+    quarantine = stored.drop("ts", "batches", "day")
     assert sorted(rows_of(quarantine)) == [(*lines[1], "too_late"), (*lines[3], "clock_ahead")]
 
 
@@ -182,18 +249,19 @@ def test_a_waiting_caller_gets_the_result_after_every_batch(spark, tmp_path):
     feeds = Feeds(spark, tmp_path, access_log_lines=[line_row(0, NOON)])
     sizes, stop_requested = [], threading.Event()
 
-    def on_change(result):
-        sizes.append(result.count())
+    def on_change():
+        sizes.append(job.read().count())
         if len(sizes) < 3:
             feeds.add(access_log_lines=[line_row(len(sizes), NOON)])
         else:
             stop_requested.set()
 
-    feeds.start("producer", StreamOptions(interval_s=0.2)).wait(stop_requested, on_change)
+    job = feeds.start("producer", StreamOptions(interval_s=0.2))
+    job.wait(stop_requested, on_change)
     assert sizes == [1, 2, 3]
 
 
-def test_chained_queries_run_side_by_side(spark, tmp_path):
+def test_a_running_job_raises_an_alert_for_a_flood(spark, tmp_path):
     feeds = Feeds(spark, tmp_path)
     job = feeds.start("floods", StreamOptions(interval_s=0.5))
     try:
