@@ -14,6 +14,7 @@ from footfall.llm import bpe
 from footfall.llm.text import or_empty
 from footfall.llm.vocabulary import Vocabulary
 from footfall.operators.frames import union_all
+from footfall.scratch import scratch_tables
 from footfall.sinks.tables import AppendTable, SnapshotTable
 
 GROUPS = ("source", "lang", "tokenizer_version")
@@ -28,6 +29,7 @@ class TokenLedger:
     """The ledger and its totals in a folder on shared storage. It has one writer at a time."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
         self._entries = AppendTable(spark, f"{path}/entries", f"doc_id BIGINT, {TOTALS_SCHEMA}")
         self._totals = SnapshotTable(spark, f"{path}/totals", TOTALS_SCHEMA)
 
@@ -55,25 +57,29 @@ class TokenLedger:
             raise ValueError("upserts need at least one vocabulary to be counted with")
         if not self._entries.has(batch):
             by_version = {vocabulary.version: vocabulary for vocabulary in vocabularies}
-            entries = [self._retractions(upserts, list(by_version), deletes)]
-            if upserts is not None:
-                entries += [_insertions(upserts, each) for each in by_version.values()]
-            self._entries.append(union_all(entries), batch)
+            with scratch_tables(self._spark) as keep:
+                entries = [self._retractions(keep(self._touched(upserts, deletes)), [*by_version])]
+                if upserts is not None:
+                    entries += [_insertions(upserts, each) for each in by_version.values()]
+                self._entries.append(union_all(entries).sortWithinPartitions("doc_id"), batch)
         self._roll_up()
 
-    def _retractions(
-        self, upserts: DataFrame | None, versions: list[str], deletes: DataFrame | None
-    ) -> DataFrame:
+    def _touched(self, upserts: DataFrame | None, deletes: DataFrame | None) -> DataFrame:
+        """Each id of a batch once, and whether it is deleted."""
         nothing = self._entries.no_rows()
-        touched = union_all(
-            [
-                (nothing if ids is None else ids).select("doc_id", F.lit(gone).alias("gone"))
-                for ids, gone in ((upserts, False), (deletes, True))
-            ]
-        )
+        marked = [
+            (nothing if ids is None else ids).select("doc_id", F.lit(gone).alias("gone"))
+            for ids, gone in ((upserts, False), (deletes, True))
+        ]
+        return union_all(marked).groupBy("doc_id").agg(F.max("gone").alias("gone"))
+
+    def _retractions(self, touched: DataFrame, versions: list[str]) -> DataFrame:
+        # With the batch's range of ids as a filter, the scan skips the files that lie outside it.
+        lowest, highest = touched.agg(F.min("doc_id"), F.max("doc_id")).first()
         outdated = (
             self._entries.read()
-            .join(touched.groupBy("doc_id").agg(F.max("gone").alias("gone")), "doc_id")
+            .where(F.col("doc_id").between(lowest, highest))
+            .join(touched, "doc_id")
             .where(F.col("gone") | F.col("tokenizer_version").isin(versions))
         )
         return _net(outdated, "doc_id").withColumns({name: -F.col(name) for name in MEASURES})
