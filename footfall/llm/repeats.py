@@ -34,6 +34,8 @@ RARE_RUNS = 64
 STRETCH_WINDOWS = 16
 # Each time a group is partitioned again, a window has this many times fewer grams.
 REFINEMENT = 16
+# Very long words count as several, so that a bound on units is also one on bytes.
+MAX_UNIT_BYTES = 32
 # Small groups are matched together in batches of about this size, which suits the CPU's caches.
 MATCH_BATCH_BYTES = 128 << 10
 
@@ -173,7 +175,8 @@ class RepeatSearch:
             for start, end, group in self._passage_bounds(source["runs"]):
                 passage = units[start : end + self.window - 1]
                 text = self.units.join(passage)
-                cuts.append((source["key"], start, group, text, len(passage), source["copies"]))
+                length = max(len(passage), len(text) // MAX_UNIT_BYTES)
+                cuts.append((source["key"], start, group, text, length, source["copies"]))
         return dict(zip(("source", "start", "group", "text", "length", "copies"), zip(*cuts)))
 
     def _passage_bounds(self, runs: Sequence[dict]) -> Iterator[tuple[int, int, int]]:

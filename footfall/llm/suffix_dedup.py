@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.difference_cover import shares_prefix, suffix_array
+from footfall.llm.difference_cover import MAX_LENGTH, shares_prefix, suffix_array
 from footfall.llm.repeats import BYTES, RepeatSearch
 from footfall.llm.text import gaps, let, utf8, with_text
 from footfall.scratch import scratch_tables
@@ -39,11 +39,10 @@ def remove_repeats(
 ) -> DataFrame:
     """All rows, with their repeats and any character that a repeat cuts in two removed."""
     whole_characters = F.transform(
-        _kept_pieces(), lambda piece: F.btrim(F.make_valid_utf8(piece), F.lit("�"))
+        _kept_pieces(), lambda piece: F.btrim(F.make_valid_utf8(piece), F.lit("\ufffd"))
     )
-    shortened = F.when(F.size("spans") > 0, F.array_join(whole_characters, ""))
     rows = _with_spans(docs, min_bytes, max_group_bytes)
-    return with_text(rows, shortened.otherwise(F.col("doc.text")))
+    return with_text(rows, F.array_join(whole_characters, ""))
 
 
 def repeated_spans(
@@ -70,6 +69,8 @@ def repeated_spans(
 
 
 def _with_spans(docs: DataFrame, min_bytes: int, max_group_bytes: int) -> DataFrame:
+    if max_group_bytes > MAX_LENGTH // 2:
+        raise ValueError(f"a group has at most {MAX_LENGTH // 2} bytes")
     search = RepeatSearch(BYTES, min_bytes, repeated_spans, max_group_bytes)
     with scratch_tables(docs.sparkSession) as keep:
         return search.annotate(docs, search.candidates(docs, keep), keep)

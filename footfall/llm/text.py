@@ -104,9 +104,12 @@ def whole_row() -> Column:
     return F.struct("*").alias("doc")
 
 
-def with_text(rows: DataFrame, text: Column) -> DataFrame:
-    """Unpack the struct ``doc`` with a new text; ``n_chars``, if it is there, follows the text."""
-    docs = rows.select(F.col("doc").withField("text", text).alias("doc")).select("doc.*")
-    if "n_chars" not in docs.columns:
-        return docs
-    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+def with_text(rows: DataFrame, shortened: Column) -> DataFrame:
+    """Unpack the struct ``doc``. A row with ``spans`` gets a new text and ``n_chars``."""
+    has_spans = F.size("spans") > 0
+    doc = F.col("doc").withField("text", F.col("text"))
+    if "n_chars" in rows.schema["doc"].dataType.names:
+        n_chars = F.when(has_spans, F.length("text")).otherwise(F.col("doc.n_chars"))
+        doc = doc.withField("n_chars", n_chars)
+    text = F.when(has_spans, shortened).otherwise(F.col("doc.text"))
+    return rows.withColumn("text", text).select(doc.alias("doc")).select("doc.*")

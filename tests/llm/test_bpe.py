@@ -43,6 +43,11 @@ def test_characters_are_classed_as_the_tokenizers_library_does(vocabulary, token
     assert vocabulary.encode(text).tolist() == in_one_go(tokenizer, text)
 
 
+def test_every_token_is_merged_as_the_tokenizers_library_does(vocabulary, tokenizer):
+    text = "\n".join(token.decode(errors="ignore") for token in vocabulary.tokens)
+    assert vocabulary.encode(text).tolist() == in_one_go(tokenizer, text)
+
+
 def test_odd_rows_and_long_unsplit_texts_round_trip(spark, vocabulary, tokenizer):
     long_texts = [prose(1, 3000), prose(2, 9000).replace(" ", ""), "a" * 50_001, "\n" * 9_001 + "x"]
     rows = with_odd_rows(long_texts)

@@ -1,5 +1,7 @@
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from footfall.llm import decontamination, queries
 from tests.llm.corpus import ODD_TEXTS, documents, physical_plan, prose, run_sql, write_corpus
 from tests.support import assert_same, frame, rows_of
@@ -63,6 +65,12 @@ def test_spans_or_documents_are_removed(spark):
     assert_same(decontamination.remove_leaks(docs, benchmark), shortened)
 
 
+def test_a_clean_row_keeps_even_a_wrong_length(spark):
+    docs = documents(spark, [(1, "a zebra here"), (2, "clean")]).withColumn("n_chars", F.lit(-1))
+    cleaned = decontamination.remove_leaks(docs, frame(spark, ITEMS, ITEM_SCHEMA))
+    assert sorted(rows_of(cleaned.select("text", "n_chars"))) == [("a here", 6), ("clean", -1)]
+
+
 def test_the_scan_splits_each_text_once_and_runs_no_python(spark, sample_dir):
     docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
     windows = spark.createDataFrame([("1", ["a", "b"])], "item_id STRING, window ARRAY<STRING>")
