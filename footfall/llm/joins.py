@@ -1,5 +1,7 @@
 """A join that stays balanced when a few keys hold much of the data."""
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +30,10 @@ def spread_join(
     if not lanes:
         return rows.join(table, key, how)
 
-    hot = rows.sparkSession.createDataFrame(list(lanes.items()), "hot_key BIGINT, lanes BIGINT")
+    # As a literal, because rows that are made from a list pass through Python on the executors.
+    listed = F.from_json(F.lit(json.dumps(lanes)), "MAP<STRING, INT>").cast("MAP<BIGINT, INT>")
+    one_row = rows.sparkSession.range(1, numPartitions=1)
+    hot = one_row.select(F.explode(listed).alias("hot_key", "lanes"))
     n_lanes = F.coalesce("lanes", F.lit(1))
 
     def with_lane(side: DataFrame, lane: Column) -> DataFrame:
