@@ -142,6 +142,42 @@ NAMES = (
     ("dl-de-by", "datenlizenz", "datenlizenz deutschland namensnennung", "2.0"),
     ("lal", "art", f"free art {_LICENSE}|licence art libre", "1.2 1.3"),
     ("opubl", "publication", f"open publication {_LICENSE}", "1.0"),
+    ("nlod", "nlod norwegian", f"nlod|norwegian {_LICENSE} for open government data", "1.0 2.0"),
+    ("iodl", "italian", f"italian open data {_LICENSE}", "1.0 2.0"),
+    ("dl-de-zero", "datenlizenz", "datenlizenz deutschland zero", "2.0"),
+    ("c-uda", "computational", "computational use of data agreement", "1.0"),
+    ("o-uda", "agreement", "open use of data agreement", "1.0"),
+    ("cern-ohl", "cern", f"cern (?:ohl|open hardware {_LICENSE})", "1.1 1.2"),
+    ("shl", "solderpad", f"solderpad hardware {_LICENSE}", "0.51 2.0 2.1"),
+    ("tapr-ohl", "tapr", f"tapr open hardware {_LICENSE}", "1.0"),
+    ("bitstream-vera", "bitstream", f"bitstream vera (?:fonts? )?{_LICENSE}", ""),
+    ("ipa", "ipa", f"ipa font {_LICENSE}", ""),
+    ("ubuntu-font", "ubuntu", f"ubuntu font {_LICENSE}", "1.0"),
+    ("ftl", "freetype", f"freetype (?:project )?{_LICENSE}", ""),
+    ("ijg", "jpeg", f"independent jpeg group (?:s )?{_LICENSE}", ""),
+    ("imagemagick", "imagemagick", f"imagemagick {_LICENSE}", ""),
+    ("curl", "curl", f"the curl {_LICENSE}", ""),
+    ("icu", "icu", f"icu {_LICENSE}", ""),
+    ("tcl", "tcl", f"tcl (?:tk )?{_LICENSE}", ""),
+    ("sendmail", "sendmail", f"sendmail {_LICENSE}", ""),
+    ("wxwindows", "wxwindows wxwidgets", f"wx(?:windows|widgets) (?:library )?{_LICENSE}", ""),
+    ("erlpl", "erlang", f"erlang public {_LICENSE}", "1.1"),
+    ("efl", "eiffel", f"eiffel forum {_LICENSE}", "1.0 2.0"),
+    ("lpl", "lucent", f"lucent public {_LICENSE}", "1.0 1.02"),
+    ("rpl", "reciprocal", f"reciprocal public {_LICENSE}", "1.1 1.5"),
+    ("rpsl", "realnetworks", f"realnetworks public source {_LICENSE}", "1.0"),
+    ("sissl", "industry", f"sun industry standards source {_LICENSE}", "1.2"),
+    ("sgi-b", "sgi", f"sgi free software {_LICENSE} b", "1.0 1.1 2.0"),
+    ("watcom", "watcom", f"open watcom public {_LICENSE}", "1.0"),
+    ("aladdin", "aladdin", f"aladdin free public {_LICENSE}", ""),
+    ("cal", "autonomy", f"cryptographic autonomy {_LICENSE}", "1.0"),
+    ("parity", "parity", f"parity public {_LICENSE}", "6.0.0 7.0.0"),
+    ("prosperity", "prosperity", f"prosperity public {_LICENSE}", "3.0.0"),
+    ("polyform-shield", "polyform", f"polyform shield(?: {_LICENSE})?", "1.0.0"),
+    ("fsl", "functional", f"functional source {_LICENSE}", "1.1"),
+    ("rsal", "redis", f"redis source available {_LICENSE}", "2.0"),
+    ("confluent-community", "confluent", f"confluent community {_LICENSE}", "1.0"),
+    ("open-game", "game", f"open game {_LICENSE}", "1.0a"),
 )
 
 # label, keywords, pattern: sentences from the licenses themselves, and from their standard headers.
@@ -175,6 +211,31 @@ LEGAL_TEXTS = (
     ("fsfap", "royalty", "are permitted in any medium without royalty provided the copyright"),
     ("fsful", "unlimited", "gives unlimited permission to copy distribute and modify it"),
     ("postgresql", "hereby", "without fee and without a written agreement is hereby granted"),
+    ("bsd", "redistributions", "redistributions of source code must retain the above copyright"),
+    ("bsd-3-clause-clear", "patent", "no express or implied licenses to any party s patent rights"),
+    ("ncsa", "deal", "to deal with the software without restriction"),
+    ("x11", "consortium", "the name of the x consortium shall not be used in advertising"),
+    ("apache-1.1", "apache", "includes software developed by the apache software foundation"),
+    ("openssl", "openssl", "includes software developed by the openssl project"),
+    ("php", "php", "this product includes php software freely available from"),
+    ("ijg", "jpeg", "based in part on the work of the independent jpeg group"),
+    ("lgpl-3.0", "supplemented", "supplemented by the additional permissions listed below"),
+    ("gfdl", "textbook", "make a manual textbook or other functional and useful document free"),
+    ("mpl-2.0", "secondary", "this source code form is incompatible with secondary licenses"),
+    ("cddl", "cddl", "include this cddl header in each file"),
+    ("lppl", "maintenance", "this work has the lppl maintenance status"),
+    ("ofl", "font", "neither the font software nor any of its individual components"),
+    ("psf", "psf", "psf hereby grants licensee a nonexclusive royalty free"),
+    ("unicode", "unicode", "obtaining a copy of the unicode data files and any associated"),
+    ("cecill", "abiding", "under french law and abiding by the rules of distribution"),
+    ("busl", "change", "effective on the change date or the fourth anniversary"),
+    ("elastic-2.0", "hosted", "not provide the software to third parties as a hosted or managed"),
+    ("commons-clause", "sell", "the license does not grant to you the right to sell the software"),
+    ("ogl", "sector", "contains public sector information licensed under the"),
+    ("cc0", "affirmer", "affirmer hereby overtly fully permanently irrevocably and"),
+    ("classpath-exception", "link", "give you permission to link this library with independent"),
+    ("gcc-exception", "gcc", "gcc runtime library exception"),
+    ("llvm-exception", "llvm", "with llvm exceptions?"),
 )
 
 # label, keywords, pattern: statements about rights that name no license.
@@ -187,6 +248,18 @@ NOTICES = (
     ("reserved", "voorbehouden", "alle rechten voorbehouden"),
     ("reserved", "prawa", "wszelkie prawa zastrze(?:ż|z)one"),
     ("reserved", "защищены", "(?:В|в)се права защищены"),
+    ("reserved", "förbehållna", "alla rättigheter förbehållna"),
+    ("reserved", "rettigheder", "alle rettigheder forbeholdes"),
+    ("reserved", "rettigheter", "alle rettigheter (?:forbeholdt|reservert)"),
+    ("reserved", "oikeudet", "kaikki oikeudet pidätetään"),
+    ("reserved", "vyhrazena", "všechna práva vyhrazena"),
+    ("reserved", "fenntartva", "minden jog fenntartva"),
+    ("reserved", "drepturile", "toate drepturile rezervate"),
+    ("reserved", "hakları", "tüm hakları saklıdır"),
+    ("reserved", "dilindungi", "hak cipta dilindungi"),
+    ("proprietary", "nachdruck", "nachdruck (?:auch auszugsweise )?(?:verboten|nur mit)"),
+    ("proprietary", "interdite", "reproduction (?:même partielle )?(?:est )?interdite"),
+    ("proprietary", "prohibida", "prohibida (?:su|la) reproducción"),
     ("proprietary", "proprietary", "proprietary and confidential|confidential and proprietary"),
     ("proprietary", "prohibited", r"unauthori[sz]ed (?:copying|use)(?: \S+){0,9} prohibited"),
     ("proprietary", "reproduced", r"no part of this \S+ may be reproduced"),

@@ -2,6 +2,8 @@ import re
 from collections import Counter
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from footfall.llm import licenses, queries
 from footfall.llm.license_rules import NAMES, RULES, Rule
@@ -64,6 +66,13 @@ def test_every_license_is_known_by_its_tag():
             assert standing(f"// SPDX-License-Identifier: {tag.upper()}") == [tag]
 
 
+@settings(max_examples=300, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.sampled_from([rule for rule in RULES if "\\" not in rule.pattern]), st.data())
+def test_the_keywords_let_every_match_through(rule, data):
+    words = data.draw(st.from_regex(rule.pattern, fullmatch=True)).split()
+    assert set(words) & set(rule.keywords.split())
+
+
 def test_overlaps_are_resolved_by_priority_then_containment_then_order():
     rules = [
         Rule("inner", "b", "b c", 50),
