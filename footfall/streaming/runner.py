@@ -64,9 +64,9 @@ class RunningJob:
 
     A job that writes in the background adds ``flushes``, which wait for such a write to end.
 
-    If each day of the result follows from the same day of the job's ``output``, ``dated_by`` is the
-    time that decides a result row's day. ``read(days)`` then gives just those days, at a cost that
-    does not depend on the others.
+    For a job with an ``output``, ``read(days)`` uses only what is stored for those days, at a cost
+    that does not depend on the others. Sessions and silences are then cut where the days end. If a
+    result's days are independent, ``dated_by`` is the time that decides a row's day.
     """
 
     queries: Sequence[StreamingQuery]
@@ -243,7 +243,7 @@ def start_appending(
             output.append(stored(rows), batch_id)
 
     def read(days: Days = None) -> DataFrame:
-        return output.read(days).drop("day")
+        return output.read(days and {*days, NO_DAY}).drop("day")
 
     return RunningJob([start_batches(stream, append, folder, options)], read, output=output)
 
