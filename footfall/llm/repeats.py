@@ -20,13 +20,13 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.joins import spread_join
 from footfall.llm.minimizers import minimizer_runs
 from footfall.llm.tasks import Columns, map_batches, map_groups
-from footfall.llm.text import SPANS, collect_spans, content_key, utf8, whole_row
+from footfall.llm.text import SPACED_WORDS, SPANS, collect_spans, content_key, utf8, whole_row
 from footfall.scratch import materialize
 
 # Minimizers with at most so many runs are grouped by a stretch of so many windows' length.
@@ -46,15 +46,26 @@ Keep = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class Units:
-    """What a window consists of: how to split a text, join the parts, and number them."""
+    """What a window consists of: how to split a text, and to join, number and count the parts."""
 
     split: Callable[[bytes], Sequence]
     join: Callable[[Sequence], bytes]
     numbers: Callable[[Sequence], np.ndarray]
+    at_least: Callable[[Column, int], Column]
 
 
-BYTES = Units(bytes, bytes, lambda text: np.frombuffer(text, np.uint8))
-WORDS = Units(bytes.split, b" ".join, lambda words: np.fromiter(map(zlib.crc32, words), np.uint32))
+BYTES = Units(
+    split=bytes,
+    join=bytes,
+    numbers=lambda text: np.frombuffer(text, np.uint8),
+    at_least=lambda text, count: F.octet_length(text) >= count,
+)
+WORDS = Units(
+    split=bytes.split,
+    join=b" ".join,
+    numbers=lambda words: np.fromiter(map(zlib.crc32, words), np.uint32),
+    at_least=SPACED_WORDS.at_least,
+)
 
 
 @dataclass(frozen=True)
@@ -90,7 +101,11 @@ class RepeatSearch:
     def annotate(self, docs: DataFrame, candidates: Candidates, keep: Keep) -> DataFrame:
         """Each row as ``doc``, with the ``spans`` of its text that repeated windows cover."""
         found = materialize(self._spans(candidates, keep))
-        rows = docs.select(whole_row(), content_key(utf8("text")).alias("key"))
+        # A short text matches nothing, and its copies were not counted. They get keys that vary.
+        has_window = self.units.at_least(F.col("text"), self.window)
+        no_match = utf8(F.spark_partition_id().cast("string"))
+        key = F.when(has_window, content_key(utf8("text"))).otherwise(no_match)
+        rows = docs.select(whole_row(), key.alias("key"))
         joined = spread_join(rows, found, found.select("key", "copies"), "left")
         return joined.select("doc", F.coalesce("spans", F.array()).alias("spans"))
 

@@ -32,6 +32,12 @@ class Words:
         shortened = F.concat(indent, F.array_join(F.flatten(let(pieces, kept)), ""))
         return F.when(F.size(spans) > 0, shortened).otherwise(text)
 
+    def at_least(self, text: Column, count: int) -> Column:
+        """Whether a text has so many words, without splitting any further."""
+        trimmed = F.btrim(text, F.lit(self.separators))
+        pieces = F.split(trimmed, f"[{self._class}]+", count)
+        return (trimmed != "") & (F.size(pieces) == count)
+
     def remove(self, rows: DataFrame) -> DataFrame:
         """Turn rows of ``doc`` and ``spans`` into documents, less any that lose all their words."""
         text, spans = F.col("doc.text"), F.col("spans")
