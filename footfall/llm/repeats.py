@@ -113,10 +113,11 @@ class RepeatSearch:
         run_columns = "key BINARY, minimizer BIGINT, start INT, end INT, occurrences BIGINT"
         runs = keep(map_batches(texts, self._runs, run_columns))
         shared = keep(self._shared_minimizers(runs))
+        run = F.struct("start", "end", "group", "is_rare")
         wanted = keep(
             spread_join(runs, shared, shared.select("minimizer", "runs"))
             .groupBy("key")
-            .agg(F.sort_array(F.collect_set(F.struct("start", "end", "group"))).alias("runs"))
+            .agg(F.sort_array(F.collect_set(run)).alias("runs"))
         )
         merged = F.first("text").alias("text"), F.sum("copies").alias("copies")
         sources = texts.groupBy("key").agg(*merged).join(wanted, "key")
@@ -137,7 +138,7 @@ class RepeatSearch:
                 F.min(stretch).alias("stretch"),
             )
             .where(F.col("occurrences") > 1)
-            .select("minimizer", "runs", group.alias("group"))
+            .select("minimizer", "runs", group.alias("group"), is_rare.alias("is_rare"))
         )
 
     def _spans(self, candidates: Candidates, keep: Keep) -> DataFrame:
@@ -195,18 +196,22 @@ class RepeatSearch:
         return dict(zip(("source", "start", "group", "text", "length", "copies"), zip(*cuts)))
 
     def _passage_bounds(self, runs: Sequence[dict]) -> Iterator[tuple[int, int, int]]:
-        """Join neighbouring runs of one group, and cut what is longer than a stretch."""
+        """Join neighbouring runs of one group, and cut those that are too long.
+
+        A frequent minimizer spans more windows than a window has grams only where the text is
+        periodic. Cut to that length, the inner parts of all such runs are equal, and merge.
+        """
         joined = []
         for run in runs:
-            if joined and joined[-1][1:] == [run["start"], run["group"]]:
-                joined[-1][1] = run["end"]
+            if joined and (joined[-1]["end"], joined[-1]["group"]) == (run["start"], run["group"]):
+                joined[-1]["end"] = run["end"]
             else:
-                joined.append([run["start"], run["end"], run["group"]])
-        # Single windows at the last depth, so that a group's passages all merge into one.
-        longest = 1 if self.gram == self.window else STRETCH_WINDOWS * self.window
-        for start, end, group in joined:
-            for first in range(start, end, longest):
-                yield first, min(first + longest, end), group
+                joined.append(run)
+        stretch, grams = STRETCH_WINDOWS * self.window, self.window - self.gram + 1
+        for run in joined:
+            longest = stretch if run["is_rare"] else grams
+            for first in range(run["start"], run["end"], longest):
+                yield first, min(first + longest, run["end"]), run["group"]
 
     def _match(self, passages: pa.RecordBatch) -> Columns:
         units = [self.units.split(text) for text in passages["text"].to_pylist()]
