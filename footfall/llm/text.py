@@ -12,18 +12,23 @@ SPANS = "ARRAY<STRUCT<start: INT, end: INT>>"
 
 @dataclass(frozen=True)
 class Words:
-    """A way to split texts into words, given by the characters between them as a regex class."""
+    """A way to split texts into words, given by the ASCII characters that stand between them."""
 
     separators: str
 
+    @property
+    def _class(self) -> str:
+        # The regex engine looks single characters up in a bit set, which is faster than ranges.
+        return "".join(rf"\x{ord(separator):02x}" for separator in self.separators)
+
     def of(self, text: Column) -> Column:
         """The words of a text; a null text has none."""
-        return F.regexp_extract_all(or_empty(text), F.lit(f"[^{self.separators}]+"), 0)
+        return F.array_remove(F.split(or_empty(text), f"[{self._class}]"), "")
 
     def without(self, text: Column, spans: Column) -> Column:
         """The text less the words in ordered, disjoint spans, and the separators after them."""
-        indent = F.regexp_extract(text, f"^[{self.separators}]*", 0)
-        pieces = F.regexp_extract_all(text, F.lit(f"[^{self.separators}]+[{self.separators}]*"), 0)
+        indent = F.regexp_extract(text, f"^[{self._class}]*", 0)
+        pieces = F.regexp_extract_all(text, F.lit(f"[^{self._class}]+[{self._class}]*"), 0)
 
         def kept(pieces: Column) -> Column:
             between = gaps(spans, F.size(pieces))
@@ -45,9 +50,9 @@ class Words:
         return with_text(rows.where(has_rest), self.without(text, spans))
 
 
-SPACED_WORDS = Words(r"\x20\x09-\x0D")
+SPACED_WORDS = Words(string.whitespace)
 # Runs of ASCII letters and digits, and of any characters beyond ASCII.
-ALPHANUMERIC_WORDS = Words(r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F")
+ALPHANUMERIC_WORDS = Words("".join(sign for sign in map(chr, range(128)) if not sign.isalnum()))
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

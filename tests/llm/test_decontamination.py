@@ -75,5 +75,5 @@ def test_the_scan_splits_each_text_once_and_runs_no_python(spark, sample_dir):
     docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
     windows = spark.createDataFrame([("1", ["a", "b"])], "item_id STRING, window ARRAY<STRING>")
     plan = physical_plan(decontamination._scan(docs, windows))
-    assert plan.count("regexp_extract_all") == 1 and plan.count("BroadcastHashJoin") == 2
+    assert plan.count("split(") == 1 and plan.count("BroadcastHashJoin") == 2
     assert "Python" not in plan and "Arrow" not in plan
