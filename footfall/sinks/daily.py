@@ -115,8 +115,14 @@ class DailyTable(VersionedTable):
     A version holds only the days that it replaced, and a note on where all the others lie.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str) -> None:
-        super().__init__(spark, path, schema, ["day"])
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        retention_s: float | None = None,
+    ) -> None:
+        super().__init__(spark, path, schema, ["day"], retention_s)
 
     def last_batches(self) -> dict[date, int]:
         """For each day, the batch that it was last replaced for."""
@@ -135,9 +141,16 @@ class DailyTable(VersionedTable):
         folder = f"version={0 if current is None else current + 1}"
         after = before | {str(day): (folder, batch) for day, batch in last_batches.items()}
         self._write(rows, folder, json.dumps(after))
-        in_use = {folder for folder, _ in after.values()}
-        self._retention.replaced({folder for folder, _ in before.values()} - in_use)
+        for day in last_batches:
+            self._retention.wrote(f"{folder}/day={day}")
+        self._retention.replaced(_folders_of(before) - _folders_of(after))
 
     def _contents(self) -> dict[str, tuple[str, int]]:
         """By day, the folder that holds it and the batch that it was written for."""
         return json.loads(self._note(f"version={self.version()}") or "{}")
+
+
+def _folders_of(contents: Mapping[str, tuple[str, int]]) -> set[str]:
+    """The folders of some days, and of the versions that hold them."""
+    versions = {day: version for day, (version, _) in contents.items()}
+    return {*versions.values(), *(f"{version}/day={day}" for day, version in versions.items())}

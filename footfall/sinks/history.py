@@ -52,8 +52,8 @@ class UpsertedHistory(History):
     That costs more per batch than appending, so it suits intervals of several seconds or more.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = DailyTable(spark, path, f"{WINDOW_SCHEMA}, day DATE")
+    def __init__(self, spark: SparkSession, path: str, retention_s: float | None = None) -> None:
+        self._table = DailyTable(spark, path, f"{WINDOW_SCHEMA}, day DATE", retention_s)
 
     def append(self, entries: DataFrame, batch_id: int) -> None:
         if batch_id <= max(self._table.last_batches().values(), default=-1):

@@ -11,7 +11,7 @@ Each micro-batch goes through three steps:
 
 import logging
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
@@ -73,7 +73,7 @@ def start_analyzer(
     *,
     table: CountsTable | None = None,
     keep_history: bool = False,
-    history_type: type[History] = CountHistory,
+    history_type: Callable[[SparkSession, str], History] = CountHistory,
     scopes: Sequence[Scope] = SCOPES,
     clock: Clock | None = None,
     lag_s: int = 0,

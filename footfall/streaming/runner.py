@@ -6,7 +6,7 @@ import time
 from collections.abc import Callable, Sequence
 from contextlib import suppress
 from dataclasses import dataclass, replace
-from datetime import date, datetime, timezone
+from datetime import datetime, timezone
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,9 +31,6 @@ QUERY_DEFAULTS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
-# Where rows lie that belong to no particular day.
-NO_DAY = date(1970, 1, 1)
-
 _starting = threading.Lock()
 
 Step = Callable[[DataFrame], DataFrame]
@@ -66,14 +63,14 @@ class RunningJob:
 
     For a job with an ``output``, ``read(days)`` uses only what is stored for those days, at a cost
     that does not depend on the others. Sessions and silences are then cut where the days end. If a
-    result's days are independent, ``dated_by`` is the time that decides a row's day.
+    result's days are independent, ``read_dated`` gives the same rows with their ``day``.
     """
 
     queries: Sequence[StreamingQuery]
     read: Callable[..., DataFrame]
     flushes: Sequence[Callable[[], None]] = ()
     output: IncrementTable | None = None
-    dated_by: Column | str | None = None
+    read_dated: Callable[[Days], DataFrame] | None = None
 
     def wait(
         self,
@@ -125,9 +122,19 @@ class RunningJob:
         self._settle()
 
     def presenting(self, step: Step, dated_by: Column | str | None = None) -> "RunningJob":
-        """The same job, with a further step applied to its result."""
-        dated_by = self.dated_by if dated_by is None else dated_by
-        return replace(self, read=lambda *days: step(self.read(*days)), dated_by=dated_by)
+        """The same job, with a further step applied to its result.
+
+        If the step treats each day by itself, ``dated_by`` is the time that decides a row's day.
+        """
+
+        def read_dated(days: Days = None) -> DataFrame:
+            rows = with_day(step(self.read(days)), dated_by)
+            return rows if days is None else rows.where(F.col("day").isin(*days))
+
+        if dated_by is None:
+            return replace(self, read=lambda *days: step(self.read(*days)), read_dated=None)
+        undated = replace(self, read=lambda *days: read_dated(*days).drop("day"))
+        return replace(undated, read_dated=read_dated)
 
     def publisher(self, path: str) -> Callable[[], None]:
         """A function that brings a table up to date with the result.
@@ -135,16 +142,16 @@ class RunningJob:
         A dated result goes to a ``DailyTable``, in which only the days that have changed are
         computed and replaced. Any other is written to a ``SnapshotTable`` as a whole.
         """
-        result = self.read()
-        if self.dated_by is None:
+        result = (self.read_dated or self.read)()
+        if self.read_dated is None:
             snapshot = SnapshotTable(result.sparkSession, path, result.schema)
             return lambda: snapshot.publish(self.read())
-        table = DailyTable(result.sparkSession, path, with_day(result, self.dated_by).schema)
+        table = DailyTable(result.sparkSession, path, result.schema)
 
         def publish() -> None:
             changed = dict(self.output.last_batches().items() - table.last_batches().items())
             if changed or table.version() is None:
-                table.replace(with_day(self.read(changed), self.dated_by), changed)
+                table.replace(self.read_dated(changed), changed)
 
         return publish
 
@@ -225,27 +232,22 @@ def start_appending(
 ) -> RunningJob:
     """Append each micro-batch, condensed by a batch step, exactly once to ``<folder>/output``.
 
-    The output is laid out by the ``day`` of the condensed rows, if they have one. It is compacted
-    as it grows, and ``merge`` then combines the rows of several batches, keeping their ``day``.
+    The output is laid out by the ``day`` of the condensed rows. It is compacted as it grows, and
+    ``merge`` then combines the rows of several batches, keeping their ``day``.
     """
-
-    def stored(rows: DataFrame) -> DataFrame:
-        condensed = condense(rows)
-        has_day = "day" in condensed.columns
-        return condensed if has_day else condensed.withColumn("day", F.lit(NO_DAY))
-
-    output = IncrementTable(stream.sparkSession, f"{folder}/output", stored(stream).schema, merge)
+    output = IncrementTable(stream.sparkSession, f"{folder}/output", condense(stream).schema, merge)
 
     def append(rows: DataFrame, batch_id: int) -> None:
         if output.has(batch_id):
             consume(rows)
         else:
-            output.append(stored(rows), batch_id)
+            output.append(condense(rows), batch_id)
 
     def read(days: Days = None) -> DataFrame:
-        return output.read(days and {*days, NO_DAY}).drop("day")
+        return output.read(days).drop("day")
 
-    return RunningJob([start_batches(stream, append, folder, options)], read, output=output)
+    query = start_batches(stream, append, folder, options)
+    return RunningJob([query], read, output=output, read_dated=output.read)
 
 
 def summing(*measures: str) -> Step:

@@ -59,16 +59,17 @@ def new_and_earlier(
 
 def _in_slots(stream: DataFrame, keys: Sequence[str], n_values: int) -> DataFrame:
     slots = ", ".join(f"min(if(value = {value}, batch_ms, NULL))" for value in range(n_values))
-    values = F.sequence(F.lit(0).cast("long"), F.lit(n_values - 1))
 
-    def is_new(value: Column) -> Column:
-        return F.col("first_batches")[value] == _batch_ms()
+    def values(is_new: bool) -> Column:
+        def if_wanted(batch: Column, value: Column) -> Column:
+            return F.when((batch == _batch_ms()) == is_new, value.cast("long"))
+
+        return F.array_compact(F.transform("first_batches", if_wanted))
 
     return (
         _grouped(stream.withColumn("batch_ms", _batch_ms()), keys)
         .agg(F.expr(f"array({slots})").alias("first_batches"))
-        .withColumn("earlier", F.filter(values, lambda value: ~is_new(value)))
-        .withColumn("new", F.filter(values, is_new))
+        .withColumns({"earlier": values(is_new=False), "new": values(is_new=True)})
         .drop("first_batches")
     )
 

@@ -11,6 +11,7 @@ from footfall.operators.visits import arrival_visits, message_visits, page_views
 from footfall.operators.windows import counts_as_columns
 from footfall.scopes import LAST_5_MINUTES, LAST_30_MINUTES, MINUTE
 from footfall.session import new_work_dir
+from footfall.sinks.daily import with_day
 from footfall.sources.tables import ACCESS_LOG_LINES, VISIT_MESSAGES
 from footfall.streaming.runner import UNTIL_CAUGHT_UP, RunningJob, StreamOptions, start_appending
 from footfall.streaming.scope_counts import start_window_counts
@@ -43,9 +44,9 @@ def start_logged_time_counts(
         return start_window_counts(visits, LAST_5_MINUTES, f"{folder}/counts", options)
 
     return (
-        start_appending(rejected, f"{folder}/quarantine", options)
+        start_appending(with_day(rejected, "received_at"), f"{folder}/quarantine", options)
         .along_with(start_counting)
-        .presenting(lambda counts: counts.drop("scope_name"))
+        .presenting(lambda counts: counts.drop("scope_name"), "window_end")
     )
 
 
@@ -85,7 +86,7 @@ def start_server_counts(
         return wide.withColumn("error_share", F.col("error_visitors") / F.col("visitors"))
 
     job = start_window_counts(visits, LAST_5_MINUTES, folder, options, ["server_name", "measure"])
-    return job.presenting(with_error_share)
+    return job.presenting(with_error_share, "window_end")
 
 
 def stream_server_visitors(
@@ -122,7 +123,7 @@ def start_top_pages(
         return top.select("window_end", "place", "path", F.col("unq_count").alias("visitors"))
 
     job = start_window_counts(views, LAST_30_MINUTES, folder, options, by=["path"])
-    return job.presenting(ranked)
+    return job.presenting(ranked, "window_end")
 
 
 def stream_top_pages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -161,7 +162,7 @@ def start_two_feed_counts(
     visits = from_lines.unionByName(from_messages)
     job = start_window_counts(visits, LAST_30_MINUTES, folder, options, by=["measure"])
     measures = [*feeds, "unq_count"]
-    return job.presenting(lambda counts: counts_as_columns(counts, "measure", measures))
+    return job.presenting(lambda rows: counts_as_columns(rows, "measure", measures), "window_end")
 
 
 def stream_two_source_visitors(

@@ -33,9 +33,10 @@ def start_new_visitors(
 
     The archive is streamed into the same state as the visits, a row per visitor. So it is read
     once, where a join would scan it again for every micro-batch, and it may keep growing. A row is
-    appended only when a visitor turns up, turns out to have come earlier, or becomes known.
+    appended only when a visitor turns up, turns out to have come earlier, or becomes known. It
+    goes to every day on which the visitor may have been reported, so each day can be read alone.
     """
-    now = F.current_timestamp()
+    now, is_visit = F.current_timestamp(), F.col("ts").isNotNull()
     sightings = union_all([visits.select("ts", "visitor_id"), records.select(visitor_id())])
     visitors = (
         sightings.withColumn("batch_time", now)
@@ -43,12 +44,18 @@ def start_new_visitors(
         .agg(
             F.min("ts").alias("first_seen"),
             F.min_by("batch_time", "ts").alias("first_read_at"),
-            F.min(F.when(F.col("ts").isNull(), F.col("batch_time"))).alias("known_since"),
+            F.min(F.when(~is_visit, F.col("batch_time"))).alias("known_since"),
+            F.min(F.when(is_visit, F.struct("batch_time", "ts")))["ts"].alias("first_reported"),
+            F.collect_set(period_start("ts", DAY)).alias("visit_days"),
         )
     )
     has_changed = F.coalesce("known_since", "first_read_at") == now
+    reported_days = F.filter("visit_days", lambda start: start <= F.col("first_reported"))
     changes = visitors.where(F.col("first_seen").isNotNull() & has_changed).select(
-        "visitor_id", "first_seen", F.col("known_since").isNotNull().alias("is_known")
+        "visitor_id",
+        "first_seen",
+        F.col("known_since").isNotNull().alias("is_known"),
+        F.explode(reported_days).alias("day"),
     )
 
     def latest(appended: DataFrame, *keys: str) -> DataFrame:
@@ -56,8 +63,12 @@ def start_new_visitors(
             F.min("first_seen").alias("first_seen"), F.bool_or("is_known").alias("is_known")
         )
 
-    job = start_appending(changes, folder, options, merge=lambda rows: latest(rows, "day"))
-    return job.presenting(lambda rows: latest(rows).where(~F.col("is_known")).drop("is_known"))
+    def newcomers(appended: DataFrame) -> DataFrame:
+        return latest(appended).where(~F.col("is_known")).drop("is_known")
+
+    dated = with_day(changes, "day")
+    job = start_appending(dated, folder, options, merge=lambda rows: latest(rows, "day"))
+    return job.presenting(newcomers, "first_seen")
 
 
 def stream_new_visitors(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

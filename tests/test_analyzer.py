@@ -1,6 +1,7 @@
 """The analyzer through late data, silences, restarts, failures and real time."""
 
 import time
+from functools import partial
 
 import pyarrow.compute as pc
 import pytest
@@ -166,7 +167,7 @@ def test_a_batch_that_fails_after_writing_is_replayed_without_counting_twice(
 
 def test_an_upserted_history_stores_each_window_once(spark, site, awkward_dir, monkeypatch):
     by_offset = sorted(awkward_tables()["visit_messages"], key=lambda message: message[0])
-    settings = {"keep_history": True, "history_type": UpsertedHistory}
+    settings = {"keep_history": True, "history_type": partial(UpsertedHistory, retention_s=0)}
     append = UpsertedHistory.append
 
     def write_then_fail(*arguments):
@@ -182,8 +183,7 @@ def test_an_upserted_history_stores_each_window_once(spark, site, awkward_dir, m
         site.start(**settings).wait()
     site.start(**settings).wait()
 
-    files = UpsertedHistory(spark, f"{site.job_dir}/history").read().inputFiles()
-    stored = spark.read.parquet(*files).drop("sketch")
+    stored = spark.read.parquet(f"{site.job_dir}/history").drop("sketch", "version", "day")
     assert_same(stored, run_sql(services.TRUE_HISTORY_SQL, awkward_dir))
 
 

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.operators.visits import as_messages, message_visits
+from footfall.sinks.daily import with_day
 from footfall.sources.log_files import read_log_files, stream_log_files, write_log_files
 from footfall.sources.topics import KafkaTopic, from_kafka, to_kafka
 from footfall.streaming.runner import UNTIL_CAUGHT_UP, start_appending
@@ -41,7 +42,7 @@ def test_written_log_files_give_back_every_line(spark, tmp_path, compression):
 def test_log_files_are_streamed_once_each(spark, tmp_path):
     def catch_up():
         lines = stream_log_files(spark, str(tmp_path / "logs"), files_per_batch=5)
-        job = start_appending(lines, str(tmp_path / "job"), UNTIL_CAUGHT_UP)
+        job = start_appending(with_day(lines, "received_at"), f"{tmp_path}/job", UNTIL_CAUGHT_UP)
         return sorted(rows_of(job.result().drop("received_at")))
 
     expected = write_logs(tmp_path / "logs")

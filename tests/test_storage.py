@@ -2,6 +2,7 @@
 
 from datetime import date
 from pathlib import Path
+from tempfile import TemporaryDirectory
 from unittest.mock import Mock
 
 import pytest
@@ -130,10 +131,9 @@ def test_a_daily_table_rewrites_only_the_days_that_change(spark, tmp_path):
 
 def test_work_folders_are_removed_on_request(spark):
     file = Path(materialize(spark.range(3)).inputFiles()[0].removeprefix("file://"))
-    foreign = file.parents[1] / "table-of-another-run"
-    foreign.mkdir()
-    release_work_dirs(spark)
-    assert foreign.exists() and not file.parent.exists()
+    with TemporaryDirectory(prefix="table-", dir=file.parents[1]) as of_another_run:
+        release_work_dirs(spark)
+        assert Path(of_another_run).exists() and not file.parent.exists()
 
 
 def test_scratch_tables_lie_in_the_shared_folder_until_the_block_ends(spark):

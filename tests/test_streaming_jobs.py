@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from footfall.operators.visits import message_visits
 from footfall.scopes import DAY, LAST_1_HOUR, LAST_30_MINUTES, Scope
 from footfall.settings import BYTES_PER_BATCH
-from footfall.sinks.daily import DailyTable, IncrementTable
+from footfall.sinks.daily import DailyTable, IncrementTable, with_day
 from footfall.sources.tables import ACCESS_LOG_LINES, ACCESS_RECORDS, COUNT_UPDATES, VISIT_MESSAGES
 from footfall.sources.topics import FolderTopic
 from footfall.streaming import collectors, producer, scope_counts, traffic, updates, visitors
@@ -196,7 +196,7 @@ def test_a_backlog_of_several_files_is_read_in_several_batches(spark, tmp_path):
     assert job.queries[0].lastProgress.batchId == 1
 
 
-@pytest.mark.parametrize("job", ["top pages", "estimated scope", "today", "floods"])
+@pytest.mark.parametrize("job", ["top pages", "estimated scope", "today", "floods", "replays"])
 def test_only_the_days_that_a_batch_touched_are_published_again(spark, tmp_path, job):
     feeds, midnight = Feeds(spark, tmp_path), NOON + DAY // 2
     for middle in (midnight, NOON + 9 * DAY):
@@ -222,6 +222,16 @@ def test_a_newcomer_is_withdrawn_when_the_archive_catches_up(spark, tmp_path):
     assert rows_of(feeds.start("newcomers").result()) == [("", at(2))]
 
 
+def test_a_late_visit_moves_a_newcomer_to_an_earlier_day(spark, tmp_path):
+    feeds = Feeds(spark, tmp_path, visit_messages=[message_row(1, NOON, "a")])
+    feeds.start("newcomers").wait()
+    feeds.add(visit_messages=[message_row(2, NOON - 3 * DAY, "a")])
+    job = feeds.start("newcomers")
+    job.wait()
+    assert rows_of(job.read([at(NOON).date()])) == []
+    assert rows_of(job.read([at(NOON - 3 * DAY).date()])) == [("a", at(NOON - 3 * DAY))]
+
+
 def test_lines_from_too_far_off_are_quarantined_with_their_reason(spark, tmp_path):
     noon = "05/03/2024:12:00:00 +0000"
     delays = [600, 600.001, -600, -600.001]
@@ -276,7 +286,7 @@ def test_one_failing_query_ends_the_whole_job(spark, tmp_path):
     options = StreamOptions(interval_s=0.5)
     failing = feeds.lines.where(F.assert_true(F.col("line_id") < 0, "made to fail").isNull())
     job = feeds.start("producer", options).along_with(
-        lambda: start_appending(failing, f"{tmp_path}/other", options)
+        lambda: start_appending(with_day(failing, "received_at"), f"{tmp_path}/other", options)
     )
     with pytest.raises(StreamingQueryException, match="made to fail"):
         job.wait()
