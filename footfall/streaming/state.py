@@ -17,9 +17,10 @@ from pyspark.sql.group import GroupedData
 from footfall.functions.utc import period_number
 from footfall.operators.frames import union_all
 from footfall.operators.windows import RANGE_KEY, for_each_scope, with_range
-from footfall.scopes import HOUR, Scope
+from footfall.scopes import HOUR, MINUTE, Scope
 
-# Up to this many possible values, a key's state has a fixed slot for each.
+# A key's state has a fixed slot per value if a value lasts this long, and there are so few.
+MIN_SLOT_S = 5 * MINUTE
 MAX_SLOTS = 288
 
 
@@ -44,16 +45,15 @@ def first_sightings(stream: DataFrame, keys: Sequence[str], *extra: Column) -> D
 
 
 def new_and_earlier(
-    stream: DataFrame, keys: Sequence[str], value: Column, n_values: int
+    stream: DataFrame, keys: Sequence[str], value: Column, n_values: int, lasting_s: int = 0
 ) -> DataFrame:
     """For each key in a micro-batch, the values it had ``earlier`` and those that are ``new``.
 
-    Both are sorted sets of integers from 0 to below ``n_values``. Few values, such as the minutes
-    of an hour, recur in batch after batch, so the state has a slot for the first batch of each and
-    never grows. Many values, such as seconds or offsets, hardly recur, and take eight bytes for
-    each batch that holds them.
+    Both are sorted sets of integers from 0 to below ``n_values``. A value takes eight bytes for
+    each batch that holds it. One ``lasting_s`` for many minutes recurs in hundreds of batches, so
+    it gets a slot for its first batch instead. Slots never grow, but take twice as long to update.
     """
-    remember = _in_slots if n_values <= MAX_SLOTS else _in_a_set
+    remember = _in_slots if lasting_s >= MIN_SLOT_S and n_values <= MAX_SLOTS else _in_a_set
     return remember(stream.withColumn("value", value), keys, n_values)
 
 
@@ -126,7 +126,7 @@ def _newly_counted(
     spread = expiring(spread, F.timestamp_seconds(start + span_s), reach_s + span_s, lateness_s)
     value = F.floor((second - start + reach_s) / unit_s)
     keys, n_values = ["span", *by, "visitor_id"], (span_s + reach_s) // unit_s
-    times = _with_neighbours(new_and_earlier(spread, keys, value, n_values))
+    times = _with_neighbours(new_and_earlier(spread, keys, value, n_values, unit_s))
 
     # Of the windows that hold a new time, the first also hold the time before it, and the last
     # were counted earlier for the time after it. The visitor is new to those in between.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from footfall.functions.sketches import estimate, merged, sketch_of_visitors, union
 from footfall.functions.utc import instant
 from footfall.operators.frames import union_all
-from footfall.operators.summaries import combine_counts, lane
+from footfall.operators.summaries import MERGE_LANES, combine_counts, lane
 from footfall.operators.windows import RANGE_KEY, all_windows, for_each_scope, for_each_window
 from footfall.scopes import Scope
 from footfall.sinks.tables import SnapshotTable
@@ -94,15 +94,14 @@ class Tally:
     depend on the traffic. A replayed batch starts from the same version as its first attempt.
 
     All of a batch's visits may fall into the same range. So that no task has to merge a sketch from
-    every other, they are first merged ``in_lanes``, at the price of a second shuffle.
+    every other, a batch with more tasks than there are lanes is first merged in those.
     """
 
     # Only the analyzer reads a tally, and never a version before the last but one.
     RETENTION_S = 1
 
-    def __init__(self, spark: SparkSession, path: str, in_lanes: bool = True) -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
         self._table = SnapshotTable(spark, path, TALLY_SCHEMA, retention_s=self.RETENTION_S)
-        self._in_lanes = in_lanes
         self._aggregates = _aggregates()
         self._after = lru_cache(maxsize=3)(self._read)
 
@@ -111,13 +110,14 @@ class Tally:
         if self._table.has(batch_id):
             consume(changes)
             return
-        self._table.publish(self.added_to(changes, batch_id - 1))
+        in_lanes = changes.rdd.getNumPartitions() > MERGE_LANES
+        self._table.publish(self.added_to(changes, batch_id - 1, in_lanes))
 
-    def added_to(self, changes: DataFrame, batch_id: int) -> DataFrame:
+    def added_to(self, changes: DataFrame, batch_id: int, in_lanes: bool) -> DataFrame:
         """The ranges that result from adding changes to the tally after a batch."""
         ranges, closed = self._after(batch_id)
         rows = union_all([changes, _carried(ranges, closed) if closed else ranges])
-        if self._in_lanes:
+        if in_lanes:
             lanes = rows.select("*", lane()).groupBy(*RANGE_KEY, "lane").agg(*self._aggregates)
             rows = lanes.withColumn("visitor_hash", F.lit(None).cast("long"))
         return rows.groupBy(*RANGE_KEY).agg(*self._aggregates)

@@ -164,7 +164,8 @@ def start_visitors_today(
     dated = visits.withColumn("log_date", utc_date("ts"))
     dated = expiring(dated, day_end, DAY, options.lateness_s)
     period_of_day = F.pmod(period_number("ts", period_s), DAY // period_s)
-    periods = new_and_earlier(dated, ["visitor_id", "log_date"], period_of_day, DAY // period_s)
+    keys = ["visitor_id", "log_date"]
+    periods = new_and_earlier(dated, keys, period_of_day, DAY // period_s, period_s)
     was_first = F.array_min("earlier")
     is_first = F.least(was_first, F.array_min("new"))
     period = F.col("period")

@@ -190,7 +190,9 @@ def test_an_upserted_history_stores_each_window_once(spark, site, awkward_dir, m
 def test_sketches_of_a_backlog_are_merged_in_two_levels(spark, tmp_path, capsys):
     columns = "1L first", "2L last", "'day' scope_name", "1 slide_s", "id visitor_hash", "now() ts"
     changes = as_tally_rows(spark.range(9).selectExpr(*columns))
-    Tally(spark, tmp_path).added_to(changes, -1).explain()
+    in_lanes, at_once = (Tally(spark, tmp_path).added_to(changes, -1, way) for way in (True, False))
+    assert_same(in_lanes.drop("earliest", "latest"), at_once.drop("earliest", "latest"))
+    Tally(spark, tmp_path).added_to(changes, -1, in_lanes=True).explain()
     outer, inner = [line for line in capsys.readouterr().out.splitlines() if "Exchange" in line]
     assert "lane" in inner and "lane" not in outer
 

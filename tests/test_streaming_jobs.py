@@ -67,6 +67,11 @@ JOBS = {
         ["visits", LAST_30_MINUTES],
         scope_counts.LAST_30_MINUTES_SQL,
     ),
+    "exact hour": (
+        scope_counts.start_window_counts,
+        ["visits", LAST_1_HOUR.exactly()],
+        scope_counts.LAST_1_HOUR_SQL,
+    ),
     "estimated scope": (
         scope_counts.start_window_counts,
         ["visits", LAST_1_HOUR],
@@ -155,7 +160,7 @@ def state_of(feeds):
     return feeds.spark.read.load(f"{feeds.job_dir}/checkpoint", "statestore").collect()
 
 
-@pytest.mark.parametrize("job", ["exact scope", "today"])
+@pytest.mark.parametrize("job", ["exact hour", "today"])
 def test_seeing_a_visitor_again_in_the_same_period_leaves_the_state_as_it_is(spark, tmp_path, job):
     feeds, states = Feeds(spark, tmp_path), []
     for second in range(2):
