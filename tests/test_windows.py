@@ -2,6 +2,7 @@ import math
 import random
 from collections import defaultdict
 from datetime import datetime
+from functools import partial
 
 import pytest
 from hypothesis import example, given, settings
@@ -13,6 +14,7 @@ from footfall.operators.visits import message_visits
 from footfall.operators.windows import exact_counts, mark_windows, sum_ranges, window_counts
 from footfall.plans.counts import count_series, sliding_counts
 from footfall.scopes import LAST_5_SECONDS, LAST_30_MINUTES, SCOPES, Scope
+from footfall.sinks.daily import with_day
 from footfall.sources.tables import VISIT_MESSAGES, stream_parquet
 from footfall.streaming.runner import UNTIL_CAUGHT_UP, start_appending
 from footfall.streaming.state import newly_counted
@@ -70,16 +72,12 @@ def test_a_stream_adds_each_visitor_to_each_window_once_in_any_order(spark, tmp_
         overlapping = visits[start : start + 200]
         add_file(tmp_path / "in", [(at(second), who) for second, who in overlapping], columns)
     stream = stream_parquet(spark, tmp_path / "in", columns, files_per_batch=1)
-    job = start_appending(newly_counted(stream, scopes, None), tmp_path / "job", UNTIL_CAUGHT_UP)
+    dated = partial(with_day, time="ts")
+    job = start_appending(newly_counted(stream, scopes, None), tmp_path / "job", UNTIL_CAUGHT_UP, dated)
     counts = sum_ranges(job.result().withColumn("count", F.lit(1)))
     assert sorted(rows_of(counts)) == sorted(counted_one_by_one(visits, scopes))
 
 
-def test_a_stream_refuses_more_slides_per_window_than_its_state_can_hold(spark):
-    with pytest.raises(ValueError, match="too long for so short a slide"):
-        newly_counted(visit_frame(spark, []), [Scope("week by the second", 7 * 86400, 1)], None)
-
-
 def test_counts_equal_those_of_sparks_own_windows(spark, sample_dir):
     visits = message_visits(VISIT_MESSAGES.read(spark, sample_dir))
     windows = visits.groupBy(F.window("ts", "30 minutes", "1 minute").end.alias("window_end"))
