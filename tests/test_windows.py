@@ -72,8 +72,8 @@ def test_a_stream_adds_each_visitor_to_each_window_once_in_any_order(spark, tmp_
         overlapping = visits[start : start + 200]
         add_file(tmp_path / "in", [(at(second), who) for second, who in overlapping], columns)
     stream = stream_parquet(spark, tmp_path / "in", columns, files_per_batch=1)
-    dated = partial(with_day, time="ts")
-    job = start_appending(newly_counted(stream, scopes, None), tmp_path / "job", UNTIL_CAUGHT_UP, dated)
+    ranges, dated = newly_counted(stream, scopes, None), partial(with_day, time="ts")
+    job = start_appending(ranges, tmp_path / "job", UNTIL_CAUGHT_UP, dated)
     counts = sum_ranges(job.result().withColumn("count", F.lit(1)))
     assert sorted(rows_of(counts)) == sorted(counted_one_by_one(visits, scopes))
 
