@@ -3,6 +3,9 @@
 The corpus's suffix array is built in partitions. Suffixes are dealt out by the minimizer of their
 first ``min_bytes`` bytes, so all that share so long a prefix are sorted together (see ``repeats``).
 Each partition is sorted by the difference-cover algorithm, and adjacent suffixes are compared.
+
+With ``partitioned=False``, all those suffixes are sorted as one array across the cluster instead
+(see ``distributed_suffixes``). The result is the same, at a far higher cost.
 """
 
 from collections.abc import Sequence
@@ -11,8 +14,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.llm import distributed_suffixes
 from footfall.llm.difference_cover import MAX_LENGTH, shares_prefix, suffix_array
-from footfall.llm.repeats import BYTES, RepeatSearch
+from footfall.llm.repeats import BYTES, Keep, RepeatSearch
 from footfall.llm.text import gaps, let, utf8, with_text
 from footfall.scratch import scratch_tables
 
@@ -21,7 +25,10 @@ MAX_GROUP_BYTES = 1_000_000
 
 
 def find_repeats(
-    docs: DataFrame, min_bytes: int = MIN_BYTES, max_group_bytes: int = MAX_GROUP_BYTES
+    docs: DataFrame,
+    min_bytes: int = MIN_BYTES,
+    max_group_bytes: int = MAX_GROUP_BYTES,
+    partitioned: bool = True,
 ) -> DataFrame:
     """``doc_id``, the maximal repeated ``spans`` and the ``kept`` bytes, for every row.
 
@@ -29,7 +36,7 @@ def find_repeats(
     anywhere else, in the same row or another. No occurrence is spared, so a repeated row of that
     length loses everything. A null text is empty. ``max_group_bytes`` only bounds a task's memory.
     """
-    rows = _with_spans(docs.select("doc_id", "text"), min_bytes, max_group_bytes)
+    rows = _with_spans(docs.select("doc_id", "text"), min_bytes, max_group_bytes, partitioned)
     kept = F.array_join(_kept_pieces(), "").cast("binary")
     return rows.select("doc.doc_id", "spans", kept.alias("kept"))
 
@@ -68,10 +75,18 @@ def repeated_spans(
     return spans
 
 
-def _with_spans(docs: DataFrame, min_bytes: int, max_group_bytes: int) -> DataFrame:
+class _SearchInOneArray(RepeatSearch):
+    def _passage_spans(self, passages: DataFrame, keep: Keep) -> DataFrame:
+        return distributed_suffixes.repeated_spans(passages, self.window, keep)
+
+
+def _with_spans(
+    docs: DataFrame, min_bytes: int, max_group_bytes: int, partitioned: bool = True
+) -> DataFrame:
     if max_group_bytes > MAX_LENGTH // 2:
         raise ValueError(f"a group has at most {MAX_LENGTH // 2} bytes")
-    search = RepeatSearch(BYTES, min_bytes, repeated_spans, max_group_bytes)
+    search_type = RepeatSearch if partitioned else _SearchInOneArray
+    search = search_type(BYTES, min_bytes, repeated_spans, max_group_bytes)
     with scratch_tables(docs.sparkSession) as keep:
         return search.annotate(docs, search.candidates(docs, keep), keep)
 

@@ -112,6 +112,16 @@ def test_repeated_bytes_equal_brute_force_in_bounded_groups(spark, group_sizes):
     assert len(group_sizes) == 3 and max(group_sizes) <= 3000
 
 
+def test_one_array_across_the_cluster_equals_brute_force(spark):
+    rng = random.Random(2)
+    noise = ["".join(rng.choices("ab\x00", [9, 9, 1], k=size)) for size in range(8, 60)]
+    rows = with_odd_rows([*noise, "x" * 11, "y" * 10, "abc" * 40])
+    flags = repeated_flags([(text or "").encode() for _, text in rows], 10)
+    expected = [(doc_id, tuple(spans_of(each))) for (doc_id, _), each in zip(rows, flags)]
+    found = suffix_dedup.find_repeats(documents(spark, rows), 10, partitioned=False).collect()
+    assert Counter((doc_id, tuple(spans)) for doc_id, spans, _ in found) == Counter(expected)
+
+
 @pytest.mark.parametrize("max_broadcast_words", [0, substring_dedup.MAX_BROADCAST_WORDS])
 def test_repeated_words_equal_brute_force_broadcast_or_not(spark, max_broadcast_words):
     rows = tricky_rows()
