@@ -20,7 +20,7 @@ from footfall.plans import (
     records,
 )
 from footfall.sources.tables import ACCESS_LOG_LINES, ACCESS_RECORDS, VISIT_MESSAGES
-from footfall.stores import archive, backfill, corrections, registry, sketches
+from footfall.stores import archive, backfill, corrections, expiry, registry, sketches
 from footfall.streaming import (
     collectors,
     producer,
@@ -103,6 +103,7 @@ _FUNCTIONS = (
     estimates.approx_heavy_visitors,
     backfill.backfill_scope_counts,
     archive.archive_access_logs,
+    expiry.expire_access_records,
     corrections.late_line_corrections,
     registry.visitor_registry_merge,
     sketches.visitor_sketch_store,

@@ -6,7 +6,7 @@ import os
 import signal
 import threading
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,6 +31,7 @@ from footfall.sources.topics import (
 from footfall.stores.archive import LogArchive
 from footfall.stores.backfill import BackfilledHistory
 from footfall.stores.corrections import CorrectableCounts
+from footfall.stores.expiry import ExpiringArchive
 from footfall.stores.registry import VisitorRegistry
 from footfall.stores.sketches import HourlySketches
 from footfall.streaming.analyzer import Clock, start_analyzer, subscribe_to_visits
@@ -116,6 +117,15 @@ def archive(spark: SparkSession, args: Arguments) -> DataFrame:
     return store.summary()
 
 
+def expire(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Reduce the archived records before a date to each day's hits and unique visitors."""
+    store = ExpiringArchive(spark, args.store)
+    for load, path in args.add:
+        store.load(spark.read.schema(ACCESS_RECORDS.schema).parquet(path), load)
+    store.expire(args.cutoff)
+    return store.summary()
+
+
 def correct(spark: SparkSession, args: Arguments) -> DataFrame:
     """Merge a load into stored five-minute counts, and show the windows that changed."""
     return CorrectableCounts(spark, args.store).merge(_visits(spark, args), args.load)
@@ -248,6 +258,7 @@ def _parser() -> Parser:
     add(archive, _store_options).add_argument(
         "--lines", required=True, metavar="PATH", help="Parquet table of raw lines"
     )
+    add(expire, _expiry_options, _store_options)
     for command in (correct, register):
         add(command, _visit_options, _store_options).add_argument(
             "--load", required=True, metavar="NAME", help="a retry under this name counts once"
@@ -367,6 +378,13 @@ def _analyzer_options(parser: Parser) -> None:
     )
 
 
+def _expiry_options(parser: Parser) -> None:
+    parser.add_argument(
+        "--cutoff", required=True, type=date.fromisoformat, help="first UTC date that is kept"
+    )
+    _settings_option(parser, "--add", "name and path of a table of records to store first")
+
+
 def _store_options(parser: Parser) -> None:
     parser.add_argument("--store", required=True, metavar="DIR", help="folder of the stored table")
     _output_options(parser)

@@ -33,7 +33,8 @@ class Retention:
             own = _replaced_at[self._table.path]
             own.update({folder: min(own[folder], now) for folder in folders if folder in own})
             expired = [folder for folder, since in own.items() if now - since >= self._seconds]
-            for folder in expired:
-                del own[folder]
         for folder in expired:
             (self._table / folder).remove()
+            # Forgotten only now, so that a removal that fails is tried again.
+            with _lock:
+                own.pop(folder, None)

@@ -16,7 +16,7 @@ from footfall.plans import (
     quality,
     records,
 )
-from footfall.stores import archive, backfill, corrections, registry
+from footfall.stores import archive, backfill, corrections, expiry, registry
 from footfall.streaming import collectors, producer, scope_counts, traffic, updates, visitors
 from tests.support import assert_same, run_sql
 
@@ -58,6 +58,7 @@ DEFINITIONS = {
     delivery.counts_table_as_of: delivery.TABLE_SNAPSHOTS_SQL,
     backfill.backfill_scope_counts: backfill.BACKFILLED_COUNTS_SQL,
     archive.archive_access_logs: archive.ARCHIVE_SUMMARY_SQL,
+    expiry.expire_access_records: expiry.TOTALS_AFTER_EXPIRY_SQL,
     corrections.late_line_corrections: corrections.CORRECTED_COUNTS_SQL,
     registry.visitor_registry_merge: registry.MERGED_REGISTRY_SQL,
     producer.publish_visits: producer.PUBLISHED_MESSAGES_SQL,
