@@ -2,33 +2,42 @@
 
 import json
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# The rows of a hot key are dealt over lanes of about this many rows.
-ROWS_PER_LANE = 10_000
+# The rows of a hot key are dealt over lanes of a task's fair share, within these bounds.
+MIN_LANE_ROWS, MAX_LANE_ROWS = 100, 10_000
 # Bounds what is collected and broadcast. Any other key has under 1/10,000 of all rows.
 MAX_HOT_KEYS = 10_000
 
 
+def fair_share(spark: SparkSession, total: int | None, least: int, most: int) -> int:
+    """What each task of a shuffle gets of an evenly dealt total, kept within two bounds."""
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(max((total or 0) // tasks, least), most)
+
+
 def spread_join(
     rows: DataFrame,
     table: DataFrame,
     sizes: DataFrame,
     how: str = "inner",
-    rows_per_lane: int = ROWS_PER_LANE,
+    rows_per_lane: int = MAX_LANE_ROWS,
 ) -> DataFrame:
     """An inner or left join of ``rows`` with a ``table`` that has one row per key.
 
     ``sizes`` has two columns: the key, and about how many of ``rows`` have it. It should be a
-    stored table, as it is read at once. The rows of a hot key are salted by the partition they
-    come from, and its row of ``table`` is copied to every lane. Sizes never affect the result.
+    stored table, as it is read at once. A key is hot if it has more than a task's fair share of
+    the rows, or more than ``rows_per_lane``. Its rows are salted by the partition they come from,
+    and its row of ``table`` is copied to every lane. Sizes never affect the result.
     """
     key, size = sizes.columns
-    hottest = sizes.where(F.col(size) > rows_per_lane).orderBy(F.desc(size)).limit(MAX_HOT_KEYS)
-    lanes = dict(hottest.select(F.xxhash64(key), F.ceil(F.col(size) / rows_per_lane)).collect())
-    if not lanes:
+    total, largest = sizes.agg(F.sum(size), F.max(size)).first()
+    lane_rows = fair_share(rows.sparkSession, total, MIN_LANE_ROWS, rows_per_lane)
+    if (largest or 0) <= lane_rows:
         return rows.join(table, key, how)
+    hottest = sizes.where(F.col(size) > lane_rows).orderBy(F.desc(size)).limit(MAX_HOT_KEYS)
+    lanes = dict(hottest.select(F.xxhash64(key), F.ceil(F.col(size) / lane_rows)).collect())
 
     # As a literal, because rows that are made from a list pass through Python on the executors.
     listed = F.from_json(F.lit(json.dumps(lanes)), "MAP<STRING, INT>").cast("MAP<BIGINT, INT>")

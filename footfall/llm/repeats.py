@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.joins import spread_join
+from footfall.llm.joins import fair_share, spread_join
 from footfall.llm.minimizers import minimizer_runs
 from footfall.llm.tasks import Columns, map_batches, map_groups
 from footfall.llm.text import SPACED_WORDS, SPANS, collect_spans, content_key, utf8, whole_row
@@ -32,6 +32,8 @@ from footfall.scratch import materialize
 # Minimizers with at most so many runs are grouped by a stretch of so many windows' length.
 RARE_RUNS = 64
 STRETCH_WINDOWS = 16
+# A group is partitioned again if it would be more than a task's fair share, and so many stretches.
+MIN_CROWD_STRETCHES = 8
 # Each time a group is partitioned again, a window has this many times fewer grams.
 REFINEMENT = 16
 # Very long words count as several, so that a bound on units is also one on bytes.
@@ -93,6 +95,11 @@ class RepeatSearch:
         """Long enough to be rare, and short enough for many windows to share a minimizer."""
         return self.window - (self.window * 3 // 5) // REFINEMENT**self.depth
 
+    @property
+    def stretch(self) -> int:
+        """The most windows that one passage has."""
+        return STRETCH_WINDOWS * self.window
+
     def candidates(self, docs: DataFrame, keep: Keep) -> Candidates:
         """The passages of ``docs`` outside of which no window repeats."""
         texts = docs.select(utf8("text").alias("text"), F.lit(1).cast("long").alias("copies"))
@@ -127,7 +134,7 @@ class RepeatSearch:
         return Candidates(passages, cuts.select("key", "source", "start", "copies"))
 
     def _shared_minimizers(self, runs: DataFrame) -> DataFrame:
-        stretch = F.xxhash64("key", F.floor(F.col("start") / (STRETCH_WINDOWS * self.window)))
+        stretch = F.xxhash64("key", F.floor(F.col("start") / self.stretch))
         is_rare = F.col("runs") <= (0 if self.depth else RARE_RUNS)
         group = F.when(is_rare, F.col("stretch")).otherwise(F.col("minimizer"))
         return (
@@ -161,10 +168,14 @@ class RepeatSearch:
         if self.depth and self.gram == self.window:
             return match(passages)
         sizes = passages.groupBy("group").agg(F.sum("length").alias("length"))
-        crowded = keep(sizes.where(F.col("length") > self.max_group).select("group"))
-        if crowded.isEmpty():
+        total, largest = sizes.agg(F.sum("length"), F.max("length")).first()
+        # What is split off is measured against the share of the whole, not against its own.
+        least = self.max_group if self.depth else MIN_CROWD_STRETCHES * self.stretch
+        max_group = fair_share(passages.sparkSession, total, least, self.max_group)
+        if (largest or 0) <= max_group:
             return match(passages)
-        finer = replace(self, depth=self.depth + 1)
+        crowded = keep(sizes.where(F.col("length") > max_group).select("group"))
+        finer = replace(self, max_group=max_group, depth=self.depth + 1)
         split = finer._partition(passages.join(crowded, "group", "left_semi"), keep)
         matched = match(passages.join(crowded, "group", "left_anti"))
         return matched.unionByName(finer._spans(split, keep).drop("copies"))
@@ -207,9 +218,8 @@ class RepeatSearch:
                 joined[-1]["end"] = run["end"]
             else:
                 joined.append(run)
-        stretch, grams = STRETCH_WINDOWS * self.window, self.window - self.gram + 1
         for run in joined:
-            longest = stretch if run["is_rare"] else grams
+            longest = self.stretch if run["is_rare"] else self.window - self.gram + 1
             for first in range(run["start"], run["end"], longest):
                 yield first, min(first + longest, run["end"]), run["group"]
 

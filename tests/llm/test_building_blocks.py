@@ -30,6 +30,14 @@ def test_a_hot_key_is_joined_over_several_lanes(spark, how):
     assert Counter(rows_of(joined)) == Counter(rows_of(rows.join(table, "k", how)))
 
 
+@pytest.mark.parametrize("hot_rows, is_spread", [(1000, True), (300, False)])
+def test_a_key_is_hot_beyond_the_fair_share_of_a_task(spark, hot_rows, is_spread):
+    rows = spark.range(3000).select(F.greatest("id", F.lit(hot_rows)).alias("k"))
+    joined = spread_join(rows, spark.range(3000).toDF("k"), rows.groupBy("k").count())
+    assert ("lane" in physical_plan(joined)) == is_spread
+    assert joined.count() == 3000
+
+
 def test_spans_that_touch_nest_or_repeat_are_merged(spark):
     spans = frame(spark, [(7, 9), (0, 2), (2, 4), (0, 2), (6, 12), (13, 14)], "a INT, b INT")
     merged = spans.agg(collect_spans(F.col("a"), F.col("b"))).first()[0]
