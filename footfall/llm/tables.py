@@ -2,9 +2,28 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.files import Location
 from footfall.sources.tables import Table
 
-DOCUMENTS = Table(
+# Parquet's usual size for a row group, which is the least that one task can be given to read.
+ROW_GROUP_BYTES = 128 << 20
+# Less compressed text than this is not worth a task of its own.
+MIN_TASK_BYTES = 1 << 20
+
+
+class TextTable(Table):
+    """A table whose rows cost far more to process than to move."""
+
+    def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """All rows. A lone small file would go to a single task, so it is dealt over the cores."""
+        rows, file = super().read(spark, data_dir), Location(spark, self.path(data_dir))
+        if not file.is_file() or (size := file.size()) > ROW_GROUP_BYTES:
+            return rows
+        tasks = min(size // MIN_TASK_BYTES, spark.sparkContext.defaultParallelism)
+        return rows.repartition(tasks) if tasks > 1 else rows
+
+
+DOCUMENTS = TextTable(
     "documents", "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
 )
 PAGES = Table("pages", "page_id BIGINT, url STRING, html STRING")

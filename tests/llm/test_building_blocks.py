@@ -4,7 +4,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from footfall.llm import queries
+from footfall.llm import queries, tables
 from footfall.llm.joins import spread_join
 from footfall.llm.tasks import whole_groups
 from footfall.llm.text import collect_spans
@@ -38,6 +38,15 @@ def test_a_key_is_hot_beyond_the_fair_share_of_a_task(spark, hot_rows, is_spread
     assert joined.count() == 3000
 
 
+def test_a_lone_file_is_dealt_over_the_cores(spark, tmp_path, monkeypatch):
+    data_dir = write_corpus(tmp_path, map(str, range(100)))
+    assert "Exchange" not in physical_plan(tables.DOCUMENTS.read(spark, data_dir))
+    monkeypatch.setattr(tables, "MIN_TASK_BYTES", 1)
+    docs = tables.DOCUMENTS.read(spark, data_dir)
+    assert docs.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert sorted(row.doc_id for row in docs.collect()) == list(range(100))
+
+
 def test_spans_that_touch_nest_or_repeat_are_merged(spark):
     spans = frame(spark, [(7, 9), (0, 2), (2, 4), (0, 2), (6, 12), (13, 14)], "a INT, b INT")
     merged = spans.agg(collect_spans(F.col("a"), F.col("b"))).first()[0]
