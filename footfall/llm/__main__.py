@@ -64,7 +64,8 @@ def judge_pages(pages: DataFrame, args: Arguments) -> DataFrame:
     named = {url_filter.ALLOW: args.allow, url_filter.BLOCK: args.block}
     split = [(verdict, name.partition("/")) for verdict, names in named.items() for name in names]
     rules = [url_filter.Rule(verdict, host, f"/{path}") for verdict, (host, _, path) in split]
-    return url_filter.judge_pages(pages, rules)
+    propagation = url_filter.Propagation(domain_share=args.domain_share)
+    return url_filter.judge_pages(pages, rules, propagation)
 
 
 def remove_repeated_bytes(docs: DataFrame, args: Arguments) -> DataFrame:
@@ -130,6 +131,9 @@ def _parser() -> argparse.ArgumentParser:
     judging = add(judge_pages)
     for flag in ("--allow", "--block"):
         judging.add_argument(flag, action="append", default=[], metavar="HOST/PATH")
+    judging.add_argument(
+        "--domain-share", type=float, default=0.0, help="what a host passes on to its domain"
+    )
     add(remove_repeated_bytes, min_bytes=suffix_dedup.MIN_BYTES)
     add(remove_repeated_words, min_words=substring_dedup.MIN_WORDS)
     cleaning = add(decontaminate, window_words=decontamination.WINDOW_WORDS)

@@ -1,6 +1,7 @@
 """A join that stays balanced when a few keys hold much of the data."""
 
 import json
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,24 +32,33 @@ def spread_join(
     the rows, or more than ``rows_per_lane``. Its rows are salted by the partition they come from,
     and its row of ``table`` is copied to every lane. Sizes never affect the result.
     """
-    key, size = sizes.columns
+    return spread_joiner(sizes, rows_per_lane)(rows, table, how)
+
+
+def spread_joiner(
+    sizes: DataFrame, rows_per_lane: int = MAX_LANE_ROWS
+) -> Callable[[DataFrame, DataFrame, str], DataFrame]:
+    """``spread_join`` as a function of ``(rows, table, how)``, with the hot keys found once."""
+    spark, (key, size) = sizes.sparkSession, sizes.columns
     total, largest = sizes.agg(F.sum(size), F.max(size)).first()
-    lane_rows = fair_share(rows.sparkSession, total, MIN_LANE_ROWS, rows_per_lane)
+    lane_rows = fair_share(spark, total, MIN_LANE_ROWS, rows_per_lane)
     if (largest or 0) <= lane_rows:
-        return rows.join(table, key, how)
+        return lambda rows, table, how: rows.join(table, key, how)
     hottest = sizes.where(F.col(size) > lane_rows).orderBy(F.desc(size)).limit(MAX_HOT_KEYS)
     lanes = dict(hottest.select(F.xxhash64(key), F.ceil(F.col(size) / lane_rows)).collect())
 
     # As a literal, because rows that are made from a list pass through Python on the executors.
     listed = F.from_json(F.lit(json.dumps(lanes)), "MAP<STRING, INT>").cast("MAP<BIGINT, INT>")
-    one_row = rows.sparkSession.range(1, numPartitions=1)
-    hot = one_row.select(F.explode(listed).alias("hot_key", "lanes"))
+    hot = spark.range(1, numPartitions=1).select(F.explode(listed).alias("hot_key", "lanes"))
     n_lanes = F.coalesce("lanes", F.lit(1))
 
     def with_lane(side: DataFrame, lane: Column) -> DataFrame:
         marked = side.join(F.broadcast(hot), F.xxhash64(key) == F.col("hot_key"), "left")
         return marked.select(*side.columns, lane.alias("lane"))
 
-    salted = with_lane(rows, F.spark_partition_id() % n_lanes)
-    copied = with_lane(table, F.explode(F.sequence(F.lit(0), n_lanes - 1)))
-    return salted.join(copied, [key, "lane"], how).drop("lane")
+    def join(rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
+        salted = with_lane(rows, F.spark_partition_id() % n_lanes)
+        copied = with_lane(table, F.explode(F.sequence(F.lit(0), n_lanes - 1)))
+        return salted.join(copied, [key, "lane"], how).drop("lane")
+
+    return join

@@ -18,7 +18,7 @@ from footfall.llm.license_rules import Priority
 from footfall.llm.tables import DOCUMENTS, EMBEDDINGS, PAGES, read_benchmark
 from footfall.llm.text import SPACED_WORDS, covered
 from footfall.llm.token_counts import TokenLedger
-from footfall.llm.url_filter import ALLOW, BLOCK, Rule
+from footfall.llm.url_filter import ALLOW, BLOCK, Propagation, Rule
 from footfall.llm.vocabulary import load_vocabulary
 from footfall.scratch import materialize
 from footfall.session import new_work_dir
@@ -30,6 +30,7 @@ URL_RULES = (
     Rule(ALLOW, "com", "/fr/"),
     Rule(BLOCK, "com", "/de/"),
 )
+URL_PROPAGATION = Propagation(domain_share=0.2)
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
@@ -76,7 +77,7 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page, by the rules or else by the reputation of its host."""
-    return url_filter.judge_pages(PAGES.read(spark, data_dir), URL_RULES)
+    return url_filter.judge_pages(PAGES.read(spark, data_dir), URL_RULES, URL_PROPAGATION)
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,11 @@
 The rules decide the pages that they fit, and make seeds of their hosts. Trust spreads from allowed
 seeds along links as personalised PageRank (Gyöngyi, Garcia-Molina and Pedersen, "TrustRank", VLDB
 2004). Distrust spreads from blocked seeds against the links, to the hosts that point at them
-(Krishnan and Raj, "Anti-Trust Rank", AIRWeb 2006). No Python runs on the executors.
+(Krishnan and Raj, "Anti-Trust Rank", AIRWeb 2006). Both may also pass between the hosts of one
+domain, so that a fresh subdomain does not start with a clean record.
+
+The two walks run as one, over a graph with a node for each host and kind of score. Its weights and
+hot nodes are found once, so a step is one join and one sum. No Python runs on the executors.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,14 +16,21 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.joins import spread_join
+from footfall.llm.joins import spread_join, spread_joiner
 from footfall.llm.text import lower_ascii, or_empty
 from footfall.operators.frames import union_all
 from footfall.scratch import materialize, scratch_tables
 
 ALLOW, BLOCK = "allow", "block"
+TRUST, DISTRUST = KINDS = ("trust", "distrust")
 URL_PATTERN = r"://([^/?#]*)([^?#]*)"
 LINK_PATTERN = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*+=\s*+["']?\s*+(?:https?:)?//([^/?#"'\s<>]+)"""
+# A host's last two labels, or three under a country's usual second level. An address has none.
+DOMAIN_PATTERN = (
+    r"(?<![^.@])([^.@]++\.(?:(?:ac|co|com|edu|gov|net|org)\.[a-z]{2}|[a-z][^.:@]*+))(?::\d*+)?$"
+)
+
+Keep = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -47,12 +58,18 @@ class Propagation:
     distrust. Scores are not divided by the number of seeds, so the thresholds mean the same for
     a crawl of any size. A host is blocked once its distrust reaches ``min_distrust`` and exceeds
     ``trust_weight`` times its trust.
+
+    A host passes ``domain_share`` of its reputation to its domain, which deals it evenly to all its
+    hosts in the next step, and the rest over its links. The walk ends after ``steps``, or once no
+    more than ``tolerance`` of either kind of seed mass is still moving.
     """
 
     damping: float = 0.85
     steps: int = 20
     min_distrust: float = 0.25
     trust_weight: float = 2.0
+    domain_share: float = 0.0
+    tolerance: float = 0.001
 
 
 def judge_pages(
@@ -69,27 +86,20 @@ def judge_pages(
         hosts = keep(
             parsed.groupBy("host").agg(
                 F.count("*").alias("pages"),
-                (F.count_if(F.col("ruling") == ALLOW) / F.count("*")).alias("allowed"),
-                (F.count_if(F.col("ruling") == BLOCK) / F.count("*")).alias("blocked"),
+                (F.count_if(F.col("ruling") == ALLOW) / F.count("*")).alias(TRUST),
+                (F.count_if(F.col("ruling") == BLOCK) / F.count("*")).alias(DISTRUST),
             )
         )
-        links = keep(
+        links = (
             parsed.select("host", F.explode("targets").alias("target"))
             .where((F.col("host") != "") & (F.col("host") != F.col("target")))
             .distinct()
         )
-        backwards = links.select("target", "host").toDF("host", "target")
-        trust = _propagate(hosts.select("host", "allowed"), links, propagation, keep)
-        distrust = _propagate(hosts.select("host", "blocked"), backwards, propagation, keep)
-        scores = keep(
-            union_all([trust.toDF("host", "trust"), distrust.toDF("host", "distrust")])
-            .groupBy("host")
-            .agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
-        )
+        scores = keep(_scores(hosts, links, propagation, keep))
         scored = spread_join(parsed, scores, hosts.select("host", "pages"), "left")
         return materialize(
-            scored.fillna(0.0, ["trust", "distrust"]).select(
-                "page_id", "host", "path", "rule", _verdict(propagation), "trust", "distrust"
+            scored.fillna(0.0, KINDS).select(
+                "page_id", "host", "path", "rule", _verdict(propagation), *KINDS
             )
         )
 
@@ -118,26 +128,54 @@ def _first_fitting(rules: Sequence[Rule]) -> Column:
     return F.coalesce(*map(if_fitting, rules), F.lit(None).cast("ARRAY<STRING>"))
 
 
-def _propagate(
-    seeds: DataFrame,
-    links: DataFrame,
-    propagation: Propagation,
-    keep: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    """``(host, mass)`` for each step of a damped walk from the seeds; a host's score is the sum."""
-    degrees = keep(links.groupBy("host").agg(F.count("*").alias("degree")))
-    steps = [seeds.toDF("host", "mass").where(F.col("mass") > 0)]
-    while len(steps) <= propagation.steps and not steps[-1].isEmpty():
-        passed_on = F.sum(propagation.damping * F.col("mass") / F.col("degree"))
-        sent = spread_join(links, steps[-1].join(degrees, "host"), degrees)
-        steps.append(keep(sent.groupBy("target").agg(passed_on).toDF("host", "mass")))
-    return union_all(steps)
+def _scores(hosts: DataFrame, links: DataFrame, propagation: Propagation, keep: Keep) -> DataFrame:
+    """``(host, trust, distrust)``: all the mass that a damped walk from the seeds brings there."""
+    edges, degrees = _graph(hosts, links, propagation.domain_share, keep)
+    join = spread_joiner(degrees)
+    by_kind = [F.sum(F.when(F.col("node.kind") == kind, F.col("mass"))) for kind in KINDS]
+    passed_on = F.sum(propagation.damping * F.col("mass") * F.col("weight"))
+
+    seeds = F.array(*[F.struct(_node(kind, "host"), F.col(kind).alias("mass")) for kind in KINDS])
+    steps = [hosts.select(F.inline(seeds).alias("node", "mass")).where(F.col("mass") > 0)]
+    seeded = moving = steps[0].agg(*by_kind).first()
+    for _ in range(propagation.steps):
+        if all(not now or now <= propagation.tolerance * was for now, was in zip(moving, seeded)):
+            break
+        sent = join(edges, steps[-1], "inner")
+        steps.append(keep(sent.groupBy("target").agg(passed_on).toDF("node", "mass")))
+        moving = steps[-1].agg(*by_kind).first()
+    return union_all(steps).groupBy("node.host").agg(*by_kind).toDF("host", *KINDS)
+
+
+def _graph(
+    hosts: DataFrame, links: DataFrame, domain_share: float, keep: Keep
+) -> tuple[DataFrame, DataFrame]:
+    """The edges ``(node, target, weight)``, and ``(node, degree)`` for all that may have many."""
+    # A domain's node begins with a slash, which no host contains.
+    domain = F.concat(F.lit("/"), F.regexp_extract("host", DOMAIN_PATTERN, 1))
+    members = hosts.withColumn("domain", domain).where((domain != "/") & F.lit(domain_share > 0))
+
+    def edges(rows: DataFrame, weight: float, *routes: tuple[str, str, str]) -> DataFrame:
+        ends = F.array(*[F.struct(_node(kind, a), _node(kind, b)) for kind, a, b in routes])
+        return rows.select(F.inline(ends).alias("node", "target"), F.lit(weight).alias("weight"))
+
+    linked = edges(links, 1 - domain_share, (TRUST, "host", "target"), (DISTRUST, "target", "host"))
+    upwards = edges(members, domain_share, *[(kind, "host", "domain") for kind in KINDS])
+    downwards = edges(members, 1.0, *[(kind, "domain", "host") for kind in KINDS])
+    fans = keep(linked.union(downwards))
+    degrees = keep(fans.groupBy("node").agg(F.count("*").alias("degree")))
+    divided = spread_join(fans, degrees, degrees).withColumn("weight", F.expr("weight / degree"))
+    return keep(divided.drop("degree").unionByName(upwards)), degrees
+
+
+def _node(kind: str, host: str) -> Column:
+    return F.struct(F.lit(kind).alias("kind"), F.col(host).alias("host"))
 
 
 def _verdict(propagation: Propagation) -> Column:
-    distrust = F.col("distrust")
+    distrust = F.col(DISTRUST)
     is_distrusted = (distrust >= propagation.min_distrust) & (
-        distrust > propagation.trust_weight * F.col("trust")
+        distrust > propagation.trust_weight * F.col(TRUST)
     )
     by_host = F.when(is_distrusted | (F.col("host") == ""), BLOCK).otherwise(ALLOW)
     return F.coalesce("ruling", by_host).alias("verdict")

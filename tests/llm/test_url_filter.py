@@ -98,3 +98,30 @@ def test_scores_equal_matrix_powers(spark):
     judged = judge_pages(linking_pages(spark, links), rules, Propagation(steps=3))
     expected = dict(zip(hosts, zip(walk(matrix, 1), walk(matrix.T, 0))))
     assert all(row[5:] == pytest.approx(expected[row[1]]) for row in rows_of(judged))
+
+
+def test_a_domain_shares_its_reputation_among_its_own_hosts(spark):
+    blocked = ["a.spam.co.zz", "b.spam.co.zz", "10.0.0.1"]
+    sibling, strangers = "new.spam.co.zz:8080", ["shop.co.zz", "11.0.0.1", "x" * 100_000]
+    pages = linking_pages(spark, [(host, []) for host in [*blocked, sibling, *strangers]])
+    rules = [Rule(BLOCK, host) for host in blocked]
+    judged = judge_pages(pages, rules, Propagation(steps=2, domain_share=0.6))
+    found = {row[1]: (row[4], row[6]) for row in rows_of(judged)}
+    assert found[sibling] == (BLOCK, pytest.approx(0.85**2 * 0.6 * 2 / 3))
+    assert {found[host] for host in strangers} == {(ALLOW, 0.0)}
+
+
+def test_the_walk_ends_once_little_mass_is_moving(spark):
+    pages = linking_pages(spark, [("a.test", ["b.test"]), ("b.test", ["a.test"])])
+    fading = Propagation(damping=0.1, steps=1000, tolerance=0.02)
+    judged = judge_pages(pages, [Rule(ALLOW, "a.test")], fading)
+    trust = {row[1]: row[5] for row in rows_of(judged)}
+    assert trust == pytest.approx({"a.test": 1.01, "b.test": 0.1})
+
+
+def test_a_host_with_most_of_the_links_divides_its_trust_evenly(spark):
+    targets = [f"h{number}.test" for number in range(400)]
+    pages = linking_pages(spark, [("hub.test", targets), *((host, []) for host in targets)])
+    judged = judge_pages(pages, [Rule(ALLOW, "hub.test")])
+    trust = {row[1]: row[5] for row in rows_of(judged)}
+    assert trust == pytest.approx({"hub.test": 1.0} | dict.fromkeys(targets, 0.85 / 400))
