@@ -2,7 +2,9 @@
 
 Every batch is stored once in a ledger, as a positive entry for each new version of a document and
 a negative entry for whatever it replaces or deletes. The totals are additive, so a batch only adds
-the sum of its own entries to them; unchanged documents are never tokenized again.
+the sum of its own entries to them; unchanged documents are never tokenized again. From time to time
+the entries are netted into one balance per document, sorted by id, so that looking up what a batch
+replaces does not get slower with the number of batches.
 """
 
 from collections.abc import Sequence
@@ -23,14 +25,20 @@ TOTALS_SCHEMA = (
     "source STRING, lang STRING, tokenizer_version STRING, "
     "n_docs BIGINT, n_tokens BIGINT, n_bytes BIGINT"
 )
+ENTRY_SCHEMA = f"doc_id BIGINT, {TOTALS_SCHEMA}"
 
 
 class TokenLedger:
-    """The ledger and its totals in a folder on shared storage. It has one writer at a time."""
+    """The ledger and its totals in a folder on shared storage. It has one writer at a time.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    The balances are brought up to date after every ``settle_every`` batches.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, settle_every: int = 32) -> None:
         self._spark = spark
-        self._entries = AppendTable(spark, f"{path}/entries", f"doc_id BIGINT, {TOTALS_SCHEMA}")
+        self._settle_every = settle_every
+        self._entries = AppendTable(spark, f"{path}/entries", ENTRY_SCHEMA)
+        self._balances = SnapshotTable(spark, f"{path}/balances", ENTRY_SCHEMA)
         self._totals = SnapshotTable(spark, f"{path}/totals", TOTALS_SCHEMA)
 
     def totals(self) -> DataFrame:
@@ -63,6 +71,7 @@ class TokenLedger:
                     entries += [_insertions(upserts, each) for each in by_version.values()]
                 self._entries.append(union_all(entries).sortWithinPartitions("doc_id"), batch)
         self._roll_up()
+        self._settle()
 
     def _touched(self, upserts: DataFrame | None, deletes: DataFrame | None) -> DataFrame:
         """Each id of a batch once, and whether it is deleted."""
@@ -77,7 +86,7 @@ class TokenLedger:
         # With the batch's range of ids as a filter, the scan skips the files that lie outside it.
         lowest, highest = touched.agg(F.min("doc_id"), F.max("doc_id")).first()
         outdated = (
-            self._entries.read()
+            self._with_pending(self._balances)
             .where(F.col("doc_id").between(lowest, highest))
             .join(touched, "doc_id")
             .where(F.col("gone") | F.col("tokenizer_version").isin(versions))
@@ -86,11 +95,20 @@ class TokenLedger:
 
     def _roll_up(self) -> None:
         """Add every batch that the totals lack, and record that in the same atomic step."""
-        stored = self._entries.loads()
-        pending = sorted(set(stored) - set(self._totals.loads()))
-        if pending:
-            changes = [self._entries.read(batch) for batch in pending]
-            self._totals.publish(_net(union_all([self.totals(), *changes])), stored)
+        if self._pending(self._totals):
+            self._totals.publish(_net(self._with_pending(self._totals)), self._entries.loads())
+
+    def _settle(self) -> None:
+        """Likewise for the balances, once enough batches are waiting."""
+        if len(self._pending(self._balances)) >= self._settle_every:
+            balances = _net(self._with_pending(self._balances), "doc_id").orderBy("doc_id")
+            self._balances.publish(balances, self._entries.loads())
+
+    def _pending(self, sums: SnapshotTable) -> list[str]:
+        return sorted(set(self._entries.loads()) - set(sums.loads()))
+
+    def _with_pending(self, sums: SnapshotTable) -> DataFrame:
+        return union_all([sums.read(), *map(self._entries.read, self._pending(sums))])
 
 
 def _insertions(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from footfall.llm import queries
 from footfall.llm.token_counts import TokenLedger
 from footfall.llm.vocabulary import load_vocabulary
-from footfall.sinks.tables import SnapshotTable
+from footfall.sinks.tables import AppendTable, SnapshotTable
 from tests.llm.corpus import documents, prose, stored_rows
 from tests.support import frame, rows_of
 
@@ -71,6 +71,20 @@ def test_a_commit_that_crashed_halfway_is_counted_once(spark, tmp_path, old, mon
     assert set(rows_of(ledger.totals())) == recount(FIRST, old)
 
 
+def test_settled_batches_are_not_read_again_and_still_count_once(spark, tmp_path, old, monkeypatch):
+    ledger, revised = TokenLedger(spark, tmp_path, settle_every=2), (1, "short", "es", "news")
+    ledger.commit("first", documents(spark, FIRST), [old])
+    ledger.commit("second", documents(spark, [revised]), [old])
+
+    opened, read = set(), AppendTable.read
+    monkeypatch.setattr(AppendTable, "read", lambda *call: opened.add(call[1]) or read(*call))
+    ledger.commit("first", documents(spark, FIRST), [old])
+    ledger.commit("third", deletes=frame(spark, [(1,), (5,)], "doc_id BIGINT"))
+    assert opened == {"third"}
+    remaining = [row for row in FIRST if row[0] not in (1, 5)]
+    assert set(rows_of(ledger.totals())) == recount(remaining, old)
+
+
 def test_the_sample_equals_a_recount(spark, sample_dir, old):
     rows = stored_rows(sample_dir, "documents", "doc_id", "text", "lang", "source")
     assert set(rows_of(queries.token_totals(spark, sample_dir))) == recount(rows, old)
