@@ -7,6 +7,7 @@ until no other can displace the k-th result.
 
 Blocks of queries meet lanes of files in tiles of bounded size. Nothing is broadcast, and only the k
 best of each tile and query are passed on. Vectors are integers, so scores and ties are exact.
+A file stores them in the narrowest type that fits, as it is copied to every block of queries.
 """
 
 import math
@@ -98,7 +99,8 @@ class ApproximationFile:
         self._centres = (high + low) / 2
         # Widened by more than floating-point sums can be off.
         self._radii = (high - low) / 2 + self._largest * 1e-9
-        self._vectors = np.frombuffer(row["vectors"], np.int64).reshape(-1, self.dimensions)
+        width = len(row["vectors"]) // cells.size
+        self._vectors = np.frombuffer(row["vectors"], f"i{width}").reshape(cells.shape)
 
     def bounds(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The least and the greatest score of each query with any point of each vector's cell."""
@@ -177,13 +179,14 @@ def _approximate(batch: pa.RecordBatch) -> Columns:
     quantiles = np.linspace(0, len(vectors) - 1, CELLS_PER_DIMENSION + 1).round().astype(int)
     marks = np.sort(vectors, axis=0)[quantiles]
     cells = [np.searchsorted(inner, x, side="right") for inner, x in zip(marks[1:-1].T, vectors.T)]
+    exact = vectors.astype(np.min_scalar_type(min(vectors.min(), ~vectors.max())))
     return {
         "ids": [batch["id"].to_numpy()],
         "dimensions": [vectors.shape[1]],
-        "n_bytes": [marks.nbytes + vectors.size + vectors.nbytes],
+        "n_bytes": [batch["id"].nbytes + marks.nbytes + vectors.size + exact.nbytes],
         "marks": [marks.tobytes()],
         "cells": [np.array(cells, np.uint8).T.tobytes()],
-        "vectors": [vectors.tobytes()],
+        "vectors": [exact.tobytes()],
     }
 
 

@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from footfall.llm import queries, vector_search
@@ -45,6 +46,15 @@ def test_many_tiles_ties_and_overflow_equal_brute_force(spark):
     assert sorted(rows_of(found)) == sorted(top_k_slowly(rows, asked, 7))
 
 
+@pytest.mark.parametrize("extreme, width", [(127, 1), (128, 2), (-32_768, 2), (-(2**31) - 1, 8)])
+def test_vectors_are_stored_as_narrowly_as_stays_exact(spark, extreme, width):
+    stored = spark.createDataFrame([(1, [extreme, 1]), (2, [0, 2])], SCHEMA).coalesce(1)
+    row = vector_search.build_index(stored).first().asDict()
+    assert len(row["vectors"]) == 4 * width
+    scores = ApproximationFile(row).exact_scores(np.array([[1000, 3]] * 2), np.arange(2))
+    assert scores.tolist() == [1000 * extreme + 3, 6]
+
+
 def test_bounds_hold_and_spare_most_exact_reads(spark, monkeypatch):
     vectors = np.random.default_rng(2).normal(0, 128, (2000, 32)).astype(np.int64)
     stored = spark.createDataFrame(enumerate(vectors.tolist()), SCHEMA).coalesce(1)
