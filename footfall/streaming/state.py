@@ -49,12 +49,17 @@ def new_and_earlier(
 ) -> DataFrame:
     """For each key in a micro-batch, the values it had ``earlier`` and those that are ``new``.
 
-    Both are sorted sets of integers from 0 to below ``n_values``. A value takes eight bytes for
-    each batch that holds it. One ``lasting_s`` for many minutes recurs in hundreds of batches, so
-    it gets a slot for its first batch instead. Slots never grow, but take twice as long to update.
+    Both are sorted sets of integers from 0 to below ``n_values``. With ``lasting_s``, the values
+    number in order the periods of that length in which ``ts`` falls, and so recur in many batches.
+
+    A value that lasts many minutes gets a slot for its first batch. Slots never grow, but take
+    twice as long to update. Any other value takes eight bytes however many batches see it while
+    its period lasts, and eight more for each batch that sees it at another time.
     """
-    remember = _in_slots if lasting_s >= MIN_SLOT_S and n_values <= MAX_SLOTS else _in_a_set
-    return remember(stream.withColumn("value", value), keys, n_values)
+    stream = stream.withColumn("value", value)
+    if lasting_s >= MIN_SLOT_S and n_values <= MAX_SLOTS:
+        return _in_slots(stream, keys, n_values)
+    return _in_a_set(stream, keys, n_values, _is_current(lasting_s))
 
 
 def _in_slots(stream: DataFrame, keys: Sequence[str], n_values: int) -> DataFrame:
@@ -74,22 +79,30 @@ def _in_slots(stream: DataFrame, keys: Sequence[str], n_values: int) -> DataFram
     )
 
 
-def _in_a_set(stream: DataFrame, keys: Sequence[str], n_values: int) -> DataFrame:
+def _in_a_set(
+    stream: DataFrame, keys: Sequence[str], n_values: int, is_current: Column
+) -> DataFrame:
     # A value shares a 64-bit integer with as much of its batch's time as fits.
-    stamp = _batch_ms() % ((2**63 - 1) // n_values) * n_values
+    stamp = (_batch_ms() % ((2**63 - 1) // n_values - 1) + 1) * n_values
+    # Current values come in order, so only the highest can be new, and they need no stamps.
+    marks = {
+        "entry": F.col("value") + F.when(is_current, 0).otherwise(stamp),
+        "current": F.when(is_current, F.struct("value", (-_batch_ms()).alias("earliness"))),
+    }
+    just_begun = F.when(F.col("current.earliness") == -_batch_ms(), F.col("current.value"))
 
     def values(entries: Column) -> Column:
         return F.array_distinct(F.transform(entries, lambda entry: entry % n_values))
 
     def is_earlier(entry: Column) -> Column:
-        return entry - entry % n_values != stamp
+        return (entry - entry % n_values != stamp) & ~entry.eqNullSafe(just_begun)
 
     return (
-        _grouped(stream.withColumn("entry", stamp + F.col("value")), keys)
-        .agg(F.collect_set("entry").alias("entries"))
+        _grouped(stream.withColumns(marks), keys)
+        .agg(F.collect_set("entry").alias("entries"), F.max("current").alias("current"))
         .withColumn("earlier", F.sort_array(values(F.filter("entries", is_earlier))))
         .withColumn("new", F.sort_array(F.array_except(values(F.col("entries")), "earlier")))
-        .drop("entries")
+        .drop("entries", "current")
     )
 
 
@@ -166,5 +179,12 @@ def _grouped(stream: DataFrame, keys: Sequence[str]) -> GroupedData:
     return stream.groupBy(*keys, *expiry)
 
 
+def _is_current(period_s: int) -> Column:
+    """Whether a row's ``ts`` lies in the same period as the time of its batch."""
+    if not period_s:
+        return F.lit(False)
+    return period_number("ts", period_s) == F.floor(_batch_ms() / (1000 * period_s))
+
+
 def _batch_ms() -> Column:
     return F.unix_millis(F.current_timestamp())

@@ -170,6 +170,26 @@ def test_seeing_a_visitor_again_in_the_same_period_leaves_the_state_as_it_is(spa
     assert states[0] == states[1] != []
 
 
+def test_a_live_visitor_is_remembered_once_per_period(spark, tmp_path, monkeypatch):
+    feeds, states = Feeds(spark, tmp_path), []
+    # By the second of each batch: visits of its own minute, and some that are ahead or late.
+    batches = {
+        5: [(1, "a"), (121, "b")],
+        30: [(29, "a")],
+        125: [(59, "a"), (70, "a"), (124, "a"), (122, "b"), (123, "c")],
+    }
+    for now, visits in batches.items():
+        clock = F.lit(1000 * (NOON + now))
+        monkeypatch.setattr("footfall.streaming.state._batch_ms", lambda clock=clock: clock)
+        feeds.add(visit_messages=[message_row(s, NOON + s, visitor) for s, visitor in visits])
+        job = scope_counts.start_window_counts(feeds.visits, Scope("live", 120, 60), feeds.job_dir)
+        result = job.result()
+        states.append({row.key: row.value for row in state_of(feeds)})
+    assert states[0] == states[1] != states[2]
+    counts = dict(rows_of(result.select("window_end", "unq_count")))
+    assert counts == {at(NOON + s): n for s, n in [(60, 1), (120, 1), (180, 3), (240, 3)]}
+
+
 @pytest.mark.parametrize("job, state_rows", [("replays", 50), ("sessions", 1)])
 def test_no_state_holds_log_text(spark, tmp_path, job, state_rows):
     lines = [line_row(n, NOON + n, agent="Telltale") for n in range(50)]
