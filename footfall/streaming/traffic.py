@@ -1,10 +1,12 @@
 """Streaming window counts by logged time, by server, by page and by feed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall import sql
 from footfall.functions.clients import visitor_id
+from footfall.functions.log_format import logged_time
+from footfall.operators.frames import with_computed
 from footfall.operators.ordering import top_per_group
 from footfall.operators.parsing import well_formed, with_logged_time
 from footfall.operators.visits import arrival_visits, message_visits, page_views
@@ -32,13 +34,15 @@ def start_logged_time_counts(
     delay_us = F.unix_micros("received_at") - F.unix_micros("ts")
     limit_us = tolerance_s * 1_000_000
     reason = F.when(delay_us > limit_us, "too_late").when(delay_us < -limit_us, "clock_ahead")
-    judged = (
-        with_logged_time(well_formed(lines))
-        .withColumn("ts", F.coalesce("logged_ts", "received_at"))
-        .withColumn("reason", reason)
-    )
-    rejected = judged.where(F.col("reason").isNotNull()).select(*lines.columns, "ts", "reason")
-    visits = judged.where(F.col("reason").isNull()).select("ts", visitor_id())
+
+    def judged(rows: DataFrame) -> DataFrame:
+        timed = with_logged_time(well_formed(rows))
+        timed = timed.withColumn("ts", F.coalesce("logged_ts", "received_at"))
+        return timed.withColumn("reason", reason)
+
+    suspects = judged(_possibly_timed(lines, reason.isNotNull()))
+    rejected = suspects.where(F.col("reason").isNotNull()).select(*lines.columns, "ts", "reason")
+    visits = judged(lines).where(F.col("reason").isNull()).select("ts", visitor_id())
 
     def start_counting() -> RunningJob:
         return start_window_counts(visits, LAST_5_MINUTES, f"{folder}/counts", options)
@@ -50,6 +54,18 @@ def start_logged_time_counts(
     )
 
 
+def _possibly_timed(lines: DataFrame, condition: Column) -> DataFrame:
+    """The lines whose logged time ``ts`` may meet a condition, found without parsing their fields.
+
+    A line with a single opening bracket can have no other time than the one that follows it.
+    """
+    bracketed = F.substring_index(F.substring_index("log_line", "[", -1), "]", 1)
+    cut = with_computed(lines, "time_text", bracketed)
+    timed = with_computed(cut, "ts", logged_time(F.col("time_text")))
+    has_more_brackets = F.substring_index("log_line", "[", 2) != F.col("log_line")
+    return timed.where(condition | has_more_brackets).select(lines.columns)
+
+
 def stream_logged_time_visitors(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
