@@ -43,12 +43,8 @@ def merge_slices(parts: DataFrame) -> DataFrame:
 
 def join_slices(slices: DataFrame, gap_s: int, *extra: Column) -> DataFrame:
     """Join neighbouring slices into sessions, with any extra aggregates over their slices."""
-    in_order = Window.partitionBy("visitor_id").orderBy("slice")
-    pause_us = F.unix_micros("first_ts") - F.unix_micros(F.lag("last_ts").over(in_order))
-    starts_session = F.when(pause_us <= gap_s * 1_000_000, 0).otherwise(1)
     return (
-        slices.withColumn("starts_session", starts_session)
-        .withColumn("session_no", F.sum("starts_session").over(in_order))
+        _numbered(slices, gap_s)
         .groupBy("visitor_id", "session_no")
         .agg(
             F.min("first_ts").alias("session_start"),
@@ -57,3 +53,18 @@ def join_slices(slices: DataFrame, gap_s: int, *extra: Column) -> DataFrame:
             *extra,
         )
     )
+
+
+def sessions_so_far(slices: DataFrame, gap_s: int) -> DataFrame:
+    """Each slice, with the ``first_ts`` and ``hits`` of its session up to and including it."""
+    so_far = Window.partitionBy("visitor_id", "session_no").orderBy("slice")
+    totals = {"first_ts": F.min("first_ts").over(so_far), "hits": F.sum("hits").over(so_far)}
+    return _numbered(slices, gap_s).withColumns(totals).select(slices.columns)
+
+
+def _numbered(slices: DataFrame, gap_s: int) -> DataFrame:
+    in_order = Window.partitionBy("visitor_id").orderBy("slice")
+    pause_us = F.unix_micros("first_ts") - F.unix_micros(F.lag("last_ts").over(in_order))
+    starts_session = F.when(pause_us <= gap_s * 1_000_000, 0).otherwise(1)
+    marked = slices.withColumn("starts_session", starts_session)
+    return marked.withColumn("session_no", F.sum("starts_session").over(in_order))

@@ -63,7 +63,8 @@ class RunningJob:
 
     For a job with an ``output``, ``read(days)`` uses only what is stored for those days, at a cost
     that does not depend on the others. Sessions and silences are then cut where the days end. If a
-    result's days are independent, ``read_dated`` gives the same rows with their ``day``.
+    result's days are independent, ``read_dated`` gives the same rows with their ``day``. A job
+    whose days depend on one another may bring an ``own_publisher``.
     """
 
     queries: Sequence[StreamingQuery]
@@ -71,6 +72,7 @@ class RunningJob:
     flushes: Sequence[Callable[[], None]] = ()
     output: IncrementTable | None = None
     read_dated: Callable[[Days], DataFrame] | None = None
+    own_publisher: Callable[[str], Callable[[], None]] | None = None
 
     def wait(
         self,
@@ -131,9 +133,10 @@ class RunningJob:
             rows = with_day(step(self.read(days)), dated_by)
             return rows if days is None else rows.where(F.col("day").isin(*days))
 
+        job = replace(self, own_publisher=None)
         if dated_by is None:
-            return replace(self, read=lambda *days: step(self.read(*days)), read_dated=None)
-        undated = replace(self, read=lambda *days: read_dated(*days).drop("day"))
+            return replace(job, read=lambda *days: step(self.read(*days)), read_dated=None)
+        undated = replace(job, read=lambda *days: read_dated(*days).drop("day"))
         return replace(undated, read_dated=read_dated)
 
     def publisher(self, path: str) -> Callable[[], None]:
@@ -142,6 +145,8 @@ class RunningJob:
         A dated result goes to a ``DailyTable``, in which only the days that have changed are
         computed and replaced. Any other is written to a ``SnapshotTable`` as a whole.
         """
+        if self.own_publisher is not None:
+            return self.own_publisher(path)
         result = (self.read_dated or self.read)()
         if self.read_dated is None:
             snapshot = SnapshotTable(result.sparkSession, path, result.schema)

@@ -1,5 +1,9 @@
 """Streaming jobs that follow single visitors: newcomers, sessions, and the audience of the day."""
 
+from collections.abc import Callable
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +16,7 @@ from footfall.operators.visits import message_visits
 from footfall.scopes import DAY, HOUR, MINUTE
 from footfall.session import new_work_dir
 from footfall.sinks.daily import with_day
+from footfall.sinks.sessions import SessionTable
 from footfall.sources.tables import ACCESS_RECORDS, VISIT_MESSAGES
 from footfall.streaming.runner import (
     UNTIL_CAUGHT_UP,
@@ -96,6 +101,8 @@ def start_sessions(
     slices. Slices are joined when the result is read, so a late visit that bridges two sessions
     merges them without any stored row having to be taken back. The state holds offsets only. A
     message without an offset, as from a folder topic, is never taken for redelivered.
+
+    If ``gap_s`` divides a day, the result is published by day, and otherwise as a whole.
     """
     position = ["msg_partition", "msg_offset"]
     offset, hour = F.col("msg_offset"), period_start("ts", HOUR)
@@ -128,8 +135,11 @@ def start_sessions(
     def merge(parts: DataFrame) -> DataFrame:
         return with_day(merge_slices(parts), "first_ts")
 
+    def publisher(path: str) -> Callable[[], None]:
+        return partial(SessionTable(messages.sparkSession, path, gap_s).update, job.output)
+
     job = start_appending(union_all([deliveries, unseen]), folder, options, first_deliveries, merge)
-    return job.presenting(as_sessions)
+    return replace(job.presenting(as_sessions), own_publisher=None if DAY % gap_s else publisher)
 
 
 def stream_visitor_sessions(

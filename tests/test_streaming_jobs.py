@@ -11,6 +11,7 @@ from footfall.operators.visits import message_visits
 from footfall.scopes import DAY, LAST_1_HOUR, LAST_30_MINUTES, Scope
 from footfall.settings import BYTES_PER_BATCH
 from footfall.sinks.daily import DailyTable, IncrementTable, with_day
+from footfall.sinks.sessions import SessionTable
 from footfall.sources.tables import ACCESS_LOG_LINES, ACCESS_RECORDS, COUNT_UPDATES, VISIT_MESSAGES
 from footfall.sources.topics import FolderTopic
 from footfall.streaming import collectors, producer, scope_counts, traffic, updates, visitors
@@ -239,6 +240,22 @@ def test_only_the_days_that_a_batch_touched_are_published_again(spark, tmp_path,
     assert all(f"day={newest}" in file for file in running.read([newest]).inputFiles())
 
 
+def test_a_session_of_many_days_is_published_from_the_last_midnights(spark, tmp_path, monkeypatch):
+    feeds, path, midnight = Feeds(spark, tmp_path), f"{tmp_path}/published", NOON + 7 * DAY // 2
+    probe = [(second, "probe") for second in range(NOON, midnight, 1800)]
+    first = [*probe, (NOON, "guest"), (midnight - DAY - 1, "guest"), (midnight - 60, "owl")]
+    second = [(midnight, "probe"), (midnight + 900, "owl"), (midnight + 9000, "owl")]
+    asked_for, read = [], IncrementTable.read
+    monkeypatch.setattr(IncrementTable, "read", lambda *it: asked_for.append(it[1]) or read(*it))
+    for number, visits in enumerate([first, second]):
+        offsets = enumerate(visits, start=1000 * number)
+        feeds.add(visit_messages=[message_row(offset, *visit) for offset, visit in offsets])
+        running = feeds.start("sessions")
+        running.wait(on_change=running.publisher(path))
+        assert_result_of_all_input(SessionTable(spark, path, 1800).read(), "sessions", feeds)
+    assert set(asked_for[-1]) == {at(midnight - 1).date(), at(midnight).date()}
+
+
 def test_a_newcomer_is_withdrawn_when_the_archive_catches_up(spark, tmp_path):
     known = "10.0.0.1-Agent/1.0"
     feeds = Feeds(spark, tmp_path, visit_messages=[message_row(1, 5, known), message_row(2, 6, "")])
@@ -261,11 +278,13 @@ def test_lines_from_too_far_off_are_quarantined_with_their_reason(spark, tmp_pat
     noon = "05/03/2024:12:00:00 +0000"
     delays = [600, 600.001, -600, -600.001]
     lines = [line_row(n, NOON + delay, time=noon, user=str(n)) for n, delay in enumerate(delays)]
+    lines.append(line_row(4, NOON + 601, time=noon, agent="Agent/1.0 [en]"))
     feeds = Feeds(spark, tmp_path, access_log_lines=lines)
     assert {count for _, count in rows_of(feeds.start("logged time").result())} == {2}
     stored = spark.read.parquet(f"{feeds.job_dir}/quarantine/output")
     quarantine = stored.drop("ts", "batches", "day")
-    assert sorted(rows_of(quarantine)) == [(*lines[1], "too_late"), (*lines[3], "clock_ahead")]
+    reasons = {1: "too_late", 3: "clock_ahead", 4: "too_late"}
+    assert sorted(rows_of(quarantine)) == [(*lines[n], reason) for n, reason in reasons.items()]
 
 
 def test_a_requested_stop_first_delivers_what_is_pending(spark, tmp_path):
