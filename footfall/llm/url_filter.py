@@ -60,8 +60,9 @@ class Propagation:
     ``trust_weight`` times its trust.
 
     A host passes ``domain_share`` of its reputation to its domain, which deals it evenly to all its
-    hosts in the next step, and the rest over its links. The walk ends after ``steps``, or once no
-    more than ``tolerance`` of either kind of seed mass is still moving.
+    hosts in the next step, and the rest over its links. The walk takes all ``steps``, unless no
+    mass is left. A ``tolerance`` ends it once no more than that much of each kind is still moving.
+    Like the thresholds it is absolute, as all of that mass may be on its way to a single host.
     """
 
     damping: float = 0.85
@@ -69,7 +70,7 @@ class Propagation:
     min_distrust: float = 0.25
     trust_weight: float = 2.0
     domain_share: float = 0.0
-    tolerance: float = 0.001
+    tolerance: float = 0.0
 
 
 def judge_pages(
@@ -137,13 +138,12 @@ def _scores(hosts: DataFrame, links: DataFrame, propagation: Propagation, keep:
 
     seeds = F.array(*[F.struct(_node(kind, "host"), F.col(kind).alias("mass")) for kind in KINDS])
     steps = [hosts.select(F.inline(seeds).alias("node", "mass")).where(F.col("mass") > 0)]
-    seeded = moving = steps[0].agg(*by_kind).first()
     for _ in range(propagation.steps):
-        if all(not now or now <= propagation.tolerance * was for now, was in zip(moving, seeded)):
+        moving = steps[-1].agg(*by_kind).first()
+        if all((mass or 0) <= propagation.tolerance for mass in moving):
             break
         sent = join(edges, steps[-1], "inner")
         steps.append(keep(sent.groupBy("target").agg(passed_on).toDF("node", "mass")))
-        moving = steps[-1].agg(*by_kind).first()
     return union_all(steps).groupBy("node.host").agg(*by_kind).toDF("host", *KINDS)
 
 

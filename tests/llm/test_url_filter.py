@@ -119,6 +119,24 @@ def test_the_walk_ends_once_little_mass_is_moving(spark):
     assert trust == pytest.approx({"a.test": 1.01, "b.test": 0.1})
 
 
+@pytest.mark.parametrize("domain_share, blocked", [(0.0, 9), (0.2, 7)])
+def test_unrelated_seeds_change_nothing_along_a_chain_of_links(spark, domain_share, blocked):
+    chain = [f"h{number}.test" for number in range(10)]
+    links = [(chain[0], []), *((host, [target]) for target, host in zip(chain, chain[1:]))]
+    unrelated = [(f"s{number}.invalid", []) for number in range(2000)]
+    rules = [Rule(BLOCK, chain[0]), Rule(BLOCK, "invalid")]
+
+    def along_chain(crawl):
+        pages = linking_pages(spark, crawl)
+        judged = judge_pages(pages, rules, Propagation(domain_share=domain_share))
+        found = {row[1]: row for row in rows_of(judged)}
+        return [found[host][4] for host in chain], [found[host][6] for host in chain]
+
+    verdicts, distrust = along_chain(links)
+    assert verdicts == [BLOCK] * blocked + [ALLOW] * (len(chain) - blocked)
+    assert along_chain(links + unrelated) == (verdicts, pytest.approx(distrust))
+
+
 def test_a_host_with_most_of_the_links_divides_its_trust_evenly(spark):
     targets = [f"h{number}.test" for number in range(400)]
     pages = linking_pages(spark, [("hub.test", targets), *((host, []) for host in targets)])
