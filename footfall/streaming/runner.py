@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from footfall.operators.frames import empty_frame
 from footfall.session import local_defaults
@@ -31,6 +32,9 @@ QUERY_DEFAULTS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
+# How a query's progress describes the source of clock ticks, which has a new row for every batch.
+_TICK_SOURCE = "RatePerMicroBatchStream"
+
 _starting = threading.Lock()
 
 Step = Callable[[DataFrame], DataFrame]
@@ -113,10 +117,20 @@ class RunningJob:
             _catch_up(query, math.inf)
         self._settle()
 
+    def drain(self) -> None:
+        """Block until all input has reached the result, however many batches that takes.
+
+        Unlike ``catch_up``, this does not return for as long as every batch finds new input.
+        """
+        for query in self.queries:
+            _catch_up(query, math.inf, _found_no_input)
+        self._settle()
+
     def stop(self, patience_s: float = 120) -> None:
-        """Let each query deliver the input that is waiting for it, then stop it.
+        """Let each query deliver the waiting input, or as much as fits in a batch, then stop it.
 
-        A query that takes longer than ``patience_s`` is cut short and catches up when restarted.
+        A query that has more, or takes longer than ``patience_s``, catches up when restarted. Call
+        ``drain`` first if the result is to be final.
         """
         for query in self.queries:
             _catch_up(query, patience_s)
@@ -270,8 +284,18 @@ def consume(rows: DataFrame) -> None:
     rows.write.format("noop").mode("append").save()
 
 
-def _catch_up(query: StreamingQuery, patience_s: float) -> None:
-    """Wait until a query is out of input, or has completed a batch that began after this call."""
+def _found_no_input(progress: StreamingQueryProgress) -> bool:
+    # Row counts would not do: a batch of empty or filtered files reads none, yet more may follow.
+    inputs = [source for source in progress.sources if _TICK_SOURCE not in source.description]
+    return all(source.startOffset == source.endOffset for source in inputs)
+
+
+def _catch_up(
+    query: StreamingQuery,
+    patience_s: float,
+    suffices: Callable[[StreamingQueryProgress], bool] = lambda progress: True,
+) -> None:
+    """Wait until a query is out of input, or a batch begun after this call ends and suffices."""
     asked_at, deadline = datetime.now(timezone.utc), time.monotonic() + patience_s
 
     def drain() -> None:
@@ -283,6 +307,7 @@ def _catch_up(query: StreamingQuery, patience_s: float) -> None:
     draining.start()
     while draining.is_alive() and time.monotonic() < deadline:
         progress = query.lastProgress
-        if progress is not None and datetime.fromisoformat(progress.timestamp) > asked_at:
+        is_new = progress is not None and datetime.fromisoformat(progress.timestamp) > asked_at
+        if is_new and suffices(progress):
             return
         draining.join(0.1)

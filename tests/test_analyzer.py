@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from footfall.scopes import ESTIMATED_SCOPES, EXACT_SCOPES, LAST_5_SECONDS, SCOPES, Scope
+from footfall.settings import BYTES_PER_BATCH
 from footfall.sinks.counts import ParquetCountsTable, zero_counts
 from footfall.sinks.history import CountHistory, UpsertedHistory
 from footfall.sinks.jdbc import JdbcCountsTable, in_process_database
@@ -24,6 +25,7 @@ from tests.support import (
     add_file,
     assert_estimates,
     assert_same,
+    configured,
     at,
     line_row,
     message_row,
@@ -256,6 +258,20 @@ def test_a_live_table_is_written_behind_and_a_failed_write_still_ends_the_job(si
     assert counts == [0, 0, 0, 0, 1, 0]
 
 
+def test_draining_reads_past_empty_files_and_ends_although_the_clock_ticks(spark, site):
+    for visits in ([(NOON, "a")], [], [], [(NOON, "b")], [(NOON, "c")]):
+        site.send(*visits)
+        time.sleep(0.02)
+    scopes = [Scope("last 1 hour", 3600, 1)]
+    with configured(spark, BYTES_PER_BATCH, 1):
+        job = site.start(StreamOptions(0.2), scopes=scopes, clock=Clock.ARRIVAL)
+    try:
+        job.drain()
+        assert site.counts() == [0, 0, 0, 0, 3, 0]
+    finally:
+        job.stop()
+
+
 def test_either_service_can_be_restarted_alone(spark, site, tmp_path):
     def lines_after(*rows):
         data_dir = write_tables(tmp_path / "data", access_log_lines=rows)
