@@ -17,7 +17,8 @@ from footfall.scratch import materialize, scratch_tables
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages of the labelled documents, and drop those that are in none of them.
 
-    Null texts and texts without a letter go. A missing label is no reason to go.
+    Null texts and texts without a letter go, as do those whose script or spelling is mostly foreign
+    to the learned languages. A close relative of one may stay. A missing label is no reason to go.
     """
     return language_id.drop_unidentified(docs, language_id.train(docs))
 

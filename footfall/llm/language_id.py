@@ -29,6 +29,11 @@ MAX_FEATURES = 2_000_000
 LONGEST_WORD = 32
 # At this score the best language is as likely as all others together.
 MIN_SCORE = 0.5
+# A text fits if it is at least this familiar, relative to new text in its nearest language.
+MIN_FIT = 0.4
+# The n-gram orders that test a text's script and its spelling, each with the number of familiar
+# words that every text is credited with: a few odd spellings say little about its language.
+FIT_CREDITS = {1: 0, 4: 5}
 
 _COUNTS = "order INT, lang STRING, feature STRING, n BIGINT"
 
@@ -37,13 +42,15 @@ _COUNTS = "order INT, lang STRING, feature STRING, n BIGINT"
 class _Features:
     """The features of one order, each with a list of the languages that know it.
 
-    A gain is how far a feature's log frequency lies above the penalty for not knowing it.
+    A gain is how far a feature's log frequency lies above the penalty for not knowing it. A
+    language's ``coverage`` is the share of the features of new text that it can expect to know.
     """
 
     names: pa.Array
     offsets: np.ndarray
     languages: np.ndarray
     gains: np.ndarray
+    coverage: np.ndarray
 
     def mean_gains(
         self, features: pa.Array, owners: np.ndarray, shape: tuple[int, int]
@@ -63,8 +70,11 @@ class LanguageModel:
     languages: tuple[str, ...]
     features: tuple[_Features, ...]
 
-    def predict(self, texts: pa.Array) -> Columns:
-        """``lang_pred`` and ``score`` for each of a batch of texts, none of them null."""
+    def predict(self, texts: pa.Array, min_fit: float = 0.0) -> Columns:
+        """``lang_pred`` and ``score`` for each of a batch of texts, none of them null.
+
+        The score only compares the languages. A text whose fit is below ``min_fit`` is in none.
+        """
         if not self.languages:
             return {"lang_pred": [UNDETERMINED] * len(texts), "score": np.zeros(len(texts))}
         rows, words = _words(texts)
@@ -76,12 +86,39 @@ class LanguageModel:
         evidence = totals / np.sqrt(np.maximum(np.bincount(rows, minlength=len(texts)), 1))
         scores = 1 / np.exp(evidence - evidence.max(axis=0)).sum(axis=0)
         best = pa.array(self.languages).take(evidence.argmax(axis=0))
-        has_letter = pc.match_substring_regex(texts, r"\pL")
+        identified = pc.match_substring_regex(texts, r"\pL")
+        if min_fit:
+            fits = self._fits(rows, coded, evidence.argmax(axis=0), min_fit)
+            identified = pc.and_(identified, fits)
         return {
-            "lang_pred": pc.if_else(has_letter, best, UNDETERMINED),
-            "score": pc.if_else(has_letter, scores, 0.0),
+            "lang_pred": pc.if_else(identified, best, UNDETERMINED),
+            "score": pc.if_else(identified, scores, 0.0),
         }
 
+    def _fits(
+        self, rows: np.ndarray, words: pa.DictionaryArray, nearest: np.ndarray, min_fit: float
+    ) -> np.ndarray:
+        """Whether each text has ``min_fit`` of the familiar words that its language would have.
+
+        A known word is wholly familiar, and any other by the share of its n-grams that are known.
+        Gains cannot tell this: gibberish backs off to single letters, whose gains are the highest.
+        """
+        is_known = pc.is_in(words.dictionary, self.features[WHOLE_WORD].names)
+        unseen = np.flatnonzero(~is_known.to_numpy(zero_copy_only=False))
+        codes, lengths = words.indices.to_numpy(), np.bincount(rows, minlength=len(nearest))
+        fits, familiar = np.ones(len(nearest), bool), np.ones(len(is_known))
+        if not len(unseen):
+            return fits
+        for order, credit in FIT_CREDITS.items():
+            features = self.features[order]
+            owners, ngrams = _ngrams(words.dictionary.take(unseen), order)
+            known = pc.is_in(ngrams, features.names).to_numpy(zero_copy_only=False)
+            counts = np.maximum(np.bincount(owners, minlength=len(unseen)), 1)
+            familiar[unseen] = np.bincount(owners, known, len(unseen)) / counts
+            found = np.bincount(rows, familiar[codes], len(nearest))
+            fits &= found + credit >= min_fit * (lengths * features.coverage[nearest] + credit)
+        return fits
+
     def _word_gains(self, words: pa.Array) -> np.ndarray:
         shape = len(words), len(self.languages)
         gains = self.features[WHOLE_WORD].mean_gains(words, np.arange(len(words)), shape)
@@ -109,10 +146,12 @@ def train(labelled: DataFrame, max_features: int = MAX_FEATURES) -> LanguageMode
         share = F.col("n") / F.col("total")
         # An unknown feature is taken to be ten times rarer than the rarest that could be kept.
         gain = F.log(10 * share / min_share)
+        # A feature seen only once would be unknown had its own text been left out (Good-Turing).
+        covers = F.when(F.col("n") > 1, share).otherwise(0.0)
         entries = (
             counts.join(totals, ["order", "lang"])
             .where((share >= min_share) & (F.length("feature") <= LONGEST_WORD))
-            .select("order", "feature", "lang", gain.alias("gain"))
+            .select("order", "feature", "lang", gain.alias("gain"), covers.alias("covers"))
         )
         return _model_from(entries.toArrow())
 
@@ -128,22 +167,24 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def drop_unidentified(
-    docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE
+    docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE, min_fit: float = MIN_FIT
 ) -> DataFrame:
-    """The rows that have a letter and reach ``min_score``, unchanged.
+    """The rows that have a letter and reach both ``min_score`` and ``min_fit``, unchanged.
 
     A model that has learned no language has no grounds to reject a text with letters.
     """
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    score = _prediction(docs.sparkSession, model)["score"]
+    score = _prediction(docs.sparkSession, model, min_fit)["score"]
     return docs.where((score > 0) & (score >= min_score))
 
 
-def _prediction(spark: SparkSession, model: LanguageModel) -> Column:
+def _prediction(spark: SparkSession, model: LanguageModel, min_fit: float = 0.0) -> Column:
     shared = spark.sparkContext.broadcast(model)
     return map_column(
-        _valid_text(), lambda texts: shared.value.predict(texts), "lang_pred STRING, score DOUBLE"
+        _valid_text(),
+        lambda texts: shared.value.predict(texts, min_fit),
+        "lang_pred STRING, score DOUBLE",
     )
 
 
@@ -216,7 +257,8 @@ def _model_from(entries: pa.Table) -> LanguageModel:
         names, counts = pc.value_counts(rows["feature"]).flatten()
         offsets = np.append(0, np.cumsum(counts.to_numpy()))
         numbers = pc.index_in(rows["lang"], languages).to_numpy()
-        return _Features(names, offsets, numbers, rows["gain"].to_numpy())
+        coverage = np.bincount(numbers, rows["covers"].to_numpy(), len(languages))
+        return _Features(names, offsets, numbers, rows["gain"].to_numpy(), coverage)
 
     orders = range(LONGEST_NGRAM + 1)
     return LanguageModel(tuple(languages.to_pylist()), tuple(map(features, orders)))

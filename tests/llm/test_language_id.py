@@ -1,5 +1,7 @@
 import math
+import random
 import re
+import string
 from collections import Counter, defaultdict
 
 import pyarrow as pa
@@ -78,6 +80,23 @@ def test_texts_in_no_known_language_are_dropped(spark, model):
     assert rows_of(language_id.drop_unidentified(docs, model)) == rows_of(docs)[:1]
 
 
+@pytest.mark.parametrize("learned", [("aa",), ("aa", "bb"), ("aa", "bb", "cc")])
+def test_being_nearest_to_a_language_is_not_enough_to_stay(spark, learned):
+    trained = language_id.train(documents(spark, [row for row in LABELLED if row[2] in learned]))
+    clean = [prose(50, length, SYLLABLES[lang]) for lang in learned for length in (3, 2000)]
+    # The mixed, foreign and garbled texts are made up for this test.
+    clean += [" ".join(clean), f"{clean[1]} 漢字 xqzv"]
+    foreign = [
+        "漢字",
+        "αυτό είναι ένα κείμενο",
+        "the quiet river runs past the old mill and into the wide valley " * 10,
+        "".join(random.Random(1).choices(string.ascii_lowercase + " " * 5, k=2000)),
+    ]
+    docs = documents(spark, [(n, text, None) for n, text in enumerate(clean + foreign)])
+    kept = rows_of(language_id.drop_unidentified(docs, trained).select("doc_id"))
+    assert sorted(kept) == [(n,) for n in range(len(clean))]
+
+
 def test_without_labels_nothing_is_predicted_and_letters_stay(spark):
     docs = documents(spark, [(1, "some words", None), (2, "123", None)])
     untrained = language_id.train(docs)
