@@ -27,7 +27,7 @@ from footfall.streaming.runner import (
     start_appending,
     summing,
 )
-from footfall.streaming.state import newly_counted
+from footfall.streaming.state import Measures, newly_counted
 
 
 def start_window_counts(
@@ -36,20 +36,28 @@ def start_window_counts(
     folder: str,
     options: StreamOptions = UNTIL_CAUGHT_UP,
     by: Sequence[str] = (),
+    measures: Measures = None,
+    long_spans: bool = False,
 ) -> RunningJob:
     """Keep ``(*by, scope_name, window_end, unq_count)`` for every window that holds a visit.
 
     A micro-batch appends only what it adds, and no visitor IDs. For an exact scope, that is how
     many visitors are new to which windows. For an estimated one it is sketches, which need no
     state at all. Compacting and reading add these up, for each day by itself.
+
+    ``measures`` are named conditions on the visits, for an exact scope. Each is counted by itself,
+    with its name in a further column, ``measure``. For ``long_spans``, see ``newly_counted``.
     """
+    if measures and not scope.exact:
+        raise ValueError("measures need an exact scope")
+    groups = [*by, "measure"] if measures else by
 
     def dated(ranges: DataFrame) -> DataFrame:
         first_end = F.timestamp_seconds(F.col("first") * scope.slide_s)
         return with_day(split_at_midnight(ranges), first_end)
 
     def count(ranges: DataFrame) -> DataFrame:
-        return dated(ranges.groupBy(*RANGE_KEY, *by).count())
+        return dated(ranges.groupBy(*RANGE_KEY, *groups).count())
 
     def sketch(rows: DataFrame) -> DataFrame:
         return dated(sketch_ranges(rows, [scope], by))
@@ -58,9 +66,9 @@ def start_window_counts(
         return sketches.groupBy("day", *RANGE_KEY, *by).agg(merged("sketch").alias("sketch"))
 
     if scope.exact:
-        ranges = newly_counted(visits, [scope], options.lateness_s, by)
+        ranges = newly_counted(visits, [scope], options.lateness_s, by, measures, long_spans)
         job = start_appending(ranges, folder, options, count, summing("count"))
-        return job.presenting(lambda counts: sum_ranges(counts, by), "window_end")
+        return job.presenting(lambda counts: sum_ranges(counts, groups), "window_end")
     job = start_appending(visits, folder, options, sketch, merge)
     return job.presenting(lambda sketches: estimate_ranges(sketches, by), "window_end")
 

@@ -8,7 +8,7 @@ batch therefore finds exactly the same rows to be new.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +23,12 @@ from footfall.scopes import HOUR, MINUTE, Scope
 MIN_SLOT_S = 5 * MINUTE
 MAX_SLOTS = 288
 
+# Visits are stored twice during up to half of a usual span, and up to an eighth of a long one.
+LONG_SPAN_FACTOR = 4
+
+# By name, the condition under which a row counts towards each of several overlapping results.
+Measures = Mapping[str, Column] | None
+
 
 def expiring(
     stream: DataFrame, expires_at: Column, lead_s: int, lateness_s: int | None
@@ -45,7 +51,12 @@ def first_sightings(stream: DataFrame, keys: Sequence[str], *extra: Column) -> D
 
 
 def new_and_earlier(
-    stream: DataFrame, keys: Sequence[str], value: Column, n_values: int, lasting_s: int = 0
+    stream: DataFrame,
+    keys: Sequence[str],
+    value: Column,
+    n_values: int,
+    lasting_s: int = 0,
+    measures: Measures = None,
 ) -> DataFrame:
     """For each key in a micro-batch, the values it had ``earlier`` and those that are ``new``.
 
@@ -55,11 +66,13 @@ def new_and_earlier(
     A value that lasts many minutes gets a slot for its first batch. Slots never grow, but take
     twice as long to update. Any other value takes eight bytes however many batches see it while
     its period lasts, and eight more for each batch that sees it at another time.
+
+    With ``measures``, the result has a row per key and ``measure``, and no value gets a slot.
     """
     stream = stream.withColumn("value", value)
-    if lasting_s >= MIN_SLOT_S and n_values <= MAX_SLOTS:
+    if lasting_s >= MIN_SLOT_S and n_values <= MAX_SLOTS and not measures:
         return _in_slots(stream, keys, n_values)
-    return _in_a_set(stream, keys, n_values, _is_current(lasting_s))
+    return _in_a_set(stream, keys, n_values, _is_current(lasting_s), measures)
 
 
 def _in_slots(stream: DataFrame, keys: Sequence[str], n_values: int) -> DataFrame:
@@ -80,7 +93,7 @@ def _in_slots(stream: DataFrame, keys: Sequence[str], n_values: int) -> DataFram
 
 
 def _in_a_set(
-    stream: DataFrame, keys: Sequence[str], n_values: int, is_current: Column
+    stream: DataFrame, keys: Sequence[str], n_values: int, is_current: Column, measures: Measures
 ) -> DataFrame:
     # A value shares a 64-bit integer with as much of its batch's time as fits.
     stamp = (_batch_ms() % ((2**63 - 1) // n_values - 1) + 1) * n_values
@@ -98,48 +111,94 @@ def _in_a_set(
         return (entry - entry % n_values != stamp) & ~entry.eqNullSafe(just_begun)
 
     return (
-        _grouped(stream.withColumns(marks), keys)
-        .agg(F.collect_set("entry").alias("entries"), F.max("current").alias("current"))
+        _per_measure(stream.withColumns(marks), keys, measures, _collected)
         .withColumn("earlier", F.sort_array(values(F.filter("entries", is_earlier))))
         .withColumn("new", F.sort_array(F.array_except(values(F.col("entries")), "earlier")))
         .drop("entries", "current")
     )
 
 
+def _collected(counts: Column) -> list[Column]:
+    entry, current = (F.when(counts, F.col(name)) for name in ("entry", "current"))
+    return [F.collect_set(entry).alias("entries"), F.max(current).alias("current")]
+
+
+def _per_measure(
+    stream: DataFrame,
+    keys: Sequence[str],
+    measures: Measures,
+    aggregates: Callable[[Column], list[Column]],
+) -> DataFrame:
+    """Per key and ``measure``, the aggregates over the rows that meet the measure's condition.
+
+    To collect sets, a task sorts all its rows. So the measures share a state row and are told apart
+    afterwards, instead of each getting a copy of the input.
+    """
+    if not measures:
+        return _grouped(stream, keys).agg(*aggregates(F.lit(True)))
+    each = [
+        F.struct(F.lit(name).alias("measure"), *aggregates(condition))
+        for name, condition in measures.items()
+    ]
+    shared = _grouped(stream, keys).agg(F.array(*each).alias("measures"))
+    return shared.select(*keys, F.inline("measures"))
+
+
 def newly_counted(
-    visits: DataFrame, scopes: Sequence[Scope], lateness_s: int | None, by: Sequence[str] = ()
+    visits: DataFrame,
+    scopes: Sequence[Scope],
+    lateness_s: int | None,
+    by: Sequence[str] = (),
+    measures: Measures = None,
+    long_spans: bool = False,
 ) -> DataFrame:
     """``(*RANGE_KEY, *by, ts)``: the windows to which a visit at ``ts`` adds a visitor.
 
     A visitor is added to a window exactly once in the life of the stream, whatever the order of
     its visits. So a window's exact count is the number of ranges that contain it.
+
+    With ``measures``, that holds for each value of a further column, ``measure``.
+
+    A visit is stored once for each span of time in which some of its windows end. ``long_spans``
+    makes those copies rarer, unless there is a lateness, which frees state only a span at a time.
     """
+    long_spans = long_spans and lateness_s is None
     visits = visits.where("ts IS NOT NULL AND visitor_id IS NOT NULL")
     # All scopes up to half an hour share one state. A longer one gets its own, with a coarser time.
     spans = sorted({_span_s(scope) for scope in scopes})
     families = [[scope for scope in scopes if _span_s(scope) == span_s] for span_s in spans]
-    return union_all([_newly_counted(visits, family, lateness_s, by) for family in families])
+    return union_all(
+        [_newly_counted(visits, some, lateness_s, by, measures, long_spans) for some in families]
+    )
 
 
 def _newly_counted(
-    visits: DataFrame, scopes: Sequence[Scope], lateness_s: int | None, by: Sequence[str]
+    visits: DataFrame,
+    scopes: Sequence[Scope],
+    lateness_s: int | None,
+    by: Sequence[str],
+    measures: Measures,
+    long_spans: bool,
 ) -> DataFrame:
     """A state row holds the times of one visitor that matter to the windows ending in one span."""
-    span_s = _span_s(scopes[0])
+    span_s = _span_s(scopes[0]) * (LONG_SPAN_FACTOR if long_spans else 1)
     reach_s = max(scope.length_s for scope in scopes)
     unit_s = math.gcd(span_s, *[s for scope in scopes for s in (scope.length_s, scope.slide_s)])
-    start = F.col("span") * span_s
+    start = F.col("span").cast("long") * span_s
 
     def as_second(value: str) -> Column:
         return start - reach_s + F.col(value) * unit_s
 
     second = period_number("ts", unit_s) * unit_s
     spans = F.sequence(F.floor((second + 1) / span_s), F.floor((second + reach_s) / span_s))
+    if long_spans:
+        # With another type in the key, Spark refuses a checkpoint whose spans are the usual ones.
+        spans = spans.cast("array<int>")
     spread = visits.withColumn("span", F.explode(spans))
     spread = expiring(spread, F.timestamp_seconds(start + span_s), reach_s + span_s, lateness_s)
     value = F.floor((second - start + reach_s) / unit_s)
     keys, n_values = ["span", *by, "visitor_id"], (span_s + reach_s) // unit_s
-    times = _with_neighbours(new_and_earlier(spread, keys, value, n_values, unit_s))
+    times = _with_neighbours(new_and_earlier(spread, keys, value, n_values, unit_s, measures))
 
     # Of the windows that hold a new time, the first also hold the time before it, and the last
     # were counted earlier for the time after it. The visitor is new to those in between.
@@ -147,7 +206,8 @@ def _newly_counted(
     after = F.greatest(time, as_second("previous") + length, start - 1)
     until = F.least(time + length, as_second("next_earlier"), start + span_s - 1)
     ranges = with_range(for_each_scope(times, scopes), after, until)
-    return ranges.select(*RANGE_KEY, *by, F.timestamp_seconds(time).alias("ts"))
+    groups = [*by, "measure"] if measures else by
+    return ranges.select(*RANGE_KEY, *groups, F.timestamp_seconds(time).alias("ts"))
 
 
 def _with_neighbours(values: DataFrame) -> DataFrame:

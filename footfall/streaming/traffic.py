@@ -172,12 +172,15 @@ def start_two_feed_counts(
     """
     feeds = {"line_visitors": arrival_visits(lines), "message_visitors": message_visits(messages)}
     from_lines, from_messages = (
-        visits.withColumn("measure", F.explode(F.lit([name, "unq_count"])))
-        for name, visits in feeds.items()
+        visits.withColumn("feed", F.lit(number)) for number, visits in enumerate(feeds.values())
     )
     visits = from_lines.unionByName(from_messages)
-    job = start_window_counts(visits, LAST_30_MINUTES, folder, options, by=["measure"])
-    measures = [*feeds, "unq_count"]
+    counted = {name: F.col("feed") == number for number, name in enumerate(feeds)}
+    counted["unq_count"] = F.lit(True)
+    job = start_window_counts(
+        visits, LAST_30_MINUTES, folder, options, measures=counted, long_spans=True
+    )
+    measures = list(counted)
     return job.presenting(lambda rows: counts_as_columns(rows, "measure", measures), "window_end")
 
 

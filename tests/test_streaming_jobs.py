@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from footfall.operators.visits import message_visits
-from footfall.scopes import DAY, LAST_1_HOUR, LAST_30_MINUTES, Scope
+from footfall.scopes import DAY, HOUR, LAST_1_HOUR, LAST_30_MINUTES, Scope
 from footfall.settings import BYTES_PER_BATCH
 from footfall.sinks.daily import DailyTable, IncrementTable, with_day
 from footfall.sinks.sessions import SessionTable
@@ -24,6 +24,7 @@ from tests.support import (
     at,
     configured,
     line_row,
+    log_line,
     message_row,
     record_row,
     rows_of,
@@ -31,6 +32,9 @@ from tests.support import (
     write_tables,
 )
 
+# The made-up visitor of a line that names no other.
+USUAL_VISITOR = "10.0.0.1-Agent/1.0"
+
 
 class Feeds:
     """Streams over tables that a test keeps adding to."""
@@ -121,7 +125,9 @@ def test_shuffled_input_over_three_runs_gives_the_result_of_one(spark, tmp_path,
     assert_result_of_all_input(result, job, feeds)
 
 
-@pytest.mark.parametrize("job", ["exact scope", "sessions", "today", "newcomers", "replays"])
+@pytest.mark.parametrize(
+    "job", ["exact scope", "sessions", "today", "newcomers", "replays", "two feeds"]
+)
 def test_a_batch_that_fails_after_writing_is_replayed_safely(spark, tmp_path, monkeypatch, job):
     tables = awkward_tables()
     feeds = Feeds(spark, tmp_path, **third(tables, 0))
@@ -191,6 +197,73 @@ def test_a_live_visitor_is_remembered_once_per_period(spark, tmp_path, monkeypat
     assert counts == {at(NOON + s): n for s, n in [(60, 1), (120, 1), (180, 3), (240, 3)]}
 
 
+def set_batch_time(monkeypatch, second):
+    monkeypatch.setattr("footfall.streaming.state._batch_ms", lambda: F.lit(1000 * second))
+
+
+def test_a_visitor_of_both_feeds_has_one_state_row_for_some_hours(spark, tmp_path):
+    seconds = range(NOON, NOON + 3 * HOUR, 600)
+    lines = [line_row(second, second) for second in seconds]
+    messages = [message_row(second, second + 60, USUAL_VISITOR) for second in seconds]
+    feeds = Feeds(spark, tmp_path, access_log_lines=lines, visit_messages=messages)
+    assert_result_of_all_input(feeds.start("two feeds").result(), "two feeds", feeds)
+    assert len(state_of(feeds)) == 1
+
+
+def test_a_lateness_frees_the_state_of_two_feeds_by_the_hour(spark, tmp_path):
+    feeds = Feeds(spark, tmp_path, access_log_lines=[line_row(1, NOON)])
+    for offset in range(2):
+        feeds.add(visit_messages=[message_row(offset, NOON + 3 * HOUR, "recent")])
+        result = feeds.start("two feeds", StreamOptions(lateness_s=600)).result()
+    assert_result_of_all_input(result, "two feeds", feeds)
+    assert {row.key.visitor_id for row in state_of(feeds)} == {"recent"}
+
+
+def test_a_live_visitor_counts_in_a_feed_that_brings_it_a_batch_later(spark, tmp_path, monkeypatch):
+    feeds, states = Feeds(spark, tmp_path), []
+    line = {"access_log_lines": [line_row(1, NOON + 1)]}
+    message = {"visit_messages": [message_row(1, NOON + 2, USUAL_VISITOR)]}
+    for now, rows in {5: message, 10: line, 15: line | message}.items():
+        set_batch_time(monkeypatch, NOON + now)
+        feeds.add(**rows)
+        assert_result_of_all_input(feeds.start("two feeds").result(), "two feeds", feeds)
+        states.append(state_of(feeds))
+    assert states[0] != states[1] == states[2]
+
+
+@pytest.mark.parametrize("job", ["two feeds"])
+def test_odd_rows_count_once_and_untimed_ones_not_at_all(spark, tmp_path, job):
+    # The damaged lines are made up for the test.
+    lines = [
+        line_row(1, NOON),
+        line_row(2, -1, status="503"),
+        line_row(3, NOON, text=""),
+        line_row(4, NOON, client="::1", agent="", request=""),
+        line_row(5, NOON, request="GET ?q HTTP/1.1"),
+        (6, "web-1", at(NOON), None),
+    ]
+    visits = [(NOON, ""), (NOON, None), (NOON + 1800, USUAL_VISITOR)]
+    messages = [message_row(offset, *visit) for offset, visit in enumerate(visits)]
+    feeds = Feeds(spark, tmp_path, access_log_lines=lines * 2, visit_messages=messages * 2)
+    result = feeds.start(job).result()
+    assert_result_of_all_input(result, job, feeds)
+    feeds.add(
+        access_log_lines=[*lines, (99, "web-1", None, log_line(user="untimed"))],
+        visit_messages=[*messages, message_row(99, None, "untimed")],
+    )
+    assert_same(feeds.start(job).result(), result)
+
+
+def test_a_checkpoint_with_spans_of_another_length_is_refused(spark, tmp_path):
+    feeds = Feeds(spark, tmp_path, visit_messages=[message_row(1, NOON, "a")])
+    feeds.start("exact scope").wait()
+    feeds.add(visit_messages=[message_row(2, NOON, "a")])
+    with pytest.raises(StreamingQueryException, match="KEY_SCHEMA_NOT_COMPATIBLE"):
+        scope_counts.start_window_counts(
+            feeds.visits, LAST_30_MINUTES, feeds.job_dir, long_spans=True
+        ).wait()
+
+
 @pytest.mark.parametrize("job, state_rows", [("replays", 50), ("sessions", 1)])
 def test_no_state_holds_log_text(spark, tmp_path, job, state_rows):
     lines = [line_row(n, NOON + n, agent="Telltale") for n in range(50)]
