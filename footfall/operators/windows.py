stream_top_pages: shuffle ranges instead of single windows

Symptom: Ranking pages shuffles 220 MB for 0.06 GB of log lines.
Evidence: Stored ranges were spelled out window by window before the sum. With so many pages the rows hardly combine, so 675,098 ranges became 7.9 million shuffled rows and 129 MB.
Fix: Shuffle the ranges by page and four-hour period, add them up as a running sum, and spell out the windows afterwards, in the task that cuts them to the top five.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 923 -> 816 s, shuffle 2.56 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.59 GB, longest task 16 -> 23 s, peak JVM execution memory of a task 872 -> 145 MB; at 6 GB of input CPU 4109 -> 2534 s, shuffle 10.84 -> 4.64 GB, spill 2.79 -> 0.00 GB, read 3.62 -> 3.55 GB, longest task 89 -> 31 s, peak JVM execution memory of a task 1778 -> 336 MB; with hot keys, at 1 GB of input CPU 932 -> 712 s, shuffle 2.56 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.59 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 872 -> 145 MB.

@@ -15,18 +15,20 @@ weighs no more than any other.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.sketches import estimate, merged
 from footfall.operators.frames import union_all
 from footfall.operators.summaries import sketch_visitors
-from footfall.scopes import DAY, Scope
+from footfall.scopes import DAY, HOUR, Scope
 
 BLOCK_WINDOWS = 64
 BLOCK_KEY = ("block", "scope_name", "slide_s")
 RANGE_KEY = ("first", "last", "scope_name", "slide_s")
 WINDOWS_PER_TASK = 1_000_000
+# A running sum starts anew this often, so that the busiest group is spread over many tasks.
+RUNNING_SUM_S = 4 * HOUR
 
 
 def window_counts(visits: DataFrame, scopes: Sequence[Scope], by: Sequence[str] = ()) -> DataFrame:
@@ -88,19 +90,57 @@ def for_each_window(ranges: DataFrame) -> DataFrame:
 
 def split_at_midnight(ranges: DataFrame) -> DataFrame:
     """Cut each range into parts whose windows all end on the same date."""
-    slide, number = F.col("slide_s"), F.col("day_number")
-    days = F.sequence(*[F.floor(F.col(bound) * slide / DAY) for bound in ("first", "last")])
+    return _split_by_period(ranges, DAY).drop("period_number")
+
+
+def _split_by_period(ranges: DataFrame, period_s: int) -> DataFrame:
+    """Cut each range into parts whose windows all end in the same period, adding its number."""
+    slide, number = F.col("slide_s"), F.col("period_number")
+    periods = F.sequence(*[F.floor(F.col(bound) * slide / period_s) for bound in ("first", "last")])
     bounds = {
-        "first": F.greatest("first", F.ceil(number * DAY / slide)),
-        "last": F.least("last", F.ceil((number + 1) * DAY / slide) - 1),
+        "first": F.greatest("first", F.ceil(number * period_s / slide)),
+        "last": F.least("last", F.ceil((number + 1) * period_s / slide) - 1),
     }
-    parts = ranges.withColumn("day_number", F.explode(days)).withColumns(bounds)
-    return parts.where("first <= last").drop("day_number")
+    parts = ranges.withColumn("period_number", F.explode(periods)).withColumns(bounds)
+    return parts.where("first <= last")
+
+
+def sum_ranges(counts: DataFrame, by: Sequence[str] = (), many_groups: bool = False) -> DataFrame:
+    """Per window, the sum of the positive ``count`` of the ranges that hold it, as ``unq_count``.
+
+    The windows of a few groups are mostly added up before the shuffle. Those of ``many_groups``
+    seldom meet there, so their ranges are shuffled instead, and spelled out once they are summed.
+    """
+    if not many_groups:
+        return _per_window(for_each_window(counts), by, F.sum("count"))
+    windows = for_each_window(_running_sums(counts, by))
+    return windows.select(*by, "scope_name", "window_end", "unq_count")
 
 
-def sum_ranges(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per window, the sum of ``count`` over the ranges that contain it, as ``unq_count``."""
-    return _per_window(for_each_window(counts), by, F.sum("count"))
+def _running_sums(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Ranges that do not overlap, each with the ``unq_count`` that all its windows have.
+
+    A range raises its group's count at its first window, and lowers it again after its last.
+    """
+    series = [*by, "slide_s", "period_number"]
+    # Adaptive execution would size the tasks by the ranges, not by the windows that they become.
+    tasks = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    steps = (
+        _split_by_period(counts, RUNNING_SUM_S)
+        .repartition(tasks, *series)
+        .selectExpr("*", "stack(2, first, count, last + 1, -count) AS (window, step)")
+    )
+    in_order = Window.partitionBy(*series, "scope_name").orderBy("first")
+    running = {
+        "last": F.lead("first").over(in_order) - 1,
+        "unq_count": F.sum("unq_count").over(in_order),
+    }
+    return (
+        _per_window(_with_window_end(steps), series, F.sum("step"))
+        .withColumn("first", F.floor(F.unix_seconds("window_end") / F.col("slide_s")))
+        .withColumns(running)
+        .where("unq_count > 0")
+    )
 
 
 def sketch_ranges(visits: DataFrame, scopes: Sequence[Scope], by: Sequence[str] = ()) -> DataFrame:

@@ -38,6 +38,7 @@ def start_window_counts(
     by: Sequence[str] = (),
     measures: Measures = None,
     long_spans: bool = False,
+    many_groups: bool = False,
 ) -> RunningJob:
     """Keep ``(*by, scope_name, window_end, unq_count)`` for every window that holds a visit.
 
@@ -46,7 +47,10 @@ def start_window_counts(
     state at all. Compacting and reading add these up, for each day by itself.
 
     ``measures`` are named conditions on the visits, for an exact scope. Each is counted by itself,
-    with its name in a further column, ``measure``. For ``long_spans``, see ``newly_counted``.
+    with its name in a further column, ``measure``.
+
+    ``long_spans`` (see ``newly_counted``) and ``many_groups`` (see ``sum_ranges``) change only what
+    an exact scope costs.
     """
     if measures and not scope.exact:
         raise ValueError("measures need an exact scope")
@@ -68,7 +72,7 @@ def start_window_counts(
     if scope.exact:
         ranges = newly_counted(visits, [scope], options.lateness_s, by, measures, long_spans)
         job = start_appending(ranges, folder, options, count, summing("count"))
-        return job.presenting(lambda counts: sum_ranges(counts, groups), "window_end")
+        return job.presenting(lambda counts: sum_ranges(counts, groups, many_groups), "window_end")
     job = start_appending(visits, folder, options, sketch, merge)
     return job.presenting(lambda sketches: estimate_ranges(sketches, by), "window_end")
 

@@ -56,6 +56,14 @@ def test_rankings_are_cut_before_the_shuffle(plan, name):
     assert re.search(r"row_number\(\), \d+, Partial", plan(name))
 
 
+def test_windows_of_pages_are_not_shuffled_until_the_ranking_has_cut_them(plan):
+    text = plan("stream_top_pages")
+    spelled_out = text.index("explode(sequence(first")
+    cut = text.index("row_number(), 5, Partial")
+    assert spelled_out < cut and "Exchange" not in text[spelled_out:cut]
+    assert "Broadcast" not in text
+
+
 def test_window_marks_are_combined_before_the_shuffle(plan):
     text = plan("daily_peak_windows")
     assert "partial_bit_or" in text

@@ -231,7 +231,7 @@ def test_a_live_visitor_counts_in_a_feed_that_brings_it_a_batch_later(spark, tmp
     assert states[0] != states[1] == states[2]
 
 
-@pytest.mark.parametrize("job", ["two feeds"])
+@pytest.mark.parametrize("job", ["two feeds", "top pages"])
 def test_odd_rows_count_once_and_untimed_ones_not_at_all(spark, tmp_path, job):
     # The damaged lines are made up for the test.
     lines = [

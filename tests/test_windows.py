@@ -78,6 +78,18 @@ def test_a_stream_adds_each_visitor_to_each_window_once_in_any_order(spark, tmp_
     assert sorted(rows_of(counts)) == sorted(counted_one_by_one(visits, scopes))
 
 
+def test_ranges_of_many_groups_add_up_like_those_of_a_few(spark):
+    rng, ranges = random.Random(5), []
+    for name, slide in [("minutes", 60), ("uneven", 70), ("weeks", 7 * 86400)] * 100:
+        first = rng.choice([-86400, 0, 43200, 86400]) // slide + rng.randint(-30, 30)
+        page = rng.choice([None, "", "/a", "/A"])
+        ranges.append((first, first + rng.randint(0, 29), name, slide, page, rng.randint(1, 3)))
+    columns = "first BIGINT, last BIGINT, scope_name STRING, slide_s INT, path STRING, count BIGINT"
+    for rows in (ranges + ranges[:50], []):
+        counts = frame(spark, rows, columns)
+        assert_same(sum_ranges(counts, ["path"], many_groups=True), sum_ranges(counts, ["path"]))
+
+
 def test_counts_equal_those_of_sparks_own_windows(spark, sample_dir):
     visits = message_visits(VISIT_MESSAGES.read(spark, sample_dir))
     windows = visits.groupBy(F.window("ts", "30 minutes", "1 minute").end.alias("window_end"))
