@@ -27,7 +27,7 @@ from footfall.streaming.runner import (
     start_appending,
     summing,
 )
-from footfall.streaming.state import Measures, newly_counted
+from footfall.streaming.state import Measures, Rollup, newly_counted
 
 
 def start_window_counts(
@@ -37,6 +37,7 @@ def start_window_counts(
     options: StreamOptions = UNTIL_CAUGHT_UP,
     by: Sequence[str] = (),
     measures: Measures = None,
+    rollup: Rollup | None = None,
     long_spans: bool = False,
     many_groups: bool = False,
 ) -> RunningJob:
@@ -46,14 +47,15 @@ def start_window_counts(
     many visitors are new to which windows. For an estimated one it is sketches, which need no
     state at all. Compacting and reading add these up, for each day by itself.
 
-    ``measures`` are named conditions on the visits, for an exact scope. Each is counted by itself,
-    with its name in a further column, ``measure``.
+    ``measures`` are named conditions on the visits. Each is counted by itself, with its name in a
+    further column, ``measure``. A ``rollup`` adds a total over one of the columns in ``by``. Both
+    need an exact scope.
 
     ``long_spans`` (see ``newly_counted``) and ``many_groups`` (see ``sum_ranges``) change only what
     an exact scope costs.
     """
-    if measures and not scope.exact:
-        raise ValueError("measures need an exact scope")
+    if (measures or rollup) and not scope.exact:
+        raise ValueError("measures and a rollup need an exact scope")
     groups = [*by, "measure"] if measures else by
 
     def dated(ranges: DataFrame) -> DataFrame:
@@ -70,7 +72,9 @@ def start_window_counts(
         return sketches.groupBy("day", *RANGE_KEY, *by).agg(merged("sketch").alias("sketch"))
 
     if scope.exact:
-        ranges = newly_counted(visits, [scope], options.lateness_s, by, measures, long_spans)
+        ranges = newly_counted(
+            visits, [scope], options.lateness_s, by, measures, rollup, long_spans
+        )
         job = start_appending(ranges, folder, options, count, summing("count"))
         return job.presenting(lambda counts: sum_ranges(counts, groups, many_groups), "window_end")
     job = start_appending(visits, folder, options, sketch, merge)

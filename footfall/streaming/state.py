@@ -9,6 +9,7 @@ batch therefore finds exactly the same rows to be new.
 
 import math
 from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,13 @@ LONG_SPAN_FACTOR = 4
 Measures = Mapping[str, Column] | None
 
 
+class Rollup(NamedTuple):
+    """One more group, named ``total``, for all the groups of a text ``column`` together."""
+
+    column: str
+    total: str
+
+
 def expiring(
     stream: DataFrame, expires_at: Column, lead_s: int, lateness_s: int | None
 ) -> DataFrame:
@@ -57,6 +65,8 @@ def new_and_earlier(
     n_values: int,
     lasting_s: int = 0,
     measures: Measures = None,
+    rollup: Rollup | None = None,
+    end_s: Column | None = None,
 ) -> DataFrame:
     """For each key in a micro-batch, the values it had ``earlier`` and those that are ``new``.
 
@@ -67,12 +77,14 @@ def new_and_earlier(
     twice as long to update. Any other value takes eight bytes however many batches see it while
     its period lasts, and eight more for each batch that sees it at another time.
 
-    With ``measures``, the result has a row per key and ``measure``, and no value gets a slot.
+    With ``measures``, the result has a row per key and ``measure``. A ``rollup`` of one of the keys
+    adds the rows of its total. It needs ``end_s``, the epoch second at which a key's last period
+    ends, which must follow from the other keys. With either of the two, no value gets a slot.
     """
     stream = stream.withColumn("value", value)
-    if lasting_s >= MIN_SLOT_S and n_values <= MAX_SLOTS and not measures:
+    if lasting_s >= MIN_SLOT_S and n_values <= MAX_SLOTS and not (measures or rollup):
         return _in_slots(stream, keys, n_values)
-    return _in_a_set(stream, keys, n_values, _is_current(lasting_s), measures)
+    return _in_a_set(stream, keys, n_values, _is_current(lasting_s), measures, rollup, end_s)
 
 
 def _in_slots(stream: DataFrame, keys: Sequence[str], n_values: int) -> DataFrame:
@@ -93,7 +105,13 @@ def _in_slots(stream: DataFrame, keys: Sequence[str], n_values: int) -> DataFram
 
 
 def _in_a_set(
-    stream: DataFrame, keys: Sequence[str], n_values: int, is_current: Column, measures: Measures
+    stream: DataFrame,
+    keys: Sequence[str],
+    n_values: int,
+    is_current: Column,
+    measures: Measures,
+    rollup: Rollup | None,
+    end_s: Column | None,
 ) -> DataFrame:
     # A value shares a 64-bit integer with as much of its batch's time as fits.
     stamp = (_batch_ms() % ((2**63 - 1) // n_values - 1) + 1) * n_values
@@ -110,9 +128,13 @@ def _in_a_set(
     def is_earlier(entry: Column) -> Column:
         return (entry - entry % n_values != stamp) & ~entry.eqNullSafe(just_begun)
 
+    marked = stream.withColumns(marks)
+    if rollup:
+        sets = _rolled_up(marked, keys, measures, rollup, is_over=end_s * 1000 <= _batch_ms())
+    else:
+        sets = _per_measure(marked, keys, measures, _collected)
     return (
-        _per_measure(stream.withColumns(marks), keys, measures, _collected)
-        .withColumn("earlier", F.sort_array(values(F.filter("entries", is_earlier))))
+        sets.withColumn("earlier", F.sort_array(values(F.filter("entries", is_earlier))))
         .withColumn("new", F.sort_array(F.array_except(values(F.col("entries")), "earlier")))
         .drop("entries", "current")
     )
@@ -144,12 +166,57 @@ def _per_measure(
     return shared.select(*keys, F.inline("measures"))
 
 
+def _rolled_up(
+    marked: DataFrame, keys: Sequence[str], measures: Measures, rollup: Rollup, is_over: Column
+) -> DataFrame:
+    """The ``entries`` and ``current`` of each group and of their total.
+
+    The total's state row also lists its values by group, as ``parts``. So a row whose key
+    ``is_over``, as in a backlog, goes only there and needs no copy. Until then, a group is counted
+    in a state row of its own, where current values need no stamps, and its parts are only noted
+    as earlier values for the late rows to come.
+    """
+    group, total = F.col(rollup.column), F.lit(rollup.total)
+    part = {"part_of": group, "part": F.when(is_over, F.col("entry")).otherwise(F.col("value"))}
+    state_rows = F.when(is_over, F.array(total)).otherwise(F.array(total, group))
+    routed = marked.withColumns(part).withColumn(rollup.column, F.explode(state_rows))
+    # A group that has the total's name is not told apart from it.
+    is_part = (group == total) & ~F.col("part_of").eqNullSafe(total)
+
+    def with_parts(counts: Column) -> list[Column]:
+        parts = F.collect_set(F.when(counts & is_part, F.struct("part_of", "part")))
+        return [*_collected(counts), F.sort_array(parts).alias("parts")]
+
+    own = F.array(F.struct(rollup.column, "entries", "current"))
+    with_groups = F.concat(own, _split_by_group(F.col("parts"), rollup.column))
+    state = _per_measure(routed, keys, measures, with_parts)
+    others = state.drop(rollup.column, "entries", "current", "parts").columns
+    return state.select(*others, F.inline(F.when(is_over, with_groups).otherwise(own)))
+
+
+def _split_by_group(parts: Column, name: str) -> Column:
+    """Sorted parts as one ``(<name>, entries, current)`` per group, in time linear in them."""
+
+    def if_first(part: Column, index: Column) -> Column:
+        is_same = part["part_of"].eqNullSafe(F.get(parts, index - 1)["part_of"])
+        return F.when((index == 0) | ~is_same, index)
+
+    def group(start: Column, next_start: Column) -> Column:
+        own = F.slice(parts, start + 1, F.coalesce(next_start, F.size(parts)) - start)
+        fields = own[0]["part_of"].alias(name), own["part"].alias("entries")
+        return F.struct(*fields, F.lit(None).alias("current"))
+
+    starts = F.array_compact(F.transform(parts, if_first))
+    return F.zip_with(starts, F.array_remove(starts, 0), group)
+
+
 def newly_counted(
     visits: DataFrame,
     scopes: Sequence[Scope],
     lateness_s: int | None,
     by: Sequence[str] = (),
     measures: Measures = None,
+    rollup: Rollup | None = None,
     long_spans: bool = False,
 ) -> DataFrame:
     """``(*RANGE_KEY, *by, ts)``: the windows to which a visit at ``ts`` adds a visitor.
@@ -157,7 +224,8 @@ def newly_counted(
     A visitor is added to a window exactly once in the life of the stream, whatever the order of
     its visits. So a window's exact count is the number of ranges that contain it.
 
-    With ``measures``, that holds for each value of a further column, ``measure``.
+    With ``measures``, that holds for each value of a further column, ``measure``. With a ``rollup``
+    of one of the columns in ``by``, it also holds for the total.
 
     A visit is stored once for each span of time in which some of its windows end. ``long_spans``
     makes those copies rarer, unless there is a lateness, which frees state only a span at a time.
@@ -167,9 +235,11 @@ def newly_counted(
     # All scopes up to half an hour share one state. A longer one gets its own, with a coarser time.
     spans = sorted({_span_s(scope) for scope in scopes})
     families = [[scope for scope in scopes if _span_s(scope) == span_s] for span_s in spans]
-    return union_all(
-        [_newly_counted(visits, some, lateness_s, by, measures, long_spans) for some in families]
-    )
+    ranges = [
+        _newly_counted(visits, family, lateness_s, by, measures, rollup, long_spans)
+        for family in families
+    ]
+    return union_all(ranges)
 
 
 def _newly_counted(
@@ -178,6 +248,7 @@ def _newly_counted(
     lateness_s: int | None,
     by: Sequence[str],
     measures: Measures,
+    rollup: Rollup | None,
     long_spans: bool,
 ) -> DataFrame:
     """A state row holds the times of one visitor that matter to the windows ending in one span."""
@@ -198,7 +269,8 @@ def _newly_counted(
     spread = expiring(spread, F.timestamp_seconds(start + span_s), reach_s + span_s, lateness_s)
     value = F.floor((second - start + reach_s) / unit_s)
     keys, n_values = ["span", *by, "visitor_id"], (span_s + reach_s) // unit_s
-    times = _with_neighbours(new_and_earlier(spread, keys, value, n_values, unit_s, measures))
+    seen = new_and_earlier(spread, keys, value, n_values, unit_s, measures, rollup, start + span_s)
+    times = _with_neighbours(seen)
 
     # Of the windows that hold a new time, the first also hold the time before it, and the last
     # were counted earlier for the time after it. The visitor is new to those in between.

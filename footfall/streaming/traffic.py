@@ -17,6 +17,7 @@ from footfall.sinks.daily import with_day
 from footfall.sources.tables import ACCESS_LOG_LINES, VISIT_MESSAGES
 from footfall.streaming.runner import UNTIL_CAUGHT_UP, RunningJob, StreamOptions, start_appending
 from footfall.streaming.scope_counts import start_window_counts
+from footfall.streaming.state import Rollup
 
 
 def start_logged_time_counts(
@@ -88,20 +89,17 @@ def start_server_counts(
     lines: DataFrame, folder: str, options: StreamOptions = UNTIL_CAUGHT_UP
 ) -> RunningJob:
     """Five-minute visitors, and those who got a 5xx status, per server and for ``*``."""
-    measures = ["visitors", "error_visitors"]
-    failed = F.col("status").startswith("5")
-    counted_as = F.when(failed, F.lit(measures)).otherwise(F.lit(["visitors"]))
-    visits = (
-        arrival_visits(lines, "server_name", "status")
-        .withColumn("server_name", F.explode(F.array("server_name", F.lit("*"))))
-        .withColumn("measure", F.explode(counted_as))
-    )
+    measures = {"visitors": F.lit(True), "error_visitors": F.col("status").startswith("5")}
+    site = Rollup("server_name", total="*")
+    visits = arrival_visits(lines, "server_name", "status")
 
     def with_error_share(counts: DataFrame) -> DataFrame:
-        wide = counts_as_columns(counts, "measure", measures, by=["server_name"])
+        wide = counts_as_columns(counts, "measure", list(measures), by=["server_name"])
         return wide.withColumn("error_share", F.col("error_visitors") / F.col("visitors"))
 
-    job = start_window_counts(visits, LAST_5_MINUTES, folder, options, ["server_name", "measure"])
+    job = start_window_counts(
+        visits, LAST_5_MINUTES, folder, options, ["server_name"], measures, rollup=site
+    )
     return job.presenting(with_error_share, "window_end")
 
 

@@ -1,5 +1,6 @@
 """The other streaming jobs when their input comes in pieces, and the control of running jobs."""
 
+import random
 import threading
 from pathlib import Path
 
@@ -126,7 +127,7 @@ def test_shuffled_input_over_three_runs_gives_the_result_of_one(spark, tmp_path,
 
 
 @pytest.mark.parametrize(
-    "job", ["exact scope", "sessions", "today", "newcomers", "replays", "two feeds"]
+    "job", ["exact scope", "sessions", "today", "newcomers", "replays", "two feeds", "servers"]
 )
 def test_a_batch_that_fails_after_writing_is_replayed_safely(spark, tmp_path, monkeypatch, job):
     tables = awkward_tables()
@@ -145,7 +146,9 @@ def test_a_batch_that_fails_after_writing_is_replayed_safely(spark, tmp_path, mo
     assert_result_of_all_input(feeds.start(job).result(), job, feeds)
 
 
-@pytest.mark.parametrize("job", ["exact scope", "sessions", "today", "replays", "floods"])
+@pytest.mark.parametrize(
+    "job", ["exact scope", "sessions", "today", "replays", "floods", "servers"]
+)
 def test_a_lateness_frees_old_state_and_loses_nothing_within_it(spark, tmp_path, job):
     feeds, later = Feeds(spark, tmp_path), NOON + 5 * 86400
     batches = [[NOON + n for n in range(40)] + [later], [later - 500, later], [later + 1]]
@@ -231,7 +234,51 @@ def test_a_live_visitor_counts_in_a_feed_that_brings_it_a_batch_later(spark, tmp
     assert states[0] != states[1] == states[2]
 
 
-@pytest.mark.parametrize("job", ["two feeds", "top pages"])
+def test_a_backlog_has_one_state_row_for_all_servers_of_a_visitor(spark, tmp_path):
+    lines = [
+        line_row(n, NOON + 40 * n, server=f"web-{n % 7}", status="200" if n % 3 else "503")
+        for n in range(60)
+    ]
+    feeds = Feeds(spark, tmp_path, access_log_lines=lines)
+    assert_result_of_all_input(feeds.start("servers").result(), "servers", feeds)
+    assert len(state_of(feeds)) == 1
+
+
+def test_early_live_and_late_lines_count_once_per_server(spark, tmp_path, monkeypatch):
+    feeds, rng = Feeds(spark, tmp_path), random.Random(6)
+    choices = {"user": "abcdef", "server": ["web-1", "web-2", ""], "status": ["200", "500"]}
+    # The batches run before, on and after the full hours at which the lines' state rows end.
+    for now in (-70, -30, -1, 0, 20, HOUR - 1, HOUR, DAY):
+        set_batch_time(monkeypatch, NOON + now)
+        fields = [{name: rng.choice(some) for name, some in choices.items()} for _ in range(16)]
+        seconds = [NOON + rng.choice([-400, -65, -5, -5, 5, 5, 130, 500]) for _ in fields]
+        feeds.add(access_log_lines=[line_row(n, s, **fields[n]) for n, s in enumerate(seconds)])
+        result = feeds.start("servers").result()
+    assert_result_of_all_input(result, "servers", feeds)
+
+
+def test_a_live_visitor_is_remembered_once_per_server_and_period(spark, tmp_path, monkeypatch):
+    feeds, states = Feeds(spark, tmp_path), []
+    for now in (NOON + 5, NOON + 30):
+        set_batch_time(monkeypatch, now)
+        feeds.add(access_log_lines=[line_row(now + n, now, server=f"web-{n}") for n in range(3)])
+        feeds.start("servers").wait()
+        states.append({row.key: row.value for row in state_of(feeds)})
+    assert states[0] == states[1] != {}
+
+
+def test_a_null_server_counts_apart_and_one_named_like_the_site_does_not(spark, tmp_path):
+    visits = [(None, "a", "500"), (None, "b", "200"), ("", "a", "200"), ("*", "c", "200")]
+    lines = [
+        line_row(n, NOON, server=server, user=user, status=status)
+        for n, (server, user, status) in enumerate(visits)
+    ]
+    result = Feeds(spark, tmp_path, access_log_lines=lines).start("servers").result()
+    counts = rows_of(result.groupBy("server_name", "visitors", "error_visitors").count())
+    assert set(counts) == {(None, 2, 1, 5), ("", 1, 0, 5), ("*", 3, 1, 5)}
+
+
+@pytest.mark.parametrize("job", ["two feeds", "top pages", "servers"])
 def test_odd_rows_count_once_and_untimed_ones_not_at_all(spark, tmp_path, job):
     # The damaged lines are made up for the test.
     lines = [
