stream_top_pages: store fewer page views twice

Symptom: Counting the visitors of each page still shuffles 108 MB for 0.06 GB of log lines.
Evidence: A state row covered one hour, so every second view also went to the next hour's row: 1.04 million views became 1.22 million shuffled rows and 64 MB.
Fix: A state row covers four hours unless a lateness is set, so one view in eight is stored twice. The state key changes, so start this job in a new folder; Spark refuses its old checkpoint.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 923 -> 816 s, shuffle 2.56 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.59 GB, longest task 16 -> 23 s, peak JVM execution memory of a task 872 -> 145 MB; at 6 GB of input CPU 4109 -> 2534 s, shuffle 10.84 -> 4.64 GB, spill 2.79 -> 0.00 GB, read 3.62 -> 3.55 GB, longest task 89 -> 31 s, peak JVM execution memory of a task 1778 -> 336 MB; with hot keys, at 1 GB of input CPU 932 -> 712 s, shuffle 2.56 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.59 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 872 -> 145 MB.

@@ -136,7 +136,9 @@ def start_top_pages(
         top = top_per_group(counts, ["window_end"], [F.desc("unq_count"), "path"], places)
         return top.select("window_end", "place", "path", F.col("unq_count").alias("visitors"))
 
-    job = start_window_counts(views, LAST_30_MINUTES, folder, options, ["path"], many_groups=True)
+    job = start_window_counts(
+        views, LAST_30_MINUTES, folder, options, ["path"], long_spans=True, many_groups=True
+    )
     return job.presenting(ranked, "window_end")
 
 

@@ -213,6 +213,13 @@ def test_a_visitor_of_both_feeds_has_one_state_row_for_some_hours(spark, tmp_pat
     assert len(state_of(feeds)) == 1
 
 
+def test_a_visitor_of_a_page_has_one_state_row_for_some_hours(spark, tmp_path):
+    lines = [line_row(second, second) for second in range(NOON, NOON + 3 * HOUR, 2400)]
+    feeds = Feeds(spark, tmp_path, access_log_lines=lines)
+    assert_result_of_all_input(feeds.start("top pages").result(), "top pages", feeds)
+    assert len(state_of(feeds)) == 1
+
+
 def test_a_lateness_frees_the_state_of_two_feeds_by_the_hour(spark, tmp_path):
     feeds = Feeds(spark, tmp_path, access_log_lines=[line_row(1, NOON)])
     for offset in range(2):
